@@ -76,9 +76,10 @@ def complaint_topics(
         " ".join(vocabulary[index] for index in topic.termIndices)
         for topic in model.describeTopics(TOPIC_TERMS).collect()
     ]
-    mixes = model.transform(counted).select(
-        "order_id", vector_to_array(F.col("topicDistribution")).alias("mix")
-    )
+    mix = vector_to_array(F.col("topicDistribution"))
+    # LDA gives no weights to a complaint without any known word. It speaks for all topics alike.
+    mix = F.when(F.array_max(mix) > 0, mix).otherwise(F.lit([1 / topics] * topics))
+    mixes = model.transform(counted).select("order_id", mix.alias("mix"))
     mean_mix = F.array(*(F.avg(F.col("mix")[topic]) for topic in range(topics)))
     return (
         spread_join(mixes, order_sellers(raw_items), "order_id")

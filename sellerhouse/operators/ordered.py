@@ -18,7 +18,10 @@ from sellerhouse.sources.parquet import pin
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the earlier rows of a row's group, or over the whole group."""
+    """An aggregate over the earlier rows of a row's group, or over the whole group.
+
+    ``combine`` takes the carry from other slices and the aggregate within the row's own slice.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -42,8 +45,8 @@ def max_before(value: Column) -> Running:
 
 
 def group_sum(value: Column) -> Running:
-    """Sum over all rows of the group."""
-    return Running(value, F.sum, _add, whole_group=True)
+    """Sum over all rows of the group. Where there is a carry, it already includes this slice."""
+    return Running(value, F.sum, F.coalesce, whole_group=True)
 
 
 def _add(left: Column, right: Column) -> Column:

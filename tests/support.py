@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellerhouse.definitions import self_contained
 from sellerhouse.schemas import INPUTS
@@ -55,6 +56,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence])
     return spark.createDataFrame(arrow_table(columns, rows), ddl)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, except that any task which computes them fails."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "planned failure").isNull())
+
+
 def write_inputs(folder: Path, tables: Mapping[str, Iterable[Mapping | Sequence]]) -> str:
     """Write a full set of input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
