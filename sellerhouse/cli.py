@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerhouse.model.tables import MART
+from sellerhouse.model.tables import MART, MART_INPUTS
 from sellerhouse.plans import build, refresh
 from sellerhouse.registry import all_queries
 from sellerhouse.reports import fulfillment, sales, sellers
@@ -47,9 +47,9 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the seller mart to a staged star, and print the headline figures."""
-    mart = build.build_mart(spark, args.staging)
+    build.build_mart(spark, args.staging)
     staged = Snapshot(spark, args.staging).tables()
-    return sales.headline_kpis(mart, staged["fact_order_items"], staged["fact_reviews"])
+    return sales.headline_kpis(*(staged[name] for name in MART_INPUTS))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

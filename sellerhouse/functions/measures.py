@@ -57,6 +57,11 @@ def or_zero(number: Column | str, sql_type: str = "bigint") -> Column:
     return F.coalesce(number, F.lit(0)).cast(sql_type)
 
 
+def sum_where(condition: Column, count: str) -> Column:
+    """Aggregate: sum of a count column over the rows that meet a condition; 0 over nothing."""
+    return or_zero(F.sum(F.when(condition, F.col(count))))
+
+
 def share_where(condition: Column | str) -> Column:
     """Aggregate: share of all rows that meet a condition. A null counts against the share."""
     return F.try_divide(F.count_if(condition), F.count("*"))

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.dates import month_start
-from sellerhouse.functions.measures import or_zero
+from sellerhouse.functions.measures import sum_where
 from sellerhouse.operators.rows import stack_labelled
 from sellerhouse.sources.journal import Journal
 
@@ -29,26 +29,22 @@ class MonthlyOrders:
 
     def overwrite(self, orders: DataFrame) -> "MonthlyOrders":
         """Replace all months."""
-        self._write(orders, "static")
+        self._write(_by_month(orders), "static")
         self._schemas.append({"ddl": orders.schema.toDDL()})
         return self
 
     def backfill(self, corrected: DataFrame, first: date, last: date) -> None:
-        """Replace the months from that of ``first`` to that of ``last``; no other file is touched."""
-        in_range = month_start("purchase_date").between(first.replace(day=1), last)
-        replacement = corrected.where(in_range)
+        """Replace the months from that of ``first`` to that of ``last``, and touch no other."""
+        stored = self.read().where(_is_rebuilt(first, last)).agg(F.collect_set(MONTH)).first()[0]
+        written = Observation()
+        replacement = _by_month(corrected).where(_is_rebuilt(first, last))
+        self._write(replacement.observe(written, F.collect_set(MONTH).alias("months")), "dynamic")
         # An overwrite reaches only months that still have orders, so the rest are emptied by name.
-        stored_months = self.read().select(MONTH).where(F.col(MONTH).between(first.replace(day=1), last))
-        emptied = stored_months.distinct().subtract(replacement.select(month_start("purchase_date")).distinct())
-        months = [month for (month,) in emptied.collect()]
-        self._write(replacement, "dynamic")
-        for month in months:
+        for month in set(stored) - set(written.get["months"]):
             corrected.limit(0).write.mode("overwrite").parquet(f"{self.path}/{MONTH}={month}")
 
     def _write(self, orders: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives a small month one file and splits a large one.
-        by_month = orders.withColumn(MONTH, month_start("purchase_date")).hint("rebalance", MONTH)
-        writer = by_month.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = orders.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(MONTH).parquet(self.path)
 
 
@@ -62,10 +58,19 @@ def month_counts(orders: DataFrame) -> DataFrame:
 def compare_months(before: DataFrame, after: DataFrame, first: date, last: date) -> DataFrame:
     """Two ``month_counts`` side by side, and whether each month lay in the rebuilt range."""
     moments = {"before": before, "after": after}
-    rebuilt = F.col(MONTH).between(first.replace(day=1), last).eqNullSafe(True)
+    rebuilt = _is_rebuilt(first, last).eqNullSafe(True)
     counts = [
-        or_zero(F.sum(F.when(F.col("moment") == moment, F.col(count)))).alias(f"{count}_{moment}")
+        sum_where(F.col("moment") == moment, count).alias(f"{count}_{moment}")
         for count in ("rows", "on_time")
         for moment in moments
     ]
     return stack_labelled(moments, "moment").groupBy(MONTH).agg(rebuilt.alias("rebuilt"), *counts)
+
+
+def _by_month(orders: DataFrame) -> DataFrame:
+    """Add the month, and arrange rows so that a small month is one file and a large one many."""
+    return orders.withColumn(MONTH, month_start("purchase_date")).hint("rebalance", MONTH)
+
+
+def _is_rebuilt(first: date, last: date) -> Column:
+    return F.col(MONTH).between(first.replace(day=1), last)

@@ -37,21 +37,17 @@ def build_star(
 ) -> DataFrame:
     """Build and audit the star schema, in place of an earlier build, and return the audit.
 
-    The star goes to ``<target>/staging``, a backup of the raw and star tables to
-    ``<target>/snapshot`` and the audit to ``<target>/build_report.parquet``. The extracts are read
-    once, into the backup, and everything else builds on that copy. Findings never stop the run.
+    ``<target>/staging`` receives the typed raw tables, the star and a manifest of their schemas
+    and counts. It is thus both the staging area and a snapshot that can be restored on its own,
+    and no table is written twice. The extracts are parsed once; the star and the audit read the
+    stored copies. Findings never stop the run.
     """
     extracts = read_extracts(spark, source, file_format, file_names)
-    backup, staging = Snapshot(spark, f"{target}/snapshot"), Snapshot(spark, f"{target}/staging")
-    backup.begin()
-    raw = backup.add(extracts, extracts)
-
-    staging.begin()
-    star = staging.add(Tables(raw.__getitem__), STAR_TABLES)
-    staging.finish()
-
-    backup.add(star, star)
-    backup.finish()
+    snapshot = Snapshot(spark, f"{target}/staging")
+    snapshot.begin()
+    raw = snapshot.add(extracts, extracts)
+    star = snapshot.add(Tables(raw.__getitem__), STAR_TABLES)
+    snapshot.finish()
     return write_table(build_report(raw | star), target, "build_report")
 
 

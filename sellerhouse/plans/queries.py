@@ -17,7 +17,7 @@ from sellerhouse.warehouse.catalog import warehouse_at
 def star_schema_build(
     spark: SparkSession, source: str, target: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Build, audit, stage and back up the whole star schema, and return the run's report."""
+    """Build, stage, snapshot and audit the whole star schema, and return the run's report."""
     return build.build_star(spark, source, target or work_folder(spark, "star"), file_format)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sellerhouse.model.tables import Tables
 from sellerhouse.plans.build import stage
-from sellerhouse.quality.keys import audit_keys, audit_relations
+from sellerhouse.quality.keys import audit_keys, orphans
 from sellerhouse.sources import landing
 from sellerhouse.sources.parquet import write_table, write_tables
 from sellerhouse.warehouse.catalog import Warehouse
@@ -57,7 +57,7 @@ def refresh_from_landing(files: DataFrame, warehouse: Warehouse, target: str) ->
     audits = {
         "files": landing.audit_files(ingested.records),
         "duplicate_keys": audit_keys(raw),
-        "orphan_keys": audit_relations(raw | staged),
+        "orphan_keys": orphans(raw | staged),
         "reconciliation": reconcile(warehouse.tables(RECONCILED_TABLES), staging.row_counts()),
     }
     return write_tables(audits, f"{target}/audits")

@@ -1,15 +1,17 @@
 """Missing, repeated and dangling keys."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import or_zero
+from sellerhouse.functions.measures import or_zero, sum_where
 from sellerhouse.model.tables import STAR_TABLES
-from sellerhouse.operators.rows import row_counts, stack_labelled
+from sellerhouse.operators.rows import row_counts, stack, stack_labelled
 from sellerhouse.schemas import EXTRACTS
 
 EXTRACT_KEYS = {
@@ -23,14 +25,27 @@ EXTRACT_KEYS = {
     "raw_category_translation": ["product_category_name"],
 }
 
-# Each relation's child table, parent table and shared column.
+
+class Relation(NamedTuple):
+    """Rows of ``child`` should find their ``key`` in ``parent``."""
+
+    child: str
+    parent: str
+    key: str
+
+
 RELATIONS = {
-    "line_seller": ("fact_order_items", "raw_sellers", "seller_id"),
-    "line_product": ("fact_order_items", "raw_products", "product_id"),
-    "order_customer": ("raw_orders", "raw_customers", "customer_id"),
-    "item_order": ("raw_order_items", "raw_orders", "order_id"),
-    "payment_order": ("raw_payments", "raw_orders", "order_id"),
-    "review_order": ("raw_reviews", "raw_orders", "order_id"),
+    "line_seller": Relation("fact_order_items", "raw_sellers", "seller_id"),
+    "line_product": Relation("fact_order_items", "raw_products", "product_id"),
+    "order_customer": Relation("raw_orders", "raw_customers", "customer_id"),
+    "item_order": Relation("raw_order_items", "raw_orders", "order_id"),
+    "payment_order": Relation("raw_payments", "raw_orders", "order_id"),
+    "review_order": Relation("raw_reviews", "raw_orders", "order_id"),
+}
+# The line fact's relations within the star, by dimension.
+STAR_RELATIONS = {
+    "dim_seller": Relation("fact_order_items", "dim_seller", "seller_id"),
+    "dim_product": Relation("fact_order_items", "dim_product", "product_id"),
 }
 
 COUNTED_EXTRACTS = tuple(name for name in EXTRACTS if name != "raw_category_translation")
@@ -48,7 +63,7 @@ def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     present, size = reduce(and_, map(F.isnotnull, key)), F.col("_rows")
     return keys.agg(
         or_zero(F.sum(size)).alias("row_count"),
-        or_zero(F.sum(F.when(~present, size))).alias("null_key_rows"),
+        sum_where(~present, "_rows").alias("null_key_rows"),
         F.count_if(present).alias("distinct_keys"),
         or_zero(F.sum(size) - F.count_if(present)).alias("duplicate_rows"),
         F.count_if(present & (size > 1)).alias("repeated_keys"),
@@ -56,20 +71,34 @@ def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """One row on the child rows whose key is null or absent from the parent.
+def orphans(
+    tables: Mapping[str, DataFrame], relations: Mapping[str, Relation] = RELATIONS
+) -> DataFrame:
+    """One row per relation on the child rows whose key is null or absent from the parent.
 
-    Both sides shrink to one row per key before they meet, so no key can be hot in the join.
+    Nothing is joined. Each table is scanned once for the keys that it holds or points at, and one
+    aggregate counts both per key, so a hot key shrinks to one row per task before the shuffle.
     """
-    used = child.groupBy(key).agg(F.count("*").alias("_rows"))
-    known = parent.select(key, F.lit(True).alias("_known")).distinct()
-    size, dangling = F.col("_rows"), F.isnull("_known")
-    return used.join(known, key, "left").agg(
-        or_zero(F.sum(size)).alias("child_rows"),
-        or_zero(F.sum(F.when(dangling, size))).alias("orphan_rows"),
-        or_zero(F.sum(F.when(F.isnull(key), size))).alias("null_key_rows"),
-        F.count_if(dangling & F.isnotnull(key)).alias("orphan_keys"),
+    keys = (
+        _key_mentions(tables, relations)
+        .groupBy("target", "key")
+        .agg(
+            F.some(F.isnull("relation") & F.isnotnull("key")).alias("known"),
+            *(F.count_if(F.col("relation") == name).alias(name) for name in relations),
+        )
     )
+    dangling = ~F.col("known")
+    findings = [
+        F.struct(
+            F.lit(name).alias("relation"),
+            or_zero(F.sum(name)).alias("child_rows"),
+            sum_where(dangling, name).alias("orphan_rows"),
+            sum_where(F.isnull("key"), name).alias("null_key_rows"),
+            F.count(F.when(dangling & (F.col(name) > 0), F.col("key"))).alias("orphan_keys"),
+        )
+        for name in relations
+    ]
+    return keys.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
 def audit_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,15 +107,6 @@ def audit_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled(audits, "table_name")
 
 
-def audit_relations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``orphans`` of every relation between the extracts."""
-    audits = {
-        relation: orphans(tables[child], tables[parent], key)
-        for relation, (child, parent, key) in RELATIONS.items()
-    }
-    return stack_labelled(audits, "relation")
-
-
 def surplus_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows beyond one per key in orders and sellers, whose repeats multiply revenue."""
     surplus = {
@@ -100,16 +120,28 @@ def surplus_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def build_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The standing audit of a star build, as an ``amount`` per ``section`` and table."""
-    orphan_lines = {
-        name: orphans(tables["fact_order_items"], tables[name], key).select("orphan_rows")
-        for name, key in [("dim_seller", "seller_id"), ("dim_product", "product_id")]
-    }
     sections = {
         "raw_rows": row_counts({name: tables[name] for name in COUNTED_EXTRACTS}),
         "duplicate_keys": surplus_rows(tables),
         "star_rows": row_counts({name: tables[name] for name in STAR_TABLES}),
-        "orphan_lines": stack_labelled(orphan_lines, "table_name"),
+        "orphan_lines": orphans(tables, STAR_RELATIONS).select("relation", "orphan_rows"),
     }
     return stack_labelled(
         {section: rows.toDF("item", "amount") for section, rows in sections.items()}, "section"
     )
+
+
+def _key_mentions(tables: Mapping[str, DataFrame], relations: Mapping[str, Relation]) -> DataFrame:
+    """Every use of a key, with its ``relation``, which is null where the parent itself holds it."""
+    targets = sorted({(parent, key) for _, parent, key in relations.values()})
+    uses = [(parent, parent, key, None) for parent, key in targets]
+    uses += [(*relation, name) for name, relation in relations.items()]
+    mentions = defaultdict(list)
+    for table, parent, key, name in uses:
+        mention = F.struct(
+            F.lit(targets.index((parent, key))).alias("target"),
+            F.col(key).alias("key"),
+            F.lit(name).cast("string").alias("relation"),
+        )
+        mentions[table].append(mention)
+    return stack(tables[table].select(F.inline(F.array(*own))) for table, own in mentions.items())

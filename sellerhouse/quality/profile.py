@@ -1,72 +1,77 @@
 """What the columns of a table hold, and how evenly their values are spread."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import or_zero
+from sellerhouse.functions.measures import or_zero, sum_where
 from sellerhouse.operators.ordered import quantile
-from sellerhouse.operators.rows import stack_labelled
+from sellerhouse.operators.rows import stack
 
 DISTRIBUTION_CANDIDATES = ("seller_id", "order_id", "product_id", "purchase_date")
 
-_COLUMN = ("table_name", "column_name", "sql_type")
 
+def value_counts(tables: Sequence[DataFrame]) -> DataFrame:
+    """The ``copies`` of every ``value`` of every ``column``, from one scan and one shuffle.
 
-def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``copies`` of every ``value`` of every column, from one scan and one shuffle.
-
-    Values are spelled as text. Each column has a row for null, even if its table is empty.
+    Values are spelled as text. Columns are numbered from 0 through all tables, because names would
+    double the size of the shuffle. Each column has a row for null, even if its table is empty.
     """
-    cells = stack_labelled({name: _cells(rows) for name, rows in tables.items()}, "table_name")
-    return cells.groupBy(*_COLUMN, "value").agg(F.sum("copies").alias("copies"))
+    numbers = count()
+    cells = stack(_cells(rows, numbers) for rows in tables)
+    return cells.groupBy("column", "value").agg(F.sum("_copies").alias("copies"))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: nulls, distinct values, the commonest value's rows, and how text is padded."""
     value = F.col("value")
     is_blank = F.trim(value) == ""
-    return _per_column(
+    profile = _per_column(
         tables,
         top_count=or_zero(F.max(F.when(value.isNotNull(), F.col("copies")))),
-        max_length=_for_text(F.max(F.length(value))),
-        blank_count=_for_text(_rows_where(is_blank)),
-        padded_count=_for_text(_rows_where(~is_blank & (F.trim(value) != value))),
+        max_length=F.max(F.length(value)),
+        blank_count=sum_where(is_blank, "copies"),
+        padded_count=sum_where(~is_blank & (F.trim(value) != value), "copies"),
     )
+    return _only_for_text(profile, "max_length", "blank_count", "padded_count")
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: figures to hold against the sending system's, to prove a transfer lossless."""
-    value, copies, sql_type = F.col("value"), F.col("copies"), F.col("sql_type")
+    value, copies = F.col("value"), F.col("copies")
+    sql_type = _column_labels(tables)["sql_type"]
     is_number = (sql_type == "int") | sql_type.startswith("decimal")
-    amount = F.when(is_number, value.try_cast("decimal(17,2)") * copies)
-    return _per_column(
+    amount = F.when(is_number, value.cast("decimal(17,2)") * copies)
+    totals = _per_column(
         tables,
-        text_length=_for_text(or_zero(F.sum(F.length(value) * copies))),
+        text_length=or_zero(F.sum(F.length(value) * copies)),
         number_total=F.sum(amount).cast("decimal(24,2)"),
-        latest_time=F.max(F.when(sql_type == "timestamp_ntz", value.try_cast("timestamp_ntz"))),
+        latest_time=F.max(F.when(sql_type == "timestamp_ntz", value.cast("timestamp_ntz"))),
     )
+    return _only_for_text(totals, "text_length")
 
 
 def key_skew(rows: DataFrame, candidates: Sequence[str] = DISTRIBUTION_CANDIDATES) -> DataFrame:
-    """How evenly each candidate key would spread the rows: its groups, the largest and the usual."""
-    groups = value_counts({"rows": rows.select(*candidates)}).select(
-        F.col("column_name").alias("key_column"), "value", F.nullifzero("copies").alias("rows")
-    )
-    sizes = groups.groupBy("key_column", "rows").agg(
-        F.count("rows").alias("copies"), F.min("value").alias("value")
+    """How evenly each candidate key would spread the rows: its largest group and its usual ones."""
+    sizes = (
+        value_counts([rows.select(*candidates)])
+        .withColumn("rows", F.nullifzero("copies"))
+        .groupBy("column", "rows")
+        .agg(F.count("rows").alias("copies"), F.min("value").alias("value"))
     )
     # n rows make fewer than sqrt(2n) different group sizes, so these windows stay small.
-    candidate = Window.partitionBy("key_column")
+    candidate = Window.partitionBy("column")
     positions = sizes.withColumns(
         {
             "below": F.sum("copies").over(candidate.orderBy("rows")) - F.col("copies"),
             "size": F.sum("copies").over(candidate),
         }
     )
-    return positions.groupBy("key_column").agg(
+    skew = positions.groupBy("column").agg(
+        F.lit(list(candidates))[F.col("column")].alias("key_column"),
         F.sum("copies").alias("group_count"),
         F.max_by("value", "rows").alias("heaviest_value"),
         F.max("rows").alias("heaviest_rows"),
@@ -74,42 +79,44 @@ def key_skew(rows: DataFrame, candidates: Sequence[str] = DISTRIBUTION_CANDIDATE
         quantile("rows", Fraction(1, 2)).alias("median_rows"),
         quantile("rows", Fraction(99, 100)).alias("p99_rows"),
     )
+    return skew.drop("column")
 
 
-def _cells(rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame, numbers: Iterator[int]) -> DataFrame:
     cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(sql_type).alias("sql_type"),
-            F.col(name).cast("string").alias("value"),
-        )
-        for name, sql_type in rows.dtypes
+        F.struct(F.lit(next(numbers)).alias("column"), F.col(name).cast("string").alias("value"))
+        for name in rows.columns
     ]
     weightless_nulls = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("_copies"))
     return (
         rows.withColumn("_copies", F.lit(1))
         .unionByName(weightless_nulls, allowMissingColumns=True)
-        .select(F.inline(F.array(*cells)), F.col("_copies").alias("copies"))
+        .select(F.inline(F.array(*cells)), "_copies")
     )
 
 
-def _per_column(tables: Mapping[str, DataFrame], **figures: Column) -> DataFrame:
-    return (
-        value_counts(tables)
-        .groupBy(*_COLUMN)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            _rows_where(F.isnull("value")).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            *(figure.alias(name) for name, figure in figures.items()),
-        )
-        .drop("sql_type")
-    )
+def _column_labels(tables: Mapping[str, DataFrame]) -> dict[str, Column]:
+    """What the ``column`` number of ``value_counts`` stands for."""
+    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    return {
+        label: F.lit([column[place] for column in columns])[F.col("column")]
+        for place, label in enumerate(["table_name", "column_name", "sql_type"])
+    }
 
 
-def _rows_where(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("copies"))))
+def _per_column(tables: Mapping[str, DataFrame], **more: Column) -> DataFrame:
+    figures = {
+        **_column_labels(tables),
+        "row_count": F.sum("copies"),
+        "null_count": sum_where(F.isnull("value"), "copies"),
+        "distinct_count": F.count("value"),
+        **more,
+    }
+    columns = value_counts(list(tables.values())).groupBy("column")
+    return columns.agg(*(figure.alias(name) for name, figure in figures.items())).drop("column")
 
 
-def _for_text(figure: Column) -> Column:
-    return F.when(F.col("sql_type") == "string", figure)
+def _only_for_text(figures: DataFrame, *names: str) -> DataFrame:
+    is_text = F.col("sql_type") == "string"
+    masked = figures.withColumns({name: F.when(is_text, F.col(name)) for name in names})
+    return masked.drop("sql_type")

@@ -32,19 +32,17 @@ def duplicate_key_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def orphan_sellers(spark: SparkSession, source: str) -> DataFrame:
     """How many lines name a seller that the dimension lacks."""
-    tables = open_tables(spark, source)
-    return keys.orphans(tables["fact_order_items"], tables["dim_seller"], "seller_id")
+    return _orphan_lines(spark, source, "dim_seller")
 
 
 def orphan_products(spark: SparkSession, source: str) -> DataFrame:
     """How many lines name a product that the dimension lacks."""
-    tables = open_tables(spark, source)
-    return keys.orphans(tables["fact_order_items"], tables["dim_product"], "product_id")
+    return _orphan_lines(spark, source, "dim_product")
 
 
 def orphan_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Rows that point at no seller, product, customer or order, for every relation."""
-    return keys.audit_relations(open_tables(spark, source))
+    return keys.orphans(open_tables(spark, source))
 
 
 def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -92,3 +90,8 @@ def city_name_cleanup(spark: SparkSession, source: str) -> DataFrame:
     """The standard spelling for every spelling of a seller's or customer's city."""
     tables = open_tables(spark, source)
     return cities.standard_spellings(tables["raw_sellers"], tables["raw_customers"])
+
+
+def _orphan_lines(spark: SparkSession, source: str, dimension: str) -> DataFrame:
+    relation = {dimension: keys.STAR_RELATIONS[dimension]}
+    return keys.orphans(open_tables(spark, source), relation).drop("relation")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.dates import month_start
-from sellerhouse.functions.measures import money_sum, on_time_rate, or_zero
+from sellerhouse.functions.measures import money_sum, on_time_rate, or_zero, sum_where
 from sellerhouse.operators.joins import spread_join
 
 ALL_STATES = "all"
@@ -40,23 +40,28 @@ def fulfillment_summary(lines: DataFrame, sellers: DataFrame, state: str | None
 def answer_fulfillment_requests(
     requests: DataFrame, lines: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """``fulfillment_summary`` for every ``fulfillment`` request. Each scope is computed once."""
-    no_state = F.lit("")
-    by_state = (
-        _with_state(lines, sellers.where(F.col("seller_state") != no_state))
+    """``fulfillment_summary`` for every ``fulfillment`` request, from one pass over the lines."""
+    no_state, state = F.lit(""), F.col("seller_state")
+    # Each seller also belongs once to the empty state, as do the lines of unknown sellers.
+    everyone = sellers.select("seller_id", no_state.alias("seller_state")).distinct()
+    scopes = everyone.union(sellers.where(state != no_state).select(*everyone.columns))
+    answers = (
+        _with_state(lines, scopes, "left")
+        .fillna({"seller_state": "", "copies": 1})
+        .withColumn("order_id", F.when(state != no_state, F.col("order_id")))
         .groupBy("seller_state")
-        .agg(*_state_measures())
+        .agg(*_state_measures(), F.count("*").alias("line_count"))
     )
-    overall = overall_fulfillment(lines).drop("scope").withColumn("seller_state", no_state)
+    counted = F.when(state == no_state, F.col("line_count")).otherwise(F.col("order_count"))
     asked = requests.where(F.col("route") == "fulfillment").select(
         "request_id", F.coalesce("seller_state", no_state).alias("seller_state")
     )
-    return spread_join(asked, by_state.unionByName(overall), "seller_state", "left").select(
+    return spread_join(asked, answers, "seller_state", "left").select(
         "request_id",
         F.coalesce(F.nullif("seller_state", no_state), F.lit(ALL_STATES)).alias("scope"),
         "on_time_rate",
         "avg_delay_days",
-        or_zero("order_count").alias("order_count"),
+        or_zero(counted).alias("order_count"),
     )
 
 
@@ -86,16 +91,16 @@ def fulfillment_cube(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
-def _with_state(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+def _with_state(lines: DataFrame, sellers: DataFrame, how: str = "inner") -> DataFrame:
     """Lines with their seller's state. Repeated seller rows become a weight, ``copies``."""
     states = sellers.groupBy("seller_id", "seller_state").agg(F.count("*").alias("copies"))
-    return spread_join(lines, states, "seller_id")
+    return spread_join(lines, states, "seller_id", how)
 
 
 def _state_measures() -> list[Column]:
     copies, delay = F.col("copies"), F.col("delivery_delay_days")
-    on_time = or_zero(F.sum(F.when(F.col("delivered_on_time"), copies)))
-    with_delay = F.sum(F.when(delay.isNotNull(), copies))
+    on_time = sum_where(F.col("delivered_on_time"), "copies")
+    with_delay = sum_where(delay.isNotNull(), "copies")
     return [
         F.try_divide(on_time, F.sum(copies)).alias("on_time_rate"),
         F.try_divide(F.sum(delay * copies), with_delay).alias("avg_delay_days"),

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerhouse.model.tables import MART, open_tables
+from sellerhouse.model.tables import MART, MART_INPUTS, open_tables
 from sellerhouse.reports import fulfillment, sales, sellers
 from sellerhouse.reports.sales import FIRST_DAY, LAST_DAY
 from sellerhouse.session import work_folder
@@ -16,8 +16,7 @@ LARGEST_STATE = "SP"
 
 def headline_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Sellers with KPIs, overall on-time rate and overall review score, in one row."""
-    tables = open_tables(spark, source)
-    return sales.headline_kpis(tables[MART], tables["fact_order_items"], tables["fact_reviews"])
+    return sales.headline_kpis(*open_tables(spark, source).pick(MART_INPUTS).values())
 
 
 def kpi_seller_count(spark: SparkSession, source: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.measures import money_sum, on_time_rate, or_zero
+from sellerhouse.model.mart import seller_addresses
+from sellerhouse.operators.joins import spread_join
 
 # The purchase dates that range queries cover unless told otherwise, both included.
 FIRST_DAY = date(2018, 1, 1)
@@ -27,13 +29,17 @@ def overall_review_score(reviews: DataFrame) -> DataFrame:
     return reviews.agg(F.avg("review_score").alias("avg_review_score"))
 
 
-def headline_kpis(mart: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The three figures above in one row."""
-    return seller_count(mart).select(
-        "seller_count",
-        overall_on_time_rate(lines).scalar().alias("on_time_rate"),
-        overall_review_score(reviews).scalar().alias("avg_review_score"),
+def headline_kpis(lines: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The three figures above in one row, from one pass over the lines and without a mart."""
+    sold = lines.groupBy("seller_id").agg(
+        F.count("*").alias("lines"), F.count_if("delivered_on_time").alias("on_time")
     )
+    mart_rows = seller_addresses(sellers).groupBy("seller_id").agg(F.count("*").alias("mart_rows"))
+    totals = sold.join(mart_rows, "seller_id", "left").agg(
+        or_zero(F.sum("mart_rows")).alias("seller_count"),
+        (F.sum("on_time") / F.sum("lines")).alias("on_time_rate"),
+    )
+    return totals.withColumn("avg_review_score", overall_review_score(reviews).scalar())
 
 
 def lines_in_range(lines: DataFrame, first: date, last: date) -> DataFrame:
@@ -47,21 +53,21 @@ def revenue_in_range(lines: DataFrame, first: date, last: date) -> DataFrame:
     return per_seller.agg(money_sum("item_total").alias("revenue"), F.count("*").alias("n"))
 
 
-def order_summary(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+def order_summary(
+    orders: DataFrame, payments: DataFrame, reviews: DataFrame, colocated: bool = False
+) -> DataFrame:
     """Every order row with its delay, payments and score.
 
-    The joins are on the bare key so that facts bucketed alike meet without any shuffle.
+    Facts that are bucketed alike meet without any shuffle if ``colocated`` is set. Leave it off
+    when one bucket dwarfs the others, because only a shuffled join can split that bucket.
     """
-    return (
-        orders.join(payments, "order_id", "left")
-        .join(reviews, "order_id", "left")
-        .select(
-            "order_id",
-            "order_status",
-            "purchase_date",
-            "delivery_delay_days",
-            "total_payment_value",
-            or_zero("payment_row_count").alias("payment_row_count"),
-            "review_score",
-        )
+    join = DataFrame.join if colocated else spread_join
+    return join(join(orders, payments, "order_id", "left"), reviews, "order_id", "left").select(
+        "order_id",
+        "order_status",
+        "purchase_date",
+        "delivery_delay_days",
+        "total_payment_value",
+        or_zero("payment_row_count").alias("payment_row_count"),
+        "review_score",
     )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import money_sum, or_zero
+from sellerhouse.functions.measures import money_sum, or_zero, sum_where
 from sellerhouse.operators.rows import stack_labelled
 
 
@@ -33,7 +33,14 @@ def bucketed_by(rows: DataFrame, key: str, sort_key: str, buckets: int) -> DataF
     The bucket of a dominant key is written by many tasks, as files with separate ranges of the
     sort key, and small buckets share a task.
     """
-    return sorted_by(rows, F.pmod(F.hash(key), F.lit(buckets)), sort_key)
+    return sorted_by(rows, _bucket(key, buckets), sort_key)
+
+
+def has_even_buckets(rows: DataFrame, key: str, buckets: int) -> bool:
+    """Whether no bucket holds more than twice its share. A bucketed join gives each to one task."""
+    sizes = rows.groupBy(_bucket(key, buckets)).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return not total or largest * buckets <= 2 * total
 
 
 def save_named(rows: DataFrame, name: str, path: str) -> DataFrame:
@@ -52,6 +59,11 @@ def compare_layouts(layouts: Mapping[str, DataFrame], first: date, last: date) -
     )
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    """The bucket in which Spark stores a row."""
+    return F.pmod(F.hash(key), buckets)
+
+
 def _range_scan(lines: DataFrame, first: date, last: date) -> DataFrame:
     day = F.col("purchase_date")
     in_range = day.between(first, last)
@@ -67,5 +79,5 @@ def _range_scan(lines: DataFrame, first: date, last: date) -> DataFrame:
         money_sum("revenue").alias("revenue"),
         F.count("*").alias("file_count"),
         F.count_if("overlaps").alias("files_overlapping"),
-        or_zero(F.sum(F.when(F.col("overlaps"), F.col("rows")))).alias("rows_scanned"),
+        sum_where(F.col("overlaps"), "rows").alias("rows_scanned"),
     ).withColumn("skippable_pct", 100 * (1 - F.try_divide("rows_scanned", "total_rows")))

@@ -1,7 +1,7 @@
 """A Parquet table that takes changes without being rewritten."""
 
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,15 @@ from pyspark.sql.types import StructType
 from sellerhouse.operators.joins import spread_join
 from sellerhouse.session import unique_name
 from sellerhouse.sources.journal import Journal
+from sellerhouse.sources.parquet import table_path
+
+
+class _Version(NamedTuple):
+    number: int
+    schema: str
+    base: list[str]
+    changes: list[str]
+    notes: dict[str, Any]
 
 
 class VersionedTable:
@@ -19,96 +28,101 @@ class VersionedTable:
     Files are never altered, and a version exists only once the journal names it. A failed write
     leaves the earlier version in force, and a DataFrame keeps showing the version it was read at.
 
-    Reads lay the changes over the base. When ``max_folders`` have piled up they are folded into a
-    new base. Every write takes ``notes``, which are committed together with its rows.
+    Reads lay the changes over the base. When more than ``max_changes`` merges have piled up they
+    are folded into one, and into the base only once they amount to a quarter of it.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str] = (), max_folders: int = 32
-    ):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16):
+        self.keys = list(keys)
         self._spark = spark
         self._folder = folder
-        self.keys = list(keys)
-        self._max_folders = max_folders
+        self._max_changes = max_changes
         self._journal = Journal(spark, f"{folder}/_versions")
 
-    def notes(self) -> dict[str, Any]:
-        """The latest value of every note that a write has left."""
-        return self._current()["notes"]
+    def create(self, schema: StructType) -> "VersionedTable":
+        """Make the table, without rows, unless it exists."""
+        if self._journal.latest() is None:
+            self._journal.append(_Version(0, schema.toDDL(), [], [], {})._asdict())
+        return self
 
     def read(self) -> DataFrame:
         """The current rows."""
-        state = self._current()
-        base = self._spark.read.schema(state["schema"]).parquet(*self._paths(state["base"]))
-        if not state["changes"]:
+        version = self._current()
+        base = self._scan(version.base, version.schema)
+        if not version.changes:
             return base
-        schema = f"{state['schema']}, _version long, _removed boolean"
-        changes = self._spark.read.schema(schema).parquet(*self._paths(state["changes"]))
-        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-        if len(state["changes"]) > 1:
-            changes = spread_join(changes, newest, newest.columns, "left_semi", nulls_match=True)
-        changed = changes.where(~F.col("_removed")).select(*base.columns)
-        if not state["base"]:
+        changed = self._net_changes(version).where(~F.col("_removed")).select(*base.columns)
+        if not version.base:
             return changed
-        unchanged = spread_join(base, newest, self.keys, "left_anti", nulls_match=True)
-        return unchanged.unionByName(changed)
+        kept = spread_join(base, self._newest(version), self.keys, "left_anti", nulls_match=True)
+        return kept.unionByName(changed)
 
-    def create(self, schema: StructType) -> "VersionedTable":
-        """Make the table, without rows, unless it exists."""
-        if self._journal.latest() is None:
-            self._journal.append(
-                {"version": 0, "schema": schema.toDDL(), "base": [], "changes": [], "notes": {}}
-            )
-        return self
+    def notes(self) -> dict[str, Any]:
+        """The latest value of every note that a merge has left."""
+        return self._current().notes
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> "VersionedTable":
+    def overwrite(self, rows: DataFrame) -> "VersionedTable":
         """Replace all rows, making the table if need be."""
-        state = self.create(rows.schema)._current()
-        self._commit(state, notes, schema=rows.schema.toDDL(), base=[self._write(rows)], changes=[])
+        version = self.create(rows.schema)._current()
+        self._commit(version, schema=rows.schema.toDDL(), base=[self._write(rows)], changes=[])
         return self
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows to a table that has no keys."""
-        if self.keys:
-            raise ValueError("a table with keys takes rows through merge")
-        state = self._current()
-        self._commit(state, notes, base=[*state["base"], self._write(rows)])
-
     def merge(self, rows: DataFrame, remove: Column | None = None, **notes: Any) -> DataFrame:
         """Replace all stored rows of every key in ``rows`` by the given ones, null being a key.
 
         A given row that meets ``remove`` displaces the stored ones without becoming one itself.
-        Returns the given rows as they were written, with any columns that the table lacks.
+        ``notes`` are committed together with the rows. Returns the given rows as they were
+        written, with any columns that the table lacks.
         """
-        if not self.keys:
-            raise ValueError("a table without keys takes rows through append")
-        state = self._current()
-        removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        version = F.lit(state["version"] + 1).cast("long")
-        written = self._write(rows.withColumns({"_version": version, "_removed": removed}))
-        self._commit(state, notes, changes=[*state["changes"], written])
-        return self._spark.read.schema(rows.schema).parquet(*self._paths([written]))
+        version = self._current()
+        marks = {
+            "_version": F.lit(version.number + 1).cast("bigint"),
+            "_removed": F.lit(False) if remove is None else remove.eqNullSafe(True),
+        }
+        written = self._write(rows.withColumns(marks))
+        self._commit(version, changes=[*version.changes, written], notes=version.notes | notes)
+        if len(version.changes) >= self._max_changes:
+            self._fold_changes()
+        return self._scan([written], rows.schema)
 
     def compact(self) -> None:
         """Fold everything into one base, so that reads are plain scans again."""
         self.overwrite(self.read().hint("rebalance"))
 
-    def _current(self) -> dict[str, Any]:
-        state = self._journal.latest()
-        if state is None:
-            raise FileNotFoundError(f"there is no table at {self._folder}")
-        return state
+    def _fold_changes(self) -> None:
+        version = self._current()
+        if 4 * self._changes(version).count() >= self._scan(version.base, version.schema).count():
+            self.compact()
+        else:
+            self._commit(version, changes=[self._write(self._net_changes(version))])
+
+    def _changes(self, version: _Version) -> DataFrame:
+        return self._scan(version.changes, f"{version.schema}, _version bigint, _removed boolean")
 
-    def _paths(self, names: list[str]) -> list[str]:
-        return [f"{self._folder}/{name}" for name in names]
+    def _newest(self, version: _Version) -> DataFrame:
+        """Each changed key with the last version that changed it."""
+        return self._changes(version).groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+
+    def _net_changes(self, version: _Version) -> DataFrame:
+        changes = self._changes(version)
+        if len(version.changes) == 1:
+            return changes
+        newest = self._newest(version)
+        return spread_join(changes, newest, newest.columns, "left_semi", nulls_match=True)
+
+    def _scan(self, names: list[str], schema: StructType | str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(table_path(self._folder, n) for n in names))
 
     def _write(self, rows: DataFrame) -> str:
         name = unique_name("rows")
-        rows.write.parquet(f"{self._folder}/{name}")
+        rows.write.parquet(table_path(self._folder, name))
         return name
 
-    def _commit(self, state: dict[str, Any], notes: dict[str, Any], **changes: Any) -> None:
-        state = {**state, **changes, "version": state["version"] + 1, "notes": state["notes"] | notes}
-        self._journal.append(state)
-        if len(state["base"]) + len(state["changes"]) > self._max_folders:
-            self.compact()
+    def _current(self) -> _Version:
+        entry = self._journal.latest()
+        if entry is None:
+            raise FileNotFoundError(f"there is no table at {self._folder}")
+        return _Version(**entry)
+
+    def _commit(self, version: _Version, **fields: Any) -> None:
+        self._journal.append(version._replace(number=version.number + 1, **fields)._asdict())

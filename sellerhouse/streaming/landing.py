@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sellerhouse.model.star import fact_orders
 from sellerhouse.sources.landing import good_records, parse_files
-from sellerhouse.sources.versioned import VersionedTable
-from sellerhouse.streaming.runner import LiveTable, lacks_batch, start
+from sellerhouse.sources.parquet import read_table, table_path
+from sellerhouse.streaming.runner import LiveTable, cached, start
 
 FEED = "raw_orders"
 
@@ -14,28 +14,19 @@ FEED = "raw_orders"
 def start_order_ingest(files: DataFrame, folder: str) -> LiveTable:
     """Append the good records of landed order files to ``fact_orders``, each file exactly once.
 
-    Refused files and bad records go to the table ``quarantine`` beside it.
+    Refused files and bad records go to the table ``quarantine`` beside it. Both are partitioned by
+    batch, so a batch that is offered again after a crash overwrites its own rows.
     """
     spark = files.sparkSession
-    parsed = parse_files(files.where(F.col("feed") == FEED), [FEED])
-    facts = VersionedTable(spark, f"{folder}/fact_orders").create(_facts(parsed).schema)
-    quarantine = VersionedTable(spark, f"{folder}/quarantine").create(_rejects(parsed).schema)
 
-    def store(records: DataFrame, batch_id: int) -> None:
-        records.persist()
-        try:
-            for table, rows in [(quarantine, _rejects(records)), (facts, _facts(records))]:
-                if lacks_batch(table, batch_id):
-                    table.append(rows, batch_id=batch_id)
-        finally:
-            records.unpersist()
-
-    return start(parsed, "append", folder, facts, store)
-
-
-def _facts(parsed: DataFrame) -> DataFrame:
-    return fact_orders(good_records(parsed, FEED), "file_id", "record_no")
-
-
-def _rejects(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("reject_reason")).drop("values")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(parse_files(batch, [FEED])) as records:
+            outputs = {
+                "quarantine": records.where(F.isnotnull("reject_reason")).drop("values"),
+                "fact_orders": fact_orders(good_records(records, FEED), "file_id", "record_no"),
+            }
+            for name, rows in outputs.items():
+                rows.write.mode("overwrite").parquet(f"{table_path(folder, name)}/batch={batch_id}")
+
+    writer = files.where(F.col("feed") == FEED).writeStream.foreachBatch(store)
+    return LiveTable(start(spark, writer, folder), lambda: read_table(spark, folder, "fact_orders"))

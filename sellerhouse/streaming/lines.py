@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sellerhouse.functions.measures import item_total
 from sellerhouse.model.star import fact_orders
 from sellerhouse.sources.journal import Journal
-from sellerhouse.sources.versioned import VersionedTable
-from sellerhouse.streaming.runner import LiveTable, keep_appended
+from sellerhouse.sources.parquet import table_path
+from sellerhouse.streaming.runner import LiveTable, start
 
 
 def start_line_join(
@@ -54,4 +54,6 @@ def start_line_join(
         "purchase_date",
         "delivered_on_time",
     )
-    return keep_appended(lines, folder, VersionedTable(spark, f"{folder}/order_lines"))
+    path = table_path(folder, "order_lines")
+    query = start(spark, lines.writeStream.format("parquet").option("path", path), folder)
+    return LiveTable(query, lambda: spark.read.schema(lines.schema).parquet(path))

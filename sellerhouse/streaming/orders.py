@@ -29,8 +29,7 @@ def start_order_state(updates: DataFrame, folder: str) -> LiveTable:
         "delivered_on_time",
         "delivery_delay_days",
     )
-    table = VersionedTable(updates.sparkSession, f"{folder}/order_state", ["order_id"])
-    return keep_merged(states, folder, table)
+    return keep_merged(states, folder, "order_state", "order_id")
 
 
 def start_delivery_windows(
@@ -57,8 +56,7 @@ def start_delivery_windows(
             F.try_divide("on_time", "delivery_count").alias("on_time_rate"),
         )
     )
-    table = VersionedTable(updates.sparkSession, f"{folder}/delivery_windows", ["window_start"])
-    return keep_merged(windows, folder, table)
+    return keep_merged(windows, folder, "delivery_windows", "window_start")
 
 
 def start_overdue_alerts(updates: DataFrame, folder: str) -> LiveTable:
@@ -66,7 +64,7 @@ def start_overdue_alerts(updates: DataFrame, folder: str) -> LiveTable:
 
     The clock is the newest change seen in the feed. A batch judges the orders that it changed,
     which may also withdraw an alert, and the waiting orders whose promise the clock has just
-    passed. Other alerts are not rewritten; ``with_days_overdue`` ages them when they are read.
+    passed. Other alerts are not rewritten: their days overdue are worked out on reading.
     """
     spark = updates.sparkSession
     winners = winning_updates(updates).select(
@@ -88,10 +86,11 @@ def start_overdue_alerts(updates: DataFrame, folder: str) -> LiveTable:
             _judged(to_judge, _clock(now)), remove=F.isnull("alert_state"), batch_id=batch_id, clock=now
         )
 
-    return start(winners, "update", folder, alerts, advance)
+    writer = winners.writeStream.outputMode("update").foreachBatch(advance)
+    return LiveTable(start(spark, writer, folder), lambda: _with_days_overdue(alerts))
 
 
-def with_days_overdue(alerts: VersionedTable) -> DataFrame:
+def _with_days_overdue(alerts: VersionedTable) -> DataFrame:
     """The current alerts, with the days from each promise to the delivery or else to the clock."""
     until = F.coalesce("delivered_at", _clock(alerts.notes().get("clock")))
     return alerts.read().select(

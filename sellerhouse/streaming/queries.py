@@ -10,7 +10,7 @@ from sellerhouse.analytics.sketches import frequent_keys
 from sellerhouse.model.tables import open_tables
 from sellerhouse.session import work_folder
 from sellerhouse.streaming import landing, lines, orders, sellers
-from sellerhouse.streaming.runner import replay
+from sellerhouse.streaming.feeds import replay
 
 # An order with this share of all items is salted in the stream join. At most 100 can qualify.
 HOT_ORDER_SHARE = 0.01
@@ -49,9 +49,8 @@ def stream_delivery_windows(spark: SparkSession, source: str, target: str | None
 def stream_overdue_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """An open or resolved alert for every order that passed its promised date undelivered."""
     target = target or work_folder(spark, "overdue_orders")
-    live = orders.start_overdue_alerts(replay(spark, source, "order_updates", target), target)
-    live.caught_up()
-    return orders.with_days_overdue(live.table)
+    updates = replay(spark, source, "order_updates", target)
+    return orders.start_overdue_alerts(updates, target).caught_up()
 
 
 def stream_order_line_join(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -83,4 +82,4 @@ def stream_seller_review_score(
     target = target or work_folder(spark, "review_scores")
     reviews = replay(spark, source, "raw_reviews", target)
     items = open_tables(spark, source)["raw_order_items"]
-    return sellers.with_mean_score(sellers.start_review_scores(reviews, items, target).caught_up())
+    return sellers.start_review_scores(reviews, items, target).caught_up()

@@ -1,47 +1,29 @@
-"""Feeds, and the settings and exactly-once sinks that all streaming jobs share."""
+"""Starting and draining queries, and what their exactly-once sinks share."""
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sellerhouse.operators.batches import arrival_batches
-from sellerhouse.schemas import INPUTS, ddl
-from sellerhouse.session import unique_name
-from sellerhouse.sources.journal import Journal
-from sellerhouse.sources.parquet import read_input, table_path
 from sellerhouse.sources.versioned import VersionedTable
 
-REPLAY_BATCHES = 3
-
-# The column that best tells when a row of each feed arrived.
-ARRIVAL_TIMES = {
-    "landing_files": "landed_at",
-    "order_updates": "exported_at",
-    "raw_orders": "order_purchase_timestamp",
-    "raw_order_items": "shipping_limit_date",
-    "raw_reviews": "review_answer_timestamp",
-}
-
 # State that is never evicted outgrows the heap. RocksDB keeps it on disk and saves only changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-BatchHandler = Callable[[DataFrame, int], None]
-
 
 class LiveTable(NamedTuple):
-    """A running query and the table it keeps current."""
+    """A running query, and a function that reads the current rows of the table it keeps."""
 
     query: StreamingQuery
-    table: VersionedTable
+    read: Callable[[], DataFrame]
 
     def caught_up(self) -> DataFrame:
         """Process everything that has arrived, stop the query and read the table."""
@@ -49,36 +31,13 @@ class LiveTable(NamedTuple):
             self.query.processAllAvailable()
         finally:
             self.query.stop()
-        return self.table.read()
-
+        return self.read()
 
-def follow(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files of a feed, present and future, with its declared schema."""
-    reader = spark.readStream.schema(ddl(INPUTS[feed]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(folder, feed))
-
-
-def replay(
-    spark: SparkSession, source: str, feed: str, folder: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """Stream a stored input table in several batches, to start a live table from history.
-
-    A table of many files is streamed where it lies. A file cannot be split between batches, so a
-    table of too few is first filed under ``folder`` in order of arrival, once.
-    """
-    if len(read_input(spark, source, feed).inputFiles()) < max(batches, 2):
-        source = _refile(spark, source, feed, folder, batches)
-    files = len(read_input(spark, source, feed).inputFiles())
-    return follow(spark, source, feed, math.ceil(files / batches))
 
-
-def start(
-    rows: DataFrame, output_mode: str, folder: str, table: VersionedTable, handle: BatchHandler
-) -> LiveTable:
-    """Start feeding a stream's batches to ``handle``, with progress saved under ``folder``."""
-    with _default_settings(rows.sparkSession, _STATE_SETTINGS):
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
-        return LiveTable(writer.option("checkpointLocation", f"{folder}/_progress").start(), table)
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str) -> StreamingQuery:
+    """Start a query, or resume it from the progress that it saved under ``folder``."""
+    with _default_settings(spark, _STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{folder}/_progress").start()
 
 
 def lacks_batch(table: VersionedTable, batch_id: int) -> bool:
@@ -90,36 +49,24 @@ def lacks_batch(table: VersionedTable, batch_id: int) -> bool:
     return table.notes().get("batch_id", -1) < batch_id
 
 
-def keep_merged(changes: DataFrame, folder: str, table: VersionedTable) -> LiveTable:
+def keep_merged(aggregate: DataFrame, folder: str, name: str, key: str) -> LiveTable:
     """Mirror a streaming aggregate in a table. A batch writes only the keys that it changed.
 
     Merging a batch twice does no harm, so every batch is taken and its state always advances.
     """
-    table.create(changes.schema)
-    return start(changes, "update", folder, table, lambda rows, n: table.merge(rows, batch_id=n))
-
-
-def keep_appended(rows: DataFrame, folder: str, table: VersionedTable) -> LiveTable:
-    """Append every row of a stream to a table exactly once."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(table, batch_id):
-            table.append(batch, batch_id=batch_id)
-        else:
-            # The stream's state advances only while its rows are being computed.
-            batch.write.format("noop").mode("append").save()
+    spark = aggregate.sparkSession
+    table = VersionedTable(spark, f"{folder}/{name}", [key]).create(aggregate.schema)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
+    return LiveTable(start(spark, writer, folder), table.read)
 
-    return start(rows, "append", folder, table.create(rows.schema), append)
 
-
-def _refile(spark: SparkSession, source: str, feed: str, folder: str, batches: int) -> str:
-    journal = Journal(spark, f"{folder}/_replay/{feed}")
-    if journal.latest() is None:
-        inbox = unique_name("inbox")
-        for batch in arrival_batches(read_input(spark, source, feed), ARRIVAL_TIMES[feed], batches):
-            batch.write.mode("append").parquet(table_path(f"{folder}/{inbox}", feed))
-        journal.append({"inbox": inbox})
-    return f"{folder}/{journal.latest()['inbox']}"
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses twice, for the length of a block. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from sellerhouse.incremental.reviews import review_changes, review_table
 from sellerhouse.model.star import fact_reviews
 from sellerhouse.operators.joins import spread_join
 from sellerhouse.sources.versioned import VersionedTable
-from sellerhouse.streaming.runner import LiveTable, lacks_batch, start
+from sellerhouse.streaming.runner import LiveTable, cached, lacks_batch, start
 
 _SCORE_TOTALS = "seller_id string, scored_lines bigint, score_sum bigint, low_score_lines bigint"
 
@@ -20,6 +20,7 @@ def start_daily_revenue(raw_items: DataFrame, orders: DataFrame, folder: str) ->
     ``orders`` is the stored order fact. The join runs inside each batch, where adaptive execution
     can split a hot order, and only the batch's own sums are added to the table.
     """
+    spark = raw_items.sparkSession
 
     def sums(items: DataFrame) -> DataFrame:
         per_day = spread_join(items, orders, "order_id").groupBy("seller_id", "purchase_date")
@@ -31,15 +32,17 @@ def start_daily_revenue(raw_items: DataFrame, orders: DataFrame, folder: str) ->
 
     def add(items: DataFrame, batch_id: int) -> None:
         if lacks_batch(table, batch_id):
-            table.merge(_added(table, sums(items)), batch_id=batch_id)
+            with cached(sums(items)) as amounts:
+                table.merge(_added(table, amounts), batch_id=batch_id)
 
-    keys = ["seller_id", "purchase_date"]
-    table = VersionedTable(raw_items.sparkSession, f"{folder}/daily_revenue", keys)
-    return start(raw_items, "append", folder, table.create(sums(raw_items).schema), add)
+    table = VersionedTable(spark, f"{folder}/daily_revenue", ["seller_id", "purchase_date"])
+    table.create(sums(raw_items).schema)
+    needed = raw_items.select("order_id", "seller_id", "price", "freight_value")
+    return LiveTable(start(spark, needed.writeStream.foreachBatch(add), folder), table.read)
 
 
 def start_review_scores(raw_reviews: DataFrame, raw_items: DataFrame, folder: str) -> LiveTable:
-    """Keep each seller's score totals current as reviews stream in; see ``with_mean_score``.
+    """Keep each seller's mean review score over their lines current, as reviews stream in.
 
     A review that displaces an earlier one takes the old score out of its sellers' totals and puts
     the new one in, so no seller is ever recounted. The totals are committed before the review
@@ -52,23 +55,20 @@ def start_review_scores(raw_reviews: DataFrame, raw_items: DataFrame, folder: st
     lines = raw_items.where(F.isnotnull("seller_id")).select("order_id", "seller_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = review_changes(reviews.read(), batch).persist()
-        try:
+        with cached(review_changes(reviews.read(), batch)) as changes:
             if lacks_batch(totals, batch_id):
-                moved = _added(totals, _score_shifts(spread_join(lines, changes, "order_id")))
-                totals.merge(moved, remove=F.col("scored_lines") == 0, batch_id=batch_id)
-            if lacks_batch(reviews, batch_id):
-                reviews.merge(changes, batch_id=batch_id)
-        finally:
-            changes.unpersist()
+                with cached(_score_shifts(spread_join(lines, changes, "order_id"))) as shifts:
+                    is_unscored = F.col("scored_lines") == 0
+                    totals.merge(_added(totals, shifts), remove=is_unscored, batch_id=batch_id)
+            reviews.merge(changes)
 
-    return start(raw_reviews, "append", folder, totals, apply)
+    writer = raw_reviews.select(*reviews.read().columns).writeStream.foreachBatch(apply)
+    return LiveTable(start(spark, writer, folder), lambda: _with_mean_score(totals.read()))
 
 
-def with_mean_score(totals: DataFrame) -> DataFrame:
-    """Turn stored score totals into each seller's mean score over their lines."""
-    mean = F.col("score_sum") / F.col("scored_lines")
-    return totals.select("seller_id", "scored_lines", mean.alias("avg_review_score"), "low_score_lines")
+def _with_mean_score(totals: DataFrame) -> DataFrame:
+    mean = (F.col("score_sum") / F.col("scored_lines")).alias("avg_review_score")
+    return totals.select("seller_id", "scored_lines", mean, "low_score_lines")
 
 
 def _score_shifts(changed_lines: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ def order_summary_colocated(spark: SparkSession, source: str, target: str | None
     """One row per order with delivery, payment and review, from three facts bucketed alike."""
     facts = open_tables(spark, source).pick(["fact_orders", "fact_payments", "fact_reviews"])
     warehouse = warehouse_at(spark, target or work_folder(spark, "colocated"))
-    return order_summary(*load.load_unchecked(warehouse, facts).values())
+    orders, payments, reviews = load.load_unchecked(warehouse, facts).values()
+    is_even = layout.has_even_buckets(orders, "order_id", warehouse.buckets)
+    return order_summary(orders, payments, reviews, colocated=is_even)
 
 
 def sort_key_comparison(

@@ -22,8 +22,9 @@ def test_a_rebuild_from_csv_replaces_all_outputs(spark, odd, small, tmp_path):
     report = build.build_star(spark, f"{tmp_path}/csv", target, "csv")
 
     assert_matches_sql(report, small, definition("star_schema_build"))
-    assert set(Snapshot(spark, f"{target}/staging").tables()) == set(STAR_TABLES)
-    assert Snapshot(spark, f"{target}/snapshot").row_counts()["raw_orders"] == 7
+    snapshot = Snapshot(spark, f"{target}/staging")
+    assert set(snapshot.tables()) == {*EXTRACTS, *STAR_TABLES}
+    assert snapshot.row_counts()["raw_orders"] == 7
     mart = build.build_mart(spark, f"{target}/staging")
     assert_matches_sql(mart, small, definition("seller_kpis"))
 

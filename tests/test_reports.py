@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from sellerhouse.model.tables import open_tables
+from sellerhouse.model.tables import MART_INPUTS, open_tables
 from sellerhouse.reports import fulfillment, sales, sellers
 from sellerhouse.sources.parquet import pin
 from tests.support import assert_rows, frame
@@ -85,8 +85,8 @@ def test_overall_fulfillment_can_count_orders(tables):
     assert summary.first().order_count == 6
 
 
-def test_headline_figures_are_not_means_of_the_mart(tables, mart):
-    figures = sales.headline_kpis(mart, tables["fact_order_items"], tables["fact_reviews"])
+def test_headline_figures_are_not_means_of_the_mart(tables):
+    figures = sales.headline_kpis(*tables.pick(MART_INPUTS).values())
     assert_rows(figures, [(3, 0.5, 2.75)])
 
 

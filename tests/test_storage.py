@@ -21,7 +21,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    stored = VersionedTable(spark, str(tmp_path), ["key"], max_folders=4)
+    stored = VersionedTable(spark, str(tmp_path), ["key"], max_changes=3)
     return stored.overwrite(rows(("a", 1), ("a", 2), ("b", 3), (None, 4)))
 
 
@@ -57,6 +57,16 @@ def test_piled_up_changes_are_folded_in(table, rows):
     assert table.notes() == {"step": 5}
 
 
+def test_a_few_changes_never_rewrite_a_large_base(spark, rows, tmp_path):
+    base = [(str(number), number) for number in range(100)]
+    table = VersionedTable(spark, str(tmp_path), ["key"], max_changes=2).overwrite(rows(*base))
+    base_files = set(table.read().inputFiles())
+    for step in range(4):
+        table.merge(rows((str(step), -1), ("new", step)), remove=F.col("value") < 0)
+    assert_rows(table.read(), [*base[4:], ("new", 3)])
+    assert base_files < set(table.read().inputFiles())
+
+
 def test_sorted_files_let_a_range_skip_what_shuffled_files_cannot(spark, sample, tmp_path):
     layouts = by_key(sort_key_comparison(spark, sample, str(tmp_path)), "layout")
     totals = """-- uses: items_in_date_range, fact_order_items

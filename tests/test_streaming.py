@@ -5,12 +5,13 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from sellerhouse.definitions import definition
 from sellerhouse.schemas import INPUTS
 from sellerhouse.sources.versioned import VersionedTable
 from sellerhouse.streaming import lines, orders, queries, sellers
-from sellerhouse.streaming.runner import follow
+from sellerhouse.streaming.feeds import follow
 from tests.brute_force import csv_rows, file_status, landed_records
 from tests.small_shop import at, item, order, review, update
 from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, settings, sql_rows
@@ -37,16 +38,19 @@ def arrive(spark, tmp_path):
 
 
 def run_with_a_crash(query, spark, source, target):
-    """Crash right after a table has taken the second batch, before Spark notes it; then resume."""
-    commit = VersionedTable._commit
+    """Crash once the second batch is stored but before Spark has noted that, and then resume."""
+    foreach_batch = DataStreamWriter.foreachBatch
 
-    def commit_and_crash(table, state, *args, **changes):
-        commit(table, state, *args, **changes)
-        if state["version"] == 1:
-            raise OSError("planned failure")
+    def crashing(writer, handle):
+        def handle_and_crash(rows, batch_id):
+            handle(rows, batch_id)
+            if batch_id == 1:
+                raise OSError("planned failure")
+
+        return foreach_batch(writer, handle_and_crash)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(VersionedTable, "_commit", commit_and_crash)
+        patch.setattr(DataStreamWriter, "foreachBatch", crashing)
         with pytest.raises(StreamingQueryException, match="planned failure"):
             query(spark, source, target)
     return query(spark, source, target)
@@ -58,7 +62,6 @@ def run_with_a_crash(query, spark, source, target):
         queries.stream_order_state,
         queries.stream_delivery_windows,
         queries.stream_overdue_orders,
-        queries.stream_order_line_join,
         queries.stream_seller_daily_revenue,
         queries.stream_seller_review_score,
     ],
@@ -68,6 +71,32 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, odd, tmp_path, query):
     assert_matches_sql(result, odd, definition(query.__name__))
 
 
+@pytest.mark.parametrize("query", [queries.stream_overdue_orders, queries.stream_seller_review_score])
+def test_a_crash_between_two_tables_is_made_good(spark, odd, tmp_path, query):
+    merge, merges = VersionedTable.merge, count(1)
+
+    def crash_at_the_fourth(*args, **kwargs):
+        if next(merges) == 4:
+            raise OSError("planned failure")
+        return merge(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "merge", crash_at_the_fourth)
+        with pytest.raises(StreamingQueryException, match="planned failure"):
+            query(spark, odd, str(tmp_path))
+    assert_matches_sql(query(spark, odd, str(tmp_path)), odd, definition(query.__name__))
+
+
+def test_a_joined_batch_that_is_offered_again_is_not_appended_again(spark, odd, tmp_path):
+    queries.stream_order_line_join(spark, odd, str(tmp_path))
+    # Without its mark the last batch looks as it would after a crash just before the mark.
+    for mark in (tmp_path / "_progress" / "commits").glob("*2*"):
+        mark.unlink()
+    resumed = queries.stream_order_line_join(spark, odd, str(tmp_path))
+    assert (tmp_path / "_progress" / "commits" / "2").exists()
+    assert_matches_sql(resumed, odd, definition("stream_order_line_join"))
+
+
 def test_every_landed_file_is_taken_once_despite_a_crash(spark, odd, tmp_path):
     files = sql_rows(odd, "FROM landing_files WHERE feed = 'raw_orders'")
     expected = []
@@ -92,8 +121,7 @@ def test_every_landed_file_is_taken_once_despite_a_crash(spark, odd, tmp_path):
 def test_alerts_are_raised_by_the_clock_then_resolved_or_withdrawn(arrive, tmp_path):
     def alerts_after(*updates):
         live = orders.start_overdue_alerts(arrive("order_updates", *updates), str(tmp_path))
-        live.caught_up()
-        return orders.with_days_overdue(live.table).drop("promised_at")
+        return live.caught_up().drop("promised_at")
 
     waiting = [update(n, "01-10", name, "shipped", promised="01-10") for n, name in enumerate("ab")]
     assert_rows(alerts_after(*waiting), [])
@@ -108,7 +136,7 @@ def test_a_replaced_review_stops_counting(spark, arrive, tmp_path):
 
     def scores_after(*reviews):
         live = sellers.start_review_scores(arrive("raw_reviews", *reviews), items, str(tmp_path))
-        return sellers.with_mean_score(live.caught_up())
+        return live.caught_up()
 
     first = scores_after(review("o1", 1, "01-05"), review("o2", 4, "01-05"))
     assert_rows(first, [("s1", 2, 1.0, 2), ("s2", 1, 4.0, 0)])
