@@ -132,7 +132,7 @@ def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def zip_positions(geolocation: DataFrame) -> DataFrame:
-    """The ``position`` of each zip ``prefix``: the median of its points, which ignores stray ones."""
+    """The ``position`` of each zip ``prefix``: the median of its points, which ignores strays."""
     points = geolocation.select(
         F.col("geolocation_zip_code_prefix").alias("prefix"),
         F.col("geolocation_lat").alias("lat"),
@@ -144,7 +144,10 @@ def zip_positions(geolocation: DataFrame) -> DataFrame:
         .groupBy("prefix", "axis")
         .agg(median("degrees").alias("degrees"))
     )
-    axes = [F.max(F.when(F.col("axis") == axis, F.col("degrees"))).alias(axis) for axis in ("lat", "lng")]
+    axes = [
+        F.max(F.when(F.col("axis") == axis, F.col("degrees"))).alias(axis)
+        for axis in ("lat", "lng")
+    ]
     return medians.groupBy("prefix").agg(F.struct(*axes).alias("position"))
 
 
@@ -160,7 +163,9 @@ def delivery_by_distance(
 
     def locate(rows: DataFrame, parties: DataFrame, role: str) -> DataFrame:
         key, prefix = f"{role}_id", f"{role}_zip_code_prefix"
-        located = spread_join(attributes(parties, key, prefix), positions.toDF(prefix, role), prefix)
+        located = spread_join(
+            attributes(parties, key, prefix), positions.toDF(prefix, role), prefix
+        )
         return spread_join(rows, located, key, "left")
 
     lines = locate(order_lines(raw_items, locate(orders, customers, "customer")), sellers, "seller")

@@ -1,6 +1,7 @@
 WITH live AS (
     SELECT order_purchase_timestamp::DATE AS opens, order_estimated_delivery_date::DATE AS due,
-           if(order_delivered_customer_date::DATE < opens, opens, order_delivered_customer_date::DATE)
+           if(order_delivered_customer_date::DATE < opens, opens,
+           order_delivered_customer_date::DATE)
                AS closes
     FROM raw_orders
     WHERE order_purchase_timestamp IS NOT NULL

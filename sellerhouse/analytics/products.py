@@ -21,7 +21,9 @@ def category_performance(
     translated = with_attributes(
         attributes(products, "product_id", CATEGORY), translations, CATEGORY, ENGLISH_NAME
     )
-    names = translated.select("product_id", F.coalesce(ENGLISH_NAME, CATEGORY).alias("category_english"))
+    names = translated.select(
+        "product_id", F.coalesce(ENGLISH_NAME, CATEGORY).alias("category_english")
+    )
     return (
         spread_join(with_review_score(lines, reviews), names, "product_id", "left")
         .groupBy("category_english")

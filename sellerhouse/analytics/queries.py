@@ -43,6 +43,11 @@ def seller_revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
     return seller_standing.revenue_concentration(open_tables(spark, source)["fact_order_items"])
 
 
+def seller_reliability_ranking(spark: SparkSession, source: str) -> DataFrame:
+    """Sellers ranked by the on-time rate that their record proves, given its length."""
+    return seller_standing.reliability_ranking(open_tables(spark, source)["seller_orders"])
+
+
 def seller_competitor_groups(spark: SparkSession, source: str) -> DataFrame:
     """Groups of sellers who are connected by selling the same products."""
     return seller_standing.competitor_groups(open_tables(spark, source)["raw_order_items"])
@@ -115,7 +120,10 @@ def shipping_lane_performance(spark: SparkSession, source: str) -> DataFrame:
     """Volume, freight, speed and punctuality from each seller state to each customer state."""
     tables = open_tables(spark, source)
     return delivery.lane_performance(
-        tables["raw_order_items"], tables["fact_orders"], tables["dim_seller"], tables["dim_customer"]
+        tables["raw_order_items"],
+        tables["fact_orders"],
+        tables["dim_seller"],
+        tables["dim_customer"],
     )
 
 
@@ -150,7 +158,9 @@ def delivery_by_distance(spark: SparkSession, source: str) -> DataFrame:
 def approx_seller_reach(spark: SparkSession, source: str) -> DataFrame:
     """Estimates of each seller's distinct orders and buyers."""
     tables = open_tables(spark, source)
-    return sketches.seller_reach(tables["raw_order_items"], tables["fact_orders"], tables["dim_customer"])
+    return sketches.seller_reach(
+        tables["raw_order_items"], tables["fact_orders"], tables["dim_customer"]
+    )
 
 
 def approx_active_seller_rollup(

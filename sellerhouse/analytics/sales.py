@@ -15,7 +15,9 @@ def daily_sales(days: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFra
     placed = orders.groupBy(F.col("purchase_date").alias("date_key")).agg(
         F.count_distinct("order_id").alias("orders")
     )
-    sold = lines.groupBy(F.col("purchase_date").alias("date_key")).agg(F.sum("item_total").alias("sold"))
+    sold = lines.groupBy(F.col("purchase_date").alias("date_key")).agg(
+        F.sum("item_total").alias("sold")
+    )
     # One row per day reaches this window.
     by_day = Window.orderBy("date_key")
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import MONEY, money_sum
+from sellerhouse.functions.measures import MONEY, is_late, money_sum, share_where
 from sellerhouse.model.mart import MART_KEY, seller_addresses
 from sellerhouse.operators.components import connected_components
 from sellerhouse.operators.joins import spread_join
@@ -16,7 +16,7 @@ TIER_B_PERCENT = 95
 
 
 def state_leaderboard(lines: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Each seller's rank in their state by revenue and by punctuality, beside the state's own rate."""
+    """Each seller's rank in their state by revenue and by punctuality, beside the state's rate."""
     sales = lines.groupBy("seller_id").agg(
         money_sum("item_total").alias("revenue"),
         F.count("*").alias("lines"),
@@ -51,7 +51,7 @@ def state_leaderboard(lines: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def revenue_concentration(lines: DataFrame) -> DataFrame:
-    """All sellers in order of revenue, with their own and cumulative share and an A, B or C tier."""
+    """All sellers in order of revenue, with their own and cumulative share and their tier."""
     revenue, ahead, total = F.col("revenue"), F.col("ahead"), F.col("total")
     earners = (
         lines.where(F.isnotnull("seller_id"))
@@ -80,6 +80,24 @@ def revenue_concentration(lines: DataFrame) -> DataFrame:
     )
 
 
+def reliability_ranking(orders_by_seller: DataFrame, z_score: float = 1.96) -> DataFrame:
+    """Rank sellers by ``assured_rate``, the lower end of the Wilson interval of their on-time rate.
+
+    By the plain rate, one punctual parcel beats 990 out of 1,000. Here a short record counts for
+    less. Orders without a delivery or a promise are not judged.
+    """
+    orders, rate = F.col("judged_orders"), F.col("on_time_rate")
+    pull = z_score**2 / orders
+    margin = F.sqrt(pull * rate * (1 - rate) + pull * pull / 4)
+    records = (
+        orders_by_seller.where(is_late().isNotNull())
+        .groupBy("seller_id")
+        .agg(F.count("*").alias("judged_orders"), share_where(~is_late()).alias("on_time_rate"))
+        .withColumn("assured_rate", F.round((rate + pull / 2 - margin) / (1 + pull), 9))
+    )
+    return with_ranks(pin(records), keys=[], reliability_rank="assured_rate")
+
+
 def competitor_groups(raw_items: DataFrame) -> DataFrame:
     """Group sellers who sell a common product, directly or through a chain of other sellers.
 

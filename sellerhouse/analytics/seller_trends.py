@@ -68,8 +68,12 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     # From here on there is one row per pair of months. Each also stands in for the idle months
     # that follow it, up to the cohort's next sale or the end of the data.
     cohort = Window.partitionBy("cohort_month").orderBy("month")
-    covers_until = F.coalesce(F.lead(month).over(cohort) - 1, F.max(month).over(Window.partitionBy()))
-    spans = active.withColumns({"until": covers_until, "cohort_size": F.first("sellers").over(cohort)})
+    covers_until = F.coalesce(
+        F.lead(month).over(cohort) - 1, F.max(month).over(Window.partitionBy())
+    )
+    spans = active.withColumns(
+        {"until": covers_until, "cohort_size": F.first("sellers").over(cohort)}
+    )
     had_sales = F.col("month_offset") == month - start
     active_sellers = or_zero(F.when(had_sales, F.col("sellers")))
     offsets = F.explode(F.sequence(month - start, F.col("until") - start))

@@ -55,7 +55,7 @@ def daily_sketches(lines: DataFrame) -> DataFrame:
 
 
 def active_seller_rollup(sketches: DataFrame) -> DataFrame:
-    """Distinct sellers and orders per day, week, month, year and overall, from ``daily_sketches``."""
+    """Distinct sellers and orders per day, week, month, year and overall, from daily sketches."""
     day = F.col("purchase_date")
     starts = {
         "day": day,
@@ -73,7 +73,7 @@ def active_seller_rollup(sketches: DataFrame) -> DataFrame:
 
 
 def delivery_quantiles(order_lines: DataFrame) -> DataFrame:
-    """Each seller's estimated median, 90th and 99th percentile of hours from purchase to delivery."""
+    """Each seller's estimated median, 90th and 99th percentile of hours until delivery."""
     delivered = order_lines.where(F.isnotnull("seller_id") & (F.col(DELIVERED) >= F.col(PURCHASED)))
     estimates = F.percentile_approx(
         hours_between(PURCHASED, DELIVERED), list(DELIVERY_QUANTILES.values()), QUANTILE_ACCURACY

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerhouse.model.tables import MART, MART_INPUTS
+from sellerhouse.model.tables import MART, MART_INPUTS, STAGED_TABLES
 from sellerhouse.plans import build, refresh
 from sellerhouse.registry import all_queries
 from sellerhouse.reports import fulfillment, sales, sellers
@@ -55,7 +55,8 @@ def _mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the staged tables into the typed warehouse, and check the counts."""
     staging = Snapshot(spark, args.staging)
-    staged, warehouse = staging.tables(), _warehouse(spark, args)
+    staged = {name: rows for name, rows in staging.tables().items() if name in STAGED_TABLES}
+    warehouse = _warehouse(spark, args)
     if not args.quarantine:
         return load.load_whole_tables(warehouse, staged, args.append)
     load.load_fitting_rows(warehouse, staged, args.quarantine, args.append)

@@ -1 +1 @@
-"""Keeping stored tables current from changes, without rebuilding them. Every step can be repeated."""
+"""Keeping stored tables current without rebuilding them. Every step can safely be repeated."""

@@ -10,4 +10,5 @@ SELECT latest.*, earlier.review_score AS previous_score,
                  OR latest.review_creation_date IS DISTINCT FROM earlier.review_creation_date
             THEN 'update'
             ELSE 'keep' END AS action
-FROM fact_reviews AS latest LEFT JOIN earlier ON earlier.order_id IS NOT DISTINCT FROM latest.order_id
+FROM fact_reviews AS latest LEFT JOIN earlier ON earlier.order_id IS NOT DISTINCT
+FROM latest.order_id

@@ -35,4 +35,6 @@ def compare_marts(new: DataFrame, old: DataFrame, touched: DataFrame) -> DataFra
         F.col("on_time_rate").alias("previous_on_time_rate"),
     )
     flagged = spread_join(new, touched.withColumn("touched", F.lit(True)), "seller_id", "left")
-    return spread_join(flagged.fillna({"touched": False}), previous, MART_KEY, "left", nulls_match=True)
+    return spread_join(
+        flagged.fillna({"touched": False}), previous, MART_KEY, "left", nulls_match=True
+    )

@@ -4,7 +4,8 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM order_updates)
     WINDOW entries AS (PARTITION BY order_id ORDER BY changed_at, update_id)
 ), numbered AS (
-    SELECT *, sum(starts_run::INT) OVER (PARTITION BY order_id ORDER BY changed_at, update_id) AS run
+    SELECT *,
+           sum(starts_run::INT) OVER (PARTITION BY order_id ORDER BY changed_at, update_id) AS run
     FROM marked
 )
 SELECT order_id, run::INT AS version, order_status, min(changed_at) AS valid_from,

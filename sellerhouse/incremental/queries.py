@@ -28,7 +28,9 @@ def fact_orders_upsert(
     return table.read().drop("changed_at")
 
 
-def fact_order_items_restate(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fact_order_items_restate(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """The lines that order changes inserted into the stored line fact or updated there."""
     tables = open_tables(spark, source)
     table = lines.line_table(spark, target or work_folder(spark, "restate"))
@@ -49,8 +51,10 @@ def fact_reviews_merge(
     return reviews.merge_reviews(table, raw_reviews.where(~is_earlier))
 
 
-def seller_kpis_incremental(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The mart after refreshing the sellers touched by order changes, with their earlier figures."""
+def seller_kpis_incremental(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """The mart after refreshing the sellers touched by order changes, with the figures before."""
     tables = open_tables(spark, source)
     items, updates = tables["raw_order_items"], tables["order_updates"]
     table = mart.mart_table(spark, target or work_folder(spark, "mart_refresh"))

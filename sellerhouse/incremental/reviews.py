@@ -38,6 +38,6 @@ def merge_reviews(table: VersionedTable, raw_reviews: DataFrame) -> DataFrame:
     merged, kept = table.read(), F.isnull("action")
     return merged.join(actions, F.col("order_id").eqNullSafe(F.col("changed_id")), "left").select(
         *merged.columns,
-        F.when(kept, F.col("review_score")).otherwise(F.col("previous_score")).alias("previous_score"),
+        F.coalesce(F.when(kept, F.col("review_score")), "previous_score").alias("previous_score"),
         F.coalesce("action", F.lit("keep")).alias("action"),
     )

@@ -1,7 +1,8 @@
 -- uses: seller_kpis, fact_orders_upsert, fact_reviews
 WITH rebuilt AS (
     SELECT seller_id, seller_state, seller_city, count(DISTINCT order_id) AS order_count,
-           sum(price + freight_value)::DECIMAL(20, 2) AS total_revenue, avg(price) AS avg_item_price,
+           sum(price + freight_value)::DECIMAL(20, 2) AS total_revenue,
+           avg(price) AS avg_item_price,
            count() FILTER (delivered_on_time) / count() AS on_time_rate,
            avg(delivery_delay_days) AS avg_delay_days, avg(review_score) AS avg_review_score,
            count(update_id) > 0 AS touched

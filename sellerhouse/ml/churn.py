@@ -29,7 +29,9 @@ def quarter_snapshots(
         F.min(known_on).alias("complained_on")
     )
     bought, as_of = F.col("purchase_date"), F.col("as_of")
-    days = F.array(*(F.add_months(F.lit(today), -QUARTER_MONTHS * n) for n in range(earlier_quarters + 1)))
+    days = F.array(
+        *(F.add_months(F.lit(today), -QUARTER_MONTHS * n) for n in range(earlier_quarters + 1))
+    )
     lines = (
         spread_join(order_lines.where(F.isnotnull("seller_id")), complaints, "order_id", "left")
         .withColumn("as_of", F.explode(days))

@@ -103,12 +103,16 @@ def score_promise(orders: DataFrame, folder: str) -> DataFrame:
     pace = LinearModel(*parameters["model"]).value() + parameters["typical"]["pace"]
     days = F.round(F.expm1(pace + parameters["margin"]))
     return _encoded(orders, folder, parameters["typical"]).select(
-        "order_id", "fulfillment_days", _within(days, 1, LONGEST_DAYS).cast("int").alias("promised_days")
+        "order_id",
+        "fulfillment_days",
+        _within(days, 1, LONGEST_DAYS).cast("int").alias("promised_days"),
     )
 
 
-def _training_set(orders: DataFrame, cutoff: date, folder: str) -> tuple[DataFrame, dict[str, float]]:
-    """Store each group's history, and return the encoded examples and the columns' typical values."""
+def _training_set(
+    orders: DataFrame, cutoff: date, folder: str
+) -> tuple[DataFrame, dict[str, float]]:
+    """Store each group's history; return the encoded examples and the columns' typical values."""
     known = orders.where(
         (F.col("purchase_date") < cutoff)
         & (F.col("delivery_date") < cutoff)

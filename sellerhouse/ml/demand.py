@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import or_zero
+from sellerhouse.functions.measures import or_zero, sum_where
 from sellerhouse.model.entities import with_attributes
 from sellerhouse.sources.parquet import pin
 
@@ -32,31 +32,34 @@ def forecast_demand(
     the weekdays as the whole marketplace's history divides it.
     """
     day, orders = F.col("day"), F.col("orders")
-    days = daily.select("customer_state", F.datediff("purchase_date", F.lit(start)).alias("day"), orders)
+    days = daily.select(
+        "customer_state", F.datediff("purchase_date", F.lit(start)).alias("day"), orders
+    )
     history = days.where(day < 0)
     weekday_shares, weeks_known = _rhythm(history)
 
     decay = 0.5 ** (1 / half_life_weeks)
     weight = F.pow(decay, _weeks_back(day)) * (1 - decay) / (1 - decay**weeks_known)
-    last_week = [or_zero(F.sum(F.when(day == offset, orders))) for offset in range(-WEEK, 0)]
+    last_week = [sum_where(day == offset, "orders") for offset in range(-WEEK, 0)]
     states = history.groupBy("customer_state").agg(
         F.sum(orders * weight).alias("weekly_orders"), F.array(*last_week).alias("last_week")
     )
     horizon = states.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(weeks * WEEK - 1))))
+    forecast = F.col("weekly_orders") * F.lit(weekday_shares)[day % WEEK]
     return horizon.join(days, ["customer_state", "day"], "left").select(
         "customer_state",
         F.date_add(F.lit(start), day).alias("forecast_date"),
         or_zero(orders).alias("actual_orders"),
         F.col("last_week")[day % WEEK].alias("naive_orders"),
-        F.round(F.col("weekly_orders") * F.lit(weekday_shares)[day % WEEK], 6).alias("forecast_orders"),
+        F.round(forecast, 6).alias("forecast_orders"),
     )
 
 
 def _rhythm(history: DataFrame) -> tuple[list[float], int]:
-    """Each weekday's share of all orders, counted from the forecast's first day, and the weeks seen."""
+    """Each weekday's share of all orders, from the forecast's first day on, and the weeks seen."""
     day, orders = F.col("day"), F.col("orders")
     shares = [
-        (or_zero(F.sum(F.when(F.pmod(day, WEEK) == weekday, orders))) + 1) / (or_zero(F.sum(orders)) + WEEK)
+        (sum_where(F.pmod(day, WEEK) == weekday, "orders") + 1) / (or_zero(F.sum(orders)) + WEEK)
         for weekday in range(WEEK)
     ]
     return tuple(history.agg(F.array(*shares), or_zero(F.max(_weeks_back(day))) + 1).first())

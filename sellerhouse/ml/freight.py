@@ -54,10 +54,14 @@ def fit_freight(sums: DataFrame, folder: str) -> None:
     no weight.
     """
     totals = sums.agg(*(F.sum(name).alias(name) for name in sums.columns[1:])).first().asDict()
-    mean = {name: Fraction(total or 0) / (totals["line_count"] or 1) for name, total in totals.items()}
+    mean = {
+        name: Fraction(total or 0) / (totals["line_count"] or 1) for name, total in totals.items()
+    }
 
     def covariances(other: str) -> list[float]:
-        return [float(mean[_product_name(name, other)] - mean[name] * mean[other]) for name in FEATURES]
+        return [
+            float(mean[_product_name(name, other)] - mean[name] * mean[other]) for name in FEATURES
+        ]
 
     matrix = np.array([covariances(name) for name in FEATURES])
     # Grams dwarf a flag, so both are scaled before the solver judges whether they are collinear.

@@ -31,7 +31,9 @@ class LinearModel(NamedTuple):
         return 1 / (1 + F.exp(-self.value()))
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> LinearModel:
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], label: str, penalty: float
+) -> LinearModel:
     """Ridge logistic regression on the rows that have a label."""
     learner = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5)
     return _named(learner.fit(_examples(rows, features, label)), features)
@@ -45,7 +47,9 @@ def fit_ridge(rows: DataFrame, features: Sequence[str], label: str, penalty: flo
 
 def with_both_labels(examples: DataFrame, blank: dict[str, Column]) -> DataFrame:
     """Add one featureless example of each label, so that a fit is defined on any input."""
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
+    prior = examples.sparkSession.range(0, 2, 1, 1).select(
+        F.col("id").cast("double").alias("label")
+    )
     return examples.unionByName(prior.withColumns(blank))
 
 
@@ -72,4 +76,6 @@ def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame
 
 def _named(fitted: Any, features: Sequence[str]) -> LinearModel:
     weights = fitted.coefficients.toArray().round(WEIGHT_DIGITS).tolist()
-    return LinearModel(round(fitted.intercept, WEIGHT_DIGITS), dict(zip(features, weights, strict=True)))
+    return LinearModel(
+        round(fitted.intercept, WEIGHT_DIGITS), dict(zip(features, weights, strict=True))
+    )

@@ -87,7 +87,9 @@ def seller_churn_risk(
     return churn.score_churn(snapshots, today, target)
 
 
-def state_demand_forecast(spark: SparkSession, source: str, start: date = FORECAST_START) -> DataFrame:
+def state_demand_forecast(
+    spark: SparkSession, source: str, start: date = FORECAST_START
+) -> DataFrame:
     """Four weeks of daily orders per customer state: forecast, last week's and actual."""
     tables = open_tables(spark, source)
     daily = demand.daily_state_orders(tables["merged_orders"], tables["dim_customer"])

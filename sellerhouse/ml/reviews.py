@@ -22,12 +22,16 @@ VOCABULARY_SIZE = 20_000
 # A word in more than this share of complaints says nothing about their topic.
 COMMON_WORD_SHARE = 0.1
 TOPIC_TERMS = 8
+LDA_STEPS = 20
+LDA_BATCH = 20_000
 
-_TOPIC_MIX = "seller_id string, topic int, top_terms string, complaint_count bigint, topic_share double"
+_TOPIC_MIX = (
+    "seller_id string, topic int, top_terms string, complaint_count bigint, topic_share double"
+)
 
 
 def written_reviews(raw_reviews: DataFrame) -> DataFrame:
-    """The reviews that have a message, with all of its ``words`` and whether the score ``is_low``."""
+    """The reviews that have a message, with all its ``words`` and whether the score ``is_low``."""
     return raw_reviews.where(F.trim("review_comment_message") != "").withColumns(
         {"words": words("review_comment_message"), "is_low": is_low_score()}
     )
@@ -37,7 +41,8 @@ def fit_low_review(reviews: DataFrame, cutoff: date, folder: str) -> None:
     """Learn which words go with a low score, from the scored reviews created before a day."""
     labelled = reviews.where(F.isnotnull("is_low") & (F.to_date("review_creation_date") < cutoff))
     examples = with_both_labels(
-        labelled.select(F.col("is_low").cast("double").alias("label"), "words"), {"words": F.array()}
+        labelled.select(F.col("is_low").cast("double").alias("label"), "words"),
+        blank={"words": F.array()},
     )
     learner = LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
     learner.fit(_hashed(examples)).write().overwrite().save(f"{folder}/classifier")
@@ -45,7 +50,8 @@ def fit_low_review(reviews: DataFrame, cutoff: date, folder: str) -> None:
 
 def score_low_review(reviews: DataFrame, folder: str) -> DataFrame:
     """Each review's ``low_probability`` from its words alone, beside its real label."""
-    model = LogisticRegressionModel.read().session(reviews.sparkSession).load(f"{folder}/classifier")
+    reader = LogisticRegressionModel.read().session(reviews.sparkSession)
+    model = reader.load(f"{folder}/classifier")
     probability = F.round(vector_to_array(F.col("probability"))[1], WEIGHT_DIGITS)
     return model.transform(_hashed(reviews)).select(
         "review_id", "order_id", "is_low", probability.alias("low_probability")
@@ -70,8 +76,12 @@ def complaint_topics(
     vocabulary = _vocabulary(complaints, measured["count"])
     if not vocabulary:
         return spark.createDataFrame([], _TOPIC_MIX)
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(complaints)
-    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=1.0, learningOffset=1.0).fit(counted)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    counted = counter.transform(complaints)
+    # Each step learns from a mini-batch. Together they make at least one pass over the corpus.
+    batch_share = min(1.0, max(1 / LDA_STEPS, LDA_BATCH / measured["count"]))
+    learner = LDA(k=topics, seed=seed, maxIter=LDA_STEPS, subsamplingRate=batch_share)
+    model = learner.setLearningOffset(1.0).fit(counted)
     names = [
         " ".join(vocabulary[index] for index in topic.termIndices)
         for topic in model.describeTopics(TOPIC_TERMS).collect()
@@ -92,12 +102,15 @@ def complaint_topics(
 
 
 def _hashed(reviews: DataFrame) -> DataFrame:
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
+    hasher = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True
+    )
     return hasher.transform(reviews)
 
 
 def _vocabulary(complaints: DataFrame, count: int) -> list[str]:
     """The most used words among those that recur without being everywhere."""
-    usage = complaints.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    used = complaints.select(F.explode(F.array_distinct("words")).alias("word"))
+    usage = used.groupBy("word").count()
     telling = usage.where(F.col("count").between(2, max(10, COMMON_WORD_SHARE * count)))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]

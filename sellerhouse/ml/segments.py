@@ -21,7 +21,9 @@ def seller_profiles(order_lines: DataFrame, min_orders: int = 5) -> DataFrame:
             F.avg("fulfillment_days").alias("avg_fulfillment_days"),
         )
     )
-    return pin(profiles.where((F.col("order_count") >= min_orders) & F.isnotnull("avg_fulfillment_days")))
+    return pin(
+        profiles.where((F.col("order_count") >= min_orders) & F.isnotnull("avg_fulfillment_days"))
+    )
 
 
 def fit_segments(profiles: DataFrame, folder: str, segments: int = 5, seed: int = 1) -> None:
@@ -30,7 +32,9 @@ def fit_segments(profiles: DataFrame, folder: str, segments: int = 5, seed: int
     sellers, *scaling = profiles.agg(F.count("*"), *moments).first()
     centres = []
     if sellers:
-        points = profiles.select(array_to_vector(F.array(*_standardised(scaling))).alias("features"))
+        points = profiles.select(
+            array_to_vector(F.array(*_standardised(scaling))).alias("features")
+        )
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     save_parameters(profiles.sparkSession, folder, scaling=scaling, centres=centres)

@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while True:
         depth = len(merges)
-        edges, measured = write_measured(_simple(edges), folder, f"edges_{depth}", left=F.count("*"))
+        edges, measured = write_measured(
+            _simple(edges), folder, f"edges_{depth}", left=F.count("*")
+        )
         if not measured["left"]:
             break
         leaders = write_table(_leaders(edges, seed=depth), folder, f"leaders_{depth}")

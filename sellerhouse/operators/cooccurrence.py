@@ -10,7 +10,7 @@ TILE_ITEMS = 512
 
 
 def repeated_pairs(contents: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """Every pair ``a < b`` in at least two baskets, with ``shared``, ``baskets_a`` and ``baskets_b``.
+    """Every pair ``a < b`` that has ``shared`` two or more baskets, with the baskets of each item.
 
     ``contents`` holds distinct, non-null ``basket`` and ``item`` pairs. It is read several times,
     so pass a stored table.
@@ -28,16 +28,19 @@ def repeated_pairs(contents: DataFrame, tile_items: int = TILE_ITEMS) -> DataFra
         .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))
         .where(F.col("baskets") > 1)
     )
-    remaining = spread_join(contents, items, "item").where(F.col("basket") != F.col("largest.basket"))
+    remaining = spread_join(contents, items, "item").where(
+        F.col("basket") != F.col("largest.basket")
+    )
     pairs = _meetings(pin(remaining.select("basket", "item")), tile_items)
     for side in "ab":
         pairs = spread_join(pairs, items.toDF(side, f"baskets_{side}", f"largest_{side}"), side)
 
     # Only the smaller of the two largest baskets can hold both items.
+    a_is_smaller = F.col("largest_a") < F.col("largest_b")
     lookups = pairs.withColumns(
         {
             "basket": F.least("largest_a", "largest_b")["basket"],
-            "item": F.when(F.col("largest_a") < F.col("largest_b"), F.col("b")).otherwise(F.col("a")),
+            "item": F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")),
         }
     )
     checked = spread_join(lookups, contents.withColumn("hit", F.lit(1)), ["basket", "item"], "left")
@@ -60,7 +63,8 @@ def _meetings(contents: DataFrame, tile_items: int) -> DataFrame:
         F.pmod(F.xxhash64("item"), block_count),
         F.explode(F.sequence(F.lit(0), block_count - 1)),
     )
-    left, right = tiles.toDF("basket", "a", "row", "column"), tiles.toDF("basket", "b", "column", "row")
+    left = tiles.toDF("basket", "a", "row", "column")
+    right = tiles.toDF("basket", "b", "column", "row")
     # The output is far larger than the input, which Spark cannot know when it sizes partitions.
     tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = ["basket", "row", "column"]

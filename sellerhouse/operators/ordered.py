@@ -61,7 +61,9 @@ def with_running(
     ``order`` must tell the rows of a group apart. Without ``keys`` all rows are one group.
     """
     # Slice bounds come from a sample, so they are stored before two branches depend on them.
-    sliced = pin(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = pin(
+        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    )
     # Only groups that cross a slice bound need a carry: at most two rows per slice.
     carries = F.broadcast(_carries(sliced, keys, columns))
     within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)

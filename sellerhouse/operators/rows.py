@@ -51,4 +51,6 @@ def day_span(rows: DataFrame, day: Column | str) -> DataFrame:
 
 def calendar(rows: DataFrame, day: Column | str) -> DataFrame:
     """Every day from the least to the greatest ``day`` of the rows, as ``date_key``."""
-    return day_span(rows, day).select(F.explode(F.sequence("first_day", "last_day")).alias("date_key"))
+    return day_span(rows, day).select(
+        F.explode(F.sequence("first_day", "last_day")).alias("date_key")
+    )

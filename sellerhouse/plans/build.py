@@ -24,7 +24,7 @@ MONEY_COLUMNS = {
 def ingest_csv(
     spark: SparkSession, source: str, target: str, file_names: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
-    """Store the eight CSV extracts as typed Parquet tables, which any query can take as its source."""
+    """Store the eight CSV extracts as typed Parquet tables, which queries can take as a source."""
     return write_tables(read_extracts(spark, source, "csv", file_names), target)
 
 

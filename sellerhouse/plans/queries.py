@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerhouse.incremental.mart import mart_table
 from sellerhouse.model.tables import MART, MART_INPUTS, STAR_TABLES, open_tables
+from sellerhouse.operators.batches import arrival_batches
 from sellerhouse.operators.rows import stack_labelled
-from sellerhouse.plans import build, refresh
+from sellerhouse.plans import build, changes, refresh
 from sellerhouse.schemas import EXTRACTS
 from sellerhouse.session import work_folder
 from sellerhouse.sources import landing
@@ -30,7 +32,9 @@ def seller_kpis(spark: SparkSession, source: str, target: str | None = None) ->
 
 def parquet_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stage the eight star tables and the mart as Parquet, and summarise what was written."""
-    staging = build.stage(spark, open_tables(spark, source), target or work_folder(spark, "staging"))
+    staging = build.stage(
+        spark, open_tables(spark, source), target or work_folder(spark, "staging")
+    )
     return build.summarise_staging(staging)
 
 
@@ -65,6 +69,18 @@ def warehouse_refresh_from_csv(
     return warehouse.table(MART)
 
 
+def warehouse_apply_changes(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Carry the change feed through the stored orders, lines and mart, and return the mart."""
+    target = target or work_folder(spark, "changes")
+    tables = open_tables(spark, source)
+    changes.store_changing_tables(tables, target)
+    for batch in arrival_batches(tables["order_updates"], "exported_at", batches):
+        changes.apply_order_changes(tables, batch, target)
+    return mart_table(spark, target).read()
+
+
 def landing_file_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """A stored audit of every landed file: its status and its good and bad records."""
     audit = landing.audit_files(landing.parse_files(read_input(spark, source, "landing_files")))
@@ -80,7 +96,9 @@ def landing_ingest_order_items(
     return landing.typed_records(ingested.records, feed)
 
 
-def landing_ingest_reviews(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def landing_ingest_reviews(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Ingest the landed review files, and return the good reviews with their text intact."""
     files, feed = read_input(spark, source, "landing_files"), "raw_reviews"
     ingested = refresh.ingest_landing(files, target or work_folder(spark, "landed_reviews"), [feed])

@@ -43,7 +43,9 @@ def ingest_landing(files: DataFrame, target: str, feeds: Sequence[str] | None =
     return Ingested(records, {feed: stored[f"raw/{feed}"] for feed in feeds})
 
 
-def refresh_from_landing(files: DataFrame, warehouse: Warehouse, target: str) -> dict[str, DataFrame]:
+def refresh_from_landing(
+    files: DataFrame, warehouse: Warehouse, target: str
+) -> dict[str, DataFrame]:
     """Ingest, stage, load and audit; a second run on the same files changes nothing.
 
     Nothing in the data stops the run: what cannot be parsed or loaded is kept under

@@ -7,7 +7,7 @@ from sellerhouse.functions.text import place_key
 
 
 def standard_spellings(raw_sellers: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """Map each spelling of a city to the commonest one that differs only in case, accents or spaces.
+    """Map each spelling of a city to the commonest that differs only in case, accents or spaces.
 
     Namesakes in different states stay apart. Addresses are counted first, so the window sees a
     city's distinct spellings and not its inhabitants.

@@ -7,7 +7,8 @@ WITH keys AS (
     SELECT 'raw_order_items', order_id IS NULL OR order_item_id IS NULL, count(), count(DISTINCT t)
     FROM raw_order_items AS t GROUP BY order_id, order_item_id
     UNION ALL
-    SELECT 'raw_payments', order_id IS NULL OR payment_sequential IS NULL, count(), count(DISTINCT t)
+    SELECT 'raw_payments', order_id IS NULL OR payment_sequential IS NULL, count(),
+           count(DISTINCT t)
     FROM raw_payments AS t GROUP BY order_id, payment_sequential
     UNION ALL
     SELECT 'raw_reviews', review_id IS NULL, count(), count(DISTINCT t)

@@ -56,7 +56,9 @@ def dropped_rows(raw_orders: DataFrame, kept: DataFrame) -> DataFrame:
 
     Only orders that had several rows are looked up again, and those are usually few.
     """
-    winners = kept.where(F.col("source_rows") > 1).select("order_id", F.struct(*PROGRESS).alias("kept"))
+    winners = kept.where(F.col("source_rows") > 1).select(
+        "order_id", F.struct(*PROGRESS).alias("kept")
+    )
     is_kept = F.struct(*PROGRESS) == F.col("kept")
     contested = spread_join(raw_orders, winners, "order_id").withColumn("is_kept", is_kept)
     losers = _versions(contested, "is_kept").select(
@@ -64,7 +66,8 @@ def dropped_rows(raw_orders: DataFrame, kept: DataFrame) -> DataFrame:
         (F.col("copies") - F.col("is_kept").cast("int")).alias("copies"),
         F.when(F.col("is_kept"), "repeated_row").otherwise("older_version").alias("reason"),
     )
-    nameless = _versions(raw_orders.where(F.isnull("order_id"))).withColumn("reason", F.lit("no_id"))
+    nameless = _versions(raw_orders.where(F.isnull("order_id")))
+    nameless = nameless.withColumn("reason", F.lit("no_id"))
     return losers.where(F.col("copies") > 0).unionByName(nameless)
 
 

@@ -17,5 +17,6 @@ WITH links AS (
                    'review_order']) AS relation
 )
 SELECT relation, count(known) AS child_rows, count() FILTER (NOT known) AS orphan_rows,
-       count(known) - count(id) AS null_key_rows, count(DISTINCT id) FILTER (NOT known) AS orphan_keys
+       count(known) - count(id) AS null_key_rows,
+       count(DISTINCT id) FILTER (NOT known) AS orphan_keys
 FROM relations LEFT JOIN links USING (relation) GROUP BY relation

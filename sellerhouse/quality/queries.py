@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellerhouse.model.tables import STAR_TABLES, open_tables
 from sellerhouse.operators.rows import row_counts
-from sellerhouse.quality import cities, keys, orders, profile, revenue
+from sellerhouse.quality import cities, cleaned_mart, feed, keys, orders, profile, revenue
 from sellerhouse.schemas import EXTRACTS
 from sellerhouse.session import work_folder
 from sellerhouse.sources.parquet import write_table
@@ -78,7 +78,9 @@ def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
     """The lost and multiplied lines that lie between raw revenue and mart revenue."""
     tables = open_tables(spark, source)
-    return revenue.revenue_bridge(tables["raw_order_items"], tables["raw_orders"], tables["raw_sellers"])
+    return revenue.revenue_bridge(
+        tables["raw_order_items"], tables["raw_orders"], tables["raw_sellers"]
+    )
 
 
 def product_price_outliers(spark: SparkSession, source: str) -> DataFrame:
@@ -92,6 +94,16 @@ def city_name_cleanup(spark: SparkSession, source: str) -> DataFrame:
     return cities.standard_spellings(tables["raw_sellers"], tables["raw_customers"])
 
 
+def seller_kpis_cleaned(spark: SparkSession, source: str) -> DataFrame:
+    """Seller KPIs without repeated rows, and how much revenue those add in the usual mart."""
+    return cleaned_mart.cleaned_mart(open_tables(spark, source))
+
+
+def change_feed_lag(spark: SparkSession, source: str) -> DataFrame:
+    """How late, how often twice and how often out of order the change feed's entries arrive."""
+    return feed.feed_lag(open_tables(spark, source)["order_updates"])
+
+
 def _orphan_lines(spark: SparkSession, source: str, dimension: str) -> DataFrame:
     relation = {dimension: keys.STAR_RELATIONS[dimension]}
     return keys.orphans(open_tables(spark, source), relation).drop("relation")

@@ -15,7 +15,9 @@ def reconcile_payments(raw_items: DataFrame, raw_payments: DataFrame) -> DataFra
 
     Charges and payments go into one ledger, so one aggregate does the work of a full outer join.
     """
-    charges = raw_items.select("order_id", F.lit(True).alias("is_charge"), item_total().alias("amount"))
+    charges = raw_items.select(
+        "order_id", F.lit(True).alias("is_charge"), item_total().alias("amount")
+    )
     payments = raw_payments.select(
         "order_id", F.lit(False).alias("is_charge"), F.col("payment_value").alias("amount")
     )
@@ -38,7 +40,9 @@ def reconcile_payments(raw_items: DataFrame, raw_payments: DataFrame) -> DataFra
     )
 
 
-def revenue_bridge(raw_items: DataFrame, raw_orders: DataFrame, raw_sellers: DataFrame) -> DataFrame:
+def revenue_bridge(
+    raw_items: DataFrame, raw_orders: DataFrame, raw_sellers: DataFrame
+) -> DataFrame:
     """The steps from raw line revenue to mart revenue: what each join loses and multiplies.
 
     The joins are not carried out. Each item is weighted by the number of partners it would meet.

@@ -29,8 +29,10 @@ def overall_fulfillment(lines: DataFrame, distinct_orders: bool = False) -> Data
     )
 
 
-def fulfillment_summary(lines: DataFrame, sellers: DataFrame, state: str | None = None) -> DataFrame:
-    """One row of on-time rate, mean delay and count, for a seller state or, without one, overall."""
+def fulfillment_summary(
+    lines: DataFrame, sellers: DataFrame, state: str | None = None
+) -> DataFrame:
+    """One row of on-time rate, mean delay and count, for a seller state or else overall."""
     if not state:
         return overall_fulfillment(lines)
     in_state = _with_state(lines, sellers_in_state(sellers, state))

@@ -36,7 +36,8 @@ def overall_review_score(spark: SparkSession, source: str) -> DataFrame:
 
 def top_five_by_revenue(spark: SparkSession, source: str) -> DataFrame:
     """The five sellers with most revenue, and how well they deliver."""
-    return sellers.top_sellers(open_tables(spark, source)[MART], 5, "total_revenue").drop("seller_city")
+    mart = open_tables(spark, source)[MART]
+    return sellers.top_sellers(mart, 5, "total_revenue").drop("seller_city")
 
 
 def top_sellers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -96,7 +97,7 @@ def seller_revenue_in_range(
     first: date = FIRST_DAY,
     last: date = LAST_DAY,
 ) -> DataFrame:
-    """Revenue and lines per seller in a closed range of days, read from the date-sorted line fact."""
+    """Revenue and lines per seller in a closed range of days, from the date-sorted line fact."""
     by_date = sorted_by(open_tables(spark, source)["fact_order_items"], "purchase_date")
     stored = write_table(by_date, target or work_folder(spark, "sorted_lines"), "fact_order_items")
     return sales.revenue_in_range(stored, first, last)

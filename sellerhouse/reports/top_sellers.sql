@@ -3,7 +3,8 @@ WITH asked AS (
     SELECT request_id, ifnull(row_limit, 10) AS wanted, ifnull(sort_by, 'total_revenue') AS measure
     FROM report_requests WHERE route = 'top' AND wanted BETWEEN 0 AND 100
 ), measured AS (
-    SELECT *, unnest(['order_count', 'total_revenue', 'on_time_rate', 'avg_review_score']) AS measure,
+    SELECT *,
+           unnest(['order_count', 'total_revenue', 'on_time_rate', 'avg_review_score']) AS measure,
            unnest([order_count, total_revenue, on_time_rate, avg_review_score]::DOUBLE[]) AS amount
     FROM seller_kpis
 ), ranked AS (

@@ -11,16 +11,23 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# No result depends on these. Hot keys in joins rely on the first two, which are Spark's defaults.
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting wherever every measured partition is small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(app_name: str = "sellerhouse") -> SparkSession:
-    """Start a session. The master, memory and partition count are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    """The running session, or a new one. Master, memory and partitions are left to the caller."""
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

@@ -133,7 +133,7 @@ def _read_layout(
     if header_line.endswith("\r"):
         # Left to detect CRLF by itself, the reader would also rewrite it inside quoted text.
         reader = reader.option("lineSep", "\r\n")
-    text = reader.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(files)
+    text = reader.csv(files, **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     declared = [
         _or_fail(F.col(name), typed(F.col(name), sql_type, DUMP_FORMATS), name, sql_type)
         if sql_type != "string"

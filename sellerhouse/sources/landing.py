@@ -39,14 +39,16 @@ def parse_files(files: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """
     required = _by_feed({feed: F.lit(list(EXTRACTS[feed])) for feed in feeds})
     header = F.col("header")
-    is_sound = F.forall(required, lambda name: F.size(F.filter(header, name.eqNullSafe)) == 1)
+    is_sound = required.isNotNull() & F.forall(
+        required, lambda name: F.size(F.filter(header, lambda given: given == name)) == 1
+    )
     headed = _with_header(files).select(
         "file_id",
         "feed",
         "records",
         F.array_size(header).alias("width"),
         F.transform(required, lambda name: F.array_position(header, name) - 1).alias("places"),
-        F.when(header.isNull(), "empty").when(is_sound, None).otherwise("bad_header").alias("fault"),
+        F.when(header.isNull(), "empty").when(~is_sound, "bad_header").alias("fault"),
     )
     widest = max(len(EXTRACTS[feed]) for feed in feeds)
     picked = [F.get("fields", F.get("places", slot).cast("int")) for slot in range(widest)]
@@ -112,7 +114,9 @@ def infer_feed_schemas(files: DataFrame) -> DataFrame:
     """The type that all landed values suggest for each column seen in a feed's headers."""
     records = _one_row_per_record(_with_header(files).select("feed", "header", "records"))
     cells = records.where(F.size("fields") == F.size("header")).select(
-        "feed", "record_no", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "field")
+        "feed",
+        "record_no",
+        F.inline(F.arrays_zip("header", "fields")).alias("column_name", "field"),
     )
     is_header = F.col("record_no") == HEADER_NO
     return (
@@ -125,7 +129,8 @@ def infer_feed_schemas(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     names = F.transform(csv_text.split_fields(F.get("records", HEADER_NO)), csv_text.unquote)
-    return files.withColumn("records", csv_text.split_records("csv_text")).withColumn("header", names)
+    split = files.withColumn("records", csv_text.split_records("csv_text"))
+    return split.withColumn("header", names)
 
 
 def _one_row_per_record(files: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ class Snapshot:
 
         def add_one(name: str) -> DataFrame:
             if name not in self._state["tables"]:
-                stored, measured = write_measured(tables[name], self._folder, name, rows=F.count("*"))
+                stored, measured = write_measured(
+                    tables[name], self._folder, name, rows=F.count("*")
+                )
                 entry = StoredTable(stored.schema.toDDL(), measured["rows"], self._state["run"])
                 with self._lock:
                     self._record(tables={**self._state["tables"], name: entry._asdict()})

@@ -32,7 +32,9 @@ class VersionedTable:
     are folded into one, and into the base only once they amount to a quarter of it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16
+    ):
         self.keys = list(keys)
         self._spark = spark
         self._folder = folder
@@ -111,7 +113,9 @@ class VersionedTable:
         return spread_join(changes, newest, newest.columns, "left_semi", nulls_match=True)
 
     def _scan(self, names: list[str], schema: StructType | str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(table_path(self._folder, n) for n in names))
+        return self._spark.read.schema(schema).parquet(
+            *(table_path(self._folder, n) for n in names)
+        )
 
     def _write(self, rows: DataFrame) -> str:
         name = unique_name("rows")

@@ -35,10 +35,13 @@ def start_order_state(updates: DataFrame, folder: str) -> LiveTable:
 def start_delivery_windows(
     updates: DataFrame, folder: str, length: str = "24 hours", step: str = "6 hours"
 ) -> LiveTable:
-    """Keep counts of changes and reported deliveries, and their on-time rate, per sliding window."""
+    """Keep the changes, reported deliveries and their on-time rate per sliding window."""
     is_delivery = (F.col("order_status") == "delivered") & F.isnotnull(DELIVERED)
     entries = updates.select(
-        "update_id", "changed_at", is_delivery.alias("delivery"), (is_delivery & ~is_late()).alias("on_time")
+        "update_id",
+        "changed_at",
+        is_delivery.alias("delivery"),
+        (is_delivery & ~is_late()).alias("on_time"),
     )
     windows = (
         entries.dropDuplicates(["update_id"])
@@ -80,10 +83,15 @@ def start_overdue_alerts(updates: DataFrame, folder: str) -> LiveTable:
             return
         before = _clock(alerts.notes().get("clock"))
         now = changed.agg(F.greatest(F.max("changed_at"), before).cast("string")).first()[0]
-        just_due = waiting.read().where((F.col(PROMISED) >= before) & (F.col(PROMISED) < _clock(now)))
+        just_due = waiting.read().where(
+            (F.col(PROMISED) >= before) & (F.col(PROMISED) < _clock(now))
+        )
         to_judge = changed.unionByName(lacking_key_in(just_due, changed, "order_id"))
         alerts.merge(
-            _judged(to_judge, _clock(now)), remove=F.isnull("alert_state"), batch_id=batch_id, clock=now
+            _judged(to_judge, _clock(now)),
+            remove=F.isnull("alert_state"),
+            batch_id=batch_id,
+            clock=now,
         )
 
     writer = winners.writeStream.outputMode("update").foreachBatch(advance)
@@ -94,13 +102,18 @@ def _with_days_overdue(alerts: VersionedTable) -> DataFrame:
     """The current alerts, with the days from each promise to the delivery or else to the clock."""
     until = F.coalesce("delivered_at", _clock(alerts.notes().get("clock")))
     return alerts.read().select(
-        "order_id", "alert_state", "promised_at", days_between("promised_at", until).alias("days_overdue")
+        "order_id",
+        "alert_state",
+        "promised_at",
+        days_between("promised_at", until).alias("days_overdue"),
     )
 
 
 def _judged(orders: DataFrame, clock: Column) -> DataFrame:
     """Each order's alert, with a null state if it has none."""
-    state = F.when(is_late(), "resolved").when(F.isnull(DELIVERED) & (F.col(PROMISED) < clock), "open")
+    state = F.when(is_late(), "resolved").when(
+        F.isnull(DELIVERED) & (F.col(PROMISED) < clock), "open"
+    )
     return orders.select(
         "order_id",
         F.when(_has_promise(), state).alias("alert_state"),

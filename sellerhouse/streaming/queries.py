@@ -36,10 +36,13 @@ def stream_landing_ingest(spark: SparkSession, source: str, target: str | None =
 def stream_order_state(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The current state of every order, from a change feed with late and repeated entries."""
     target = target or work_folder(spark, "order_state")
-    return orders.start_order_state(replay(spark, source, "order_updates", target), target).caught_up()
+    updates = replay(spark, source, "order_updates", target)
+    return orders.start_order_state(updates, target).caught_up()
 
 
-def stream_delivery_windows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_delivery_windows(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Order changes and the on-time rate of reported deliveries, in sliding 24-hour windows."""
     target = target or work_folder(spark, "delivery_windows")
     updates = replay(spark, source, "order_updates", target)
@@ -53,10 +56,14 @@ def stream_overdue_orders(spark: SparkSession, source: str, target: str | None =
     return orders.start_overdue_alerts(updates, target).caught_up()
 
 
-def stream_order_line_join(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_order_line_join(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Line facts from a stream of orders and a stream of items, whichever arrives first."""
     target = target or work_folder(spark, "line_join")
-    hot = frequent_keys(open_tables(spark, source)["raw_order_items"], ["order_id"], HOT_ORDER_SHARE)
+    hot = frequent_keys(
+        open_tables(spark, source)["raw_order_items"], ["order_id"], HOT_ORDER_SHARE
+    )
     return lines.start_line_join(
         replay(spark, source, "raw_order_items", target),
         replay(spark, source, "raw_orders", target),

@@ -56,7 +56,9 @@ def keep_merged(aggregate: DataFrame, folder: str, name: str, key: str) -> LiveT
     """
     spark = aggregate.sparkSession
     table = VersionedTable(spark, f"{folder}/{name}", [key]).create(aggregate.schema)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(
+        lambda rows, _: table.merge(rows)
+    )
     return LiveTable(start(spark, writer, folder), table.read)
 
 

@@ -6,5 +6,6 @@ WITH judged AS (
                AS waited_until
     FROM winning_updates WHERE ifnull(order_status, '') NOT IN ('canceled', 'unavailable')
 )
-SELECT order_id, alert_state, promised_at, (waited_until::DATE - promised_at::DATE)::INT AS days_overdue
+SELECT order_id, alert_state, promised_at,
+       (waited_until::DATE - promised_at::DATE)::INT AS days_overdue
 FROM judged WHERE waited_until > promised_at

@@ -25,7 +25,9 @@ class Warehouse:
     and defaults to the cluster's cores.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str, buckets: int | None = None):
+    def __init__(
+        self, spark: SparkSession, database: str, location: str, buckets: int | None = None
+    ):
         if not database.isidentifier():
             raise ValueError(f"{database!r} is not a valid database name")
         self.spark = spark
@@ -74,7 +76,8 @@ class Warehouse:
         idle = 1 - self._live_side(name)
         loader = self._qualified(unique_name(name))
         self.spark.sql(
-            f"CREATE TABLE {loader} LIKE {self._qualified(name)} LOCATION {self._folder(name, idle)}"
+            f"CREATE TABLE {loader} LIKE {self._qualified(name)} "
+            f"LOCATION {self._folder(name, idle)}"
         )
         try:
             self._arranged(name, rows).write.insertInto(loader, overwrite=True)
@@ -111,7 +114,9 @@ class Warehouse:
         return sorted_by(rows, spec.sort_key)
 
     def _point_at(self, name: str, side: int) -> None:
-        self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET LOCATION {self._folder(name, side)}")
+        self.spark.sql(
+            f"ALTER TABLE {self._qualified(name)} SET LOCATION {self._folder(name, side)}"
+        )
 
     def _live_side(self, name: str) -> int:
         entry = self._sides(name).latest()

@@ -53,7 +53,9 @@ def load_fitting_rows(
     def load_one(name: str) -> DataFrame:
         unfit = unfit_rows(staged[name], SPECS[name])
         # A sound table clears its quarantine without being scanned again.
-        stored = write_table(unfit if checked[name].unfit_rows else unfit.limit(0), quarantine, name)
+        stored = write_table(
+            unfit if checked[name].unfit_rows else unfit.limit(0), quarantine, name
+        )
         _load(warehouse, name, staged[name], append)
         return stored
 
@@ -61,7 +63,7 @@ def load_fitting_rows(
 
 
 def load_unchecked(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store all rows in the declared layout but with their own types, and open the stored tables."""
+    """Store all rows in the declared layout but with their own types, and open what is stored."""
     warehouse.create(like=tables)
     for_each(warehouse.spark, tables, lambda name: warehouse.replace(name, tables[name]))
     return warehouse.tables(tables)

@@ -1,4 +1,4 @@
-"""Loads and layouts over a folder of input tables. They write under ``target``, or a work folder."""
+"""Loads and layouts over a folder of input tables, written under ``target`` or a work folder."""
 
 from datetime import date
 
@@ -39,14 +39,18 @@ def warehouse_load_quarantine(
     return violation_summary(quarantined)
 
 
-def warehouse_table_layout(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def warehouse_table_layout(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Store the nine tables with their distribution and sort keys, and describe what is stored."""
     warehouse = warehouse_at(spark, target or work_folder(spark, "layout"))
     load.load_unchecked(warehouse, open_tables(spark, source).pick(STAGED_TABLES))
     return load.describe_layout(warehouse)
 
 
-def order_summary_colocated(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def order_summary_colocated(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """One row per order with delivery, payment and review, from three facts bucketed alike."""
     facts = open_tables(spark, source).pick(["fact_orders", "fact_payments", "fact_reviews"])
     warehouse = warehouse_at(spark, target or work_folder(spark, "colocated"))
@@ -94,6 +98,6 @@ def layout_bucketed(spark: SparkSession, source: str, target: str | None = None)
 
 
 def layout_replicated(spark: SparkSession, source: str) -> DataFrame:
-    """Lines with their seller's place, from a seller dimension copied to every executor if small."""
+    """Lines with their seller's place, from a dimension copied to every executor if it is small."""
     tables = open_tables(spark, source)
     return with_seller_place(tables[LINES], replicated(tables["dim_seller"]))

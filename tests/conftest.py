@@ -3,23 +3,28 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from sellerhouse.session import SETTINGS
 from tests.odd_shop import odd_tables
 from tests.small_shop import SMALL_TABLES
 from tests.support import AS_IF_LARGE, sample_folder, settings, write_inputs
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone whose clocks skip midnight once a year, to expose any dependence on it."""
+    """A session in a zone whose clocks skip a midnight each year, to expose any reliance on it."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.checkpoint.dir", str(folder / "work"))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -1,7 +1,7 @@
 """A made-up shop whose tables are as hostile as their schemas allow.
 
 Values come from small pools, so ties and repeated keys are common. Any value may be null, rows are
-copied, and one order, seller, product and buyer dominate. The landed files are corrupted on purpose.
+copied, and one order, seller, product and buyer dominate. Landed files are corrupted on purpose.
 """
 
 import csv
@@ -41,7 +41,16 @@ MESSAGES = [
     "",
 ]
 # Around the edges of the date ranges that jobs use, and a night on which some clocks jump.
-DAYS = ["2017-10-15", "2017-12-31", "2018-01-30", "2018-04-01", "2018-05-30", "2018-06-30", "2018-07-31", "2018-09-01"]
+DAYS = [
+    "2017-10-15",
+    "2017-12-31",
+    "2018-01-30",
+    "2018-04-01",
+    "2018-05-30",
+    "2018-06-30",
+    "2018-07-31",
+    "2018-09-01",
+]
 BAD_FIELDS = [
     "1,5",
     "$3",
@@ -146,20 +155,26 @@ class _Shop(random.Random):
 
     def product(self) -> list:
         weight = self.choice([0, -1, 100, 250, 900, 30000])
-        return [self.key("p", 38), self.choice(CATEGORIES), weight, *self.choices([1, 2**31 - 1], k=3)]
+        return [
+            self.key("p", 38), self.choice(CATEGORIES), weight, *self.choices([1, 2**31 - 1], k=3)
+        ]
 
     def translation(self) -> list:
         return [self.choice(CATEGORIES[:3]), self.choice(["books", "games", "moveis"])]
 
     def point(self) -> list:
         latitude = self.choice([self.uniform(-30, 5)] * 8 + [90.0, 120.0, float("nan")])
-        return [self.choice(PREFIXES[:4]), latitude, self.choice([self.uniform(-70, -35), -46.5, 181.0])]
+        return [
+            self.choice(PREFIXES[:4]), latitude, self.choice([self.uniform(-70, -35), -46.5, 181.0])
+        ]
 
     def updates(self) -> list:
         entries = []
         for update_id in self.sample(range(1000), 150):
             changed, details = self.time(), self.with_nulls(self.order()[1:])
-            entries.append([update_id, changed, self.after(changed, 0, 200), self.key("o", 170, 0.3), *details])
+            entries.append(
+                [update_id, changed, self.after(changed, 0, 200), self.key("o", 170, 0.3), *details]
+            )
         return entries + self.choices(entries, k=20)
 
     def requests(self) -> list:
@@ -169,7 +184,9 @@ class _Shop(random.Random):
                 self.time(),
                 self.choice(["top", "top", "detail", "fulfillment", "health", "TOP"]),
                 self.choice([None, None, -1, 0, 1, 3, 100, 101]),
-                self.choice([None, "order_count", "on_time_rate", "avg_review_score", "", "Order_count"]),
+                self.choice(
+                    [None, "order_count", "on_time_rate", "avg_review_score", "", "Order_count"]
+                ),
                 self.choice([None, "S0", self.key("s", 16), self.key("s", 16)]),
                 self.choice([None, "ZZ", *STATES]),
             ]

@@ -71,7 +71,9 @@ SMALL_TABLES = {
         ("s3", "20040", "rio de janeiro", "RJ"),
         ("s4", "30110", "belo horizonte", "MG"),
     ],
-    "raw_customers": [(f"buyer of o{n}", f"person {n}", "01037", "santos", "SP") for n in range(1, 8)],
+    "raw_customers": [
+        (f"buyer of o{n}", f"person {n}", "01037", "santos", "SP") for n in range(1, 8)
+    ],
     "raw_reviews": [
         review("o1", 2, "01-06"),
         review("o1", 5, "01-08"),

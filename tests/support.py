@@ -45,7 +45,9 @@ def sample_folder(scale: str) -> str:
 def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows given as tuples, or as dicts in which missing columns are null."""
     schema = pa.schema([(name, _ARROW_TYPES[sql_type]) for name, sql_type in columns.items()])
-    records = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(records, schema)
 
 
@@ -85,7 +87,9 @@ def assert_matches_sql(actual: DataFrame, source: str, statement: str) -> None:
     assert_rows(actual, expected)
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence], tolerance=1e-9) -> None:
+def assert_rows(
+    actual: DataFrame, expected: DataFrame | Iterable[Sequence], tolerance=1e-9
+) -> None:
     """Demand the same rows, as often, in any order. Only floats may differ, and only slightly."""
     found, wanted = _ordered(actual), _ordered(expected)
     for got, want in zip(found, wanted, strict=False):

@@ -105,7 +105,9 @@ def test_frequent_keys(spark, source):
     for column in ("seller_id", "product_id"):
         values = sql_rows(source, f"SELECT {column} FROM raw_order_items WHERE {column} NOTNULL")
         counts = Counter(value for (value,) in values)
-        expected += [(column, v, n, len(values)) for v, n in counts.items() if n * 500 >= len(values)]
+        expected += [
+            (column, v, n, len(values)) for v, n in counts.items() if n * 500 >= len(values)
+        ]
     assert_rows(queries.approx_frequent_keys(spark, source), expected)
 
 

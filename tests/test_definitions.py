@@ -1,10 +1,12 @@
 """Every query with an SQL definition returns what that definition states."""
 
+import re
+
 import pytest
 
 from sellerhouse.definitions import defined_names, definition
 from sellerhouse.registry import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, final_plan
 
 QUERIES = {name: query for name, query in all_queries().items() if name in defined_names()}
 
@@ -39,7 +41,9 @@ SHAPED_BY_EMPTINESS = [
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_odd_rows(spark, odd, name):
-    assert_matches_sql(QUERIES[name](spark, odd), odd, definition(name))
+    result = QUERIES[name](spark, odd)
+    assert_matches_sql(result, odd, definition(name))
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", final_plan(result))
 
 
 @pytest.mark.parametrize("name", CORE)

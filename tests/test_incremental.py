@@ -66,7 +66,12 @@ def test_a_backfill_can_empty_a_month_and_leaves_other_files_alone(spark, tmp_pa
         table.backfill(corrected, date(2018, 2, 1), date(2018, 3, 31))
         assert_rows(
             table.read().select("order_id", "purchase_date"),
-            [("a", date(2018, 1, 31)), ("b", date(2018, 3, 1)), ("c", date(2018, 3, 31)), ("d", None)],
+            [
+                ("a", date(2018, 1, 31)),
+                ("b", date(2018, 3, 1)),
+                ("c", date(2018, 3, 31)),
+                ("d", None),
+            ],
         )
     assert january
     assert january.items() <= data_files(tmp_path).items()

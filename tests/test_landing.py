@@ -132,10 +132,13 @@ def test_refresh_loads_the_mart_of_the_good_records_and_can_be_repeated(spark, o
     clean = write_inputs(tmp_path / "accepted", accepted)
     fitting = """-- uses: seller_kpis
         FROM seller_kpis WHERE (length(seller_id) > 64 OR length(seller_state) > 4
-                                OR length(seller_city) > 128 OR avg_review_score >= 100) IS NOT TRUE"""
+            OR length(seller_city) > 128 OR avg_review_score >= 100) IS NOT TRUE"""
     steps = [Decimal(step) for step in ("0.01", "0.0001", "0.01", "0.01")]
     expected = [
-        (*row[:5], *(m and Decimal(str(m)).quantize(s, ROUND_HALF_UP) for m, s in zip(row[5:], steps)))
+        (
+            *row[:5],
+            *(m and Decimal(str(m)).quantize(s, ROUND_HALF_UP) for m, s in zip(row[5:], steps)),
+        )
         for row in sql_rows(clean, fitting)
     ]
     shortfalls = """-- uses: warehouse_load

@@ -37,7 +37,7 @@ def test_late_risk(spark, source, sample):
 
 def test_late_risk_ignores_what_happens_after_the_purchase(spark, odd, tmp_path):
     undelivered = """SELECT * REPLACE (
-        if(order_id IN (SELECT order_id FROM raw_orders WHERE order_purchase_timestamp >= '2018-06-01'),
+        if(max(order_purchase_timestamp) OVER (PARTITION BY order_id) >= '2018-06-01',
            NULL, order_delivered_customer_date) AS order_delivered_customer_date,
         NULL AS order_status, NULL AS order_approved_at, NULL AS order_delivered_carrier_date
     ) FROM raw_orders"""
@@ -105,7 +105,8 @@ def expected_freight(source):
     lines = sql_rows(
         source,
         """-- uses: order_lines, one_row_per_product, one_row_per_seller, one_row_per_customer
-        SELECT seller_id, freight_value::DOUBLE, 1, weight, seller_state <> customer_state AS crosses
+        SELECT seller_id, freight_value::DOUBLE, 1, weight,
+               seller_state <> customer_state AS crosses
         FROM order_lines JOIN one_row_per_product USING (product_id)
         JOIN one_row_per_seller USING (seller_id) JOIN one_row_per_customer USING (customer_id)
         WHERE weight > 0 AND freight_value > 0 AND crosses IS NOT NULL""",
@@ -134,9 +135,10 @@ def test_freight_fits_when_weight_and_route_always_go_together(spark, tmp_path):
 def test_segments(spark, source):
     sellers = queries.seller_segments(spark, source).collect()
     profiles = """-- uses: order_lines
-        SELECT seller_id, count(DISTINCT order_id) AS n, count() FILTER (delivered_on_time) / count(),
+        SELECT seller_id, count(DISTINCT order_id) AS n, avg((delivered_on_time IS TRUE)::INT),
                avg(fulfillment_days) AS took
-        FROM order_lines WHERE seller_id IS NOT NULL GROUP BY ALL HAVING n >= 5 AND took IS NOT NULL"""
+        FROM order_lines WHERE seller_id IS NOT NULL
+        GROUP BY ALL HAVING n >= 5 AND took IS NOT NULL"""
     assert_rows([row[:4] for row in sellers], sql_rows(source, profiles))
     if sellers:
         points = np.array([(np.log(row[1]), row[2], row[3]) for row in sellers])

@@ -32,7 +32,7 @@ def numbers():
 
 
 def values_of(numbers, key, before=None):
-    return [v for k, n, v in numbers[:before] if k == key and v is not None]
+    return [v for k, _, v in numbers[:before] if k == key and v is not None]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -9,7 +9,7 @@ from sellerhouse.schemas import EXTRACTS
 from sellerhouse.sources.extracts import write_csv
 from sellerhouse.sources.parquet import write_table
 from sellerhouse.sources.snapshot import IncompleteSnapshot, Snapshot
-from tests.support import assert_matches_sql, assert_rows, by_key, data_files, failing
+from tests.support import assert_matches_sql, by_key, data_files, failing
 
 
 def test_a_rebuild_from_csv_replaces_all_outputs(spark, odd, small, tmp_path):
@@ -55,7 +55,9 @@ def test_a_snapshot_restores_every_table_exactly(spark, request, data, tmp_path)
     report = by_key(queries.warehouse_snapshot_restore(spark, source, str(tmp_path)), "table_name")
     assert set(report) == {*EXTRACTS, *STAR_TABLES}
     for name, restored in Snapshot(spark, str(tmp_path)).tables().items():
-        assert_matches_sql(restored, source, f"FROM {name}" if name in EXTRACTS else definition(name))
+        assert_matches_sql(
+            restored, source, f"FROM {name}" if name in EXTRACTS else definition(name)
+        )
         assert report[name].layer == ("raw" if name in EXTRACTS else "star")
         assert report[name].column_names.split(",") == restored.columns
         assert report[name].row_count == report[name].restored_rows == restored.count()

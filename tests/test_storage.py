@@ -77,7 +77,9 @@ def test_sorted_files_let_a_range_skip_what_shuffled_files_cannot(spark, sample,
     assert layouts["shuffled"].skippable_pct == 0
 
     files = sorted(data_files(tmp_path / "sorted.parquet"))
-    days = [day for file in files for day in pq.read_table(file)["purchase_date"].to_pylist() if day]
+    days = [
+        day for file in files for day in pq.read_table(file)["purchase_date"].to_pylist() if day
+    ]
     assert len(files) == layouts["sorted"].file_count > 1
     assert days == sorted(days)
 

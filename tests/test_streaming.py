@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sellerhouse.definitions import definition
 from sellerhouse.schemas import INPUTS
+from sellerhouse.sources.parquet import read_table
 from sellerhouse.sources.versioned import VersionedTable
 from sellerhouse.streaming import lines, orders, queries, sellers
 from sellerhouse.streaming.feeds import follow
@@ -71,7 +72,9 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, odd, tmp_path, query):
     assert_matches_sql(result, odd, definition(query.__name__))
 
 
-@pytest.mark.parametrize("query", [queries.stream_overdue_orders, queries.stream_seller_review_score])
+@pytest.mark.parametrize(
+    "query", [queries.stream_overdue_orders, queries.stream_seller_review_score]
+)
 def test_a_crash_between_two_tables_is_made_good(spark, odd, tmp_path, query):
     merge, merges = VersionedTable.merge, count(1)
 
@@ -111,10 +114,12 @@ def test_every_landed_file_is_taken_once_despite_a_crash(spark, odd, tmp_path):
         if reason is None:
             expected.append((file_id, number, *values[:3], *measures))
 
-    assert_rows(run_with_a_crash(queries.stream_landing_ingest, spark, odd, str(tmp_path)), expected)
+    assert_rows(
+        run_with_a_crash(queries.stream_landing_ingest, spark, odd, str(tmp_path)), expected
+    )
     records = sum(len(csv_rows(text)[1:]) for *_, text in files)
     refused = sum(file_status(feed, text) != "ok" for _, feed, _, text in files)
-    quarantine = VersionedTable(spark, f"{tmp_path}/quarantine").read()
+    quarantine = read_table(spark, str(tmp_path), "quarantine")
     assert quarantine.count() == records - len(expected) + refused
 
 

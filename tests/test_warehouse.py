@@ -42,9 +42,12 @@ def test_tables_get_declared_types_and_a_second_load_changes_no_count(warehouse,
     assert all(row.matches for row in first)
     assert_rows(load.load_whole_tables(warehouse, staged), first)
     for name, spec in SPECS.items():
-        declared = [(c, "string" if "varchar" in kind else kind) for c, kind in spec.columns.items()]
+        declared = [
+            (c, "string" if "varchar" in kind else kind) for c, kind in spec.columns.items()
+        ]
         assert warehouse.table(name).dtypes == declared
-    assert by_key(warehouse.table("seller_kpis"), "seller_id")["s1"].on_time_rate == Decimal("0.6667")
+    mart = by_key(warehouse.table("seller_kpis"), "seller_id")
+    assert mart["s1"].on_time_rate == Decimal("0.6667")
 
 
 def test_a_refused_table_keeps_its_rows_while_others_load(warehouse, staged, sellers):
