@@ -14,6 +14,8 @@ from sellerhouse.sources.parquet import write_table, write_tables
 from sellerhouse.warehouse.catalog import Warehouse
 from sellerhouse.warehouse.load import RECONCILED_TABLES, load_fitting_rows, reconcile
 
+_REJECTS = "rejects"
+
 
 class Ingested(NamedTuple):
     """What an ingest stored: all parsed records, and each feed's typed table of the good ones."""
@@ -31,15 +33,15 @@ def ingest_landing(files: DataFrame, target: str, feeds: Sequence[str] | None =
     if feeds is not None:
         files = files.where(F.col("feed").isin(*feeds))
     feeds = feeds or landing.FEEDS
-    records = _store_by_feed(landing.parse_files(files, feeds), target)
-    stored = write_tables(
-        {
-            "quarantine/refused_files": landing.refused_files(records),
-            "quarantine/rejected_records": landing.rejected_records(records),
-            **{f"raw/{feed}": landing.good_records(records, feed) for feed in feeds},
-        },
-        target,
-    )
+    records = _store_in_piles(landing.parse_files(files, feeds), target)
+    bad = records.where(F.col("pile") == _REJECTS)
+    outputs = {
+        "quarantine/refused_files": landing.refused_files(bad),
+        "quarantine/rejected_records": landing.rejected_records(bad),
+    }
+    for feed in feeds:
+        outputs[f"raw/{feed}"] = landing.good_records(records.where(F.col("pile") == feed), feed)
+    stored = write_tables(outputs, target)
     return Ingested(records, {feed: stored[f"raw/{feed}"] for feed in feeds})
 
 
@@ -65,6 +67,9 @@ def refresh_from_landing(
     return write_tables(audits, f"{target}/audits")
 
 
-def _store_by_feed(parsed: DataFrame, target: str) -> DataFrame:
-    """Keep each feed's records together in the files, so that reading one skips the others."""
-    return write_table(parsed.sortWithinPartitions("feed"), target, "parsed_records")
+def _store_in_piles(parsed: DataFrame, target: str) -> DataFrame:
+    """Store records in a ``pile`` per feed and one of rejects, so each output reads its own."""
+    piled = parsed.withColumn(
+        "pile", F.when(F.isnull("reject_reason"), F.col("feed")).otherwise(_REJECTS)
+    )
+    return write_table(piled, target, "parsed_records", partition_by=["pile"])

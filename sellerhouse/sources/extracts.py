@@ -21,6 +21,13 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT_READING = {
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # The default is NUL, which the reader then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def read_extracts(
@@ -133,7 +140,7 @@ def _read_layout(
     if header_line.endswith("\r"):
         # Left to detect CRLF by itself, the reader would also rewrite it inside quoted text.
         reader = reader.option("lineSep", "\r\n")
-    text = reader.csv(files, **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    text = reader.csv(files, **_DIALECT, **_STRICT_READING)
     declared = [
         _or_fail(F.col(name), typed(F.col(name), sql_type, DUMP_FORMATS), name, sql_type)
         if sql_type != "string"

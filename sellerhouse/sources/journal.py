@@ -31,6 +31,13 @@ class Journal:
         finally:
             stream.close()
 
+    def latest_or(self, entry: dict[str, Any]) -> dict[str, Any]:
+        """The last entry, after recording the given one if there is none yet."""
+        latest = self.latest()
+        if latest is None:
+            self.append(entry)
+        return latest or entry
+
     def append(self, entry: dict[str, Any]) -> None:
         """Make an entry the latest."""
         draft = self._path(self._folder, unique_name("draft"))

@@ -88,7 +88,9 @@ def good_records(parsed: DataFrame, feed: str) -> DataFrame:
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """Every rejected record with its file, position, text and reason."""
     rejected = F.isnotnull("reject_reason") & (F.col("record_no") > HEADER_NO)
-    return parsed.where(rejected).drop("values")
+    return parsed.where(rejected).select(
+        "file_id", "feed", "record_no", "reject_reason", "record_text"
+    )
 
 
 def refused_files(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Folders of Parquet tables, in which the table ``name`` lies at ``<folder>/<name>.parquet``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,10 +30,13 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         table.createOrReplaceTempView(name)
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store a table in place of any earlier one, and return the stored copy."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

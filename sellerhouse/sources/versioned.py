@@ -43,8 +43,7 @@ class VersionedTable:
 
     def create(self, schema: StructType) -> "VersionedTable":
         """Make the table, without rows, unless it exists."""
-        if self._journal.latest() is None:
-            self._journal.append(_Version(0, schema.toDDL(), [], [], {})._asdict())
+        self._journal.latest_or(_Version(0, schema.toDDL(), [], [], {})._asdict())
         return self
 
     def read(self) -> DataFrame:

@@ -3,8 +3,8 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sellerhouse.operators.batches import arrival_batches
 from sellerhouse.schemas import INPUTS, ddl
 from sellerhouse.session import unique_name
 from sellerhouse.sources.journal import Journal
@@ -41,8 +41,9 @@ def replay(spark: SparkSession, source: str, feed: str, folder: str, batches: in
 def _refile(spark: SparkSession, source: str, feed: str, folder: str, batches: int) -> str:
     journal = Journal(spark, f"{folder}/_replay/{feed}")
     if journal.latest() is None:
-        inbox = unique_name("inbox")
-        for batch in arrival_batches(read_input(spark, source, feed), ARRIVAL_TIMES[feed], batches):
-            batch.write.mode("append").parquet(table_path(f"{folder}/{inbox}", feed))
+        rows, inbox = read_input(spark, source, feed), unique_name("inbox")
+        writer = rows.sortWithinPartitions(F.asc_nulls_last(ARRIVAL_TIMES[feed])).write
+        writer = writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer.parquet(table_path(f"{folder}/{inbox}", feed))
         journal.append({"inbox": inbox})
     return f"{folder}/{journal.latest()['inbox']}"

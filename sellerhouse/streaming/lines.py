@@ -2,58 +2,59 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.measures import item_total
 from sellerhouse.model.star import fact_orders
 from sellerhouse.sources.journal import Journal
 from sellerhouse.sources.parquet import table_path
-from sellerhouse.streaming.runner import LiveTable, start
+from sellerhouse.streaming.runner import LiveTable, start, state_partitions
+
+ITEM_KEYS = ("order_id", "order_item_id", "product_id", "seller_id")
 
 
 def start_line_join(
-    raw_items: DataFrame, raw_orders: DataFrame, folder: str, hot_orders: Sequence[str] = ()
+    raw_items: DataFrame,
+    raw_orders: DataFrame,
+    folder: str,
+    hot_in_items: Sequence[str] = (),
+    hot_in_orders: Sequence[str] = (),
 ) -> LiveTable:
     """Append a line for each pair of an item and its order, however far apart the two arrive.
 
-    Streaming state cannot be split at run time as a batch join can. So the items of ``hot_orders``
-    are salted over all state partitions, and the rows of those orders are copied to each. Saved
-    state depends on that choice, so the first start fixes it.
+    Streaming state cannot be split at run time as a batch join can. So the rows of an order id
+    that is known to be hot in one feed are salted over all state partitions, and its rows in the
+    other feed are copied to each. Saved state depends on that choice, so the first start fixes it.
     """
     spark = raw_items.sparkSession
-    journal = Journal(spark, f"{folder}/_salting")
-    if journal.latest() is None:
-        salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        journal.append({"orders": sorted(hot_orders), "salts": salts})
-    salting = journal.latest()
-    salts = F.when(F.col("order_id").isin(salting["orders"]), salting["salts"]).otherwise(1)
-
-    items = raw_items.select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "seller_id",
-        item_total().alias("item_total"),
-        F.pmod(F.hash(*raw_items.columns), salts).alias("salt"),
+    salting = Journal(spark, f"{folder}/_salting").latest_or(
+        {
+            "items": sorted(hot_in_items),
+            "orders": sorted(set(hot_in_orders) - set(hot_in_items)),
+            "salts": state_partitions(spark),
+        }
+    )
+    item_salts, order_salts = (
+        F.when(F.col("order_id").isin(salting[feed]), salting["salts"]).otherwise(1)
+        for feed in ("items", "orders")
     )
+    items = raw_items.select(*ITEM_KEYS, item_total().alias("item_total"))
     orders = fact_orders(raw_orders).select(
-        "order_id",
-        "order_status",
-        "purchase_date",
-        "delivered_on_time",
-        F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
+        "order_id", "order_status", "purchase_date", "delivered_on_time"
     )
-    lines = items.join(orders, ["order_id", "salt"]).select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "seller_id",
-        "order_status",
-        "item_total",
-        "purchase_date",
-        "delivered_on_time",
+    lines = (
+        _salted(items, item_salts, order_salts)
+        .join(_salted(orders, order_salts, item_salts), ["order_id", "salt"])
+        .select(*ITEM_KEYS, "order_status", "item_total", "purchase_date", "delivered_on_time")
     )
     path = table_path(folder, "order_lines")
     query = start(spark, lines.writeStream.format("parquet").option("path", path), folder)
     return LiveTable(query, lambda: spark.read.schema(lines.schema).parquet(path))
+
+
+def _salted(rows: DataFrame, own_salts: Column, other_salts: Column) -> DataFrame:
+    """Give each row one of its own side's salts, or all of the other's. One count is always 1."""
+    own = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), own_salts)
+    copies = rows.withColumn("salt", F.explode(F.sequence(F.lit(0), other_salts - 1)))
+    return copies.withColumn("salt", F.col("salt") + own)

@@ -6,13 +6,13 @@ progress lie under ``target``, or a work folder; a second call with that ``targe
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerhouse.analytics.sketches import frequent_keys
 from sellerhouse.model.tables import open_tables
 from sellerhouse.session import work_folder
+from sellerhouse.sources.parquet import read_input
 from sellerhouse.streaming import landing, lines, orders, sellers
 from sellerhouse.streaming.feeds import replay
 
-# An order with this share of all items is salted in the stream join. At most 100 can qualify.
+# An order id with this share of a feed is salted in the stream join. At most 100 can qualify.
 HOT_ORDER_SHARE = 0.01
 
 
@@ -61,14 +61,12 @@ def stream_order_line_join(
 ) -> DataFrame:
     """Line facts from a stream of orders and a stream of items, whichever arrives first."""
     target = target or work_folder(spark, "line_join")
-    hot = frequent_keys(
-        open_tables(spark, source)["raw_order_items"], ["order_id"], HOT_ORDER_SHARE
-    )
     return lines.start_line_join(
         replay(spark, source, "raw_order_items", target),
         replay(spark, source, "raw_orders", target),
         target,
-        hot_orders=[row.key_value for row in hot.collect()],
+        hot_in_items=_hot_order_ids(read_input(spark, source, "raw_order_items")),
+        hot_in_orders=_hot_order_ids(read_input(spark, source, "raw_orders")),
     ).caught_up()
 
 
@@ -90,3 +88,9 @@ def stream_seller_review_score(
     reviews = replay(spark, source, "raw_reviews", target)
     items = open_tables(spark, source)["raw_order_items"]
     return sellers.start_review_scores(reviews, items, target).caught_up()
+
+
+def _hot_order_ids(rows: DataFrame) -> list[str]:
+    """All hot ids, from one pass. A few others may be among them, and salting those is harmless."""
+    known = rows.dropna(subset="order_id")
+    return known.stat.freqItems(["order_id"], HOT_ORDER_SHARE).first()[0]

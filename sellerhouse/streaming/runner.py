@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sellerhouse.sources.versioned import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # State that is never evicted outgrows the heap. RocksDB keeps it on disk and saves only changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,10 +37,19 @@ class LiveTable(NamedTuple):
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str) -> StreamingQuery:
     """Start a query, or resume it from the progress that it saved under ``folder``."""
-    with _default_settings(spark, _STATE_SETTINGS):
+    with _default_settings(spark, _STATE_SETTINGS | {_PARTITIONS: str(state_partitions(spark))}):
         return writer.option("checkpointLocation", f"{folder}/_progress").start()
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or one per core if it names none.
+
+    Every batch opens and commits each state partition however little it holds, and nothing merges
+    them at run time, so Spark's fixed default of 200 suits neither a laptop nor a large cluster.
+    """
+    return int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def lacks_batch(table: VersionedTable, batch_id: int) -> bool:
     """Whether a batch has yet to reach a table.
 

@@ -34,9 +34,8 @@ class Warehouse:
         self.database = database
         self._location = location.rstrip("/")
         settings = Journal(spark, f"{self._location}/_settings")
-        if settings.latest() is None:
-            settings.append({"buckets": buckets or spark.sparkContext.defaultParallelism})
-        self.buckets = settings.latest()["buckets"]
+        wanted = buckets or spark.sparkContext.defaultParallelism
+        self.buckets = settings.latest_or({"buckets": wanted})["buckets"]
         if buckets not in (None, self.buckets):
             raise ValueError(f"the warehouse at {location} already has {self.buckets} buckets")
 

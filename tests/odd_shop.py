@@ -36,6 +36,7 @@ MESSAGES = [
     " padded\t",
     "ends in a backslash \\",
     '"',
+    "a NUL, \0 inside",
     "#1 \N{GRINNING FACE}",
     "   ",
     "",

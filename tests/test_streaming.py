@@ -151,7 +151,7 @@ def test_a_replaced_review_stops_counting(spark, arrive, tmp_path):
 
 def test_salted_items_meet_an_order_that_arrives_after_a_restart(arrive, tmp_path):
     items = arrive("raw_order_items", *(item("hot", position) for position in range(30)))
-    first = lines.start_line_join(items, arrive("raw_orders"), str(tmp_path), hot_orders=["hot"])
+    first = lines.start_line_join(items, arrive("raw_orders"), str(tmp_path), hot_in_items=["hot"])
     assert first.caught_up().isEmpty()
     late_order = arrive("raw_orders", order("hot", bought="01-01"))
     joined = lines.start_line_join(items, late_order, str(tmp_path)).caught_up()

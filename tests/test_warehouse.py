@@ -11,6 +11,7 @@ from sellerhouse.plans.build import stage
 from sellerhouse.session import unique_name
 from sellerhouse.warehouse import load
 from sellerhouse.warehouse.catalog import Warehouse, warehouse_at
+from sellerhouse.warehouse.queries import warehouse_table_layout
 from sellerhouse.warehouse.specs import SPECS
 from sellerhouse.warehouse.validation import fitting_rows
 from tests.small_shop import SMALL_TABLES, item
@@ -92,15 +93,17 @@ def test_a_new_catalog_finds_the_loaded_rows_again(spark, staged, tmp_path):
 
 
 def test_equal_keys_share_a_bucket_and_every_file_is_sorted(spark, sample, tmp_path):
-    lines = open_tables(spark, sample).pick(["fact_order_items"])
-    load.load_unchecked(warehouse_at(spark, str(tmp_path)), lines)
-    buckets = {}
-    for file in data_files(tmp_path):
-        stored, bucket = pq.read_table(file).to_pydict(), file.rsplit("_", 1)[1]
-        days = [day for day in stored["purchase_date"] if day]
-        assert days == sorted(days)
-        assert all(buckets.setdefault(seller, bucket) == bucket for seller in stored["seller_id"])
-    assert len(set(buckets.values())) > 1
+    warehouse_table_layout(spark, sample, str(tmp_path))
+    for name, spec in SPECS.items():
+        buckets = {}
+        assert data_files(tmp_path / name)
+        for file in data_files(tmp_path / name):
+            stored, bucket = pq.read_table(file).to_pydict(), file.rsplit("_", 1)[1]
+            values = [value for value in stored[spec.sort_key] if value is not None]
+            assert values == sorted(values)
+            for key in stored.get(spec.distribution_key, []):
+                assert buckets.setdefault(key, bucket) == bucket
+        assert bool(buckets) == (spec.distribution == "hash")
 
 
 def test_a_mean_of_exactly_half_a_cent_rounds_up(spark, tmp_path):
