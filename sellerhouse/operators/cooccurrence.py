@@ -22,26 +22,28 @@ def repeated_pairs(contents: DataFrame, tile_items: int = TILE_ITEMS) -> DataFra
     next keeps only what it has in common with that one. No basket is capped.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    items = pin(
+    items = (
         spread_join(contents, sizes, "basket")
         .groupBy("item")
         .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))
         .where(F.col("baskets") > 1)
     )
-    remaining = spread_join(contents, items, "item").where(
-        F.col("basket") != F.col("largest.basket")
+    # An item carries its figures along, which spares the far more numerous pairs two joins.
+    remaining = (
+        spread_join(contents, items, "item")
+        .where(F.col("basket") != F.col("largest.basket"))
+        .select("basket", F.struct(F.col("item").alias("id"), "baskets", "largest").alias("item"))
     )
-    pairs = _meetings(pin(remaining.select("basket", "item")), tile_items)
-    for side in "ab":
-        pairs = spread_join(pairs, items.toDF(side, f"baskets_{side}", f"largest_{side}"), side)
-
     # Only the smaller of the two largest baskets can hold both items.
-    a_is_smaller = F.col("largest_a") < F.col("largest_b")
-    lookups = pairs.withColumns(
-        {
-            "basket": F.least("largest_a", "largest_b")["basket"],
-            "item": F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")),
-        }
+    a, b = F.col("a"), F.col("b")
+    lookups = _meetings(pin(remaining), tile_items).select(
+        a["id"].alias("a"),
+        b["id"].alias("b"),
+        "meetings",
+        a["baskets"].alias("baskets_a"),
+        b["baskets"].alias("baskets_b"),
+        F.least(a["largest"], b["largest"])["basket"].alias("basket"),
+        F.when(a["largest"] < b["largest"], b["id"]).otherwise(a["id"]).alias("item"),
     )
     checked = spread_join(lookups, contents.withColumn("hit", F.lit(1)), ["basket", "item"], "left")
     shared = F.col("meetings") + F.coalesce("hit", F.lit(0))
@@ -55,13 +57,13 @@ def _meetings(contents: DataFrame, tile_items: int) -> DataFrame:
     A basket that is still large is cut into blocks of about ``tile_items``. Each pair of blocks is
     a join key of its own, so no task gets a whole basket.
     """
-    blocks = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    block_count = F.ceil(F.col("size") / tile_items)
-    tiles = spread_join(contents, blocks, "basket").select(
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    blocks = F.ceil(F.col("size") / tile_items)
+    tiles = spread_join(contents, sizes, "basket").select(
         "basket",
         "item",
-        F.pmod(F.xxhash64("item"), block_count),
-        F.explode(F.sequence(F.lit(0), block_count - 1)),
+        F.pmod(F.xxhash64("item.id"), blocks),
+        F.explode(F.sequence(F.lit(0), blocks - 1)),
     )
     left = tiles.toDF("basket", "a", "row", "column")
     right = tiles.toDF("basket", "b", "column", "row")
@@ -71,7 +73,7 @@ def _meetings(contents: DataFrame, tile_items: int) -> DataFrame:
     return (
         left.repartition(tasks, *tile)
         .join(right, tile)
-        .where(F.col("a") < F.col("b"))
+        .where(F.col("a.id") < F.col("b.id"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("meetings"))
     )

@@ -2,6 +2,8 @@
 
 import csv
 from collections.abc import Mapping
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sellerhouse.functions.csv_text import DUMP_FORMATS, inferred_type, type_evidence, typed
 from sellerhouse.schemas import EXTRACTS
 from sellerhouse.session import for_each
+from sellerhouse.sources import large_csv
 from sellerhouse.sources.parquet import table_path
 
 FILE_FORMATS = ("parquet", "csv")
@@ -58,7 +61,7 @@ def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
     rows = spark.read.parquet(path)
     unknown = _check_header(rows.columns, columns, path)
     declared = [
-        _or_fail(F.col(name), F.col(name).try_cast(sql_type), name, sql_type)
+        _or_fail(F.col(name).try_cast(sql_type), name, sql_type)
         if (name, sql_type) not in rows.dtypes
         else F.col(name)
         for name, sql_type in columns.items()
@@ -67,7 +70,11 @@ def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], mixed_layouts: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    mixed_layouts: bool = False,
+    large_file_bytes: int = large_csv.LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Open headered CSV files: declared columns typed and first, unknown ones after them as text.
 
@@ -76,14 +83,20 @@ def read_csv(
 
     The files of one export share a header, so one is read and a file that differs fails the job.
     With ``mixed_layouts`` each file is bound by its own header, at the price of one more scan.
+    Files beyond ``large_file_bytes`` are bound that way too, and are shared among many tasks.
     """
-    layouts = _layout_of_each_file(spark, path) if mixed_layouts else _shared_layout(spark, path)
-    if not layouts:
+    is_large = large_csv.largest_file_bytes(spark, path) > large_file_bytes
+    find_layouts = _layout_of_each_file if mixed_layouts or is_large else _shared_layout
+    read_fields = large_csv.read_fields if is_large else _read_fields
+    parts = []
+    for header_line, files in find_layouts(spark, path).items():
+        names = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
+        unknown = _check_header(names, columns, files[0])
+        text = read_fields(spark, files, header_line, names)
+        parts.append(text.select(*starmap(_parsed, columns.items()), *map(_column, unknown)))
+    if not parts:
         raise ValueError(f"{path} has no header")
-    first, *others = (_read_layout(spark, files, line, columns) for line, files in layouts.items())
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def infer_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -131,23 +144,20 @@ def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_layout(
-    spark: SparkSession, files: list[str], header_line: str, columns: Mapping[str, str]
+def _read_fields(
+    spark: SparkSession, files: list[str], header_line: str, names: list[str]
 ) -> DataFrame:
-    header = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
-    unknown = _check_header(header, columns, files[0])
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
     if header_line.endswith("\r"):
         # Left to detect CRLF by itself, the reader would also rewrite it inside quoted text.
         reader = reader.option("lineSep", "\r\n")
-    text = reader.csv(files, **_DIALECT, **_STRICT_READING)
-    declared = [
-        _or_fail(F.col(name), typed(F.col(name), sql_type, DUMP_FORMATS), name, sql_type)
-        if sql_type != "string"
-        else F.col(name)
-        for name, sql_type in columns.items()
-    ]
-    return text.select(*declared, *map(_column, unknown))
+    return reader.csv(files, **_DIALECT, **_STRICT_READING)
+
+
+def _parsed(name: str, sql_type: str) -> Column:
+    if sql_type == "string":
+        return F.col(name)
+    return _or_fail(typed(F.col(name), sql_type, DUMP_FORMATS), name, sql_type)
 
 
 def _check_header(header: list[str], columns: Mapping[str, str], path: str) -> list[str]:
@@ -158,7 +168,9 @@ def _check_header(header: list[str], columns: Mapping[str, str], path: str) -> l
     return [name for name in header if name not in columns]
 
 
-def _or_fail(given: Column, converted: Column, name: str, sql_type: str) -> Column:
+def _or_fail(converted: Column, name: str, sql_type: str) -> Column:
+    """A column's converted value, or an error where the conversion turned a value into null."""
+    given = F.col(name)
     complaint = F.concat(F.lit(f"{name} must be {sql_type}, but holds "), given.cast("string"))
     return F.coalesce(converted, F.when(given.isNotNull(), F.raise_error(complaint))).alias(name)
 

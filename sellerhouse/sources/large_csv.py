@@ -1,0 +1,61 @@
+"""Reading one very large CSV file with many tasks.
+
+Spark gives a file whose quoted text may span lines to a single task, because a task that starts in
+the middle cannot tell whether it is inside quotes. In RFC 4180 that depends only on whether an odd
+number of quotes came before, and that is a running total.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sellerhouse.functions.csv_text import field_value, split_fields
+from sellerhouse.operators.ordered import max_before, sum_before, with_running
+
+LARGE_FILE_BYTES = 1024**3
+
+
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the largest file at a path. Only the listing is read."""
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+
+
+def read_fields(
+    spark: SparkSession, files: list[str], header_line: str, names: list[str]
+) -> DataFrame:
+    """The records of files that share a header, as text columns. A wrong width fails the job."""
+    records = _records(spark, files).where(~F.col("text").isin("", "\r", header_line))
+    fields, width = F.col("fields"), len(names)
+    complaint = F.concat(F.lit(f"malformed record, expected {width} fields: "), "text")
+    checked = F.when(F.size(fields) == width, fields).otherwise(F.raise_error(complaint))
+    return (
+        records.withColumn("fields", split_fields(F.regexp_replace("text", r"\r\z", "")))
+        .withColumn("fields", checked)
+        .select(*(field_value(fields[place]).alias(name) for place, name in enumerate(names)))
+    )
+
+
+def _records(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The ``text`` of each record. Nothing is shuffled unless some record spans lines."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    flips = quotes % 2 == 1
+    lines = spark.read.text(files, lineSep="\n")
+    if lines.where(flips).isEmpty():
+        return lines.toDF("text")
+
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    placed = with_running(
+        lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place")),
+        ["file"],
+        ["place"],
+        flips_before=sum_before(flips.cast("int")),
+        last_flip=max_before(F.when(flips, F.col("place"))),
+    )
+    is_inside = F.col("flips_before") % 2 == 1
+    opened_at = F.when(is_inside, F.col("last_flip")).otherwise(F.col("place"))
+    parts = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    rejoined = (
+        placed.where(is_inside | flips)
+        .groupBy("file", opened_at)
+        .agg(F.array_join(parts, "\n").alias("text"))
+    )
+    return rejoined.select("text").union(placed.where(~is_inside & ~flips).select("value"))

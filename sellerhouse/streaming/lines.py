@@ -57,4 +57,10 @@ def _salted(rows: DataFrame, own_salts: Column, other_salts: Column) -> DataFram
     """Give each row one of its own side's salts, or all of the other's. One count is always 1."""
     own = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), own_salts)
     copies = rows.withColumn("salt", F.explode(F.sequence(F.lit(0), other_salts - 1)))
-    return copies.withColumn("salt", F.col("salt") + own)
+    # The keys are declared never null. Left to the optimizer, that would depend on whether this
+    # side has rows in a batch, and a restart with one idle feed would reject the saved state.
+    keys = {
+        "order_id": F.coalesce("order_id", F.lit("")),
+        "salt": F.coalesce(F.col("salt") + own, F.lit(0)),
+    }
+    return copies.where(F.isnotnull("order_id")).withColumns(keys)

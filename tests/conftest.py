@@ -8,9 +8,6 @@ from tests.odd_shop import odd_tables
 from tests.small_shop import SMALL_TABLES
 from tests.support import AS_IF_LARGE, sample_folder, settings, write_inputs
 
-# Thousands of tiny jobs never repay the JVM's optimising compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +21,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.checkpoint.dir", str(folder / "work"))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -88,6 +88,13 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     }
 
 
+def random_texts(count: int) -> list[str]:
+    """Short texts made of the characters that CSV readers get wrong."""
+    rng = random.Random(1)
+    pieces = [*"a\"\",\n\r\\ \t\0#'", "\r\n", "\N{BYTE ORDER MARK}", "\N{GRINNING FACE}"]
+    return ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(count)]
+
+
 class _Shop(random.Random):
     def extracts(self) -> dict[str, list]:
         return {

@@ -2,16 +2,28 @@
 
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
+from sellerhouse.schemas import ddl
 from sellerhouse.sources.extracts import infer_csv, read_csv, read_parquet, write_csv
-from tests.odd_shop import MESSAGES
-from tests.support import assert_rows, frame
+from tests.odd_shop import random_texts
+from tests.support import AS_IF_LARGE, assert_rows, frame, settings
 
 COLUMNS = {"zip": "string", "price": "decimal(10,2)"}
 
 
+@pytest.fixture(params=["one task per file", "many tasks per file"])
+def read(request, spark):
+    """Both ways of reading, which must agree."""
+    if request.param == "one task per file":
+        yield partial(read_csv, spark)
+    else:
+        with settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "4k"}):
+            yield partial(read_csv, spark, large_file_bytes=0)
+
+
 @pytest.fixture
 def folder_with(tmp_path):
     def write(*texts):
@@ -24,39 +36,42 @@ def folder_with(tmp_path):
     return write
 
 
-def test_columns_are_bound_by_name_and_unknown_ones_kept(spark, folder_with):
+def test_columns_are_bound_by_name_and_unknown_ones_kept(read, folder_with):
     text = '\N{BYTE ORDER MARK}"a.note",price,zip\r\n"são\r\n""x"", \\",1.50,01037\r\n\r\n,,\r\n'
-    rows = read_csv(spark, folder_with(text), COLUMNS)
+    rows = read(folder_with(text), COLUMNS)
     assert rows.dtypes == [*COLUMNS.items(), ("a.note", "string")]
     assert_rows(rows, [("01037", Decimal("1.5"), 'são\r\n"x", \\'), (None, None, None)])
 
 
-def test_written_files_read_back_unchanged(spark, tmp_path):
-    rows = [(text, datetime(2017, 10, 15, 0, 30, 0, 1)) for text in MESSAGES if text]
-    write_csv(frame(spark, "text string, at timestamp_ntz", rows), str(tmp_path))
-    assert_rows(read_csv(spark, str(tmp_path), {"text": "string", "at": "timestamp_ntz"}), rows)
+def test_written_files_read_back_unchanged(spark, read, tmp_path):
+    texts, moment = random_texts(3000), datetime(2017, 10, 15, 0, 30, 0, 1)
+    rows = [(first, moment, last) for first, last in zip(texts, reversed(texts), strict=True)]
+    rows.append(("a text of many blocks\n" * 1000, moment, None))
+    columns = {"first": "string", "at": "timestamp_ntz", "last": "string"}
+    write_csv(frame(spark, ddl(columns), rows).coalesce(2), str(tmp_path))
+    assert_rows(read(str(tmp_path), columns), rows)
 
 
-def test_a_header_alone_is_an_empty_table(spark, folder_with):
-    assert read_csv(spark, folder_with("zip,price"), COLUMNS).isEmpty()
+def test_a_header_alone_is_an_empty_table(read, folder_with):
+    assert read(folder_with("zip,price"), COLUMNS).isEmpty()
 
 
 @pytest.mark.parametrize("text", ["zip,cost\n1,2\n", "zip,price,price\n1,2,3\n", ""])
-def test_a_faulty_header_fails_at_once(spark, folder_with, text):
+def test_a_faulty_header_fails_at_once(read, folder_with, text):
     with pytest.raises(ValueError):
-        read_csv(spark, folder_with(text), COLUMNS)
+        read(folder_with(text), COLUMNS)
 
 
 @pytest.mark.parametrize("price", ['"1,5"', "abc", "1.234", "123456789.12"])
-def test_an_unfit_value_fails_the_read(spark, folder_with, price):
+def test_an_unfit_value_fails_the_read(read, folder_with, price):
     with pytest.raises(Exception, match="price must be decimal"):
-        read_csv(spark, folder_with(f"zip,price\n1,{price}\n"), COLUMNS).collect()
+        read(folder_with(f"zip,price\n1,{price}\n"), COLUMNS).collect()
 
 
 @pytest.mark.parametrize("record", ["1", "1,2,3"])
-def test_a_record_of_the_wrong_width_fails_the_read(spark, folder_with, record):
-    with pytest.raises(Exception, match="MALFORMED"):
-        read_csv(spark, folder_with(f"zip,price\n{record}\n"), COLUMNS).collect()
+def test_a_record_of_the_wrong_width_fails_the_read(read, folder_with, record):
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read(folder_with(f"zip,price\n{record}\n"), COLUMNS).collect()
 
 
 def test_files_of_different_layout_are_never_bound_by_position(spark, folder_with):

@@ -1,5 +1,7 @@
 """Landed CSV files, against Python's own CSV reader. All corrupt text is made up for the tests."""
 
+import csv
+import io
 import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -11,6 +13,7 @@ from sellerhouse.schemas import EXTRACTS
 from sellerhouse.sources import landing
 from sellerhouse.sources.parquet import read_table
 from tests.brute_force import csv_rows, file_status, landed_records, parse
+from tests.odd_shop import random_texts
 from tests.small_shop import at
 from tests.support import assert_rows, frame, sql_rows, write_inputs
 
@@ -109,6 +112,14 @@ def test_a_field_of_megabytes_is_kept_whole(spark):
     assert_rows(parse_text(spark, f'{HEADER}x,"{written}"'), [(1, None, "x", long_text)])
 
 
+def test_any_text_survives_quoting(spark):
+    texts, written = random_texts(2000), io.StringIO()
+    pairs = list(zip(texts, reversed(texts), strict=True))
+    csv.writer(written).writerows(pairs)
+    expected = [(number, None, *pair) for number, pair in enumerate(pairs, 1)]
+    assert_rows(parse_text(spark, HEADER + written.getvalue()), expected)
+
+
 def test_broken_quoting_spoils_no_other_record(spark):
     records = parse_text(spark, f'{HEADER}5" nails,a\nb,c\n"never closed,d\ne,f')
     assert_rows(records.where("record_no IN (2, 4)"), [(2, None, "b", "c"), (4, None, "e", "f")])

@@ -1,6 +1,6 @@
 """Streaming jobs across stops and crashes, and their tables between batches."""
 
-from itertools import count
+from itertools import count, permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +14,7 @@ from sellerhouse.sources.versioned import VersionedTable
 from sellerhouse.streaming import lines, orders, queries, sellers
 from sellerhouse.streaming.feeds import follow
 from tests.brute_force import csv_rows, file_status, landed_records
-from tests.small_shop import at, item, order, review, update
+from tests.small_shop import item, order, review, update
 from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, settings, sql_rows
 
 
@@ -149,11 +149,17 @@ def test_a_replaced_review_stops_counting(spark, arrive, tmp_path):
     assert_rows(scores_after(*later), [("s1", 2, 5.0, 0)])
 
 
-def test_salted_items_meet_an_order_that_arrives_after_a_restart(arrive, tmp_path):
-    items = arrive("raw_order_items", *(item("hot", position) for position in range(30)))
-    first = lines.start_line_join(items, arrive("raw_orders"), str(tmp_path), hot_in_items=["hot"])
-    assert first.caught_up().isEmpty()
-    late_order = arrive("raw_orders", order("hot", bought="01-01"))
-    joined = lines.start_line_join(items, late_order, str(tmp_path)).caught_up()
-    expected = [(position, at("01-01").date()) for position in range(30)]
-    assert_rows(joined.select("order_item_id", "purchase_date"), expected)
+@pytest.mark.parametrize("feeds", list(permutations(["raw_order_items", "raw_orders"])))
+def test_salted_rows_meet_partners_that_arrive_after_a_restart(arrive, tmp_path, feeds):
+    rows = {
+        "raw_order_items": [item("large", position) for position in range(9)] + [item("repeated")],
+        "raw_orders": [order("repeated", bought=f"01-0{day}") for day in "123"] + [order("large")],
+    }
+    streams, (first, second) = [arrive(feed) for feed in rows], feeds
+    arrive(first, *rows[first])
+    live = lines.start_line_join(*streams, str(tmp_path), ["large"], ["repeated"])
+    assert live.caught_up().isEmpty()
+    arrive(second, *rows[second])
+    joined = lines.start_line_join(*streams, str(tmp_path)).caught_up()
+    expected = [("large", position) for position in range(9)] + [("repeated", 1)] * 3
+    assert_rows(joined.select("order_id", "order_item_id"), expected)
