@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerhouse.model.tables import MART, MART_INPUTS, STAGED_TABLES
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         result = args.command(build_session(), args)
-    except (ValueError, LookupError, IncompleteSnapshot) as error:
+    except (ValueError, LookupError, IncompleteSnapshot, AnalysisException) as error:
         print(f"sellerhouse: {error}", file=sys.stderr)
         return 1
     if args.output:

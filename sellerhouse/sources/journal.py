@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from sellerhouse.session import unique_name
+from sellerhouse.sources.files import resolve
 
 
 class Journal:
@@ -16,9 +17,7 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._folder = resolve(spark, folder)
 
     def latest(self) -> dict[str, Any] | None:
         """The last entry, or None if there is none yet."""
@@ -40,7 +39,7 @@ class Journal:
 
     def append(self, entry: dict[str, Any]) -> None:
         """Make an entry the latest."""
-        draft = self._path(self._folder, unique_name("draft"))
+        draft = self._folder.suffix(unique_name("/draft"))
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(entry, indent=1).encode())
@@ -50,8 +49,8 @@ class Journal:
         if not self._files.rename(draft, target):
             raise OSError(f"could not record {target.toString()}; is another job writing there?")
 
-    def _entry(self, number: int):
-        return self._path(self._folder, f"{number:010d}.json")
+    def _entry(self, number: int) -> Any:
+        return self._folder.suffix(f"/{number:010d}.json")
 
     def _entry_count(self) -> int:
         """Find the last number by doubling and halving: a stream's journal is too long to list."""

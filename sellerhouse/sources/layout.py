@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sellerhouse.functions.measures import money_sum, or_zero, sum_where
 from sellerhouse.operators.rows import stack_labelled
+from sellerhouse.sources.files import ensure_folder
 
 
 def sorted_by(rows: DataFrame, *order: Column | str, files: int | None = None) -> DataFrame:
@@ -45,7 +46,8 @@ def has_even_buckets(rows: DataFrame, key: str, buckets: int) -> bool:
 
 def save_named(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Store rows at a path as a catalog table, in place of any earlier one of that name."""
-    rows.write.format("parquet").mode("overwrite").option("path", path).saveAsTable(name)
+    location = ensure_folder(rows.sparkSession, path)
+    rows.write.format("parquet").mode("overwrite").option("path", location).saveAsTable(name)
     return rows.sparkSession.table(name)
 
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable, Mapping
 from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerhouse.schemas import ddl
 from sellerhouse.session import for_each, unique_name
+from sellerhouse.sources.files import ensure_folder
 from sellerhouse.sources.journal import Journal
 from sellerhouse.sources.layout import bucketed_by, sorted_by
 from sellerhouse.warehouse.specs import SPECS
@@ -32,7 +34,7 @@ class Warehouse:
             raise ValueError(f"{database!r} is not a valid database name")
         self.spark = spark
         self.database = database
-        self._location = location.rstrip("/")
+        self._location = ensure_folder(spark, location)
         settings = Journal(spark, f"{self._location}/_settings")
         wanted = buckets or spark.sparkContext.defaultParallelism
         self.buckets = settings.latest_or({"buckets": wanted})["buckets"]
@@ -44,9 +46,7 @@ class Warehouse:
 
         With ``like``, create just those tables, with their own types in place of the declared ones.
         """
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_literal(self._location)}"
-        )
+        self._create_database()
         columns = {name: spec.columns for name, spec in SPECS.items()}
         if like is not None:
             columns = {name: dict(rows.dtypes) for name, rows in like.items()}
@@ -86,6 +86,14 @@ class Warehouse:
         self._sides(name).append({"live": idle})
         self._point_at(name, idle)
 
+    def _create_database(self) -> None:
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_literal(self._location)}"
+        )
+        found = dict(self.spark.sql(f"DESCRIBE DATABASE {self.database}").collect())["Location"]
+        if unquote(found) != self._location:
+            raise ValueError(f"the database {self.database} already exists, at {found}")
+
     def _create_table(self, name: str, columns: Mapping[str, str]) -> None:
         if self.spark.catalog.tableExists(self._qualified(name)):
             # Completes a swap that was cut off between the journal and the catalog.
@@ -125,7 +133,7 @@ class Warehouse:
         return Journal(self.spark, f"{self._location}/{name}/_sides")
 
     def _folder(self, name: str, side: int) -> str:
-        return _literal(f"{self._location}/{name}/side_{side}")
+        return _literal(ensure_folder(self.spark, f"{self._location}/{name}/side_{side}"))
 
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"

@@ -1,5 +1,6 @@
 """Loading the typed warehouse."""
 
+import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -92,6 +93,17 @@ def test_a_new_catalog_finds_the_loaded_rows_again(spark, staged, tmp_path):
         Warehouse(spark, "other", str(tmp_path), buckets=5)
 
 
+def test_a_relative_location_starts_at_the_working_directory(spark, sellers, tmp_path):
+    load.load_whole_tables(warehouse_at(spark, os.path.relpath(tmp_path)), sellers)
+    assert data_files(tmp_path / "dim_seller")
+
+
+def test_a_database_that_lies_elsewhere_is_left_alone(spark, warehouse, tmp_path):
+    warehouse.create()
+    with pytest.raises(ValueError, match="already exists"):
+        Warehouse(spark, warehouse.database, str(tmp_path / "elsewhere")).create()
+
+
 def test_equal_keys_share_a_bucket_and_every_file_is_sorted(spark, sample, tmp_path):
     warehouse_table_layout(spark, sample, str(tmp_path))
     for name, spec in SPECS.items():
