@@ -45,11 +45,12 @@ def category_leaders(lines: DataFrame, products: DataFrame, leaders: int = 3) ->
     limit on the position before the shuffle, so a large category does not meet in one task.
     """
     revenue = F.col("revenue").cast("double")
+    offers = lines.groupBy("product_id", "seller_id").agg(F.sum("item_total").alias("sold"))
     earners = (
-        with_attributes(lines, products, "product_id", CATEGORY)
+        with_attributes(offers, products, "product_id", CATEGORY)
         .where(F.isnotnull(CATEGORY) & F.isnotnull("seller_id"))
         .groupBy(F.col(CATEGORY).alias("category"), "seller_id")
-        .agg(money_sum("item_total").alias("revenue"))
+        .agg(money_sum("sold").alias("revenue"))
         .where(revenue > 0)
     )
     markets = earners.groupBy("category").agg(

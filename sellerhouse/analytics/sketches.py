@@ -100,7 +100,8 @@ def _frequent_values(column: DataFrame, min_share: float) -> DataFrame:
     candidates = values.stat.freqItems(["key_value"], min_share / 2).select(
         F.explode("key_value_freqItems").alias("candidate")
     )
-    # All other values count under a null candidate, so the counts add up to the total.
+    # The counters bound both the broadcast and the window. All other values count under a null
+    # candidate, so the counts add up to the total.
     counts = (
         values.join(F.broadcast(candidates), value == F.col("candidate"), "left")
         .groupBy("candidate")

@@ -43,7 +43,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build, audit and stage the star schema from the eight extracts."""
-    return build.build_star(spark, args.source, args.target, args.format, dict(args.file))
+    return build.build_star(
+        spark, args.source, args.target, args.format, dict(args.file), args.resume
+    )
 
 
 def _mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -107,7 +109,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     queries = all_queries()
     if args.name not in queries:
         raise LookupError(f"there is no query {args.name!r}; see 'query --help'")
-    return queries[args.name](spark, args.source)
+    query = queries[args.name]
+    if args.target is None:
+        return query(spark, args.source)
+    if "target" not in inspect.signature(query).parameters:
+        raise ValueError(f"{args.name} stores no tables; use --output to keep its result")
+    return query(spark, args.source, target=args.target)
 
 
 def _staged(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
@@ -148,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("TABLE", "NAME"),
         help="read an extract from this file or folder within SOURCE",
     )
+    building.add_argument("--resume", action="store_true", help="finish a build that stopped")
     add(_mart, "staging")
     loading = add(_load, "staging", "location")
     loading.add_argument("--append", action="store_true", help="keep the rows already loaded")
@@ -162,7 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_fulfillment, "staging").add_argument("--state")
     add(_revenue, "staging", "first", "last")
     add(_sql, "staging", "statement")
-    add(_query, "name", "source").epilog = "queries:\n" + "\n".join(
+    querying = add(_query, "name", "source")
+    querying.add_argument("--target", help="folder for the tables or models that the query stores")
+    querying.epilog = "queries:\n" + "\n".join(
         f"  {name:30} {inspect.getdoc(query).splitlines()[0]}"
         for name, query in all_queries().items()
     )

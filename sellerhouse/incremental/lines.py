@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sellerhouse.model.star import COPIED_MEASURES, ITEM_COLUMNS, order_lines
 from sellerhouse.operators.joins import having_key_in
+from sellerhouse.sources.parquet import pin
 from sellerhouse.sources.versioned import VersionedTable
 
 
@@ -32,5 +33,6 @@ def restate_lines(
         (F.col("old_rows") > 1) | (F.col("old_measures") != measures), "update"
     )
     changed = new_orders.join(before, "order_id", "left").withColumn("action", action)
-    lines = order_lines(raw_items, changed.where(F.isnotnull("action")))
+    # Stored, the changed orders have a known size, so a small batch needs no shuffle of the items.
+    lines = order_lines(raw_items, pin(changed.where(F.isnotnull("action"))))
     return table.merge(lines.select("action", *ITEM_COLUMNS, "item_total", *COPIED_MEASURES))

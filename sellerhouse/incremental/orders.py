@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerhouse.model.star import fact_orders
-from sellerhouse.operators.joins import lacking_key_in
+from sellerhouse.operators.joins import having_key_in, lacking_key_in
 from sellerhouse.operators.ordered import group_sum, max_before, sum_before, with_running
 from sellerhouse.operators.rows import greatest_per_key
 from sellerhouse.schemas import INPUTS, ORDER_COLUMNS
@@ -40,7 +40,8 @@ def store_orders(orders: DataFrame, folder: str) -> VersionedTable:
 def pending_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Order fact rows for those winning updates that are newer than what is stored."""
     version = F.struct(*CHANGE_ORDER)
-    applied = stored.where(F.isnotnull("update_id")).select("order_id", version.alias("applied"))
+    changed_before = having_key_in(stored.where(F.isnotnull("update_id")), updates, "order_id")
+    applied = changed_before.select("order_id", version.alias("applied"))
     newer = (
         winning_updates(updates)
         .join(applied, "order_id", "left")

@@ -34,17 +34,19 @@ def build_star(
     target: str,
     file_format: str = "parquet",
     file_names: Mapping[str, str] | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Build and audit the star schema, in place of an earlier build, and return the audit.
 
     ``<target>/staging`` receives the typed raw tables, the star and a manifest of their schemas
     and counts. It is thus both the staging area and a snapshot that can be restored on its own,
     and no table is written twice. The extracts are parsed once; the star and the audit read the
-    stored copies. Findings never stop the run.
+    stored copies. Findings never stop the run. With ``resume``, a build that stopped midway
+    writes only the tables it still lacks.
     """
     extracts = read_extracts(spark, source, file_format, file_names)
     snapshot = Snapshot(spark, f"{target}/staging")
-    snapshot.begin()
+    snapshot.begin(resume)
     raw = snapshot.add(extracts, extracts)
     star = snapshot.add(Tables(raw.__getitem__), STAR_TABLES)
     snapshot.finish()
@@ -54,11 +56,7 @@ def build_star(
 def build_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Build the seller mart from a staged star and store it there, in place of an earlier one."""
     staging = Snapshot(spark, folder)
-    star = staging.tables()
-    staging.begin(keep=set(star) - {MART})
-    mart = staging.add({MART: seller_kpis(*(star[name] for name in MART_INPUTS))}, [MART])
-    staging.finish()
-    return mart[MART]
+    return staging.replace(MART, _mart_of(staging.tables()))
 
 
 def stage(spark: SparkSession, tables: Tables, folder: str, resume: bool = False) -> Snapshot:
@@ -68,12 +66,9 @@ def stage(spark: SparkSession, tables: Tables, folder: str, resume: bool = False
     as complete only once it holds all nine.
     """
     staging = Snapshot(spark, folder)
-    if resume:
-        staging.resume()
-    else:
-        staging.begin()
+    staging.begin(resume)
     star = staging.add(tables, STAR_TABLES)
-    staging.add({MART: seller_kpis(*(star[name] for name in MART_INPUTS))}, [MART])
+    staging.add({MART: _mart_of(star)}, [MART])
     staging.finish()
     return staging
 
@@ -91,3 +86,7 @@ def summarise_staging(staging: Snapshot) -> DataFrame:
         for name, table in staging.tables().items()
     }
     return stack_labelled(summaries, "table_name")
+
+
+def _mart_of(star: Mapping[str, DataFrame]) -> DataFrame:
+    return seller_kpis(*(star[name] for name in MART_INPUTS))

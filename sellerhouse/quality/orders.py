@@ -8,6 +8,7 @@ from sellerhouse.functions.text import folded
 from sellerhouse.operators.joins import spread_join
 from sellerhouse.operators.rows import greatest_per_key
 from sellerhouse.schemas import ORDER_COLUMNS
+from sellerhouse.sources.parquet import pin
 
 # Versions of an order are compared on these columns in turn; the greater is the more advanced.
 PROGRESS = (DELIVERED, HANDED_OVER, APPROVED, PURCHASED, PROMISED, "order_status", "customer_id")
@@ -54,11 +55,11 @@ def deduplicate(raw_orders: DataFrame) -> DataFrame:
 def dropped_rows(raw_orders: DataFrame, kept: DataFrame) -> DataFrame:
     """Each distinct row that ``deduplicate`` left out, with its ``reason`` and ``copies``.
 
-    Only orders that had several rows are looked up again, and those are usually few.
+    Only orders that had several rows are looked up again. They are usually few, and storing them
+    lets Spark see that before it would shuffle all orders to meet them.
     """
-    winners = kept.where(F.col("source_rows") > 1).select(
-        "order_id", F.struct(*PROGRESS).alias("kept")
-    )
+    repeated = kept.where(F.col("source_rows") > 1)
+    winners = pin(repeated.select("order_id", F.struct(*PROGRESS).alias("kept")))
     is_kept = F.struct(*PROGRESS) == F.col("kept")
     contested = spread_join(raw_orders, winners, "order_id").withColumn("is_kept", is_kept)
     losers = _versions(contested, "is_kept").select(

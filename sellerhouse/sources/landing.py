@@ -57,12 +57,15 @@ def parse_files(files: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(_by_feed({feed: _has_unfit_value(feed) for feed in feeds}), "bad_value")
     )
+    # Spark pushes no filter through a generator. Through a plain projection, a filter on the reason
+    # would get its own copy of the parsing for every field that it checks.
+    outcome = F.inline(F.array(F.struct("reject_reason", "record_text", "values")))
     return (
         _one_row_per_record(headed)
         .withColumn("values", F.array(*map(csv_text.field_value, picked)))
         .withColumn("reject_reason", reason)
         .withColumn("record_text", F.when(F.isnotnull("reject_reason"), F.col("record_text")))
-        .select("file_id", "feed", "record_no", "reject_reason", "record_text", "values")
+        .select("file_id", "feed", "record_no", outcome)
     )
 
 

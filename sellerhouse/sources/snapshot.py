@@ -1,6 +1,6 @@
 """A folder of tables with a manifest, used for staging areas and for backups."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from threading import Lock
 from typing import Any, NamedTuple
 
@@ -38,14 +38,17 @@ class Snapshot:
         self._state = self._journal.latest() or {"run": 0, "complete": False, "tables": {}}
         self._lock = Lock()
 
-    def begin(self, keep: Collection[str] = ()) -> None:
-        """Start a new build, which replaces all tables but those to ``keep``."""
-        kept = {name: entry for name, entry in self._state["tables"].items() if name in keep}
-        self._record(run=1, complete=False, tables=kept)
-
-    def resume(self) -> None:
-        """Start another run of the last build, which keeps every table that was finished."""
-        self._record(run=self._state["run"] + 1, complete=False)
+    def begin(self, resume: bool = False) -> None:
+        """Start a new build or, with ``resume``, another run that keeps every finished table."""
+        if resume:
+            self._record(run=self._state["run"] + 1, complete=False)
+        else:
+            self._record(run=1, complete=False, tables={})
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add one table to a complete set, or write it anew. The others stay readable meanwhile."""
+        self._record(tables={n: t._asdict() for n, t in self.manifest().items() if n != name})
+        return self.add({name: rows}, [name])[name]
 
     def add(self, tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, DataFrame]:
         """Write those of the named tables that are not finished yet, and open all of them."""

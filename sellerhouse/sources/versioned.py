@@ -76,6 +76,9 @@ class VersionedTable:
         written, with any columns that the table lacks.
         """
         version = self._current()
+        # Parquet would take any rows now, and fail every read of the table afterwards.
+        if lacking := set(self._scan([], version.schema).dtypes) - set(rows.dtypes):
+            raise ValueError(f"the rows to merge lack the columns {sorted(lacking)}")
         marks = {
             "_version": F.lit(version.number + 1).cast("bigint"),
             "_removed": F.lit(False) if remove is None else remove.eqNullSafe(True),

@@ -74,9 +74,14 @@ def keep_merged(aggregate: DataFrame, folder: str, name: str, key: str) -> LiveT
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch uses twice, for the length of a block. Lost parts are recomputed."""
+    """Keep rows that a batch uses twice, for the length of a block. Lost parts are recomputed.
+
+    They are computed at once so that Spark knows their size, and need not shuffle a large stored
+    table to meet a small batch.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -44,6 +44,11 @@ def test_a_named_query_can_write_its_result(spark, run, small, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 7
 
 
+def test_a_named_query_stores_its_tables_at_the_target(spark, run, small, tmp_path):
+    assert len(run("query", "dim_seller", small, "--target", str(tmp_path))) == 4
+    assert spark.read.parquet(f"{tmp_path}/dim_seller.parquet").count() == 4
+
+
 @pytest.mark.parametrize("arguments", [["seller", "s9"], ["top", "--limit", "101"]])
 def test_a_refusal_is_a_message_and_an_exit_code(staging, capsys, arguments):
     assert main([arguments[0], staging, *arguments[1:]]) == 1

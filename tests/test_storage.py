@@ -49,6 +49,11 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table, rows):
     assert table.notes() == {}
 
 
+def test_rows_of_another_type_are_refused(spark, table):
+    with pytest.raises(ValueError, match="value"):
+        table.merge(frame(spark, "key string, value double", [("a", 1.5)]))
+
+
 def test_piled_up_changes_are_folded_in(table, rows):
     for step in range(6):
         table.merge(rows(("a", step), ("b", -1)), remove=F.col("value") < 0, step=step)
