@@ -74,7 +74,7 @@ def read_csv(
     path: str,
     columns: Mapping[str, str],
     mixed_layouts: bool = False,
-    large_file_bytes: int = large_csv.LARGE_FILE_BYTES,
+    split_files: bool | None = None,
 ) -> DataFrame:
     """Open headered CSV files: declared columns typed and first, unknown ones after them as text.
 
@@ -83,11 +83,13 @@ def read_csv(
 
     The files of one export share a header, so one is read and a file that differs fails the job.
     With ``mixed_layouts`` each file is bound by its own header, at the price of one more scan.
-    Files beyond ``large_file_bytes`` are bound that way too, and are shared among many tasks.
+    With ``split_files`` they are bound that way too, and each is shared among many tasks. By
+    default that happens when one file is so large that it would hold up the job.
     """
-    is_large = large_csv.largest_file_bytes(spark, path) > large_file_bytes
-    find_layouts = _layout_of_each_file if mixed_layouts or is_large else _shared_layout
-    read_fields = large_csv.read_fields if is_large else _read_fields
+    if split_files is None:
+        split_files = large_csv.has_dominant_file(spark, path)
+    find_layouts = _layout_of_each_file if mixed_layouts or split_files else _shared_layout
+    read_fields = large_csv.read_fields if split_files else _read_fields
     parts = []
     for header_line, files in find_layouts(spark, path).items():
         names = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))

@@ -12,11 +12,16 @@ from sellerhouse.functions.csv_text import field_value, split_fields
 from sellerhouse.operators.ordered import max_before, sum_before, with_running
 
 LARGE_FILE_BYTES = 1024**3
+# Splitting costs several times as much per byte, so it pays only for a file that holds up the rest.
+FAIR_SHARES = 4
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the largest file at a path. Only the listing is read."""
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+def has_dominant_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file is large, and several times a core's fair share. Only the listing is read."""
+    listing = spark.read.format("binaryFile").load(path)
+    largest, total = listing.agg(F.max("length"), F.sum("length")).fillna(0).first()
+    fair_share = total / spark.sparkContext.defaultParallelism
+    return largest > max(LARGE_FILE_BYTES, FAIR_SHARES * fair_share)
 
 
 def read_fields(

@@ -5,8 +5,10 @@ from decimal import Decimal
 from functools import partial
 
 import pytest
+from pyspark import SparkContext
 
 from sellerhouse.schemas import ddl
+from sellerhouse.sources import large_csv
 from sellerhouse.sources.extracts import infer_csv, read_csv, read_parquet, write_csv
 from tests.odd_shop import random_texts
 from tests.support import AS_IF_LARGE, assert_rows, frame, settings
@@ -21,7 +23,7 @@ def read(request, spark):
         yield partial(read_csv, spark)
     else:
         with settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "4k"}):
-            yield partial(read_csv, spark, large_file_bytes=0)
+            yield partial(read_csv, spark, split_files=True)
 
 
 @pytest.fixture
@@ -82,6 +84,16 @@ def test_files_of_different_layout_are_never_bound_by_position(spark, folder_wit
     assert_rows(mixed, [("1", 2, None), ("4", 3, "x")])
 
 
+def test_only_a_file_that_would_hold_up_the_job_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 10)
+    verdicts = []
+    for number, size in enumerate([50, 1000, 1000, 1000]):
+        (tmp_path / f"{number}.csv").write_bytes(b"x" * size)
+        verdicts.append(large_csv.has_dominant_file(spark, str(tmp_path)))
+    assert verdicts == [False, True, True, False]
+
+
 def test_inference_keeps_leading_zeros(spark, folder_with):
     text = "zip,n,price,at,none\n01037,1,2,2018-01-01 10:00:00,\n20040,-3,2.5,,\n"
     rows = infer_csv(spark, folder_with(text))
