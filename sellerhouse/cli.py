@@ -44,7 +44,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build, audit and stage the star schema from the eight extracts."""
     return build.build_star(
-        spark, args.source, args.target, args.format, dict(args.file), args.resume
+        spark,
+        args.source,
+        args.target,
+        resume=args.resume,
+        file_format=args.format,
+        file_names=dict(args.file),
+        mixed_layouts=args.mixed_layouts,
     )
 
 
@@ -155,6 +161,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("TABLE", "NAME"),
         help="read an extract from this file or folder within SOURCE",
     )
+    building.add_argument(
+        "--mixed-layouts", action="store_true", help="bind each CSV file by its own header"
+    )
     building.add_argument("--resume", action="store_true", help="finish a build that stopped")
     add(_mart, "staging")
     loading = add(_load, "staging", "location")

@@ -1,6 +1,7 @@
 """From the eight extracts to the staged star schema and seller mart."""
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +23,14 @@ MONEY_COLUMNS = {
 
 
 def ingest_csv(
-    spark: SparkSession, source: str, target: str, file_names: Mapping[str, str] | None = None
+    spark: SparkSession, source: str, target: str, **read_options: Any
 ) -> dict[str, DataFrame]:
     """Store the eight CSV extracts as typed Parquet tables, which queries can take as a source."""
-    return write_tables(read_extracts(spark, source, "csv", file_names), target)
+    return write_tables(read_extracts(spark, source, "csv", **read_options), target)
 
 
 def build_star(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    file_format: str = "parquet",
-    file_names: Mapping[str, str] | None = None,
-    resume: bool = False,
+    spark: SparkSession, source: str, target: str, *, resume: bool = False, **read_options: Any
 ) -> DataFrame:
     """Build and audit the star schema, in place of an earlier build, and return the audit.
 
@@ -42,9 +38,9 @@ def build_star(
     and counts. It is thus both the staging area and a snapshot that can be restored on its own,
     and no table is written twice. The extracts are parsed once; the star and the audit read the
     stored copies. Findings never stop the run. With ``resume``, a build that stopped midway
-    writes only the tables it still lacks.
+    writes only the tables it still lacks. ``read_options`` are those of ``read_extracts``.
     """
-    extracts = read_extracts(spark, source, file_format, file_names)
+    extracts = read_extracts(spark, source, **read_options)
     snapshot = Snapshot(spark, f"{target}/staging")
     snapshot.begin(resume)
     raw = snapshot.add(extracts, extracts)

@@ -20,7 +20,8 @@ def star_schema_build(
     spark: SparkSession, source: str, target: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Build, stage, snapshot and audit the whole star schema, and return the run's report."""
-    return build.build_star(spark, source, target or work_folder(spark, "star"), file_format)
+    target = target or work_folder(spark, "star")
+    return build.build_star(spark, source, target, file_format=file_format)
 
 
 def seller_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ def sellers_in_state(sellers: DataFrame, state: str) -> DataFrame:
 def overall_fulfillment(lines: DataFrame, distinct_orders: bool = False) -> DataFrame:
     """One row over all lines, those of unknown sellers included.
 
-    ``order_count`` is the number of lines, which is what consumers of this figure have always
-    been given. Pass ``distinct_orders`` to count orders, as the report for a state does.
+    ``order_count`` is the number of lines here. Pass ``distinct_orders`` to count orders, as the
+    report for a state does.
     """
     return lines.agg(
         F.lit(ALL_STATES).alias("scope"),

@@ -38,11 +38,13 @@ def read_extracts(
     folder: str,
     file_format: str = "parquet",
     file_names: Mapping[str, str] | None = None,
+    mixed_layouts: bool = False,
 ) -> dict[str, DataFrame]:
     """Open the eight extracts with their declared types, failing early on a missing column.
 
     Parquet lies at ``<folder>/<table>.parquet`` and CSV in ``<folder>/<table>/``, unless
-    ``file_names`` gives a table another file, folder or pattern within ``folder``.
+    ``file_names`` gives a table another file, folder or pattern within ``folder``. Set
+    ``mixed_layouts`` if the CSV files of one table differ in their headers.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
@@ -50,7 +52,8 @@ def read_extracts(
 
     def read(name: str) -> DataFrame:
         if file_format == "csv":
-            return read_csv(spark, renamed.get(name, f"{folder}/{name}"), EXTRACTS[name])
+            path = renamed.get(name, f"{folder}/{name}")
+            return read_csv(spark, path, EXTRACTS[name], mixed_layouts)
         return read_parquet(spark, renamed.get(name, table_path(folder, name)), EXTRACTS[name])
 
     return for_each(spark, EXTRACTS, read)

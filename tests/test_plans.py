@@ -19,7 +19,7 @@ def test_a_rebuild_from_csv_replaces_all_outputs(spark, odd, small, tmp_path):
     for name, rows in open_tables(spark, small).pick(EXTRACTS).items():
         write_csv(rows.select(*sorted(rows.columns)), f"{tmp_path}/csv/{name}")
 
-    report = build.build_star(spark, f"{tmp_path}/csv", target, "csv")
+    report = build.build_star(spark, f"{tmp_path}/csv", target, file_format="csv")
 
     assert_matches_sql(report, small, definition("star_schema_build"))
     snapshot = Snapshot(spark, f"{target}/staging")
@@ -29,6 +29,25 @@ def test_a_rebuild_from_csv_replaces_all_outputs(spark, odd, small, tmp_path):
     assert_matches_sql(mart, small, definition("seller_kpis"))
 
 
+def test_a_build_resumes_once_a_bad_extract_is_mended(spark, small, tmp_path):
+    source, target = tmp_path / "csv", tmp_path / "out"
+    for name, rows in open_tables(spark, small).pick(EXTRACTS).items():
+        write_csv(rows, str(source / name))
+    # A made-up file with a price that is no number.
+    spoiled, header = source / "raw_payments" / "late.csv", ",".join(EXTRACTS["raw_payments"])
+    spoiled.write_text(f"{header}\no1,3,card,1,free\n")
+    with pytest.raises(Exception, match="payment_value must be"):
+        build.build_star(spark, str(source), str(target), file_format="csv")
+    finished = data_files(target / "staging" / "raw_orders.parquet")
+    spoiled.write_text(f"{header}\n")
+
+    report = build.build_star(spark, str(source), str(target), resume=True, file_format="csv")
+
+    assert_matches_sql(report, small, definition("star_schema_build"))
+    assert finished
+    assert finished.items() <= data_files(target).items()
+
+
 def test_a_stopped_build_resumes_without_redoing_or_exposing_anything(spark, small, tmp_path):
     folder, broken = str(tmp_path), open_tables(spark, small)
     broken["fact_order_items"] = failing(broken["fact_order_items"])
