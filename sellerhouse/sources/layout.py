@@ -14,9 +14,9 @@ from sellerhouse.sources.files import ensure_folder
 def sorted_by(rows: DataFrame, *order: Column | str, files: int | None = None) -> DataFrame:
     """Arrange rows for writing in order, within and across files of even size.
 
-    Ties are cut by a hash of the row and then by the partition it comes from, so neither a
-    dominant value nor a mass of identical rows lands in one file. Both are the same when a task
-    is retried, which a random number would not be. Spark picks the number of ``files`` by size.
+    Ties are cut by a hash of the row and then by the partition it comes from, so that a dominant
+    value, and even a mass of identical rows, can span many files. Both are the same when a task is
+    retried, which a random number would not be. Without ``files``, Spark goes by size.
     """
     cuts = [*order, F.xxhash64(*rows.columns), F.spark_partition_id()]
     spread = rows.repartitionByRange(files, *cuts) if files else rows.repartitionByRange(*cuts)
