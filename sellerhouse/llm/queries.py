@@ -7,20 +7,24 @@ two runs over a corpus can be compared row by row.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerhouse.llm.corpus import read_corpus, trusted
+from sellerhouse.llm.corpus import is_held_out, labelled, read_corpus, trusted
 from sellerhouse.llm.decontamination import find_contamination
 from sellerhouse.llm.encoding import tokenizer_file
 from sellerhouse.llm.main_text import extract_main_text
+from sellerhouse.llm.near_duplicates import duplicate_classes
 from sellerhouse.llm.packing import pack
+from sellerhouse.llm.perplexity import fit_language_model, judge_by_perplexity
 from sellerhouse.llm.pii import find_personal_data, fit_span_classifier
 from sellerhouse.llm.pii_patterns import BASE_PATTERNS, KINDS
 from sellerhouse.llm.quality_rules import assess, fit_likelihood_ratio
 from sellerhouse.llm.token_store import read_token_store, write_token_store
+from sellerhouse.llm.toxicity import fit_toxicity
 from sellerhouse.session import work_folder
 
 VOCABULARY = "word_bpe_49k.json"
 STORE_END_ID = 1
 PACKING_END_ID = 2
+TOXIC_FROM = 0.7
 
 
 def stored_token_ids(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -93,7 +97,36 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its class of exact and near copies, and keep the first of each class."""
+    classes = duplicate_classes(read_corpus(spark, source, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, learning from two thirds of the labels."""
+    documents, labels = (read_corpus(spark, source, name) for name in ("documents", "labels"))
+    model = fit_toxicity(labelled(documents, labels.where(~is_held_out()).select("doc_id", "toxic")))
+    return model.score(documents).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "margin",
+    )
+
+
 def page_articles(spark: SparkSession, source: str) -> DataFrame:
     """Extract the article of every web page."""
     articles = extract_main_text(read_corpus(spark, source, "pages"))
     return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def perplexity_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Keep the nine tenths of each language that a model of trusted text finds most natural.
+
+    As for toxicity, a third of the labels is held out, so that the verdicts can be evaluated.
+    """
+    documents, labels = (read_corpus(spark, source, name) for name in ("documents", "labels"))
+    model = fit_language_model(trusted(documents, labels.where(~is_held_out())))
+    return judge_by_perplexity(documents, model).withColumn("held_out", is_held_out())

@@ -23,12 +23,13 @@ def map_chunks(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
     schema: str,
-    sized_by: str = "text",
+    sized_by: str | None = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn each chunk of rows into the columns of ``schema``.
 
-    A chunk holds whole rows, with about ``chunk_bytes`` in the column ``sized_by``.
+    A chunk holds whole rows, with about ``chunk_bytes`` in the column ``sized_by``. Rows of
+    fixed size need no such column, and come in Spark's own batches.
     """
     return map_partitions(rows, lambda chunks: map(function, chunks), schema, sized_by, chunk_bytes)
 
@@ -37,7 +38,7 @@ def map_partitions(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
-    sized_by: str = "text",
+    sized_by: str | None = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Like ``map_chunks``, for a function that carries state along a partition's chunks."""
@@ -50,7 +51,7 @@ def map_partitions(
                 yield batch.slice(first, last - first)
 
     def task(batches):
-        for columns in function(chunks(batches)):
+        for columns in function(chunks(batches) if sized_by else batches):
             yield pa.RecordBatch.from_pydict(columns, layout)
 
     return rows.mapInArrow(task, schema)
