@@ -15,7 +15,7 @@ ENCODING_CHUNK_BYTES = 6 << 20
 _REMEMBERED_WORDS = 800_000
 _REMEMBERED_BYTES = 48 << 20
 _CALL_SIZE = 4096
-_PROBE = " It's  one of the\tfirst 12 3, in\r\nNew York !\n\n? e ́\x0bΣ\x0c中 文 "
+_PROBE = " It's  one of the\tfirst 12 3, in\r\nNew York !\n\n? e \u0301\x0bΣ\x0c中 文 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

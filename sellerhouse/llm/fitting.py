@@ -4,6 +4,7 @@ import numpy as np
 
 _STEPS = 200
 _SETTLED = 1e-9
+_CREDITED_VOTES = 20
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -17,25 +18,25 @@ def logit(probabilities: np.ndarray | float) -> np.ndarray:
 
 
 def labeler_accuracies(
-    votes: np.ndarray,
-    counts: np.ndarray,
-    balance: float,
-    prior: float = 0.85,
-    prior_votes: float = 20.0,
+    votes: np.ndarray, counts: np.ndarray, prior: float = 0.85, prior_share: float = 0.0
 ) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
     ``votes`` has one row per pattern, which occurs ``counts`` times, and one column per labeler:
     1 for, -1 against, 0 to abstain. Labelers are taken to err independently (Dawid and Skene,
-    1979). ``balance`` is the probability of a positive before any vote. Every labeler starts with
-    ``prior_votes`` of accuracy ``prior``, and none is believed to be worse than chance.
+    1979) and both classes to be equally likely, so a vote that stands alone is no evidence.
+
+    Each labeler is credited with further votes of accuracy ``prior``: a few, and ``prior_share``
+    of its real ones. None is believed to be worse than chance.
     """
+    cast = counts @ abs(votes)
+    credited = _CREDITED_VOTES + prior_share * cast
     accuracies = np.full(votes.shape[1], prior)
     for _ in range(_STEPS):
-        positive = sigmoid(logit(balance) + votes @ logit(accuracies))[:, None]
+        positive = sigmoid(votes @ logit(accuracies))[:, None]
         right = counts @ (positive * (votes > 0) + (1 - positive) * (votes < 0))
-        updated = np.maximum((right + prior * prior_votes) / (counts @ abs(votes) + prior_votes), 0.5)
-        if np.allclose(updated, accuracies, rtol=0, atol=_SETTLED):
+        updated = np.maximum((right + prior * credited) / (cast + credited), 0.5)
+        if abs(updated - accuracies).max() <= _SETTLED:
             break
         accuracies = updated
     return accuracies

@@ -103,7 +103,7 @@ def _best_path(layout: Layout) -> str | None:
     """The path of the container that holds the most unlinked text most tightly."""
     scores: dict[Element, float] = defaultdict(float)
     for element in reversed(layout.elements):
-        scores[element] += max(element.chars - 2 * element.link_chars, 0)
+        scores[element] += element.chars - element.link_chars
         if element.parent and not element.role.furniture:
             share = _INHERITED if element.role.tag in CONTAINERS else 1
             scores[element.parent] += share * scores[element]
@@ -145,9 +145,9 @@ def _text_in(layout: Layout, containers: set[Element]) -> str:
 
     inside = set()
     for element in layout.elements:
-        if element in containers or element.parent in inside:
-            is_group = element.role.tag in CONTAINERS or element.role.tag in LISTS
-            is_menu = is_group and linked[element] > _MENU_LINK_SHARE * chars[element]
-            if not is_menu and not element.role.furniture:
-                inside.add(element)
+        is_group = element.role.tag in CONTAINERS or element.role.tag in LISTS
+        is_menu = is_group and linked[element] > _MENU_LINK_SHARE * chars[element]
+        belongs = element.parent in inside and not is_menu and not element.role.furniture
+        if belongs or element in containers:
+            inside.add(element)
     return " ".join(text for element, text in layout.blocks if element in inside)

@@ -64,8 +64,6 @@ def occurrence_labelled(kmers: np.ndarray) -> np.ndarray:
     if not len(repeats):
         return kmers
     earlier = repeats - np.searchsorted(ordered, ordered[repeats])
-    labelled = kmers.copy()
-    labelled[np.argsort(kmers, kind="stable")[repeats]] = mix(
-        ordered[repeats] + earlier.astype(np.uint64)
-    )
+    labelled, places = kmers.copy(), np.argsort(kmers, kind="stable")[repeats]
+    labelled[places] = hash_columns([ordered[repeats], earlier.astype(np.uint64)])
     return labelled

@@ -168,7 +168,7 @@ def _decoded(raw: str) -> str:
     if "&" not in raw:
         return raw
     # Python refuses to read thousands of digits as a number. They name no character anyway.
-    return unescape(re.sub(r"&#\d{100,};?", "�", raw))
+    return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
 
 
 @lru_cache(maxsize=4096)

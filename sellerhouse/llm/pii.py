@@ -8,6 +8,7 @@ their agreements how far to trust each labeler, and the resulting labels train a
 per row, so texts are never shuffled.
 """
 
+import codecs
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sellerhouse.llm.expressions import before, let, or_empty, running
 from sellerhouse.llm.fitting import labeler_accuracies, logistic_weights, logit, sigmoid
-from sellerhouse.llm.pii_labelers import LABELERS
+from sellerhouse.llm.pii_labelers import LABELERS, votes
 from sellerhouse.llm.pii_patterns import (
     BASE_PATTERNS,
     KINDS,
@@ -25,8 +26,10 @@ from sellerhouse.llm.pii_patterns import (
     candidate_spans,
 )
 
-# The probability that a proposed span is personal data, before any vote.
-BALANCE = 0.35
+# A span is labelled as personal data if the votes make that at least this likely.
+CONFIDENCE = 0.65
+# Most votes stand alone, so the few that meet must not decide a labeler's accuracy on their own.
+PRIOR_SHARE = 0.25
 
 # What the classifier sees of a span besides its kind and votes, as (field, pattern).
 TRAITS = {
@@ -52,7 +55,7 @@ class SpanClassifier:
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) > 0
 
 
-def fit_span_classifier(documents: DataFrame, balance: float = BALANCE) -> SpanClassifier:
+def fit_span_classifier(documents: DataFrame, confidence: float = CONFIDENCE) -> SpanClassifier:
     """Learn from the candidates in every ``text``. Without any, the labelers count equally.
 
     Only counts per combination of features reach the driver: at most 3^5 votes times 7 kinds times
@@ -64,10 +67,9 @@ def fit_span_classifier(documents: DataFrame, balance: float = BALANCE) -> SpanC
     features = np.array([row["features"] for row in rows], float).reshape(-1, len(FEATURES))
     counts = np.array([row["count"] for row in rows], float)
 
-    votes = features[:, : len(LABELERS)]
-    accuracies = labeler_accuracies(votes, counts, balance)
+    accuracies = labeler_accuracies(features[:, : len(LABELERS)], counts, prior_share=PRIOR_SHARE)
     label_model = np.zeros(len(FEATURES))
-    label_model[: len(LABELERS)], label_model[-1] = logit(accuracies), logit(balance)
+    label_model[: len(LABELERS)], label_model[-1] = logit(accuracies), -logit(confidence)
     labels = sigmoid(features @ label_model)
 
     # Spans teach as far as their label is certain, and a mass of equal ones only logarithmically.
@@ -132,14 +134,13 @@ def _features(span: Column) -> Column:
         *(span["kind"] == kind for kind in VOTED_KINDS),
         *(span[field].rlike(pattern) for field, pattern in TRAITS.values()),
     ]
-    votes = (labeler(span) for labeler in LABELERS)
-    return F.array(*votes, *(flag.cast("int") for flag in flags), F.lit(1))
+    return F.concat(votes(span), F.array(*(flag.cast("int") for flag in flags), F.lit(1)))
 
 
 def _masked(text: Column, spans: Column) -> Column:
     """Cut in UTF-32, where a code point is reached without scanning the text up to it."""
     # Without this mark in front, decoding would swallow one that begins a piece.
-    byte_order = F.lit("﻿".encode("utf-32-be"))
+    byte_order = F.lit(codecs.BOM_UTF32_BE)
 
     def join(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

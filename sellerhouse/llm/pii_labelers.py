@@ -1,10 +1,11 @@
 """Labelers that vote on a candidate span: 1 for personal data, -1 against, 0 to abstain."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sellerhouse.llm.expressions import let
 from sellerhouse.llm.pii_patterns import passes_luhn
 
 # Gazetteers: common given and family names in English, Spanish, French and German; street types;
@@ -111,13 +112,24 @@ def right_context(span: Column) -> Column:
     return _vote((span["kind"] == "name") & person, thing)
 
 
-LABELERS: tuple[Callable[[Column], Column], ...] = (
-    shape,
-    checksum,
-    gazetteer,
-    left_context,
-    right_context,
-)
+VALUE_LABELERS = (shape, checksum, gazetteer)
+CONTEXT_LABELERS = (left_context, right_context)
+LABELERS = (*VALUE_LABELERS, *CONTEXT_LABELERS)
+
+
+def votes(span: Column) -> Column:
+    """The votes of all ``LABELERS``.
+
+    Where the context names a look-alike, such as a commit hash, the value is bound to look right.
+    Those labelers would not err independently there, so they abstain.
+    """
+
+    def given(context: Column) -> Column:
+        is_look_alike = F.array_min(context) < 0
+        own = (F.when(is_look_alike, 0).otherwise(labeler(span)) for labeler in VALUE_LABELERS)
+        return F.concat(F.array(*own), context)
+
+    return let(F.array(*(labeler(span) for labeler in CONTEXT_LABELERS)), given)
 
 
 def _by_kind(span: Column, text: Column, patterns: Mapping[str, str]) -> Column:

@@ -135,8 +135,8 @@ def _matches(text: Column, pattern: str) -> Column:
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
                 values[at].alias("value"),
-                F.right(gaps[at], context).alias("before"),
-                F.left(gaps[at + 1], context).alias("after"),
+                F.right(F.concat_ws("", F.get(values, at - 1), gaps[at]), context).alias("before"),
+                F.left(F.concat_ws("", gaps[at + 1], F.get(values, at + 1)), context).alias("after"),
             ),
         )
 
