@@ -9,13 +9,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from sellerhouse.llm.tasks import as_lists
+
 # Large chunks repeat more of their words.
 ENCODING_CHUNK_BYTES = 6 << 20
 
 _REMEMBERED_WORDS = 800_000
 _REMEMBERED_BYTES = 48 << 20
 _CALL_SIZE = 4096
-_PROBE = " It's  one of the\tfirst 12 3, in\r\nNew York !\n\n? e \u0301\x0bΣ\x0c中 文 "
+_WORDS_PER_LINE = 256
+# Nearly every word of a European text is Latin letters, perhaps with one of these marks after them.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_MARKS = ".,"
+_PROBE = " It's  one of the\tfirst 12 3, in\r\nNew York, ÉTÉ. NASA. !\n\n? e ́\x0bΣ\x0c中 文 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,8 +32,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A ``tokenizers`` vocabulary that encodes each distinct word only once where it can.
 
-    That is exact for a vocabulary that drops white space and never merges across it, which a
-    probe text establishes. Any other vocabulary gets the texts whole.
+    That is exact for a vocabulary that marks the ends of words, ignores case, drops white space and
+    never merges letters with anything else, which a probe text establishes. Any other vocabulary
+    gets the texts whole.
     """
 
     def __init__(self, path: str):
@@ -36,10 +43,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._size = self._tokenizer.get_vocab_size()
-        self._words = pa.array(_PROBE.split())
+        tokens = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[tokens[token] for token in tokens if token.endswith(suffix)]] = True
+        self._words = pa.array([], pa.string())
         self._ids = self._encode(self._words)
-        self._by_word = self._ids.flatten() == self._encode(pa.array([_PROBE])).flatten()
+        probe = pa.array([_PROBE])
+        self._by_word = bool(suffix) and self._encode_by_word(probe) == self._encode(probe)
 
     def documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds between the texts.
@@ -47,18 +58,20 @@ class Encoder:
         Ids take two bytes if all of the vocabulary fits, and otherwise four. Null is empty.
         """
         texts = texts.cast(pa.string()).fill_null("")
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            lists = self._recall(coded.dictionary).take(coded.indices)
-            bounds = lists.offsets.to_numpy()[words.offsets.to_numpy()]
-        else:
-            lists = self._encode(texts)
-            bounds = lists.offsets.to_numpy()
-        kind = "<u2" if max(self._size - 1, end_id) < 1 << 16 else "<u4"
+        lists = self._encode_by_word(texts) if self._by_word else self._encode(texts)
+        bounds = lists.offsets.to_numpy()
+        kind = "<u2" if max(len(self._ends_word) - 1, end_id) < 1 << 16 else "<u4"
         ids = np.insert(lists.flatten().to_numpy().astype(kind), bounds[1:], end_id)
         return ids, bounds + np.arange(len(bounds))
 
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        parts = pa.concat_arrays(_stems_and_marks(coded.dictionary)).dictionary_encode()
+        pairs = self._recall(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        lists = as_lists(pairs.values, pairs.offsets.to_numpy()[::2]).take(coded.indices)
+        return as_lists(lists.values, lists.offsets.to_numpy()[words.offsets.to_numpy()])
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. A full memory keeps its oldest half: the common words."""
         while len(self._words) > _REMEMBERED_WORDS or self._ids.nbytes > _REMEMBERED_BYTES:
@@ -67,14 +80,24 @@ class Encoder:
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), f"^{_LETTERS}$"))
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
         self._words, self._ids = (
-            pa.concat_arrays([self._words, new]),
-            pa.concat_arrays([self._ids, self._encode(new)]),
+            pa.concat_arrays([self._words, plain, other]),
+            pa.concat_arrays([self._ids, self._encode_in_lines(plain), self._encode(other)]),
         )
         return self._ids.take(places)
 
+    def _encode_in_lines(self, words: pa.Array) -> pa.Array:
+        """Encode many words of letters as one text, which is cheaper, and cut at the word ends."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        ids = self._encode(pc.binary_join(as_lists(words, bounds), " ")).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return as_lists(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode(words)
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         calls = (texts[at : at + _CALL_SIZE].to_pylist() for at in range(0, len(texts), _CALL_SIZE))
         encodings = chain.from_iterable(
@@ -87,3 +110,11 @@ class Encoder:
 def encoder(path: str) -> Encoder:
     """This process's encoder for a vocabulary file, which every executor must have at ``path``."""
     return Encoder(path)
+
+
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """Take "Word," apart into "word" and ",". An unusual word is its own stem and has no mark."""
+    is_usual = pc.match_substring_regex(words, f"^{_LETTERS}[{_MARKS}]?$")
+    stems = pc.if_else(is_usual, pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), words)
+    has_mark = pc.less(pc.binary_length(stems), pc.binary_length(words))
+    return [stems, pc.if_else(has_mark, pc.utf8_slice_codeunits(words, -1), "")]

@@ -31,7 +31,8 @@ def expected_store(rows, vocabulary, end_id):
 def test_remembering_and_forgetting_words_changes_no_id(vocabulary, monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 300)
     path, rng = tokenizer_file(vocabulary), np.random.default_rng(1)
-    pieces = [*" \t\n'sA.1Σe\N{COMBINING ACUTE ACCENT}\xa0\x1f ", "<|endoftext|>"]
+    pieces = [*" \t\n'sA.,)éÉß1Σe\N{COMBINING ACUTE ACCENT}\xa0\x1f ", "<|endoftext|>"]
+    pieces += ["<|ENDOFTEXT|>", "Word", " "]
     scrambled = ["".join(rng.choice(pieces, 30)) for _ in range(500)]
     encoder, plain = Encoder(path), Tokenizer.from_file(path)
     for texts in (ODD_TEXTS, scrambled, ODD_TEXTS):
