@@ -5,6 +5,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerhouse.llm.scratch import releasing_shuffles
+
 MAX_CELLS = 1 << 22
 _KEYS_PER_CELL = 3
 # A key sets three bits of one 64-bit cell. Its top bits choose them, and its low bits the cell.
@@ -20,7 +22,8 @@ def broadcast_filter(rows: DataFrame, key: str, count: int) -> Broadcast:
     size = min(1 << (count // _KEYS_PER_CELL + 4096).bit_length(), MAX_CELLS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {at}) & 63))" for at in _BIT_FIELDS)
     cell = F.col(key).bitwiseAND(size - 1).alias("cell")
-    filled = rows.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    with releasing_shuffles(rows.sparkSession):
+        filled = rows.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
     cells = np.zeros(size, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return rows.sparkSession.sparkContext.broadcast(cells)

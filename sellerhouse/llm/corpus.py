@@ -32,6 +32,12 @@ def trusted(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled(documents, labels.where(F.col("quality") == 1).select("doc_id"))
 
 
+def text_bytes(documents: DataFrame) -> int:
+    """The size of all texts, with one byte more for each row."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    return documents.agg(F.sum(size)).first()[0] or 0
+
+
 def is_held_out() -> Column:
     """True for the third of all ids whose labels are kept back to evaluate classifiers."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -11,53 +11,71 @@ The log of that probability is a sum: a floor for any word, log backoff(h) for e
 and a gain for each known n-gram. Scoring is therefore one join on n-grams and one sum per text.
 """
 
-import math
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from sellerhouse.llm.ngram_counts import Counts
-from sellerhouse.llm.ngram_scoring import NgramModel
-from sellerhouse.llm.scratch import settle
-from sellerhouse.operators.joins import spread_join
+from sellerhouse.llm.ngram_counts import CONTEXT, Counts, Tokens, count_ngrams, gram_kind, keys_of
+from sellerhouse.llm.ngram_scoring import NgramModel, weights
+from sellerhouse.llm.parcels import (
+    Shard,
+    each_parcel,
+    each_shard,
+    of_table,
+    places_of,
+    records,
+    send,
+    summed,
+    total,
+)
+from sellerhouse.llm.scratch import Store, scratch_store
+from sellerhouse.llm.tasks import Columns
 from sellerhouse.operators.rows import stack
 
 # For an order with too few n-grams to estimate its discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_REQUEST = np.dtype([("key", "<i8"), ("sender", "<i8")])
 
-def estimate(counts: Counts, variants: DataFrame | None = None) -> NgramModel:
-    """Turn counts into the model whose score is a text's log-likelihood.
 
-    For a contrast of two models, ``variants`` has the rows of ``counts.repeated()`` twice, with a
-    ``sign`` of 1 and -1 and with the ``scale`` of the count in that model. The score is then the
-    first log-likelihood less the second.
+@dataclass(frozen=True)
+class Classes:
+    """How counts are divided among models, whose log-likelihoods add up with ``signs``.
+
+    Here one model has them all. ``usual`` is the marked share of all words' counts.
     """
-    if variants is None:
-        variants = counts.repeated().withColumns({"sign": F.lit(1), "scale": F.lit(1.0)})
-    vocabulary, discounts = _spectrum(counts)
-    floors, shorter, weights = {}, None, []
-    for length, discount in enumerate(discounts, start=1):
-        count, scale = F.col("count"), F.col("scale")
-        taken = F.element_at(F.lit(list(discount)), F.least(count, F.lit(3)).cast("int"))
-        grams = variants.where(F.size("gram") == length).select(
-            "sign",
-            "gram",
-            "occurrences",
-            ((count - taken) * scale).alias("mass"),
-            (count * (scale - 1)).alias("added"),
-        )
-        if shorter is None:
-            grams, floors = _over_uniform(grams, counts, vocabulary)
-        else:
-            contexts = settle(_contexts(grams, counts, length))
-            weights.append(_weights(contexts, F.log("backoff")))
-            grams = settle(_over_shorter(grams, contexts, shorter, length))
-        weights.append(_weights(grams, F.log1p(F.col("own") / F.col("inherited"))))
-        shorter = grams
-    floor = sum(sign * math.log(probability) for sign, probability in floors.items())
-    return NgramModel.from_weights(counts.tokens, stack(weights), floor)
+
+    order: int
+    usual: float
+    signs: ClassVar[tuple[int, ...]] = (1,)
+
+    def shares(self, grams: np.ndarray, inherited: np.ndarray) -> np.ndarray:
+        """The marked share to assume for each n-gram, given that of its suffix."""
+        return inherited
+
+    def scales(self, shares: np.ndarray) -> np.ndarray:
+        """For each share, by what a count is multiplied in each model."""
+        return np.ones((len(shares), 1))
+
+
+def fit(
+    texts: DataFrame,
+    tokens: Tokens,
+    marked: Column | None = None,
+    classes: type[Classes] = Classes,
+    waves: int | None = None,
+) -> NgramModel:
+    """Train on every ``text``. Only the finished weights stay in the working folder."""
+    with scratch_store(texts.sparkSession) as store_terms:
+        with scratch_store(texts.sparkSession) as store_counts:
+            counts = count_ngrams(texts, tokens, store_counts, marked, waves)
+            terms, floor = _estimate(counts, classes, store_terms)
+        return NgramModel.from_terms(tokens, terms, counts.shards, floor)
 
 
 def modified_discounts(frequencies: Counter) -> tuple[float, ...]:
@@ -69,70 +87,146 @@ def modified_discounts(frequencies: Counter) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _spectrum(counts: Counts) -> tuple[int, list[tuple[float, ...]]]:
-    """The number of distinct words, and each order's discounts as they are before pruning."""
-    rows = (
-        counts.words.unionByName(counts.phrases)
-        .groupBy(F.size("gram"), F.least("count", F.lit(5)))
-        .agg(F.count("*"), F.sum("occurrences"))
-        .collect()
-    )
-    frequencies = [Counter() for _ in range(counts.tokens.order)]
-    covered = [0] * counts.tokens.order
-    for length, count, grams, occurrences in rows:
-        frequencies[length - 1][count] = grams
-        covered[length - 1] += occurrences
-    # Every word ends one n-gram of each order, so the occurrences not covered are the pruned ones.
-    for of_order, occurrences in zip(frequencies, covered, strict=True):
-        of_order[1] += covered[0] - occurrences
-    return frequencies[0].total(), [modified_discounts(of_order) for of_order in frequencies]
-
-
-def _over_uniform(words: DataFrame, counts: Counts, vocabulary: int) -> tuple[DataFrame, dict]:
-    """The ``own`` and ``inherited`` probability of words, and each model's for an unknown word."""
-    shared = counts.words.agg(F.sum("count")).first()[0]
-    sums = words.groupBy("sign").agg(F.sum("mass"), F.sum("added")).collect()
-    totals = {sign: shared + added for sign, _, added in sums}
-    floors = {sign: (1 - mass / totals[sign]) / (vocabulary + 1) for sign, mass, _ in sums}
-
-    def of_model(values: dict) -> Column:
-        return F.when(F.col("sign") > 0, values.get(1, 1.0)).otherwise(values.get(-1, 1.0))
-
-    parts = {"own": F.col("mass") / of_model(totals), "inherited": of_model(floors)}
-    return words.withColumns(parts), floors
-
-
-def _contexts(grams: DataFrame, counts: Counts, length: int) -> DataFrame:
-    """Each context's ``total`` count, and the share that it leaves to its ``backoff``."""
-    sums = grams.groupBy("sign", F.slice("gram", 1, length - 1).alias("gram")).agg(
-        *(F.sum(name).alias(name) for name in ("occurrences", "mass", "added"))
+def _estimate(counts: Counts, classes: type[Classes], store: Store) -> tuple[DataFrame, float]:
+    """All terms of the log-likelihood but the floor, and the floor."""
+    words = counts.spectra[0]
+    split = classes(counts.tokens.order, (words["marked"] + 0.5) / (words["count"] + 1))
+    first, *longer = (
+        _Order(length, modified_discounts(Counter(dict(enumerate(low, 1)))), split, counts.shards)
+        for length, low in enumerate(counts.spectra["low"], 1)
     )
-    shared = counts.contexts.where(F.size("gram") == length - 1).select("gram", "count")
-    total = F.col("count") + F.col("added")
-    backoff = 1 - F.col("mass") / total
-    return spread_join(sums, shared, "gram").select(
-        "sign", "gram", "occurrences", total.alias("total"), backoff.alias("backoff")
+    added, given = total(counts.words, first.sum_words, 2, len(split.signs))
+    floors = (1 - given / np.maximum(words["count"] + added, 1)) / (words["grams"] + 1)
+    of_words = each_parcel(
+        counts.words, partial(first.weigh_words, totals=words["count"] + added, floors=floors)
     )
 
+    terms = [store(of_table(of_words, "weights"))]
+    for wave in counts.waves:
+        weighed = of_table(of_words, "known")
+        for order in longer:
+            weighed = order.weigh(wave, weighed)
+        terms.append(store(weighed))
+    return stack(terms), float(np.log(floors) @ split.signs)
 
-def _over_shorter(
-    grams: DataFrame, contexts: DataFrame, shorter: DataFrame, length: int
-) -> DataFrame:
-    """Each n-gram's ``own`` probability, and what it has ``inherited`` from the order below."""
-
-    def keyed(rows: DataFrame, first: int) -> DataFrame:
-        return rows.withColumn("key", F.xxhash64("sign", F.slice("gram", first, length - 1)))
 
-    lower = keyed(shorter, 1).select("key", (F.col("own") + F.col("inherited")).alias("lower"))
-    placed = spread_join(keyed(grams, 1), keyed(contexts, 1).select("key", "total", "backoff"), "key")
-    return spread_join(keyed(placed, 2), lower, "key").select(
-        "sign",
-        "gram",
-        "occurrences",
-        (F.col("mass") / F.col("total")).alias("own"),
-        (F.col("backoff") * F.col("lower")).alias("inherited"),
-    )
+@dataclass(frozen=True)
+class _Order:
+    """The steps from the counts of one order to its probabilities.
 
+    N-grams never travel to their suffix or context, which a third of them might share. Each shard
+    asks once for every suffix and context that it needs, and the answer comes back to it.
+    """
 
-def _weights(rows: DataFrame, nats: Column) -> DataFrame:
-    return rows.select("gram", "occurrences", (F.col("sign") * nats).alias("nats"))
+    length: int
+    discounts: tuple[float, ...]
+    classes: Classes
+    shards: int
+
+    def sum_words(self, shard: Shard) -> np.ndarray:
+        """What scaling adds to each model's total count, and the mass of its words."""
+        words, _, scaled, left = self._words(shard)
+        return np.array([scaled - words["count"][:, None], scaled - left]).sum(axis=1)
+
+    def weigh_words(self, shard: Shard, totals: np.ndarray, floors: np.ndarray) -> Iterator[Columns]:
+        """Order 1, which backs off to a uniform choice."""
+        words, shares, scaled, left = self._words(shard)
+        grams = records(
+            self._linked, key=keys_of(words["words"]), occurrences=words["occurrences"], share=shares
+        )
+        return self._publish(shard, grams, (scaled - left) / totals, floors)
+
+    def weigh(self, counts: DataFrame, shorter: DataFrame) -> DataFrame:
+        """Add this order's ``weights``, and make its probabilities the ``known`` ones."""
+        grams, pruned = (of_table(counts, f"{name}_{self.length}") for name in ("grams", "pruned"))
+        answered = each_shard(shorter.union(each_parcel(grams, self._ask)), self._answer)
+        linked = each_shard(answered.union(grams), self._link)
+        return each_shard(each_shard(linked.union(pruned), self._normalise), self._interpolate)
+
+    def _ask(self, shard: Shard) -> Iterator[Columns]:
+        keys = keys_of(self._grams(shard)["words"][:, 1:])
+        requests = summed(records(_REQUEST, key=keys, sender=shard.number), keys, [])
+        yield send("requests", requests, requests["key"] & (self.shards - 1))
+
+    def _answer(self, shard: Shard) -> Iterator[Columns]:
+        """A suffix occurs at least as often as its n-gram, so it is always known."""
+        requests = shard.open("requests", _REQUEST)
+        suffixes = _with_keys(shard.open("known", self._known), requests["key"])
+        yield send("suffixes", suffixes, requests["sender"])
+
+    def _link(self, shard: Shard) -> Iterator[Columns]:
+        """Discount each n-gram, and send the sums of this shard to the contexts."""
+        grams = self._grams(shard)
+        words, occurrences = grams["words"], grams["occurrences"]
+        suffixes = _with_keys(shard.open("suffixes", self._known), keys_of(words[:, 1:]))
+        shares, scaled, left = self._discounted(grams, suffixes["share"])
+        contexts = keys_of(words[:, :-1])
+        linked = records(self._linked, key=keys_of(words), context=contexts, occurrences=occurrences)
+        linked["share"], linked["mass"], linked["lower"] = shares, scaled - left, suffixes["chance"]
+        yield shard.keep("linked", linked)
+
+        parts = records(self._sums, key=contexts, occurrences=occurrences, total=scaled, left=left)
+        sums = summed(parts, contexts, ["occurrences", "total", "left"])
+        sums["sender"] = shard.number
+        yield send("sums", sums, sums["key"] & (self.shards - 1))
+
+    def _normalise(self, shard: Shard) -> Iterator[Columns]:
+        """Each context's ``total`` count, and how much of it is ``left`` to the backoff."""
+        parts, pruned = shard.open("sums", self._sums), shard.open(f"pruned_{self.length}", CONTEXT)
+        contexts = summed(parts, parts["key"], ["occurrences", "total", "left"])
+        places = places_of(pruned["key"], contexts["key"])
+        for name in ("total", "left"):
+            contexts[name][places] += pruned["pruned"][:, None]
+        yield send("contexts", _with_keys(contexts, parts["key"]), parts["sender"])
+        backoff = np.log(contexts["left"] / contexts["total"]) @ self.classes.signs
+        yield shard.keep("weights", weights(contexts, backoff))
+
+    def _interpolate(self, shard: Shard) -> Iterator[Columns]:
+        grams = shard.open("linked", self._linked)
+        contexts = _with_keys(shard.open("contexts", self._sums), grams["context"])
+        own, inherited = grams["mass"], contexts["left"] * grams["lower"]
+        return self._publish(shard, grams, own / contexts["total"], inherited / contexts["total"])
+
+    def _publish(
+        self, shard: Shard, grams: np.ndarray, own: np.ndarray, inherited: np.ndarray
+    ) -> Iterator[Columns]:
+        yield shard.keep("weights", weights(grams, np.log1p(own / inherited) @ self.classes.signs))
+        if self.length < self.classes.order:
+            known = records(self._known, key=grams["key"], share=grams["share"])
+            known["chance"] = own + inherited
+            yield shard.keep("known", known)
+
+    def _grams(self, shard: Shard) -> np.ndarray:
+        return shard.open(f"grams_{self.length}", gram_kind(self.length))
+
+    def _words(self, shard: Shard) -> tuple[np.ndarray, ...]:
+        words = self._grams(shard)
+        return words, *self._discounted(words, np.full(len(words), self.classes.usual))
+
+    def _discounted(self, grams: np.ndarray, inherited: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The n-grams' shares, and in each model their counts and their discounts."""
+        shares, count = self.classes.shares(grams, inherited), grams["count"][:, None]
+        scales = self.classes.scales(shares)
+        discounts = np.array(self.discounts)[np.minimum(count, 3).astype(int) - 1]
+        return shares, count * scales, discounts * scales
+
+    @property
+    def _known(self) -> np.dtype:
+        return np.dtype([("key", "<i8"), ("share", "<f8"), self._per_model("chance", "<f4")])
+
+    @property
+    def _linked(self) -> np.dtype:
+        own = [("key", "<i8"), ("context", "<i8"), ("occurrences", "<f8"), ("share", "<f8")]
+        return np.dtype([*own, self._per_model("mass", "<f4"), self._per_model("lower", "<f4")])
+
+    @property
+    def _sums(self) -> np.dtype:
+        own = [("key", "<i8"), ("sender", "<i8"), ("occurrences", "<f8")]
+        return np.dtype([*own, self._per_model("total", "<f8"), self._per_model("left", "<f8")])
+
+    def _per_model(self, name: str, kind: str) -> tuple:
+        return name, kind, (len(self.classes.signs),)
+
+
+def _with_keys(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return table.take(places_of(keys, table["key"]))

@@ -1,10 +1,11 @@
 """The counts that a Kneser-Ney model needs, over any amount of text.
 
 N-grams of the highest order count their occurrences. Shorter ones count the distinct words that
-precede them. A context's total is the sum of those counts over the words that follow it. Each order
-is one aggregate over the one above, so a frequent word is summed in every task before it travels.
+precede them. Each order is sharded by the hash of the whole n-gram and summed from the order above.
+Every task sums what it sends, so however frequent a word is, it takes one record per sender.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,13 +14,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.llm.scratch import WAVES, in_waves, settle
-from sellerhouse.llm.tasks import Columns, bounds_of, map_chunks
-from sellerhouse.llm.words import Words
+from sellerhouse.llm.corpus import text_bytes
+from sellerhouse.llm.parcels import (
+    PARCELS,
+    Shard,
+    each_shard,
+    of_table,
+    records,
+    send,
+    summed,
+    total,
+)
+from sellerhouse.llm.scratch import Store, waves_for
+from sellerhouse.llm.tasks import Columns, bounds_of, map_partitions
+from sellerhouse.llm.words import Words, hash_columns
+from sellerhouse.operators.rows import stack
+
+# A shard gets the n-grams of at most this much text at a time: about 300,000 of them.
+SHARD_BYTES = 2 << 20
 
 _START, _END = 0, 1
+_SHUFFLED_PER_BYTE = 7
+_SUMMED_AT_ONCE = 1 << 18
 _MEASURES = ("count", "occurrences", "marked")
 
+# How many of a context's n-grams were pruned, and how many kept.
+CONTEXT = np.dtype([("key", "<i8"), ("pruned", "<f8"), ("kept", "<f8")])
+# Of one order before pruning: its n-grams, their counts, and how many have the counts 1 to 4.
+SPECTRUM = np.dtype([("grams", "<f8"), ("count", "<f8"), ("marked", "<f8"), ("low", "<f8", (4,))])
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -49,25 +72,36 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Counts:
-    """Tables of ``gram``, its Kneser-Ney ``count``, its ``occurrences`` and ``marked``.
+    """Parcels of the n-grams that occur at least twice, and of what was pruned around them.
 
-    ``marked`` is the part of the count that comes from marked texts. ``words`` has every word.
-    ``phrases`` has the longer n-grams that occur at least twice, and ``contexts`` the totals of
-    their contexts, in which the n-grams that occur once still count.
+    The table ``grams_<n>`` has records of ``gram_kind(n)``, and ``pruned_<n>`` their ``CONTEXT``.
+    ``words`` holds order 1, and each of the ``waves`` a self-contained part of the longer orders.
+    ``spectra`` has a ``SPECTRUM`` for each order from 1 up.
     """
 
     tokens: Tokens
+    shards: int
     words: DataFrame
-    phrases: DataFrame
-    contexts: DataFrame
+    waves: list[DataFrame]
+    spectra: np.ndarray
+
+
+def gram_kind(length: int) -> np.dtype:
+    """An n-gram's words, its count, its occurrences, and the count's part from marked texts."""
+    return np.dtype([("words", "<u8", (length,)), *((name, "<f8") for name in _MEASURES)])
+
 
-    def repeated(self) -> DataFrame:
-        """The n-grams of all orders that occur at least twice."""
-        return self.words.where(_is_repeated()).unionByName(self.phrases)
+def keys_of(words: np.ndarray) -> np.ndarray:
+    """The signed 64-bit key of each row of words."""
+    return hash_columns(list(words.T)).view(np.int64)
 
 
 def count_ngrams(
-    texts: DataFrame, tokens: Tokens, marked: Column | None = None, waves: int = WAVES
+    texts: DataFrame,
+    tokens: Tokens,
+    store: Store,
+    marked: Column | None = None,
+    waves: int | None = None,
 ) -> Counts:
     """Count the n-grams of every ``text``. Null is empty, and a repeated row counts again.
 
@@ -76,58 +110,94 @@ def count_ngrams(
     """
     flag = F.lit(False) if marked is None else marked
     rows = texts.select("text", flag.eqNullSafe(True).cast("double").alias("marked"))
-    places = [f"w{place}" for place in range(tokens.order)]
-    schema = ", ".join([*(f"{place} bigint" for place in places), "marked double"])
+    size = text_bytes(rows)
+    waves = waves_for(_SHUFFLED_PER_BYTE * size, waves)
+    shards = 1 << (size // waves // SHARD_BYTES).bit_length()
 
     def count_wave(wave: int) -> DataFrame:
-        grams = map_chunks(rows, partial(_grams, tokens=tokens, wave=wave, waves=waves), schema)
-        counted = _summed(grams.withColumns({"count": F.lit(1), "occurrences": F.lit(1)}), places)
-        for first in range(tokens.order - 1):
-            counted = _descend(counted, places, first)
-        is_word = F.isnull(places[-2])
-        kind = F.when(is_word, "word").when(F.isnull(places[-1]), "context").otherwise("phrase")
-        gram = F.array_compact(F.array(*places)).alias("gram")
-        return counted.where(is_word | _is_repeated()).select(kind.alias("kind"), gram, *_MEASURES)
-
-    table = in_waves(waves, count_wave)
-    words, phrases, contexts = (
-        table.where(F.col("kind") == kind).drop("kind") for kind in ("word", "phrase", "context")
+        cut = partial(_occurrences, tokens=tokens, wave=wave, waves=waves, shards=shards)
+        counted = map_partitions(rows, cut, PARCELS)
+        for length in range(tokens.order, 1, -1):
+            counted = each_shard(counted, partial(_finish_order, length=length, shards=shards))
+        return store(each_shard(counted, _finish_wave))
+
+    parts = [count_wave(wave) for wave in range(waves)]
+    finish_words = partial(_finish_order, length=1, shards=shards)
+    words = store(each_shard(of_table(stack(parts), "open"), finish_words))
+
+    def spectra_in(shard: Shard) -> np.ndarray:
+        found = (shard.open(f"spectrum_{n + 1}", SPECTRUM).view(float) for n in range(tokens.order))
+        return np.array([values.reshape(-1, width).sum(axis=0) for values in found])
+
+    width = SPECTRUM.itemsize // 8
+    noted = stack([words, *parts]).where(F.col("table").startswith("spectrum"))
+    spectra = total(noted, spectra_in, tokens.order * width).view(SPECTRUM)
+    return Counts(tokens, shards, of_table(words, "grams_1"), parts, spectra)
+
+
+def _occurrences(
+    chunks: Iterator[pa.RecordBatch], tokens: Tokens, wave: int, waves: int, shards: int
+) -> Iterator[Columns]:
+    """A wave's n-grams of the highest order, summed over several chunks at a time."""
+    pending = []
+    for chunk in chunks:
+        columns, bounds = tokens.windows(chunk["text"])
+        chosen = np.flatnonzero(columns[-2] % np.uint64(waves) == wave)
+        words = np.column_stack([column[chosen] for column in columns])
+        marked = np.repeat(chunk["marked"].to_numpy(), np.diff(bounds))[chosen]
+        kind = gram_kind(tokens.order)
+        pending.append(records(kind, words=words, count=1, occurrences=1, marked=marked))
+        if sum(map(len, pending)) >= _SUMMED_AT_ONCE:
+            yield _send_open(np.concatenate(pending), shards)
+            pending = []
+    if pending:
+        yield _send_open(np.concatenate(pending), shards)
+
+
+def _finish_order(shard: Shard, length: int, shards: int) -> Iterator[Columns]:
+    """Sum and prune an order's n-grams, and send on what they add to contexts and suffixes."""
+    yield _pruned_contexts(shard, length + 1)
+    grams = _merged(shard.open("open", gram_kind(length)))
+    count, is_kept = grams["count"], grams["occurrences"] > 1
+    low = [np.count_nonzero(count == value) for value in (1, 2, 3, 4)]
+    spectrum = np.array([(len(grams), count.sum(), grams["marked"].sum(), low)], SPECTRUM)
+    yield shard.keep(f"spectrum_{length}", spectrum)
+    yield shard.keep(f"grams_{length}", grams.compress(is_kept))
+    if length == 1:
+        return
+
+    keys = keys_of(grams["words"][:, :-1])
+    contexts = records(CONTEXT, key=keys, pruned=~is_kept, kept=is_kept)
+    contexts = summed(contexts, keys, ["pruned", "kept"])
+    yield send("contexts", contexts, contexts["key"] & (shards - 1))
+    suffixes = records(
+        gram_kind(length - 1),
+        words=grams["words"][:, 1:],
+        count=1,
+        occurrences=grams["occurrences"],
+        marked=grams["marked"] / count,
     )
-    return Counts(tokens, settle(_summed(words, ["gram"])), phrases, contexts)
+    yield _send_open(suffixes, shards)
 
 
-def _descend(counted: DataFrame, places: list[str], first: int) -> DataFrame:
-    """From the n-grams that begin at ``places[first]``, add their contexts and the order below.
-
-    Unused places are null: the leading ones of a shorter n-gram, and the last one of a context.
-    """
-    role = F.col("role")
-    stays, is_context, is_shorter = role == 0, role == 1, role == 2
-    is_open = F.isnotnull(places[-1]) & (F.isnull(places[first - 1]) if first else F.lit(True))
-    dealt = counted.withColumn("role", F.explode(F.lit([0, 1, 2]))).where(
-        F.when(stays, _is_repeated()).otherwise(is_open)
-    )
-    changes = {
-        places[first]: F.when(~is_shorter, F.col(places[first])),
-        places[-1]: F.when(~is_context, F.col(places[-1])),
-        "count": F.when(is_shorter, 1).otherwise(F.col("count")),
-        # A context is needed only if one of its n-grams stays.
-        "occurrences": F.when(is_context & ~_is_repeated(), 0).otherwise(F.col("occurrences")),
-        "marked": F.col("marked") / F.when(is_shorter, F.col("count")).otherwise(1),
-    }
-    return _summed(dealt.withColumns(changes), places)
+def _finish_wave(shard: Shard) -> Iterator[Columns]:
+    """Words stay open, since other waves add to them."""
+    yield _pruned_contexts(shard, 2)
+    yield shard.keep("open", _merged(shard.open("open", gram_kind(1))))
 
 
-def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+def _pruned_contexts(shard: Shard, length: int) -> Columns:
+    """A context matters only if one of its n-grams is kept."""
+    parts = shard.open("contexts", CONTEXT)
+    contexts = summed(parts, parts["key"], ["pruned", "kept"])
+    needed = (contexts["kept"] > 0) & (contexts["pruned"] > 0)
+    return shard.keep(f"pruned_{length}", contexts.compress(needed))
 
 
-def _is_repeated() -> Column:
-    return F.col("occurrences") > 1
+def _send_open(grams: np.ndarray, shards: int) -> Columns:
+    merged = _merged(grams)
+    return send("open", merged, keys_of(merged["words"]) & (shards - 1))
 
 
-def _grams(chunk: pa.RecordBatch, tokens: Tokens, wave: int, waves: int) -> Columns:
-    columns, bounds = tokens.windows(chunk["text"])
-    chosen = np.flatnonzero(columns[-2] % np.uint64(waves) == wave)
-    grams = {f"w{place}": column[chosen].view(np.int64) for place, column in enumerate(columns)}
-    return grams | {"marked": np.repeat(chunk["marked"].to_numpy(), np.diff(bounds))[chosen]}
+def _merged(grams: np.ndarray) -> np.ndarray:
+    return summed(grams, keys_of(grams["words"]), _MEASURES)

@@ -5,119 +5,183 @@ that join small and even. The most frequent n-grams, which would be its hot keys
 the texts lie. A Bloom filter holds back those of the rest that the table does not have.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.llm.bloom import broadcast_filter, may_contain
+from sellerhouse.llm.corpus import text_bytes
 from sellerhouse.llm.ngram_counts import Tokens
-from sellerhouse.llm.scratch import WAVES, in_waves, settle
-from sellerhouse.llm.tasks import Columns, map_chunks
+from sellerhouse.llm.parcels import (
+    PARCELS,
+    Shard,
+    each_parcel,
+    each_shard,
+    places_of,
+    records,
+    send,
+    summed,
+)
+from sellerhouse.llm.scratch import LARGE_ROWS, settle, waves_for
+from sellerhouse.llm.tasks import Columns, map_groups, map_partitions
 from sellerhouse.llm.words import hash_columns
-from sellerhouse.operators.joins import spread_join
+from sellerhouse.operators.rows import stack
 
 # At 16 bytes each, 4 MB.
 FREQUENT_SLOTS = 1 << 18
+# A shard answers for about this much text at a time. For a larger corpus it is copied.
+CELL_BYTES = 8 << 20
 
 # Weights are whole millionths of a nat, so a score does not depend on the order of summing.
 _PER_NAT = 1_000_000
+_SHUFFLED_PER_BYTE = 1.5
+
+_WEIGHT = np.dtype([("key", "<i8"), ("occurrences", "<f4"), ("weight", "<i4")])
+_OWNER = [("doc_id", "<i8"), ("lacks_id", "?")]
+_QUESTION = np.dtype([("key", "<i8"), *_OWNER])
+_SUBTOTAL = np.dtype([("n_tokens", "<i8"), ("weight", "<i8"), *_OWNER])
+
+
+def weights(grams: np.ndarray, nats: np.ndarray) -> np.ndarray:
+    """Terms of a model, for records that have a ``key`` and ``occurrences`` to rank it by."""
+    whole = np.rint(nats * _PER_NAT)
+    return records(_WEIGHT, key=grams["key"], occurrences=grams["occurrences"], weight=whole)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A text scores ``floor`` per token, plus the ``weight`` of each n-gram whose ``key`` is known."""
+    """A text scores ``floor`` per token, plus the weight of each n-gram that ``parcels`` know."""
 
     tokens: Tokens
-    weights: DataFrame
+    parcels: DataFrame
+    shards: int
     floor: float
 
     @classmethod
-    def from_weights(cls, tokens: Tokens, terms: DataFrame, floor: float) -> "NgramModel":
-        """Store the sum of ``nats`` per ``gram``, and its ``occurrences`` to rank it by."""
-        schema = "key bigint, occurrences bigint, nats double"
-        keyed = map_chunks(terms.select("gram", "occurrences", "nats"), _with_keys, schema, None)
-        summed = keyed.groupBy("key").agg(
-            F.max("occurrences").alias("occurrences"),
-            F.rint(F.sum("nats") * _PER_NAT).cast("int").alias("weight"),
-        )
-        return cls(tokens, settle(summed.where("weight != 0")), floor)
+    def from_terms(cls, tokens: Tokens, terms: DataFrame, shards: int, floor: float) -> "NgramModel":
+        """Store the sum of the ``weights`` of each n-gram."""
+        return cls(tokens, settle(each_shard(terms, _merge_terms), **LARGE_ROWS), shards, floor)
 
     def score(
-        self, documents: DataFrame, waves: int = WAVES, slots: int = FREQUENT_SLOTS
+        self, documents: DataFrame, waves: int | None = None, slots: int = FREQUENT_SLOTS
     ) -> DataFrame:
         """Per ``doc_id``, its ``n_tokens``, which are its words and the end mark, and its ``nats``.
 
         Null is empty. Rows that share an id, or have none, are summed as one document.
         """
-        lookup = partial(
-            _look_up,
-            tokens=self.tokens,
-            frequent=self._broadcast_frequent(slots),
-            sieve=broadcast_filter(self.weights, "key", self.weights.count()),
-        )
-        texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-        schema = "doc_id bigint, key bigint, n_tokens int, known bigint"
+        size = text_bytes(documents)
+        waves = waves_for(_SHUFFLED_PER_BYTE * size, waves)
+        cells = self.shards * (size // (waves * self.shards * CELL_BYTES) + 1)
+        home = F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("cell")
+        texts = documents.select(F.col("doc_id").cast("bigint"), "text", home)
+        copies = F.sequence("shard", F.lit(cells - 1), F.lit(self.shards))
+        tables = self.parcels.withColumn("shard", F.explode(copies))
+        ask = _Asker(self.tokens, self.shards, self._frequent(slots), self._sieve)
 
         def score_wave(wave: int) -> DataFrame:
-            asked = map_chunks(texts.where(F.pmod(F.hash("doc_id"), waves) == wave), lookup, schema)
-            answered = spread_join(asked, self.weights.select("key", "weight"), "key", "left")
-            weight = F.sum(F.coalesce("known", "weight")).alias("weight")
-            return answered.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), weight)
+            asked = map_partitions(texts.where(F.pmod(F.hash("doc_id"), waves) == wave), ask, PARCELS)
+            schema = "doc_id bigint, n_tokens bigint, weight bigint"
+            answered = map_groups(asked.union(tables), ["shard"], _answer, schema)
+            sums = (F.sum(name).alias(name) for name in ("n_tokens", "weight"))
+            return settle(answered.groupBy("doc_id").agg(*sums))
 
         nats = F.col("weight") / _PER_NAT + self.floor * F.col("n_tokens")
-        return in_waves(waves, score_wave).select("doc_id", "n_tokens", nats.alias("nats"))
+        return stack(map(score_wave, range(waves))).select("doc_id", "n_tokens", nats.alias("nats"))
+
+    @cached_property
+    def _sieve(self) -> Broadcast:
+        size = self.parcels.agg(F.sum(F.length("records"))).first()[0] or 0
+        keys = each_parcel(self.parcels, _list_keys, "key bigint")
+        return broadcast_filter(keys, "key", size // _WEIGHT.itemsize)
 
-    def _broadcast_frequent(self, slots: int) -> Broadcast:
+    def _frequent(self, slots: int) -> Broadcast:
         """A table of key and weight in which each slot holds the most frequent of its n-grams."""
-        ranked = F.col("occurrences") + F.pmod(F.shiftright("key", 32), 1 << 20) / (1 << 20)
-        best = [F.max_by(name, ranked).alias(name) for name in ("key", "weight")]
-        held = self.weights.groupBy(F.pmod("key", F.lit(slots)).alias("slot")).agg(*best).toArrow()
+        schema = "slot bigint, occurrences float, key bigint, weight int"
+        leaders = each_parcel(self.parcels, partial(_slot_leaders, slots=slots), schema)
+        best = F.max(F.struct("occurrences", "key", "weight")).alias("best")
+        held = leaders.groupBy("slot").agg(best).select("slot", "best.*").toArrow()
         table = np.zeros((2, slots), np.int64)
         table[:, held["slot"].to_numpy()] = held["key"].to_numpy(), held["weight"].to_numpy()
-        return self.weights.sparkSession.sparkContext.broadcast(table)
-
-
-def _with_keys(chunk: pa.RecordBatch) -> Columns:
-    lengths = pc.list_value_length(chunk["gram"]).to_numpy()
-    keys = np.empty(len(lengths), np.uint64)
-    for length in np.unique(lengths):
-        words = chunk["gram"].filter(lengths == length).flatten().to_numpy().view(np.uint64)
-        keys[lengths == length] = hash_columns(list(words.reshape(-1, length).T))
-    return {"key": keys.view(np.int64), "occurrences": chunk["occurrences"], "nats": chunk["nats"]}
-
-
-def _look_up(chunk: pa.RecordBatch, tokens: Tokens, frequent: Broadcast, sieve: Broadcast) -> Columns:
-    """One row per text with the weight that is ``known`` here, and one per n-gram to ask for."""
-    columns, bounds = tokens.windows(chunk["text"])
-    texts, sizes = np.arange(len(chunk)), np.diff(bounds)
-    # Any other context is also an n-gram of the text. The start marks before it are not.
-    openings = [column[bounds[:-1]] for column in columns[:-1]]
-    slot_keys, slot_weights = frequent.value
-
-    known, askers, asked = np.zeros(len(chunk)), [], []
-    for places, owners in ((columns, np.repeat(texts, sizes)), (openings, texts)):
-        for first in range(len(places)):
-            keys = hash_columns(places[first:]).view(np.int64)
-            slots = keys % len(slot_keys)
-            is_here = slot_keys[slots] == keys
-            known += np.bincount(owners[is_here], slot_weights[slots[is_here]], len(chunk))
-            rest = np.flatnonzero(~is_here)
-            rest = rest[may_contain(sieve.value, keys[rest])]
-            askers.append(owners[rest])
-            asked.append(keys[rest])
-
-    # A text's own row needs no answer. It gets an arbitrary key, so that such rows spread evenly.
-    arbitrary = hash_columns([texts.astype(np.uint64), sizes.astype(np.uint64)]).view(np.int64)
-    blanks = pa.nulls(sum(map(len, asked)), pa.int64())
+        return self.parcels.sparkSession.sparkContext.broadcast(table)
+
+
+@dataclass(frozen=True)
+class _Asker:
+    """Sums the weights that are known where the texts lie, and asks the shards for the others."""
+
+    tokens: Tokens
+    shards: int
+    frequent: Broadcast
+    sieve: Broadcast
+
+    def __call__(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks:
+            sizes, known, askers, keys = self._look_up(chunk["text"])
+            ids, lacks_id = chunk["doc_id"].fill_null(0).to_numpy(), chunk["doc_id"].is_null()
+            lacks_id, homes = np.asarray(lacks_id), chunk["cell"].to_numpy()
+            own = records(_SUBTOTAL, n_tokens=sizes, weight=known, doc_id=ids, lacks_id=lacks_id)
+            yield send("subtotals", own, homes)
+            asked = records(_QUESTION, key=keys, doc_id=ids[askers], lacks_id=lacks_id[askers])
+            yield send("questions", asked, (homes & -self.shards)[askers] | keys & (self.shards - 1))
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Each text's tokens and known weight, and the text and key of each open question."""
+        columns, bounds = self.tokens.windows(texts)
+        rows, sizes = np.arange(len(texts)), np.diff(bounds)
+        # Any other context is also an n-gram of the text. The start marks before it are not.
+        openings = [column[bounds[:-1]] for column in columns[:-1]]
+        slot_keys, slot_weights = self.frequent.value
+
+        known, askers, asked = np.zeros(len(texts), np.int64), [], []
+        for places, owners in ((columns, np.repeat(rows, sizes)), (openings, rows)):
+            firsts = np.searchsorted(owners, rows)
+            for first in range(len(places)):
+                keys = hash_columns(places[first:]).view(np.int64)
+                slots = keys & (len(slot_keys) - 1)
+                is_here = slot_keys.take(slots) == keys
+                known += np.add.reduceat(slot_weights.take(slots) * is_here, firsts)
+                rest = np.flatnonzero(~is_here)
+                rest = rest[may_contain(self.sieve.value, keys[rest])]
+                askers.append(owners[rest])
+                asked.append(keys[rest])
+        return sizes, known, np.concatenate(askers), np.concatenate(asked)
+
+
+def _answer(parcels: pa.Table) -> Columns:
+    """One cell's share of the tokens and weight of each document."""
+    shard = Shard(parcels)
+    table, asked = shard.open("weights", _WEIGHT), shard.open("questions", _QUESTION)
+    found = np.append(table["weight"], 0)[places_of(asked["key"].copy(), table["key"])]
+    answers = records(_SUBTOTAL, weight=found, doc_id=asked["doc_id"], lacks_id=asked["lacks_id"])
+    parts = np.concatenate([shard.open("subtotals", _SUBTOTAL), answers])
+    sides = (parts.compress(parts["lacks_id"] == lacking) for lacking in (False, True))
+    sums = np.concatenate([summed(s, s["doc_id"].copy(), ["n_tokens", "weight"]) for s in sides])
     return {
-        "doc_id": chunk["doc_id"].take(np.concatenate([texts, *askers])),
-        "key": np.concatenate([arbitrary, *asked]),
-        "n_tokens": pa.concat_arrays([pa.array(sizes), blanks]),
-        "known": pa.concat_arrays([pa.array(known.astype(np.int64)), blanks]),
+        "doc_id": pa.array(sums["doc_id"].copy(), mask=sums["lacks_id"].copy()),
+        "n_tokens": sums["n_tokens"].copy(),
+        "weight": sums["weight"].copy(),
     }
+
+
+def _merge_terms(shard: Shard) -> Iterator[Columns]:
+    terms = shard.open("weights", _WEIGHT)
+    merged = summed(terms, terms["key"], ["occurrences", "weight"])
+    yield shard.keep("weights", merged.compress(merged["weight"] != 0))
+
+
+def _list_keys(shard: Shard) -> Iterator[Columns]:
+    yield {"key": shard.open("weights", _WEIGHT)["key"]}
+
+
+def _slot_leaders(shard: Shard, slots: int) -> Iterator[Columns]:
+    """Slots and shards both go by a key's low bits, so few leaders compete after this."""
+    table = shard.open("weights", _WEIGHT)
+    ranked = table.take(np.argsort(-table["occurrences"]))
+    taken, firsts = np.unique(ranked["key"] & (slots - 1), return_index=True)
+    yield {"slot": taken} | {name: ranked[name][firsts] for name in _WEIGHT.names}

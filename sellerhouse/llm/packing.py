@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerhouse.llm.corpus import text_bytes
 from sellerhouse.llm.encoding import ENCODING_CHUNK_BYTES, encoder
-from sellerhouse.llm.expressions import or_empty
 from sellerhouse.llm.tasks import (
     Columns,
     as_binaries,
@@ -109,8 +109,7 @@ def pack(
     others, an empty table gives no pieces, and other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    size = texts.agg(F.sum(F.octet_length(or_empty("text")) + 1)).first()[0] or 0
-    pools = size // pool_bytes + 1
+    pools = text_bytes(texts) // pool_bytes + 1
     cut = partial(_stretches, tokenizer=tokenizer, end_id=end_id, capacity=packing.capacity)
     stretches = map_chunks(texts, cut, _STRETCHES, chunk_bytes=ENCODING_CHUNK_BYTES)
     pooled = stretches.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), pools))

@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.llm.kneser_ney import estimate
-from sellerhouse.llm.ngram_counts import Tokens, count_ngrams
+from sellerhouse.llm.kneser_ney import fit
+from sellerhouse.llm.ngram_counts import Tokens
 from sellerhouse.llm.ngram_scoring import NgramModel
-from sellerhouse.llm.scratch import WAVES, settle
+from sellerhouse.llm.scratch import settle
 from sellerhouse.llm.words import VERBATIM
 from sellerhouse.operators.joins import spread_join
 from sellerhouse.operators.ordered import quantile, value_positions
@@ -17,16 +17,21 @@ ORDER = 3
 KEPT_SHARE = 0.9
 
 
-def fit_language_model(trusted: DataFrame, order: int = ORDER, waves: int = WAVES) -> NgramModel:
+def fit_language_model(
+    trusted: DataFrame, order: int = ORDER, waves: int | None = None
+) -> NgramModel:
     """Train a Kneser-Ney model on every ``text``.
 
     Words keep their case and punctuation, since shouting and stray symbols are signs of junk.
     """
-    return estimate(count_ngrams(trusted, Tokens(order, VERBATIM), waves=waves))
+    return fit(trusted, Tokens(order, VERBATIM), waves=waves)
 
 
 def judge_by_perplexity(
-    documents: DataFrame, model: NgramModel, kept_share: float = KEPT_SHARE, waves: int = WAVES
+    documents: DataFrame,
+    model: NgramModel,
+    kept_share: float = KEPT_SHARE,
+    waves: int | None = None,
 ) -> DataFrame:
     """Per ``doc_id``: ``lang``, ``n_words``, ``perplexity``, its ``threshold`` and ``kept``.
 

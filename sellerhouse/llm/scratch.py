@@ -1,36 +1,68 @@
 """Keeping the scratch disk of long, shuffle-heavy jobs small."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from sellerhouse.operators.rows import stack
-from sellerhouse.sources.parquet import pin
+from sellerhouse.session import unique_name, work_folder
+from sellerhouse.sources.files import resolve
 
-WAVES = 4
+MAX_WAVES = 6
+# Less shuffle than this is not worth another scan of the input.
+WAVE_BYTES = 256 << 20
+
+# With large rows, the writer must look at its size often for row groups to stay small.
+LARGE_ROWS = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
+Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared working folder, and have Spark release the shuffles behind them.
+def settle(rows: DataFrame, **file_options: str) -> DataFrame:
+    """Store rows in the shared working folder, and have Spark release the shuffles behind them."""
+    return _stored(rows, work_folder(rows.sparkSession, "settled"), file_options)
 
-    Otherwise shuffle files stay until the driver happens to collect its garbage.
-    """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+
+@contextmanager
+def scratch_store(spark: SparkSession) -> Iterator[Store]:
+    """Like ``settle`` for large rows, in a folder that is made for a block and removed after it."""
+    folder = work_folder(spark, "scratch")
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{unique_name('rows')}", LARGE_ROWS)
+    finally:
+        files, own_folder = resolve(spark, folder)
+        files.delete(own_folder, True)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query drop its shuffle files as it ends, instead of at some garbage collection."""
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return pin(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
+        spark.conf.set(_RELEASE_SHUFFLES, earlier)
 
 
-def in_waves(waves: int, part: Callable[[int], DataFrame]) -> DataFrame:
-    """All rows of the numbered parts, computed one after another.
+def waves_for(shuffle_bytes: float, wanted: int | None = None) -> int:
+    """Into how many parts to cut a job, unless its caller has said. No result depends on it.
 
     The shuffles of only one part are on disk at a time, at the price of one scan per part.
     """
-    if waves < 1:
+    if wanted is not None and wanted < 1:
         raise ValueError("waves must be positive")
-    return stack(settle(part(wave)) for wave in range(waves))
+    return wanted or min(int(shuffle_bytes // WAVE_BYTES) + 1, MAX_WAVES)
+
+
+def _stored(rows: DataFrame, path: str, file_options: dict[str, str]) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.options(**file_options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

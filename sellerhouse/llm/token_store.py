@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sellerhouse.llm import elias_fano
 from sellerhouse.llm.encoding import ENCODING_CHUNK_BYTES, encoder
+from sellerhouse.llm.scratch import LARGE_ROWS
 from sellerhouse.llm.tasks import Columns, as_binaries, map_partitions, runs
 from sellerhouse.sources.parquet import table_path
 
@@ -28,13 +29,6 @@ _BLOCKS = (
 )
 _PARTS = "part int, part_start bigint"
 _DOCUMENTS = "part int, doc_id bigint, start bigint, n_tokens bigint, ids binary"
-# Rows are large, so the writer must look at its size often for row groups to stay small.
-_FILE_OPTIONS = {
-    "compression": "zstd",
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.enable.dictionary": "false",
-}
 
 
 def write_token_store(
@@ -55,7 +49,7 @@ def write_token_store(
     )
     to_blocks = partial(_blocks, tokenizer=tokenizer, end_id=end_id, block_tokens=block_tokens)
     blocks = map_partitions(ordered, to_blocks, _BLOCKS, chunk_bytes=ENCODING_CHUNK_BYTES)
-    blocks.write.options(**_FILE_OPTIONS).parquet(table_path(folder, "blocks"))
+    blocks.write.options(**LARGE_ROWS).parquet(table_path(folder, "blocks"))
 
     # The window sees one row per writing task.
     sizes = _read_blocks(spark, folder).groupBy("part").agg(F.sum("block_tokens").alias("size"))

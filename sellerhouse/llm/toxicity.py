@@ -10,16 +10,15 @@ distinct words that precede an expression, which copies and repeated lines canno
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.llm.fitting import logistic_weights
-from sellerhouse.llm.kneser_ney import estimate
-from sellerhouse.llm.ngram_counts import Counts, Tokens, count_ngrams
+from sellerhouse.llm.kneser_ney import Classes, fit
+from sellerhouse.llm.ngram_counts import Tokens
 from sellerhouse.llm.ngram_scoring import NgramModel
-from sellerhouse.llm.scratch import WAVES, settle
 from sellerhouse.llm.words import FOLDED
-from sellerhouse.operators.joins import replicated, spread_join
+from sellerhouse.operators.joins import spread_join
 
 ORDER = 3
 # An expression leans toxic if, by this many standard errors, its odds are this many times the usual.
@@ -41,7 +40,7 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def score(self, documents: DataFrame, waves: int = WAVES) -> DataFrame:
+    def score(self, documents: DataFrame, waves: int | None = None) -> DataFrame:
         """Per ``doc_id``, the log-likelihood ratio per token as ``margin``, and a ``score``.
 
         The score is the probability of being toxic, and depends on the text alone. Null is empty,
@@ -53,14 +52,15 @@ class ToxicityModel:
         return _margins(self.contrast, documents, waves).select("doc_id", "margin", score)
 
 
-def fit_toxicity(examples: DataFrame, order: int = ORDER, waves: int = WAVES) -> ToxicityModel:
+def fit_toxicity(
+    examples: DataFrame, order: int = ORDER, waves: int | None = None
+) -> ToxicityModel:
     """Train on all rows of ``doc_id``, ``text`` and ``toxic`` whose label is 0 or 1.
 
     Without examples of both classes the two models are equal, and all texts get the same score.
     """
     examples = examples.where(F.col("toxic").isin(0, 1))
-    counts = count_ngrams(examples, Tokens(order, FOLDED), F.col("toxic") == 1, waves)
-    contrast = estimate(counts, _class_variants(counts))
+    contrast = fit(examples, Tokens(order, FOLDED), F.col("toxic") == 1, _ToxicAndOrdinary, waves)
 
     # Margins lie within the range of one token's weights, so their bins are bounded in number.
     labels = examples.select("doc_id", "toxic").distinct()
@@ -72,34 +72,25 @@ def fit_toxicity(examples: DataFrame, order: int = ORDER, waves: int = WAVES) ->
     return ToxicityModel(contrast, float(intercept), float(slope) / _MARGIN_UNIT)
 
 
-def _margins(contrast: NgramModel, documents: DataFrame, waves: int) -> DataFrame:
+def _margins(contrast: NgramModel, documents: DataFrame, waves: int | None) -> DataFrame:
     margin = F.col("nats") / (F.col("n_tokens") + NEUTRAL_TOKENS)
     return contrast.score(documents, waves).select("doc_id", margin.alias("margin"))
 
 
-def _class_variants(counts: Counts) -> DataFrame:
+class _ToxicAndOrdinary(Classes):
     """Every n-gram's count in both classes, each scaled to the size of all the text."""
-    marked, total = counts.words.agg(F.sum("marked"), F.sum("count")).first()
-    usual = ((marked or 0) + 0.5) / ((total or 0) + 1)
-    grams, lengths = counts.repeated(), range(1, counts.tokens.order)
-
-    # The highest order counts occurrences, which are no evidence.
-    leaning = grams.where(F.size("gram").isin(*lengths) & _leans_toxic(usual))
-    share = (F.col("marked") + usual) / (F.col("count") + 1)
-    shares = replicated(settle(leaning.select(F.xxhash64("gram").alias("key"), share.alias("share"))))
-    grams = grams.withColumn("toxic", F.lit(usual))
-    for length in lengths:
-        ending = F.slice("gram", -F.least(F.size("gram"), F.lit(length)), length)
-        found = spread_join(grams.withColumn("key", F.xxhash64(ending)), shares, "key", "left")
-        grams = found.withColumn("toxic", F.greatest("toxic", "share")).drop("key", "share")
-
-    scales = {1: F.col("toxic") / usual, -1: (1 - F.col("toxic")) / (1 - usual)}
-    both = (F.struct(F.lit(sign).alias("sign"), by.alias("scale")) for sign, by in scales.items())
-    return grams.select("gram", "count", "occurrences", F.inline(F.array(*both)))
-
-
-def _leans_toxic(usual: float) -> Column:
-    """A one-sided score test against the toxic share that ``ODDS_RATIO`` implies."""
-    least = ODDS_RATIO * usual / (1 - usual + ODDS_RATIO * usual)
-    error = F.sqrt(F.col("count") * least * (1 - least))
-    return F.col("marked") > F.col("count") * least + STANDARD_ERRORS * error
+
+    signs = (1, -1)
+
+    def shares(self, grams: np.ndarray, inherited: np.ndarray) -> np.ndarray:
+        """Its own share where it passes a one-sided score test against ``ODDS_RATIO``."""
+        if grams["words"].shape[1] == self.order:
+            # The highest order counts occurrences, which are no evidence.
+            return inherited
+        count, marked = grams["count"], grams["marked"]
+        least = ODDS_RATIO * self.usual / (1 - self.usual + ODDS_RATIO * self.usual)
+        leans = marked > count * least + STANDARD_ERRORS * np.sqrt(count * least * (1 - least))
+        return np.maximum(inherited, leans * (marked + self.usual) / (count + 1))
+
+    def scales(self, shares: np.ndarray) -> np.ndarray:
+        return np.column_stack([shares / self.usual, (1 - shares) / (1 - self.usual)])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sellerhouse.llm import queries
+from sellerhouse.llm import ngram_counts, ngram_scoring, queries
 from sellerhouse.llm.kneser_ney import FALLBACK_DISCOUNTS, modified_discounts
 from sellerhouse.llm.perplexity import fit_language_model, judge_by_perplexity
 from sellerhouse.llm.toxicity import fit_toxicity
@@ -52,7 +52,12 @@ class Textbook:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, TRUSTED), waves=2)
+    """Fitted in two waves of four shards."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ngram_counts, "SHARD_BYTES", 10_000)
+        fitted = fit_language_model(documents(spark, TRUSTED), waves=2)
+    assert fitted.shards == 4
+    return fitted
 
 
 def examples(spark, texts_and_labels):
@@ -82,7 +87,10 @@ def test_the_textbook_model_is_a_distribution():
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("order", "slots"), [(2, 1 << 16), (3, 1), (3, 500), (4, 500)])
-def test_scores_equal_the_recursion_whatever_share_is_broadcast(spark, model, order, slots):
+def test_scores_equal_the_recursion_however_they_are_shared_out(
+    spark, model, monkeypatch, order, slots
+):
+    monkeypatch.setattr(ngram_scoring, "CELL_BYTES", 100)
     if order != model.tokens.order:
         model = fit_language_model(documents(spark, TRUSTED), order, waves=1)
     textbook = Textbook([text for _, text in TRUSTED], order)
