@@ -12,11 +12,16 @@ from sellerhouse.sources.parquet import pin
 
 FEATURES = ("volume", "silence", "missed_orders", "late_share", "complaint_share")
 QUARTER_MONTHS = 3
+# A year of labelled examples shows every season once.
+HISTORY_QUARTERS = 4
 PENALTY = 0.02
 
 
 def quarter_snapshots(
-    order_lines: DataFrame, raw_reviews: DataFrame, today: date, earlier_quarters: int = 4
+    order_lines: DataFrame,
+    raw_reviews: DataFrame,
+    today: date,
+    earlier_quarters: int = HISTORY_QUARTERS,
 ) -> DataFrame:
     """Each active seller as they looked on ``today`` and on the same day of earlier quarters.
 

@@ -1,10 +1,12 @@
 """What can be said about an order's delivery at the moment of purchase.
 
-Both models see the time allowed by the promise, the parcel's weight, and the pace of earlier
-orders on the same kind of route, to the same state and from the same seller.
+Both models see the time allowed by the promise, the weight and number of all the order's lines, and
+the pace of earlier orders on the same kind of route, to the same state and from each of its sellers.
+Days enter as logarithms, so a lost parcel does not dominate a fit and no span needs a limit.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,107 +23,130 @@ from sellerhouse.ml.linear import (
 )
 from sellerhouse.model.entities import with_attributes
 from sellerhouse.operators.joins import spread_join
-from sellerhouse.operators.rows import nulls_last
 from sellerhouse.sources.parquet import pin, read_table, write_table
 
-FACTORS = ("reach", "lane", "seller")
-FEATURES = (*(f"{factor}_pace" for factor in FACTORS), "allowance", "weight")
+ROUTES = ("reach", "lane")
+NUMBERS = ("allowance", "weight", "size", "senders")
+FEATURES = (*(f"{route}_pace" for route in ROUTES), "seller_pace", "slowest_pace", *NUMBERS)
 # A group's pace is pulled towards the overall one as if it had this many ordinary orders too.
 PRIOR_ORDERS = 5
-# Longer spans are typing errors or lost parcels, and would otherwise dominate a fit.
-LONGEST_DAYS = 90
 PENALTY = 1e-3
 
 
+class OrderFeatures(NamedTuple):
+    """One row per order, and one per order and seller with the number of its ``lines``."""
+
+    orders: DataFrame
+    parcels: DataFrame
+
+    def where(self, condition: Column) -> "OrderFeatures":
+        """The orders that meet a condition."""
+        return self._replace(orders=self.orders.where(condition))
+
+    def with_sellers(self) -> DataFrame:
+        """The parcels of these orders, each with its order's ``pace``."""
+        return spread_join(self.parcels, self.orders.select("order_id", "pace"), "order_id")
+
+
 def order_features(
     merged_orders: DataFrame,
     raw_items: DataFrame,
     sellers: DataFrame,
     customers: DataFrame,
     products: DataFrame,
-) -> DataFrame:
-    """One stored row per order: what is known at purchase, and the outcome for training and checks.
-
-    An order's first line stands for its seller and parcel.
-    """
-    first_line = F.min_by(
-        F.struct("seller_id", "product_id"), nulls_last("order_item_id", "seller_id", "product_id")
+) -> OrderFeatures:
+    """Store what is known of each order at purchase, and its outcome for training and checks."""
+    grams = F.col("product_weight_g")
+    weighed = with_attributes(raw_items, products, "product_id", "product_weight_g")
+    parcels = weighed.groupBy("order_id", "seller_id").agg(
+        F.count("*").alias("lines"), F.sum(F.when(grams > 0, grams)).alias("grams")
     )
-    leads = raw_items.groupBy("order_id").agg(first_line.alias("lead")).select("order_id", "lead.*")
-    orders = spread_join(merged_orders, leads, "order_id", "left")
-    orders = with_attributes(orders, customers, "customer_id", "customer_state")
-    orders = with_attributes(orders, sellers, "seller_id", "seller_state")
-    orders = with_attributes(orders, products, "product_id", "product_weight_g")
-    is_local = folded("seller_state") == folded("customer_state")
-    reach = F.when(is_local, "local").when(~is_local, "interstate").otherwise("unknown")
-    return pin(
-        orders.select(
-            "order_id",
-            "purchase_date",
-            reach.alias("reach"),
-            F.concat_ws(" to ", reach, folded("customer_state")).alias("lane"),
-            F.col("seller_id").alias("seller"),
-            _log_days(days_between(PURCHASED, PROMISED)).alias("allowance"),
-            F.log("product_weight_g").alias("weight"),
-            F.to_date(DELIVERED).alias("delivery_date"),
-            "fulfillment_days",
-            _log_days(F.col("fulfillment_days")).alias("pace"),
-            is_late().alias("is_late"),
-        )
+    parcels = pin(with_attributes(parcels, sellers, "seller_id", "seller_state"))
+    contents = parcels.groupBy("order_id").agg(
+        F.log(F.sum("grams")).alias("weight"),
+        F.log(F.sum("lines")).alias("size"),
+        F.log(F.count("*")).alias("senders"),
+        F.min(folded("seller_state")).alias("origin"),
+        F.max(folded("seller_state")).alias("other_origin"),
     )
+    orders = merged_orders.join(contents, "order_id", "left")
+    origin, destination = F.col("origin"), folded("customer_state")
+    reach = (
+        F.when(origin != F.col("other_origin"), "several states")
+        .when(origin != destination, "interstate")
+        .when(origin == destination, "local")
+        .otherwise("unknown")
+    )
+    described = with_attributes(orders, customers, "customer_id", "customer_state").select(
+        "order_id",
+        "purchase_date",
+        reach.alias("reach"),
+        F.concat_ws(" to ", reach, destination).alias("lane"),
+        _log_days(days_between(PURCHASED, PROMISED)).alias("allowance"),
+        "weight",
+        "size",
+        "senders",
+        F.to_date(DELIVERED).alias("delivery_date"),
+        "fulfillment_days",
+        _log_days(F.col("fulfillment_days")).alias("pace"),
+        is_late().alias("is_late"),
+    )
+    return OrderFeatures(pin(described), parcels)
 
 
-def fit_late_risk(orders: DataFrame, cutoff: date, folder: str) -> None:
+def fit_late_risk(features: OrderFeatures, cutoff: date, folder: str) -> None:
     """Learn which orders miss their promise, from those purchased and delivered before a day."""
-    examples, typical = _training_set(orders, cutoff, folder)
+    examples, typical = _training_set(features, cutoff, folder)
     model = fit_logistic(examples, FEATURES, "is_late", PENALTY)
-    save_parameters(orders.sparkSession, folder, model=model, typical=typical)
+    save_parameters(examples.sparkSession, folder, model=model, typical=typical)
 
 
-def score_late_risk(orders: DataFrame, folder: str) -> DataFrame:
+def score_late_risk(features: OrderFeatures, folder: str) -> DataFrame:
     """Each order's ``late_probability``, beside its outcome where that is known."""
-    parameters = load_parameters(orders.sparkSession, folder)
+    parameters = load_parameters(features.orders.sparkSession, folder)
     probability = LinearModel(*parameters["model"]).probability()
-    return _encoded(orders, folder, parameters["typical"]).select(
+    return _encoded(features, folder, parameters["typical"]).select(
         "order_id", "is_late", probability.alias("late_probability")
     )
 
 
-def fit_promise(orders: DataFrame, cutoff: date, folder: str, service_level: float = 0.9) -> None:
+def fit_promise(
+    features: OrderFeatures, cutoff: date, folder: str, service_level: float = 0.9
+) -> None:
     """Learn the expected delivery time, and the margin on it that meets the service level."""
-    examples, typical = _training_set(orders, cutoff, folder)
+    examples, typical = _training_set(features, cutoff, folder)
     model = fit_ridge(examples, FEATURES, "pace", PENALTY)
-    # Errors are counted in steps of 1%, which makes their exact percentile a small histogram.
-    error = F.round(F.col("pace") - model.value(), 2)
+    # Errors are counted in steps of 0.1%, which makes their exact percentile a small histogram.
+    error = F.round(F.col("pace") - model.value(), 3)
     margin = examples.agg(F.percentile(error, service_level)).first()[0] or 0.0
-    save_parameters(orders.sparkSession, folder, model=model, typical=typical, margin=margin)
+    save_parameters(examples.sparkSession, folder, model=model, typical=typical, margin=margin)
 
 
-def score_promise(orders: DataFrame, folder: str) -> DataFrame:
+def score_promise(features: OrderFeatures, folder: str) -> DataFrame:
     """Each order's ``promised_days``, beside the days it took where those are known."""
-    parameters = load_parameters(orders.sparkSession, folder)
+    parameters = load_parameters(features.orders.sparkSession, folder)
     pace = LinearModel(*parameters["model"]).value() + parameters["typical"]["pace"]
-    days = F.round(F.expm1(pace + parameters["margin"]))
-    return _encoded(orders, folder, parameters["typical"]).select(
-        "order_id",
-        "fulfillment_days",
-        _within(days, 1, LONGEST_DAYS).cast("int").alias("promised_days"),
+    days = F.greatest(F.round(F.expm1(pace + parameters["margin"])), F.lit(1))
+    promised = F.coalesce(days.try_cast("int"), F.lit(2**31 - 1))
+    return _encoded(features, folder, parameters["typical"]).select(
+        "order_id", "fulfillment_days", promised.alias("promised_days")
     )
 
 
 def _training_set(
-    orders: DataFrame, cutoff: date, folder: str
+    features: OrderFeatures, cutoff: date, folder: str
 ) -> tuple[DataFrame, dict[str, float]]:
     """Store each group's history; return the encoded examples and the columns' typical values."""
-    known = orders.where(
+    known = features.where(
         (F.col("purchase_date") < cutoff)
         & (F.col("delivery_date") < cutoff)
         & (F.col("fulfillment_days") >= 0)
     )
-    means = [F.avg(_exact(name)).alias(name) for name in ("pace", "allowance", "weight")]
-    typical = {name: float(mean or 0) for name, mean in known.agg(*means).first().asDict().items()}
+    means = known.orders.agg(*(F.avg(_exact(name)).alias(name) for name in ("pace", *NUMBERS)))
+    typical = {name: float(mean or 0) for name, mean in means.first().asDict().items()}
     history = (
-        known.unpivot("pace", FACTORS, "factor", "level")
+        known.orders.unpivot("pace", ROUTES, "factor", "level")
+        .union(known.with_sellers().unpivot("pace", "seller_id", "factor", "level"))
         .groupBy("factor", "level")
         .agg(F.count("*").alias("orders"), F.sum(_exact("pace")).cast("double").alias("total"))
     )
@@ -130,34 +155,39 @@ def _training_set(
 
 
 def _encoded(
-    orders: DataFrame, folder: str, typical: dict[str, float], in_history: bool = False
+    features: OrderFeatures, folder: str, typical: dict[str, float], in_history: bool = False
 ) -> DataFrame:
     """Add each factor's pace, and centre the numbers so that 0 stands for typical or unknown.
 
     An order that is part of the history is left out of its own groups' pace. Otherwise a small
     seller's pace would give away the very outcome that is to be learned.
     """
-    history = read_table(orders.sparkSession, folder, "history")
+    history = read_table(features.orders.sparkSession, folder, "history")
     others = F.col("orders") - int(in_history)
     total = F.col("total") - F.col("pace") if in_history else F.col("total")
     pace = F.coalesce((total - others * typical["pace"]) / (others + PRIOR_ORDERS), F.lit(0.0))
-    for factor in FACTORS:
+
+    def with_pace(rows: DataFrame, factor: str) -> DataFrame:
         groups = history.where(F.col("factor") == factor).select(
             F.col("level").alias(factor), "orders", "total"
         )
-        orders = spread_join(orders, groups, factor, "left")
-        orders = orders.withColumn(f"{factor}_pace", pace).drop("orders", "total")
+        found = spread_join(rows, groups, factor, "left")
+        return found.withColumn(f"{factor}_pace", pace).drop("orders", "total")
+
+    mean = F.sum(_exact("seller_id_pace") * F.col("lines")).cast("double") / F.sum("lines")
+    parcels = with_pace(features.with_sellers(), "seller_id").groupBy("order_id")
+    paces = parcels.agg(mean.alias("seller_pace"), F.max("seller_id_pace").alias("slowest_pace"))
+    orders = features.orders.join(paces, "order_id", "left").fillna(0.0, paces.columns[1:])
+    for route in ROUTES:
+        orders = with_pace(orders, route)
     return orders.withColumns(
         {name: F.coalesce(F.col(name) - mean, F.lit(0.0)) for name, mean in typical.items()}
     )
 
 
 def _log_days(days: Column) -> Column:
-    return F.when(days.isNotNull(), F.log1p(_within(days, 0, LONGEST_DAYS)))
-
-
-def _within(number: Column, least: int, greatest: int) -> Column:
-    return F.least(F.greatest(number, F.lit(least)), F.lit(greatest))
+    """A span that ends before it starts allows no time."""
+    return F.when(days > 0, F.log1p(days)).when(days <= 0, 0.0)
 
 
 def _exact(column: str) -> Column:

@@ -77,12 +77,21 @@ def seller_segments(spark: SparkSession, source: str, target: str | None = None)
 
 
 def seller_churn_risk(
-    spark: SparkSession, source: str, target: str | None = None, today: date = CHURN_QUARTER_START
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    today: date = CHURN_QUARTER_START,
+    history_quarters: int = churn.HISTORY_QUARTERS,
 ) -> DataFrame:
-    """The chance that each seller active last quarter sells nothing in the next."""
+    """The chance that each seller active last quarter sells nothing in the next.
+
+    The classifier learns from all sellers of the last ``history_quarters`` settled quarters.
+    """
     target = target or work_folder(spark, "churn")
     tables = open_tables(spark, source)
-    snapshots = churn.quarter_snapshots(tables["order_lines"], tables["raw_reviews"], today)
+    snapshots = churn.quarter_snapshots(
+        tables["order_lines"], tables["raw_reviews"], today, history_quarters
+    )
     churn.fit_churn(snapshots, today, target)
     return churn.score_churn(snapshots, today, target)
 
@@ -96,7 +105,7 @@ def state_demand_forecast(
     return demand.forecast_demand(daily, start)
 
 
-def _order_features(spark: SparkSession, source: str) -> DataFrame:
+def _order_features(spark: SparkSession, source: str) -> delivery.OrderFeatures:
     tables = open_tables(spark, source)
     return delivery.order_features(
         tables["merged_orders"],

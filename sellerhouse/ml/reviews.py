@@ -1,12 +1,14 @@
 """What review texts say: whether the customer is unhappy, and about what."""
 
+from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.measures import is_low_score
@@ -18,12 +20,8 @@ from sellerhouse.session import work_folder
 from sellerhouse.sources.parquet import write_measured
 
 HASHED_WORDS = 2**16
-VOCABULARY_SIZE = 20_000
-# A word in more than this share of complaints says nothing about their topic.
-COMMON_WORD_SHARE = 0.1
 TOPIC_TERMS = 8
 LDA_STEPS = 20
-LDA_BATCH = 20_000
 
 _TOPIC_MIX = (
     "seller_id string, topic int, top_terms string, complaint_count bigint, topic_share double"
@@ -64,32 +62,33 @@ def complaint_topics(
     """Find the themes of low-scored reviews by LDA, and each seller's share of every theme.
 
     There is a row per seller and topic, with the topic's leading words. A complaint counts once
-    for each seller in its order, and a seller's shares add up to 1.
+    for each seller in its order, and a seller's shares add up to 1. A message without a word
+    names no theme and is no complaint here.
+
+    Every word of every complaint takes part. Words are hashed into ``HASHED_WORDS`` buckets, and
+    a common word weighs less than a rare one.
     """
     spark = reviews.sparkSession
+    spoken = reviews.where(F.col("is_low") & (F.size("words") > 0))
     complaints, measured = write_measured(
-        reviews.where("is_low").select("review_id", "order_id", "words").distinct(),
+        spoken.select("review_id", "order_id", "words").distinct(),
         work_folder(spark, "complaints"),
         "complaints",
         count=F.count("*"),
     )
-    vocabulary = _vocabulary(complaints, measured["count"])
-    if not vocabulary:
+    if not measured["count"]:
         return spark.createDataFrame([], _TOPIC_MIX)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(complaints)
-    # Each step learns from a mini-batch. Together they make at least one pass over the corpus.
-    batch_share = min(1.0, max(1 / LDA_STEPS, LDA_BATCH / measured["count"]))
-    learner = LDA(k=topics, seed=seed, maxIter=LDA_STEPS, subsamplingRate=batch_share)
-    model = learner.setLearningOffset(1.0).fit(counted)
-    names = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in model.describeTopics(TOPIC_TERMS).collect()
-    ]
-    mix = vector_to_array(F.col("topicDistribution"))
-    # LDA gives no weights to a complaint without any known word. It speaks for all topics alike.
-    mix = F.when(F.array_max(mix) > 0, mix).otherwise(F.lit([1 / topics] * topics))
-    mixes = model.transform(counted).select("order_id", mix.alias("mix"))
+    buckets, spellings, usage = zip(*_used_buckets(complaints), strict=True)
+    rarity = np.log((measured["count"] + 1) / np.minimum(usage, measured["count"]))
+    counter = CountVectorizerModel.from_vocabulary(list(buckets), "buckets", "counts")
+    counted = counter.transform(complaints.withColumn("buckets", F.transform("words", _bucket)))
+    weigher = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
+    weighed = weigher.transform(counted)
+    learner = LDA(k=topics, seed=seed, maxIter=LDA_STEPS, subsamplingRate=1.0, learningOffset=1.0)
+    model = learner.fit(weighed)
+    names = _topic_names(model.topicsMatrix().toArray(), spellings)
+    mix = vector_to_array(F.col("topicDistribution")).alias("mix")
+    mixes = model.transform(weighed).select("order_id", mix)
     mean_mix = F.array(*(F.avg(F.col("mix")[topic]) for topic in range(topics)))
     return (
         spread_join(mixes, order_sellers(raw_items), "order_id")
@@ -108,9 +107,20 @@ def _hashed(reviews: DataFrame) -> DataFrame:
     return hasher.transform(reviews)
 
 
-def _vocabulary(complaints: DataFrame, count: int) -> list[str]:
-    """The most used words among those that recur without being everywhere."""
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), HASHED_WORDS).cast("string")
+
+
+def _used_buckets(complaints: DataFrame) -> list[Row]:
+    """Each bucket with its commonest word and its complaints: at most ``HASHED_WORDS`` rows."""
     used = complaints.select(F.explode(F.array_distinct("words")).alias("word"))
-    usage = used.groupBy("word").count()
-    telling = usage.where(F.col("count").between(2, max(10, COMMON_WORD_SHARE * count)))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    buckets = used.groupBy("word").count().groupBy(_bucket(F.col("word")))
+    return sorted(buckets.agg(F.max_by("word", F.struct("count", "word")), F.sum("count")).collect())
+
+
+def _topic_names(weights: np.ndarray, spellings: Sequence[str]) -> list[str]:
+    """Each topic's words that are both frequent in it and rare in the others."""
+    shares = weights / weights.sum(axis=0)
+    scores = shares * (np.log(shares) - np.log(shares).mean(axis=1, keepdims=True) + 1e-9)
+    leading = np.argsort(-scores, axis=0, kind="stable")[:TOPIC_TERMS]
+    return [" ".join(spellings[place] for place in topic) for topic in leading.T]

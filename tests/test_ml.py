@@ -5,10 +5,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from sellerhouse.ml import queries, reviews
+from sellerhouse.ml import delivery, queries, reviews
+from sellerhouse.model.tables import open_tables
 from sellerhouse.schemas import EXTRACTS
 from tests.brute_force import area_under_roc
-from tests.small_shop import SMALL_TABLES, item
+from tests.small_shop import SMALL_TABLES, item, order
 from tests.support import assert_rows, frame, sql_rows, write_inputs
 
 OUTCOMES = """-- uses: merged_orders
@@ -66,6 +67,37 @@ def test_promise(spark, source, sample):
         assert loss(promised) < 0.85 * loss(one_for_all)
 
 
+def test_promises_hold_when_deliveries_take_months(spark, sample, tmp_path):
+    slower = """SELECT * REPLACE (
+        order_delivered_customer_date + INTERVAL 80 DAY AS order_delivered_customer_date,
+        order_estimated_delivery_date + INTERVAL 80 DAY AS order_estimated_delivery_date
+    ) FROM raw_orders"""
+    promises = queries.delivery_promise_model(spark, altered(sample, tmp_path, raw_orders=slower))
+    took, promised = np.array([row[1:] for row in promises.dropna().collect()]).T
+    assert 0.84 <= (took <= promised).mean() <= 0.97
+
+
+def test_a_slow_seller_on_the_second_line_raises_the_risk(spark, sample, tmp_path):
+    queries.late_delivery_risk(spark, sample, str(tmp_path))
+    (quick,), *_, (slow,) = sql_rows(
+        sample,
+        """-- uses: order_lines, one_row_per_seller
+        SELECT seller_id FROM order_lines JOIN one_row_per_seller USING (seller_id)
+        WHERE purchase_date < '2018-04-01' AND seller_state = 'SP' GROUP BY ALL
+        HAVING count(DISTINCT order_id) >= 15 ORDER BY avg(fulfillment_days)""",
+    )
+    tables, seconds = open_tables(spark, sample), {"brisk": quick, "held up": slow}
+    orders = [order(name, bought="07-01", promised="07-20") for name in seconds]
+    items = [item(name, 1, seller=quick) for name in seconds]
+    items += [item(name, 2, seller=seller) for name, seller in seconds.items()]
+    tables["raw_orders"] = frame(spark, "raw_orders", orders)
+    tables["raw_order_items"] = frame(spark, "raw_order_items", items)
+    inputs = ["merged_orders", "raw_order_items", "dim_seller", "dim_customer", "raw_products"]
+    features = delivery.order_features(*tables.pick(inputs).values())
+    risks = dict(delivery.score_late_risk(features, str(tmp_path)).drop("is_late").collect())
+    assert risks["held up"] > 1.5 * risks["brisk"]
+
+
 def test_low_review_classifier(spark, source, sample):
     scored = queries.low_review_classifier(spark, source).collect()
     recent = """SELECT review_id, order_id, review_score <= 2 FROM raw_reviews
@@ -76,7 +108,8 @@ def test_low_review_classifier(spark, source, sample):
         assert area_under_roc(row[2:] for row in scored) > 0.8
 
 
-def test_topics_separate_sellers_with_different_complaints(spark):
+@pytest.mark.parametrize("count", [24, 48, 2400])
+def test_topics_separate_sellers_with_different_complaints(spark, count):
     # Made-up complaints: one seller's parcels are late and the other's are broken.
     themes = {
         "slow": "late waiting weeks delayed tracking never".split(),
@@ -84,7 +117,7 @@ def test_topics_separate_sellers_with_different_complaints(spark):
     }
     complaints, items = [], []
     for seller, vocabulary in themes.items():
-        for n in range(12):
+        for n in range(count // 2):
             text = " ".join((vocabulary * 2)[n % 6 :][:4])
             complaints.append((f"r{n}", f"{seller}{n}", 1, text, None, None))
             items.append(item(f"{seller}{n}", seller=seller))
@@ -96,9 +129,14 @@ def test_topics_separate_sellers_with_different_complaints(spark):
     }
 
 
-def test_topic_shares_add_up_for_every_seller(spark, source):
+def test_topic_shares_add_up_for_every_seller_with_a_complaint(spark, source, empty):
     totals = queries.review_complaint_topics(spark, source).groupBy("seller_id").sum("topic_share")
-    assert all(total == pytest.approx(1) for _, total in totals.collect())
+    blamed = r"""SELECT DISTINCT seller_id, 1 FROM raw_reviews JOIN raw_order_items USING (order_id)
+        WHERE review_score <= 2 AND seller_id IS NOT NULL
+          AND regexp_matches(review_comment_message, '[\pL\pM\pN\p{So}]')"""
+    expected = sql_rows(source, blamed)
+    assert expected or source == empty
+    assert_rows(totals, expected)
 
 
 def expected_freight(source):
