@@ -43,6 +43,15 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether a line closes all its quotes and means the same wherever a reader starts.
+
+    A lone carriage return, a byte-order mark and a line of blanks all depend on that.
+    """
+    field = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
+    return matches(line, rf"(?!\x{{FEFF}}|[\x00- ]*+\z){field}(?:,{field})*+\r?")
+
+
 def unquote(field: Column) -> Column:
     """The text that a written field stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

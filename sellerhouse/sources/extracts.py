@@ -1,18 +1,25 @@
 """Full extracts from other systems, as headered CSV or Parquet, bound by column name."""
 
 import csv
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 from itertools import starmap
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sellerhouse.functions.csv_text import DUMP_FORMATS, inferred_type, type_evidence, typed
+from sellerhouse.functions.csv_text import (
+    DUMP_FORMATS,
+    inferred_type,
+    is_whole_record,
+    type_evidence,
+    typed,
+)
 from sellerhouse.schemas import EXTRACTS
 from sellerhouse.session import for_each
-from sellerhouse.sources import large_csv
 from sellerhouse.sources.parquet import table_path
 
 FILE_FORMATS = ("parquet", "csv")
@@ -25,7 +32,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _STRICT_READING = {
-    "multiLine": True,
     "enforceSchema": False,
     "mode": "FAILFAST",
     # The default is NUL, which the reader then drops from quoted text.
@@ -33,27 +39,36 @@ _STRICT_READING = {
 }
 
 
+class _Layout(NamedTuple):
+    """What files must share to be read together. The header keeps any carriage return."""
+
+    header: str
+    spans_lines: bool
+
+
 def read_extracts(
     spark: SparkSession,
     folder: str,
     file_format: str = "parquet",
     file_names: Mapping[str, str] | None = None,
-    mixed_layouts: bool = False,
+    infer_types: bool = False,
 ) -> dict[str, DataFrame]:
     """Open the eight extracts with their declared types, failing early on a missing column.
 
     Parquet lies at ``<folder>/<table>.parquet`` and CSV in ``<folder>/<table>/``, unless
-    ``file_names`` gives a table another file, folder or pattern within ``folder``. Set
-    ``mixed_layouts`` if the CSV files of one table differ in their headers.
+    ``file_names`` gives a table another file, folder or pattern within ``folder``. With
+    ``infer_types``, CSV columns get the types that their values suggest instead.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
+    if infer_types and file_format != "csv":
+        raise ValueError("types can be inferred only from CSV")
     renamed = {name: f"{folder}/{file}" for name, file in (file_names or {}).items()}
 
     def read(name: str) -> DataFrame:
         if file_format == "csv":
             path = renamed.get(name, f"{folder}/{name}")
-            return read_csv(spark, path, EXTRACTS[name], mixed_layouts)
+            return (infer_csv if infer_types else read_csv)(spark, path, EXTRACTS[name])
         return read_parquet(spark, renamed.get(name, table_path(folder, name)), EXTRACTS[name])
 
     return for_each(spark, EXTRACTS, read)
@@ -61,8 +76,12 @@ def read_extracts(
 
 def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Open Parquet files with the declared columns first, in their declared types."""
-    rows = spark.read.parquet(path)
-    unknown = _check_header(rows.columns, columns, path)
+    return conformed(spark.read.parquet(path), columns, path)
+
+
+def conformed(rows: DataFrame, columns: Mapping[str, str], origin: str) -> DataFrame:
+    """The declared columns first and converted. A value that can't be fails the job."""
+    unknown = _check_header(rows.columns, columns, origin)
     declared = [
         _or_fail(F.col(name).try_cast(sql_type), name, sql_type)
         if (name, sql_type) not in rows.dtypes
@@ -72,45 +91,33 @@ def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
     return rows.select(*declared, *map(_column, unknown))
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str],
-    mixed_layouts: bool = False,
-    split_files: bool | None = None,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Open headered CSV files: declared columns typed and first, unknown ones after them as text.
 
     A missing column raises ``ValueError`` at once. A value that does not fit its type or a record
     of the wrong width fails the job that reads it. Empty fields are null.
 
-    The files of one export share a header, so one is read and a file that differs fails the job.
-    With ``mixed_layouts`` each file is bound by its own header, at the price of one more scan.
-    With ``split_files`` they are bound that way too, and each is shared among many tasks. By
-    default that happens when one file is so large that it would hold up the job.
+    Each file is bound by its own header and line end, which one scan finds beforehand. Many tasks
+    share a file in which every line is a record. One with a quoted line break is read by one task.
     """
-    if split_files is None:
-        split_files = large_csv.has_dominant_file(spark, path)
-    find_layouts = _layout_of_each_file if mixed_layouts or split_files else _shared_layout
-    read_fields = large_csv.read_fields if split_files else _read_fields
-    parts = []
-    for header_line, files in find_layouts(spark, path).items():
-        names = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
+    layouts, parts = _files_by_layout(spark, path), []
+    for layout, files in layouts.items():
+        names = next(csv.reader([layout.header.removeprefix("\N{BYTE ORDER MARK}")]))
         unknown = _check_header(names, columns, files[0])
-        text = read_fields(spark, files, header_line, names)
+        text = _read_fields(spark, files if len(layouts) > 1 else [path], layout, names)
         parts.append(text.select(*starmap(_parsed, columns.items()), *map(_column, unknown)))
     if not parts:
         raise ValueError(f"{path} has no header")
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def infer_csv(spark: SparkSession, path: str) -> DataFrame:
+def infer_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """Open headered CSV files with types inferred from all of their values.
 
     Unlike Spark's own inference, this leaves codes with leading zeros, such as zip prefixes, as
     text.
     """
-    text = read_csv(spark, path, {})
+    text = read_csv(spark, path, dict.fromkeys(required, "string"))
     values = text.select(F.posexplode(F.array(*map(_column, text.columns))).alias("place", "value"))
     evidence = values.groupBy("place").agg(*type_evidence(F.col("value")))
     types = dict(evidence.select("place", inferred_type("timestamp_ntz")).collect())
@@ -121,42 +128,41 @@ def infer_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*columns)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, time_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> None:
     """Write headered UTF-8 CSV files that ``read_csv`` reads back without loss."""
-    rows.write.mode("overwrite").options(
-        **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(path)
-
-
-def _shared_layout(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    header = _opening_lines(spark, path).first()
-    return {header.line: [path]} if header else {}
-
-
-def _layout_of_each_file(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    lines = _opening_lines(spark, path).withColumn("place", F.monotonically_increasing_id())
-    headers = lines.groupBy("file").agg(F.min_by("line", "place").alias("line"))
-    return dict(sorted(headers.groupBy("line").agg(F.collect_list("file")).collect()))
-
-
-def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of each file's first block, in order and with any carriage return kept."""
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return (
-        spark.read.text(path, lineSep="\n")
-        .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
-        .select(file.alias("file"), F.col("value").alias("line"))
+    rows.write.mode("overwrite").options(**_DIALECT, timestampNTZFormat=time_format).csv(path)
+
+
+def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """One row per file comes back, which is what Spark's own listing of them holds too."""
+    file = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    is_opening = F.col("_metadata.file_block_start") == 0
+    lines = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r"))
+    described = (
+        lines.withColumn("place", F.when(is_opening, F.monotonically_increasing_id()))
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        # With a set among the aggregates, Spark hashes the lines instead of sorting them.
+        .agg(
+            F.min_by("value", "place").alias("header"),
+            F.collect_set(is_whole_record(F.col("value"))).alias("whole"),
+        )
+        .where(F.isnotnull("header"))
+        .select(file, "header", F.array_contains("whole", False))
     )
+    layouts = defaultdict(list)
+    for name, *layout in sorted(described.collect()):
+        layouts[_Layout(*layout)].append(name)
+    return layouts
 
 
 def _read_fields(
-    spark: SparkSession, files: list[str], header_line: str, names: list[str]
+    spark: SparkSession, files: list[str], layout: _Layout, names: list[str]
 ) -> DataFrame:
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-    if header_line.endswith("\r"):
+    if layout.spans_lines and layout.header.endswith("\r"):
         # Left to detect CRLF by itself, the reader would also rewrite it inside quoted text.
         reader = reader.option("lineSep", "\r\n")
-    return reader.csv(files, **_DIALECT, **_STRICT_READING)
+    return reader.csv(files, multiLine=layout.spans_lines, **_DIALECT, **_STRICT_READING)
 
 
 def _parsed(name: str, sql_type: str) -> Column:

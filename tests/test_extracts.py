@@ -5,25 +5,21 @@ from decimal import Decimal
 from functools import partial
 
 import pytest
-from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from sellerhouse.schemas import ddl
-from sellerhouse.sources import large_csv
 from sellerhouse.sources.extracts import infer_csv, read_csv, read_parquet, write_csv
 from tests.odd_shop import random_texts
-from tests.support import AS_IF_LARGE, assert_rows, frame, settings
+from tests.support import assert_rows, frame, settings
 
 COLUMNS = {"zip": "string", "price": "decimal(10,2)"}
 
 
-@pytest.fixture(params=["one task per file", "many tasks per file"])
+@pytest.fixture(params=["128m", "4k"])
 def read(request, spark):
-    """Both ways of reading, which must agree."""
-    if request.param == "one task per file":
+    """Reading with blocks that are larger and smaller than the files, which must agree."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
         yield partial(read_csv, spark)
-    else:
-        with settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "4k"}):
-            yield partial(read_csv, spark, split_files=True)
 
 
 @pytest.fixture
@@ -76,22 +72,34 @@ def test_a_record_of_the_wrong_width_fails_the_read(read, folder_with, record):
         read(folder_with(f"zip,price\n{record}\n"), COLUMNS).collect()
 
 
-def test_files_of_different_layout_are_never_bound_by_position(spark, folder_with):
-    folder = folder_with("zip,price\n1,2\n", "price,zip,new\r\n3,4,x\r\n")
-    with pytest.raises(Exception, match="CSV header"):
-        read_csv(spark, folder, COLUMNS).collect()
-    mixed = read_csv(spark, folder, COLUMNS, mixed_layouts=True)
-    assert_rows(mixed, [("1", 2, None), ("4", 3, "x")])
-
-
-def test_only_a_file_that_would_hold_up_the_job_is_split(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_csv, "LARGE_FILE_BYTES", 100)
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 10)
-    verdicts = []
-    for number, size in enumerate([50, 1000, 1000, 1000]):
-        (tmp_path / f"{number}.csv").write_bytes(b"x" * size)
-        verdicts.append(large_csv.has_dominant_file(spark, str(tmp_path)))
-    assert verdicts == [False, True, True, False]
+def test_files_of_different_layout_are_never_bound_by_position(read, folder_with):
+    folder = folder_with("zip,price\n1,2\n", "price,zip,new\r\n3,4,x\r\n", "")
+    assert_rows(read(folder, COLUMNS), [("1", 2, None), ("4", 3, "x")])
+
+
+@pytest.mark.parametrize(
+    ("texts", "rows"),
+    [
+        (["a,b\na,b\n1,2\n"], [("a", "b"), ("1", "2")]),
+        (['a,b\na,b\n1,"\n"\n'], [("a", "b"), ("1", "\n")]),
+        (['a,b\n1,5" tv\n2,x\n'], [("1", '5" tv'), ("2", "x")]),
+        (['a,b\n1,5" tv\n2,"\n"\n'], [("1", '5" tv'), ("2", "\n")]),
+        (["a,b\r\n1,x\r\n", "a,b\n2,y\n"], [("1", "x"), ("2", "y")]),
+        (["a,b\n1,x\n", 'a,b\r\n2,"y\r\nz"\r\n'], [("1", "x"), ("2", "y\r\nz")]),
+    ],
+)
+def test_no_row_is_lost_or_altered(spark, folder_with, texts, rows):
+    assert_rows(read_csv(spark, folder_with(*texts), {"a": "string", "b": "string"}), rows)
+
+
+def test_a_file_without_quoted_line_breaks_is_shared_among_tasks(spark, tmp_path):
+    texts = [text for text in random_texts(9000) if not set(text) & set("\r\n\N{BYTE ORDER MARK}")]
+    rows = list(zip(texts, reversed(texts), strict=True))
+    write_csv(frame(spark, "a string, b string", rows).coalesce(1), str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        read = read_csv(spark, str(tmp_path), {})
+        assert_rows(read, rows)
+        assert read.select(F.spark_partition_id()).distinct().count() > 5
 
 
 def test_inference_keeps_leading_zeros(spark, folder_with):
