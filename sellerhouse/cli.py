@@ -1,4 +1,8 @@
-"""Build, load and query the marketplace warehouse. Results are printed as JSON lines."""
+"""Build, load and query the marketplace warehouse. Results are printed as JSON lines.
+
+STAGING is a staging area or a folder of plain Parquet tables. TABLES may also be a loaded warehouse,
+given by its location or database name.
+"""
 
 import argparse
 import inspect
@@ -10,7 +14,9 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from sellerhouse.incremental import compaction
 from sellerhouse.model.tables import MART, MART_INPUTS, STAGED_TABLES
+from sellerhouse.operators.rows import row_counts
 from sellerhouse.plans import build, refresh
 from sellerhouse.registry import all_queries
 from sellerhouse.reports import fulfillment, sales, sellers
@@ -20,7 +26,9 @@ from sellerhouse.sources.landing import read_landing_folder
 from sellerhouse.sources.parquet import register_views
 from sellerhouse.sources.snapshot import IncompleteSnapshot, Snapshot
 from sellerhouse.warehouse import load
-from sellerhouse.warehouse.catalog import Warehouse
+from sellerhouse.warehouse.catalog import Warehouse, find_warehouse, open_warehouse
+from sellerhouse.warehouse.diff import compare_tables
+from sellerhouse.warehouse.staged import open_staged
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -50,26 +58,24 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         resume=args.resume,
         file_format=args.format,
         file_names=dict(args.file),
-        mixed_layouts=args.mixed_layouts,
+        infer_types=args.infer_types,
     )
 
 
 def _mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the seller mart to a staged star, and print the headline figures."""
     build.build_mart(spark, args.staging)
-    staged = Snapshot(spark, args.staging).tables()
-    return sales.headline_kpis(*(staged[name] for name in MART_INPUTS))
+    return sales.headline_kpis(*open_staged(spark, args.staging, MART_INPUTS).values())
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the staged tables into the typed warehouse, and check the counts."""
-    staging = Snapshot(spark, args.staging)
-    staged = {name: rows for name, rows in staging.tables().items() if name in STAGED_TABLES}
+    """Load all nine staged tables into the typed warehouse, and check the counts."""
+    staged = open_staged(spark, args.staging, STAGED_TABLES)
     warehouse = _warehouse(spark, args)
     if not args.quarantine:
         return load.load_whole_tables(warehouse, staged, args.append)
     load.load_fitting_rows(warehouse, staged, args.quarantine, args.append)
-    return load.reconcile(warehouse.tables(staged), staging.row_counts())
+    return load.reconcile(warehouse.tables(staged), dict(row_counts(staged).collect()))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -81,12 +87,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _top(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the best sellers by a measure."""
-    return sellers.top_sellers(_staged(spark, args, MART), args.limit, args.sort_by)
+    return sellers.top_sellers(_open(spark, args, MART)[MART], args.limit, args.sort_by)
 
 
 def _seller(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show one seller's KPIs."""
-    detail = sellers.seller_detail(_staged(spark, args, MART), args.seller_id)
+    detail = sellers.seller_detail(_open(spark, args, MART)[MART], args.seller_id)
     if detail.isEmpty():
         raise LookupError(f"the mart has no seller {args.seller_id!r}")
     return detail
@@ -94,22 +100,33 @@ def _seller(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _fulfillment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the on-time rate and mean delay, overall or for a seller state."""
-    lines, known = _staged(spark, args, "fact_order_items"), _staged(spark, args, "dim_seller")
+    lines, known = _open(spark, args, "fact_order_items", "dim_seller").values()
     return fulfillment.fulfillment_summary(lines, known, args.state)
 
 
 def _revenue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show revenue per seller for the purchase dates FIRST to LAST."""
     first, last = date.fromisoformat(args.first), date.fromisoformat(args.last)
-    return sales.revenue_in_range(_staged(spark, args, "fact_order_items"), first, last)
+    [lines] = _open(spark, args, "fact_order_items").values()
+    return sales.revenue_in_range(lines, first, last)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL on the tables of a staging area or snapshot."""
-    register_views(Snapshot(spark, args.staging).tables())
+    """Run Spark SQL on the tables."""
+    register_views(_open(spark, args))
     return spark.sql(args.statement)
 
 
+def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the keys whose rows differ between two loaded warehouses."""
+    return compare_tables(*(open_warehouse(spark, name).tables() for name in (args.old, args.new)))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite the fragmented months of a line fact that takes appends."""
+    return compaction.compact_and_report(compaction.MonthlyLines(spark, args.folder), args.file_bytes)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of input tables."""
     queries = all_queries()
@@ -123,11 +140,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return query(spark, args.source, target=args.target)
 
 
-def _staged(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
-    tables = Snapshot(spark, args.staging).tables()
-    if name not in tables:
-        raise LookupError(f"{args.staging} has no table {name}")
-    return tables[name]
+def _open(spark: SparkSession, args: argparse.Namespace, *names: str) -> dict[str, DataFrame]:
+    """The named tables, or all. During a rebuild, reports go on reading the build before it."""
+    if warehouse := find_warehouse(spark, args.tables):
+        return warehouse.tables(names or STAGED_TABLES)
+    snapshot = Snapshot(spark, args.tables)
+    if snapshot.exists():
+        return {name: snapshot.table(name) for name in names or snapshot.manifest()}
+    return open_staged(spark, args.tables, names)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -162,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         help="read an extract from this file or folder within SOURCE",
     )
     building.add_argument(
-        "--mixed-layouts", action="store_true", help="bind each CSV file by its own header"
+        "--infer-types", action="store_true", help="type CSV columns by their values"
     )
     building.add_argument("--resume", action="store_true", help="finish a build that stopped")
     add(_mart, "staging")
@@ -172,13 +192,15 @@ def _parser() -> argparse.ArgumentParser:
     for options in (loading, add(_refresh, "landing", "target", "location")):
         options.add_argument("--database", default="marketplace")
         options.add_argument("--buckets", type=int, help="buckets per fact in a new warehouse")
-    ranking = add(_top, "staging")
+    ranking = add(_top, "tables")
     ranking.add_argument("--limit", type=int, default=sellers.DEFAULT_LIMIT)
     ranking.add_argument("--sort-by", default=sellers.DEFAULT_MEASURE)
-    add(_seller, "staging", "seller_id")
-    add(_fulfillment, "staging").add_argument("--state")
-    add(_revenue, "staging", "first", "last")
-    add(_sql, "staging", "statement")
+    add(_seller, "tables", "seller_id")
+    add(_fulfillment, "tables").add_argument("--state")
+    add(_revenue, "tables", "first", "last")
+    add(_sql, "tables", "statement")
+    add(_diff, "old", "new")
+    add(_compact, "folder").add_argument("--file-bytes", type=int, default=compaction.FILE_BYTES)
     querying = add(_query, "name", "source")
     querying.add_argument("--target", help="folder for the tables or models that the query stores")
     querying.epilog = "queries:\n" + "\n".join(

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from sellerhouse.model.star import fact_orders
 from sellerhouse.operators.joins import having_key_in, lacking_key_in
-from sellerhouse.operators.ordered import group_sum, max_before, sum_before, with_running
+from sellerhouse.operators.ordered import (
+    group_sum,
+    max_before,
+    next_value,
+    sum_before,
+    with_running,
+)
 from sellerhouse.operators.rows import greatest_per_key
 from sellerhouse.schemas import INPUTS, ORDER_COLUMNS
 from sellerhouse.sources.versioned import VersionedTable
@@ -72,20 +78,14 @@ def status_history(updates: DataFrame) -> DataFrame:
         ["order_id"],
         ["place"],
         earlier=sum_before(one),
+        following=next_value(F.struct("place", "changed_at")),
     )
-    ends = starts.select("order_id", "earlier", "changed_at", "place").toDF(
-        "order_id", "version", "valid_to", "next_place"
-    )
-    return (
-        starts.withColumn("version", F.col("earlier") + 1)
-        .join(ends, ["order_id", "version"], "left")
-        .select(
-            "order_id",
-            F.col("version").cast("int"),
-            "order_status",
-            F.col("changed_at").alias("valid_from"),
-            "valid_to",
-            F.isnull("next_place").alias("is_current"),
-            (F.coalesce("next_place", "entries") - F.col("place")).alias("update_count"),
-        )
+    return starts.select(
+        "order_id",
+        (F.col("earlier") + 1).cast("int").alias("version"),
+        "order_status",
+        F.col("changed_at").alias("valid_from"),
+        F.col("following.changed_at").alias("valid_to"),
+        F.isnull("following").alias("is_current"),
+        (F.coalesce("following.place", "entries") - F.col("place")).alias("update_count"),
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.measures import MONEY, money_mean, money_sum
+from sellerhouse.model.parcels import order_sums, parcels_from_items, parcels_of
 from sellerhouse.model.star import with_review_score, with_seller_place
-from sellerhouse.operators.joins import replicated, spread_join
+from sellerhouse.operators.joins import replicated
 
 MART_KEY = ("seller_id", "seller_state", "seller_city")
 MART_MEASURES = (
@@ -28,34 +29,15 @@ def seller_kpis(lines: DataFrame, sellers: DataFrame, reviews: DataFrame) -> Dat
     seller before they meet the dimension. A dominant seller is therefore never a join key, and
     counting distinct orders needs no pass of its own.
     """
-    parcels = lines.groupBy("order_id", "seller_id").agg(
-        F.count("*").alias("lines"),
-        F.sum("item_total").alias("revenue"),
-        F.sum("price").alias("price_sum"),
-        F.count("price").alias("priced_lines"),
-        F.count_if("delivered_on_time").alias("on_time_lines"),
-        F.sum("delivery_delay_days").alias("delay_sum"),
-        F.count("delivery_delay_days").alias("delay_lines"),
-    )
-    score, weight = F.col("review_score"), F.col("lines")
-    scored_lines = F.sum(F.when(score.isNotNull(), weight))
-    per_seller = (
-        with_review_score(parcels, reviews)
-        .groupBy("seller_id")
-        .agg(
-            F.count("order_id").alias("order_count"),
-            money_sum("revenue").alias("revenue"),
-            money_mean(F.sum("price_sum"), F.sum("priced_lines")).alias("avg_item_price"),
-            (F.sum("on_time_lines") / F.sum("lines")).alias("on_time_rate"),
-            F.try_divide(F.sum("delay_sum"), F.sum("delay_lines")).alias("avg_delay_days"),
-            F.try_divide(F.sum(score * weight), scored_lines).alias("avg_review_score"),
-        )
-    )
-    return (
-        spread_join(per_seller, seller_addresses(sellers), "seller_id")
-        .withColumn("total_revenue", (F.col("revenue") * F.col("copies")).cast(MONEY))
-        .select(*MART_KEY, *MART_MEASURES)
-    )
+    return _per_seller(with_review_score(parcels_of(lines), reviews), sellers)
+
+
+def seller_kpis_from_items(
+    raw_items: DataFrame, orders: DataFrame, sellers: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """``seller_kpis`` where no line fact is stored. Items meet orders and reviews in one join."""
+    scored = order_sums(orders).join(reviews.select("order_id", "review_score"), "order_id", "left")
+    return _per_seller(parcels_from_items(raw_items, scored), sellers)
 
 
 def seller_addresses(sellers: DataFrame) -> DataFrame:
@@ -84,3 +66,21 @@ def enriched_lines(
         "delivered_on_time",
         "review_score",
     )
+
+
+def _per_seller(scored_parcels: DataFrame, sellers: DataFrame) -> DataFrame:
+    score, weight = F.col("review_score"), F.col("lines")
+    scored_lines = F.sum(F.when(score.isNotNull(), weight))
+    totals = scored_parcels.groupBy("seller_id").agg(
+        F.count("order_id").alias("order_count"),
+        money_sum("revenue").alias("revenue"),
+        money_mean(F.sum("price_sum"), F.sum("priced_lines")).alias("avg_item_price"),
+        (F.sum("on_time_lines") / F.sum("lines")).alias("on_time_rate"),
+        F.try_divide(F.sum("delay_sum"), F.sum("delay_lines")).alias("avg_delay_days"),
+        F.try_divide(F.sum(score * weight), scored_lines).alias("avg_review_score"),
+    )
+    return (
+        totals.join(seller_addresses(sellers), "seller_id")
+        .withColumn("total_revenue", (F.col("revenue") * F.col("copies")).cast(MONEY))
+        .select(*MART_KEY, *MART_MEASURES)
+    )

@@ -6,7 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerhouse.model import entities, mart, star
+from sellerhouse.schemas import INPUTS
+from sellerhouse.sources.extracts import conformed
 from sellerhouse.sources.parquet import read_input
+from sellerhouse.sources.snapshot import Snapshot
 
 STAR_TABLES = (
     "dim_seller",
@@ -31,7 +34,10 @@ _RECIPES = {
     "fact_order_items": (star.fact_order_items, ["raw_order_items", "fact_orders"]),
     "fact_reviews": (star.fact_reviews, ["raw_reviews"]),
     "fact_payments": (star.fact_payments, ["raw_payments"]),
-    MART: (mart.seller_kpis, MART_INPUTS),
+    MART: (
+        mart.seller_kpis_from_items,
+        ["raw_order_items", "fact_orders", "dim_seller", "fact_reviews"],
+    ),
     "order_lines": (star.order_lines, ["raw_order_items", "fact_orders"]),
     "merged_orders": (entities.merged_orders, ["raw_orders"]),
     "seller_orders": (entities.seller_orders, ["raw_order_items", "merged_orders"]),
@@ -62,5 +68,10 @@ class Tables(dict[str, DataFrame]):
 
 
 def open_tables(spark: SparkSession, source: str) -> Tables:
-    """All tables over a folder of typed Parquet inputs."""
-    return Tables(partial(read_input, spark, source))
+    """All tables over a folder of typed Parquet inputs, or over the raw tables of a snapshot."""
+    snapshot = Snapshot(spark, source)
+
+    def restored(name: str) -> DataFrame:
+        return conformed(snapshot.table(name), INPUTS[name], name).select(*INPUTS[name])
+
+    return Tables(restored if snapshot.exists() else partial(read_input, spark, source))

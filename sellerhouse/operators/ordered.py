@@ -18,7 +18,7 @@ from sellerhouse.sources.parquet import pin
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the earlier rows of a row's group, or over the whole group.
+    """An aggregate over a ``frame`` of a row's group: by default its earlier rows.
 
     ``combine`` takes the carry from other slices and the aggregate within the row's own slice.
     """
@@ -26,12 +26,11 @@ class Running:
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    whole_group: bool = False
+    frame: tuple[int, int] = (Window.unboundedPreceding, -1)
 
     def over(self, value: Column, window: WindowSpec) -> Column:
         """Apply the aggregate to ``value`` within an ordered window."""
-        last_row = Window.unboundedFollowing if self.whole_group else -1
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+        return self.aggregate(value).over(window.rowsBetween(*self.frame))
 
 
 def sum_before(value: Column) -> Running:
@@ -46,7 +45,12 @@ def max_before(value: Column) -> Running:
 
 def group_sum(value: Column) -> Running:
     """Sum over all rows of the group. Where there is a carry, it already includes this slice."""
-    return Running(value, F.sum, F.coalesce, whole_group=True)
+    return Running(value, F.sum, F.coalesce, (Window.unboundedPreceding, Window.unboundedFollowing))
+
+
+def next_value(value: Column) -> Running:
+    """The next row's value of something that rises along the group; null for its last row."""
+    return Running(value, F.min, F.least, (1, 1))
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -11,9 +11,13 @@ from sellerhouse.model.mart import seller_kpis
 from sellerhouse.model.tables import MART, MART_INPUTS, STAR_TABLES, Tables
 from sellerhouse.operators.rows import stack_labelled
 from sellerhouse.quality.keys import build_report
-from sellerhouse.sources.extracts import read_extracts
+from sellerhouse.schemas import EXTRACTS
+from sellerhouse.sources.extracts import conformed, read_extracts
 from sellerhouse.sources.parquet import write_table, write_tables
 from sellerhouse.sources.snapshot import Snapshot
+from sellerhouse.warehouse.catalog import Warehouse
+from sellerhouse.warehouse.load import load_fitting_rows
+from sellerhouse.warehouse.staged import open_staged
 
 MONEY_COLUMNS = {
     "fact_order_items": "item_total",
@@ -39,20 +43,36 @@ def build_star(
     and no table is written twice. The extracts are parsed once; the star and the audit read the
     stored copies. Findings never stop the run. With ``resume``, a build that stopped midway
     writes only the tables it still lacks. ``read_options`` are those of ``read_extracts``.
+
+    With ``infer_types`` the raw tables are stored as inferred. The star inherits those types,
+    except for what it joins on or computes with, which gets its declared type.
     """
     extracts = read_extracts(spark, source, **read_options)
     snapshot = Snapshot(spark, f"{target}/staging")
     snapshot.begin(resume)
     raw = snapshot.add(extracts, extracts)
-    star = snapshot.add(Tables(raw.__getitem__), STAR_TABLES)
+    star = snapshot.add(Tables(lambda name: _fit_for_star(name, raw[name])), STAR_TABLES)
     snapshot.finish()
-    return write_table(build_report(raw | star), target, "build_report")
+    return write_table(build_report(raw | star, snapshot.row_counts()), target, "build_report")
 
 
 def build_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the seller mart from a staged star and store it there, in place of an earlier one."""
-    staging = Snapshot(spark, folder)
-    return staging.replace(MART, _mart_of(staging.tables()))
+    """Build the seller mart from a staged star and store it there, in place of an earlier one.
+
+    The star may also be plain Parquet from another tool, and the mart is then written likewise.
+    """
+    staging, mart = Snapshot(spark, folder), _mart_of(open_staged(spark, folder, MART_INPUTS))
+    return staging.replace(MART, mart) if staging.exists() else write_table(mart, folder, MART)
+
+
+def take_over(warehouse: Warehouse, source: str, target: str) -> dict[str, DataFrame]:
+    """Load a star that another tool staged, with its mart, and return the rows that did not fit.
+
+    ``source`` is only read. The mart and the quarantine go to ``target``.
+    """
+    star = open_staged(warehouse.spark, source, STAR_TABLES)
+    mart = write_table(_mart_of(star), target, MART)
+    return load_fitting_rows(warehouse, star | {MART: mart}, f"{target}/quarantine")
 
 
 def stage(spark: SparkSession, tables: Tables, folder: str, resume: bool = False) -> Snapshot:
@@ -86,3 +106,12 @@ def summarise_staging(staging: Snapshot) -> DataFrame:
 
 def _mart_of(star: Mapping[str, DataFrame]) -> DataFrame:
     return seller_kpis(*(star[name] for name in MART_INPUTS))
+
+
+def _fit_for_star(name: str, rows: DataFrame) -> DataFrame:
+    needed = {
+        column: sql_type
+        for column, sql_type in EXTRACTS[name].items()
+        if sql_type != "string" or column.endswith("_id") or "category" in column
+    }
+    return conformed(rows, needed, name)

@@ -1,36 +1,105 @@
-"""From the order change feed to the stored order fact, line fact and mart, kept in step."""
+"""From the change feed to the stored order fact, line fact and mart, kept in step."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sellerhouse.incremental.lines import line_table, restate_lines
-from sellerhouse.incremental.mart import mart_table, refresh_sellers
-from sellerhouse.incremental.orders import order_table, pending_changes, store_orders
+from sellerhouse.incremental.changes import ITEMS, ORDERS, unchanged
+from sellerhouse.incremental.lines import line_table
+from sellerhouse.incremental.mart import mart_table
+from sellerhouse.incremental.orders import order_table
 from sellerhouse.model.mart import seller_kpis
-from sellerhouse.model.tables import Tables
+from sellerhouse.model.star import fact_order_items, fact_orders
+from sellerhouse.model.tables import MART, Tables
 from sellerhouse.operators.joins import having_key_in
-from sellerhouse.sources.parquet import pin
+from sellerhouse.operators.rows import stack
+from sellerhouse.session import unique_name
+from sellerhouse.sources.journal import Journal
+from sellerhouse.sources.parquet import pin, read_table, write_table, write_tables
+from sellerhouse.sources.versioned import VersionedTable
 
 
-def store_changing_tables(tables: Tables, folder: str) -> None:
-    """Start the three tables from a full build."""
-    spark = tables["fact_orders"].sparkSession
-    store_orders(tables["fact_orders"], folder)
-    lines = line_table(spark, folder).overwrite(tables["fact_order_items"]).read()
-    mart = seller_kpis(lines, tables["dim_seller"], tables["fact_reviews"])
-    mart_table(spark, folder).overwrite(mart)
+class ChangingTables:
+    """Orders, items, lines and mart that equal a rebuild after every batch of the feed.
 
+    What a batch changes is recorded before any table is touched, and every step after that can be
+    repeated. A run that stops midway is therefore finished by the next one, before that looks at
+    its own batch. Removed orders and items leave a marker, so a late, older entry can't revive them.
+    """
 
-def apply_order_changes(tables: Tables, updates: DataFrame, folder: str) -> None:
-    """Carry one batch of the feed through all three, recomputing only sellers whose lines moved.
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._orders = order_table(spark, folder)
+        self._items = VersionedTable(spark, f"{folder}/order_items", ITEMS.keys)
+        self._lines = line_table(spark, folder)
+        self._mart = mart_table(spark, folder)
+        self._journal = Journal(spark, f"{folder}/_batches")
 
-    The order fact decides which changes are still pending, so it is merged last. A run that stops
-    earlier finds the same changes again, and repeating the steps before does no harm.
-    """
-    spark = updates.sparkSession
-    orders, lines = order_table(spark, folder), line_table(spark, folder)
-    changes = pin(pending_changes(orders.read(), updates))
-    restated = restate_lines(lines, tables["raw_order_items"], orders.read(), changes)
-    affected = having_key_in(lines.read(), restated, "seller_id")
-    mart = mart_table(spark, folder)
-    refresh_sellers(mart, affected, tables["dim_seller"], tables["fact_reviews"])
-    orders.merge(changes)
+    def start(self, tables: Tables) -> "ChangingTables":
+        """Begin anew from a full build."""
+        self._journal.append({"unfinished": None})
+        self._orders.overwrite(unchanged(tables["fact_orders"]))
+        self._items.overwrite(unchanged(tables["raw_order_items"]))
+        self._lines.overwrite(tables["fact_order_items"])
+        self._mart.overwrite(_mart_of(self._lines.read(), tables))
+        return self
+
+    def read(self) -> dict[str, DataFrame]:
+        """The current order fact, line fact and mart by name."""
+        return {
+            "fact_orders": _living(self._orders),
+            "fact_order_items": self._lines.read(),
+            MART: self._mart.read(),
+        }
+
+    def apply(self, batch: DataFrame, tables: Tables) -> None:
+        """Carry a batch of ``change_feed`` through. ``tables`` supplies sellers and reviews."""
+        self._finish(tables)
+        name = unique_name("batch")
+        pending = {
+            "orders": ORDERS.pending(self._orders.read(), batch),
+            "items": ITEMS.pending(self._items.read(), batch),
+        }
+        changes = write_tables(pending, f"{self._folder}/{name}")
+        # A seller who loses a line can be found only before the lines are rewritten.
+        lines = having_key_in(self._lines.read(), _order_ids(*changes.values()), "order_id")
+        write_table(lines.select("seller_id").distinct(), f"{self._folder}/{name}", "sellers")
+        self._journal.append({"unfinished": name})
+        self._finish(tables)
+
+    def _finish(self, tables: Tables) -> None:
+        name = (self._journal.latest() or {}).get("unfinished")
+        if name is None:
+            return
+        orders, items, sellers = (
+            read_table(self._spark, f"{self._folder}/{name}", part)
+            for part in ("orders", "items", "sellers")
+        )
+        self._orders.merge(fact_orders(orders, "as_of", "is_deleted"))
+        self._items.merge(items)
+
+        touched = pin(_order_ids(orders, items))
+        sides = (having_key_in(_living(t), touched, "order_id") for t in (self._items, self._orders))
+        lines = _replace(self._lines, touched, fact_order_items(*sides))
+        sellers = pin(sellers.union(lines.select("seller_id")).dropna().distinct())
+        their_lines = having_key_in(self._lines.read(), sellers, "seller_id")
+        _replace(self._mart, sellers, _mart_of(their_lines, tables))
+        self._journal.append({"unfinished": None})
+
+
+def _replace(table: VersionedTable, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Leave the given keys with just these rows, which for some keys are none."""
+    cleared = keys.withColumn("cleared", F.lit(True))
+    return table.merge(rows.unionByName(cleared, allowMissingColumns=True), F.col("cleared"))
+
+
+def _living(table: VersionedTable) -> DataFrame:
+    return table.read().where("NOT is_deleted").drop("as_of", "is_deleted")
+
+
+def _order_ids(*changes: DataFrame) -> DataFrame:
+    return stack(rows.select("order_id") for rows in changes).distinct()
+
+
+def _mart_of(lines: DataFrame, tables: Tables) -> DataFrame:
+    return seller_kpis(lines, tables["dim_seller"], tables["fact_reviews"])

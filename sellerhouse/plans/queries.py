@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerhouse.incremental.mart import mart_table
+from sellerhouse.incremental.changes import change_feed
 from sellerhouse.model.tables import MART, MART_INPUTS, STAR_TABLES, open_tables
 from sellerhouse.operators.batches import arrival_batches
 from sellerhouse.operators.rows import stack_labelled
@@ -73,13 +73,12 @@ def warehouse_refresh_from_csv(
 def warehouse_apply_changes(
     spark: SparkSession, source: str, target: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Carry the change feed through the stored orders, lines and mart, and return the mart."""
-    target = target or work_folder(spark, "changes")
+    """Carry updates, removals and item changes through to the stored mart, and return it."""
     tables = open_tables(spark, source)
-    changes.store_changing_tables(tables, target)
-    for batch in arrival_batches(tables["order_updates"], "exported_at", batches):
-        changes.apply_order_changes(tables, batch, target)
-    return mart_table(spark, target).read()
+    stored = changes.ChangingTables(spark, target or work_folder(spark, "changes")).start(tables)
+    for batch in arrival_batches(change_feed(tables), "exported_at", batches):
+        stored.apply(batch, tables)
+    return stored.read()[MART]
 
 
 def landing_file_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sellerhouse.functions.measures import or_zero, sum_where
 from sellerhouse.model.tables import STAR_TABLES
-from sellerhouse.operators.rows import row_counts, stack, stack_labelled
+from sellerhouse.operators.rows import stack, stack_labelled
 from sellerhouse.schemas import EXTRACTS
 
 EXTRACT_KEYS = {
@@ -118,12 +118,20 @@ def surplus_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled(surplus, "table_name")
 
 
-def build_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The standing audit of a star build, as an ``amount`` per ``section`` and table."""
+def build_report(tables: Mapping[str, DataFrame], row_counts: Mapping[str, int]) -> DataFrame:
+    """The standing audit of a star build, as an ``amount`` per ``section`` and table.
+
+    ``row_counts`` are those taken while the tables were written.
+    """
+
+    def counted(names: Sequence[str]) -> DataFrame:
+        rows = (F.struct(F.lit(name), F.lit(row_counts[name]).cast("bigint")) for name in names)
+        return tables["raw_orders"].sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+
     sections = {
-        "raw_rows": row_counts({name: tables[name] for name in COUNTED_EXTRACTS}),
+        "raw_rows": counted(COUNTED_EXTRACTS),
         "duplicate_keys": surplus_rows(tables),
-        "star_rows": row_counts({name: tables[name] for name in STAR_TABLES}),
+        "star_rows": counted(STAR_TABLES),
         "orphan_lines": orphans(tables, STAR_RELATIONS).select("relation", "orphan_rows"),
     }
     return stack_labelled(

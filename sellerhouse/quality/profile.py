@@ -39,16 +39,19 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _only_for_text(profile, "max_length", "blank_count", "padded_count")
 
 
-def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: figures to hold against the sending system's, to prove a transfer lossless."""
+def control_totals(tables: Mapping[str, DataFrame], digits: int = 24, scale: int = 2) -> DataFrame:
+    """Per column: figures to hold against the sending system's, to prove a transfer lossless.
+
+    Numbers are rounded to ``scale`` places one by one, and summed into a decimal of ``digits``.
+    """
     value, copies = F.col("value"), F.col("copies")
     sql_type = _column_labels(tables)["sql_type"]
-    is_number = (sql_type == "int") | sql_type.startswith("decimal")
-    amount = F.when(is_number, value.cast("decimal(17,2)") * copies)
+    is_number = sql_type.isin("int", "bigint", "double") | sql_type.startswith("decimal")
+    amount = F.when(is_number, value.cast(f"decimal({digits},{scale})") * copies)
     totals = _per_column(
         tables,
         text_length=or_zero(F.sum(F.length(value) * copies)),
-        number_total=F.sum(amount).cast("decimal(24,2)"),
+        number_total=F.sum(amount).cast(f"decimal({digits},{scale})"),
         latest_time=F.max(F.when(sql_type == "timestamp_ntz", value.cast("timestamp_ntz"))),
     )
     return _only_for_text(totals, "text_length")

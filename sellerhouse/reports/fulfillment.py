@@ -1,10 +1,10 @@
 """How punctually orders arrive: overall, by seller state and by month."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.dates import month_start
 from sellerhouse.functions.measures import money_sum, on_time_rate, or_zero, sum_where
+from sellerhouse.model.parcels import parcels_of
 from sellerhouse.operators.joins import spread_join
 
 ALL_STATES = "all"
@@ -35,49 +35,37 @@ def fulfillment_summary(
     """One row of on-time rate, mean delay and count, for a seller state or else overall."""
     if not state:
         return overall_fulfillment(lines)
-    in_state = _with_state(lines, sellers_in_state(sellers, state))
+    states = _seller_states(sellers_in_state(sellers, state))
+    in_state = spread_join(parcels_of(lines), states, "seller_id")
     return in_state.agg(F.lit(state).alias("scope"), *_state_measures())
 
 
 def answer_fulfillment_requests(
-    requests: DataFrame, lines: DataFrame, sellers: DataFrame
+    requests: DataFrame, parcels: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """``fulfillment_summary`` for every ``fulfillment`` request, from one pass over the lines."""
-    no_state, state = F.lit(""), F.col("seller_state")
-    # Each seller also belongs once to the empty state, as do the lines of unknown sellers.
-    everyone = sellers.select("seller_id", no_state.alias("seller_state")).distinct()
-    scopes = everyone.union(sellers.where(state != no_state).select(*everyone.columns))
-    answers = (
-        _with_state(lines, scopes, "left")
-        .fillna({"seller_state": "", "copies": 1})
-        .withColumn("order_id", F.when(state != no_state, F.col("order_id")))
-        .groupBy("seller_state")
-        .agg(*_state_measures(), F.count("*").alias("line_count"))
-    )
-    counted = F.when(state == no_state, F.col("line_count")).otherwise(F.col("order_count"))
+    """``fulfillment_summary`` for every ``fulfillment`` request, from one pass over the parcels."""
     asked = requests.where(F.col("route") == "fulfillment").select(
-        "request_id", F.coalesce("seller_state", no_state).alias("seller_state")
+        "request_id", F.coalesce("seller_state", F.lit("")).alias("scope")
     )
-    return spread_join(asked, answers, "seller_state", "left").select(
+    return spread_join(asked, _every_scope(parcels, sellers), "scope", "left").select(
         "request_id",
-        F.coalesce(F.nullif("seller_state", no_state), F.lit(ALL_STATES)).alias("scope"),
+        F.coalesce(F.nullif("scope", F.lit("")), F.lit(ALL_STATES)).alias("scope"),
         "on_time_rate",
         "avg_delay_days",
-        or_zero(counted).alias("order_count"),
+        or_zero("order_count").alias("order_count"),
     )
 
 
-def fulfillment_cube(lines: DataFrame, sellers: DataFrame) -> DataFrame:
-    """The report for every seller state and purchase month, with subtotals and a grand total."""
+def fulfillment_cube(monthly_parcels: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The report for every seller state and ``purchase_month``, with subtotals and a total."""
     levels = F.lit(["state_month", "state", "month", "total"])
     cube = (
-        _with_state(lines, sellers)
-        .withColumn("purchase_month", month_start("purchase_date"))
+        spread_join(monthly_parcels, _seller_states(sellers), "seller_id")
         .cube("seller_state", "purchase_month")
         .agg(
             levels[F.grouping_id().cast("int")].alias("level"),
-            F.sum("copies").alias("line_count"),
-            money_sum(F.col("item_total") * F.col("copies")).alias("revenue"),
+            F.sum(F.col("lines") * F.col("copies")).alias("line_count"),
+            money_sum(F.col("revenue") * F.col("copies")).alias("revenue"),
             *_state_measures(),
         )
     )
@@ -93,18 +81,43 @@ def fulfillment_cube(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
-def _with_state(lines: DataFrame, sellers: DataFrame, how: str = "inner") -> DataFrame:
-    """Lines with their seller's state. Repeated seller rows become a weight, ``copies``."""
-    states = sellers.groupBy("seller_id", "seller_state").agg(F.count("*").alias("copies"))
-    return spread_join(lines, states, "seller_id", how)
+def _every_scope(parcels: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The report of each state, and the overall one under the empty ``scope``.
+
+    That one is a sum over the states, in which a seller counts only under their first.
+    """
+    state, overall = F.col("seller_state"), F.lit("")
+    is_first = state.eqNullSafe(F.min(state).over(Window.partitionBy("seller_id")))
+    states = _seller_states(sellers).withColumn("is_first", is_first)
+    once = (
+        sum_where(F.coalesce("is_first", F.lit(True)), name).alias(name)
+        for name in ("lines", "on_time_lines", "delay_sum", "delay_lines")
+    )
+    placed = spread_join(parcels, states, "seller_id", "left")
+    per_state = placed.groupBy(state).agg(*_state_measures(), *once)
+    figures = (
+        F.when(F.col("scope") == overall, total).otherwise(F.max(name)).alias(name)
+        for name, total in (_rates(F.lit(1)) | {"order_count": F.sum("lines")}).items()
+    )
+    scopes = F.explode(F.array(F.nullif(state, overall), overall))
+    return per_state.withColumn("scope", scopes).groupBy("scope").agg(*figures)
+
+
+def _seller_states(sellers: DataFrame) -> DataFrame:
+    """Repeated seller rows become a weight, ``copies``."""
+    return sellers.groupBy("seller_id", "seller_state").agg(F.count("*").alias("copies"))
 
 
 def _state_measures() -> list[Column]:
-    copies, delay = F.col("copies"), F.col("delivery_delay_days")
-    on_time = sum_where(F.col("delivered_on_time"), "copies")
-    with_delay = sum_where(delay.isNotNull(), "copies")
-    return [
-        F.try_divide(on_time, F.sum(copies)).alias("on_time_rate"),
-        F.try_divide(F.sum(delay * copies), with_delay).alias("avg_delay_days"),
-        F.count_distinct("order_id").alias("order_count"),
-    ]
+    rates = (rate.alias(name) for name, rate in _rates(F.col("copies")).items())
+    return [*rates, F.count_distinct("order_id").alias("order_count")]
+
+
+def _rates(weight: Column) -> dict[str, Column]:
+    def ratio(part: str, whole: str) -> Column:
+        return F.try_divide(F.sum(F.col(part) * weight), F.sum(F.col(whole) * weight))
+
+    return {
+        "on_time_rate": ratio("on_time_lines", "lines"),
+        "avg_delay_days": ratio("delay_sum", "delay_lines"),
+    }

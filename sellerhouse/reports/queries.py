@@ -4,12 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sellerhouse.functions.dates import month_start
+from sellerhouse.model.parcels import order_sums, parcels_from_items
 from sellerhouse.model.tables import MART, MART_INPUTS, open_tables
 from sellerhouse.reports import fulfillment, sales, sellers
 from sellerhouse.reports.sales import FIRST_DAY, LAST_DAY
 from sellerhouse.session import work_folder
 from sellerhouse.sources.layout import sorted_by
-from sellerhouse.sources.parquet import write_table, write_tables
+from sellerhouse.sources.parquet import pin, write_table, write_tables
+from sellerhouse.sources.snapshot import Snapshot, write_snapshot
 
 LARGEST_STATE = "SP"
 
@@ -61,8 +64,9 @@ def seller_detail(spark: SparkSession, source: str, target: str | None = None) -
 def fulfillment_summary(spark: SparkSession, source: str) -> DataFrame:
     """The answer to every fulfillment request, overall or for a seller state."""
     tables = open_tables(spark, source)
+    parcels = parcels_from_items(tables["raw_order_items"], order_sums(tables["fact_orders"]))
     return fulfillment.answer_fulfillment_requests(
-        tables["report_requests"], tables["fact_order_items"], tables["dim_seller"]
+        tables["report_requests"], parcels, tables["dim_seller"]
     )
 
 
@@ -80,7 +84,9 @@ def sellers_in_state(spark: SparkSession, source: str, state: str = LARGEST_STAT
 def fulfillment_cube(spark: SparkSession, source: str) -> DataFrame:
     """The fulfillment report by seller state and purchase month, with all subtotals."""
     tables = open_tables(spark, source)
-    return fulfillment.fulfillment_cube(tables["fact_order_items"], tables["dim_seller"])
+    orders = order_sums(tables["fact_orders"], month_start("purchase_date").alias("purchase_month"))
+    parcels = parcels_from_items(tables["raw_order_items"], orders)
+    return fulfillment.fulfillment_cube(parcels, tables["dim_seller"])
 
 
 def items_in_date_range(
@@ -97,7 +103,13 @@ def seller_revenue_in_range(
     first: date = FIRST_DAY,
     last: date = LAST_DAY,
 ) -> DataFrame:
-    """Revenue and lines per seller in a closed range of days, from the date-sorted line fact."""
-    by_date = sorted_by(open_tables(spark, source)["fact_order_items"], "purchase_date")
-    stored = write_table(by_date, target or work_folder(spark, "sorted_lines"), "fact_order_items")
-    return sales.revenue_in_range(stored, first, last)
+    """Revenue and lines per seller in a closed range of days, from the date-sorted line fact.
+
+    The fact is sorted once. Further ranges with the same ``target`` read that copy as it is.
+    """
+    target, name = target or work_folder(spark, "sorted_lines"), "fact_order_items"
+    stored = Snapshot(spark, target)
+    if not stored.is_finished():
+        by_date = sorted_by(pin(open_tables(spark, source)[name]), "purchase_date")
+        stored = write_snapshot(spark, {name: by_date}, target)
+    return sales.revenue_in_range(stored.table(name), first, last)

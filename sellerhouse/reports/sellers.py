@@ -31,19 +31,25 @@ def seller_detail(mart: DataFrame, seller_id: str) -> DataFrame:
 
 
 def answer_top_requests(requests: DataFrame, mart: DataFrame) -> DataFrame:
-    """The list that each valid ``top`` request asks for, as one row per request and position.
+    """The list that each valid ``top`` request asks for, as one row per request and position."""
+    return top_outcomes(requests, mart).where(F.isnotnull("position")).drop("outcome")
+
+
+def top_outcomes(requests: DataFrame, mart: DataFrame) -> DataFrame:
+    """Those lists with the ``outcome`` ok, and a row for each request that is refused or empty.
 
     Each measure is ranked once, however many requests there are.
     """
     rankings = {measure: top_sellers(mart, MAX_LIMIT, measure) for measure in RANKED_MEASURES}
     # At most MAX_LIMIT rows for each of the four measures.
-    lists = F.broadcast(stack_labelled(rankings, "measure"))
+    lists = F.broadcast(stack_labelled(rankings, "ranking"))
+    is_valid = _refusal().isNull()
+    is_wanted = (F.col("ranking") == F.col("measure")) & (F.col("position") <= F.col("limit"))
+    outcome = F.when(~is_valid, "refused").when(F.isnull("position"), "empty").otherwise("ok")
     return (
         _top_requests(requests)
-        .where(_refusal().isNull())
-        .join(lists, "measure")
-        .where(F.col("position") <= F.col("limit"))
-        .select("request_id", "position", *MART_KEY, *RANKED_MEASURES)
+        .join(lists, is_wanted & is_valid, "left")
+        .select("request_id", outcome.alias("outcome"), "position", *MART_KEY, *RANKED_MEASURES)
     )
 
 

@@ -71,7 +71,7 @@ EXTRACTS = {
     },
 }
 
-# Every input: the extracts, map points, the order change feed, landed files and report calls.
+# Every input: the extracts, map points, the change feeds, landed files and report calls.
 INPUTS = {
     **EXTRACTS,
     "raw_geolocation": {
@@ -85,6 +85,19 @@ INPUTS = {
         "exported_at": "timestamp_ntz",
         **ORDER_COLUMNS,
     },
+    "order_deletes": {
+        "delete_id": "bigint",
+        "changed_at": "timestamp_ntz",
+        "exported_at": "timestamp_ntz",
+        "order_id": "string",
+    },
+    "order_item_updates": {
+        "item_update_id": "bigint",
+        "changed_at": "timestamp_ntz",
+        "exported_at": "timestamp_ntz",
+        "is_deleted": "boolean",
+        **EXTRACTS["raw_order_items"],
+    },
     "landing_files": {
         "file_id": "bigint",
         "feed": "string",

@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -19,3 +19,16 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     files, target = resolve(spark, path)
     files.mkdirs(target)
     return files.makeQualified(target).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    files, target = resolve(spark, path)
+    return files.exists(target)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that rows are computed from, as Spark has listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(one.relation().sizeInBytes() for one in inputs if one.nodeName() == "LogicalRelation")

@@ -1,14 +1,22 @@
 """Physical layouts: sorted, shuffled and bucketed files, and what each saves a range query."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.measures import money_sum, or_zero, sum_where
 from sellerhouse.operators.rows import stack_labelled
-from sellerhouse.sources.files import ensure_folder
+from sellerhouse.sources.files import ensure_folder, input_bytes
+
+BUCKET_BYTES = 128 * 1024 * 1024
+MIN_BUCKETS = 8
+# The greatest power of two that Spark allows.
+MAX_BUCKETS = 65_536
+# A bucketed join gives each bucket to one task, which should not get more than this.
+MAX_BUCKET_ROWS = 50_000_000
 
 
 def sorted_by(rows: DataFrame, *order: Column | str, files: int | None = None) -> DataFrame:
@@ -37,11 +45,30 @@ def bucketed_by(rows: DataFrame, key: str, sort_key: str, buckets: int) -> DataF
     return sorted_by(rows, _bucket(key, buckets), sort_key)
 
 
+def buckets_for(tables: Iterable[DataFrame]) -> int:
+    """A power of two that leaves a bucket at most ``BUCKET_BYTES`` of the largest table's input."""
+    needed = max(map(input_bytes, tables), default=0) // BUCKET_BYTES
+    return min(max(1 << needed.bit_length(), MIN_BUCKETS), MAX_BUCKETS)
+
+
 def has_even_buckets(rows: DataFrame, key: str, buckets: int) -> bool:
-    """Whether no bucket holds more than twice its share. A bucketed join gives each to one task."""
+    """Whether one task per bucket is enough: none is huge, or holds over twice a fair share.
+
+    With very few buckets, a share of the table is not fair however even they are.
+    """
     sizes = rows.groupBy(_bucket(key, buckets)).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return not total or largest * buckets <= 2 * total
+    return not total or largest <= min(2 * total / max(buckets, MIN_BUCKETS), MAX_BUCKET_ROWS)
+
+
+def save_lookup(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Store aggregated rows in buckets, so that a join on ``key`` moves only its other side."""
+    spark, buckets = rows.sparkSession, buckets_for([rows])
+    location = ensure_folder(spark, path)
+    name = f"lookup_{sha256(location.encode()).hexdigest()[:16]}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", "overwrite", path=location)
+    return spark.table(name)
 
 
 def save_named(rows: DataFrame, name: str, path: str) -> DataFrame:

@@ -31,11 +31,11 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 
 
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), append: bool = False
 ) -> DataFrame:
-    """Store a table in place of any earlier one, and return the stored copy."""
-    path = table_path(folder, name)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Store a table in place of any earlier one, or after it, and return the stored copy."""
+    path, mode = table_path(folder, name), "append" if append else "overwrite"
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -18,74 +18,100 @@ class StoredTable(NamedTuple):
     schema_ddl: str
     row_count: int
     built_in_run: int
+    side: int
 
 
 class IncompleteSnapshot(RuntimeError):
-    """The folder's last build has not finished, so its tables may not belong together."""
+    """A build has not finished, so its tables may not belong together."""
 
 
 class Snapshot:
     """Tables that are written one by one and become readable together.
 
-    The manifest names a table only after its files are committed, and is marked complete last.
-    A build that stops midway can therefore be resumed, and its leftovers are never read.
+    The manifest names a table only after its files are committed, and publishes the set last. Each
+    table has two folders, and a build fills the one that is not published. A build that stops midway
+    can therefore be resumed, its leftovers are never read, and the set before it stays whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
         self._journal = Journal(spark, f"{folder}/_manifest")
-        self._state = self._journal.latest() or {"run": 0, "complete": False, "tables": {}}
+        self._state = self._journal.latest() or {"run": 0, "published": None, "building": None}
         self._lock = Lock()
 
+    def exists(self) -> bool:
+        """Whether a build was ever begun in the folder."""
+        return self._state["run"] > 0
+
+    def is_finished(self) -> bool:
+        """Whether there was a build, and the latest has come to its end."""
+        return self.exists() and self._state["building"] is None
+
     def begin(self, resume: bool = False) -> None:
         """Start a new build or, with ``resume``, another run that keeps every finished table."""
         if resume:
-            self._record(run=self._state["run"] + 1, complete=False)
+            finished = self._state["published" if self.is_finished() else "building"]
+            self._record(run=self._state["run"] + 1, building=finished or {})
         else:
-            self._record(run=1, complete=False, tables={})
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add one table to a complete set, or write it anew. The others stay readable meanwhile."""
-        self._record(tables={n: t._asdict() for n, t in self.manifest().items() if n != name})
-        return self.add({name: rows}, [name])[name]
+            self._record(run=1, building={})
 
     def add(self, tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, DataFrame]:
         """Write those of the named tables that are not finished yet, and open all of them."""
 
         def add_one(name: str) -> DataFrame:
-            if name not in self._state["tables"]:
-                stored, measured = write_measured(
-                    tables[name], self._folder, name, rows=F.count("*")
-                )
-                entry = StoredTable(stored.schema.toDDL(), measured["rows"], self._state["run"])
-                with self._lock:
-                    self._record(tables={**self._state["tables"], name: entry._asdict()})
-            return self._open(name)
+            if name not in self._state["building"]:
+                self._write("building", name, tables[name])
+            return self._open("building", name)
 
         return for_each(self._spark, names, add_one)
 
     def finish(self) -> None:
-        """Declare the set of tables complete."""
-        self._record(complete=True)
+        """Publish the new set of tables in place of the earlier one."""
+        self._record(published=self._state["building"], building=None)
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add one table to a finished set, or write it anew. If that fails, nothing has changed."""
+        if not self.is_finished():
+            raise IncompleteSnapshot(f"the last build in {self._folder} has not finished")
+        self._write("published", name, rows)
+        return self.table(name)
 
     def manifest(self) -> dict[str, StoredTable]:
-        """Schema and row count of every table, as recorded when it was written."""
-        if not self._state["complete"]:
+        """Schema and row count of every published table, as recorded when it was written."""
+        if self._state["published"] is None:
             raise IncompleteSnapshot(f"{self._folder} holds no finished build")
-        return {name: StoredTable(**entry) for name, entry in self._state["tables"].items()}
+        return {name: StoredTable(**entry) for name, entry in self._state["published"].items()}
 
     def row_counts(self) -> dict[str, int]:
         """The recorded number of rows of every table."""
         return {name: table.row_count for name, table in self.manifest().items()}
 
+    def table(self, name: str) -> DataFrame:
+        """Open a published table, relying on nothing outside the folder."""
+        if name not in self.manifest():
+            raise LookupError(f"{self._folder} has no table {name}")
+        return self._open("published", name)
+
     def tables(self) -> dict[str, DataFrame]:
-        """Open every table by name, relying on nothing outside the folder."""
-        return {name: self._open(name) for name in self.manifest()}
+        """Open every published table by name."""
+        return {name: self.table(name) for name in self.manifest()}
+
+    def _write(self, group: str, name: str, rows: DataFrame) -> None:
+        live = (self._state["published"] or {}).get(name)
+        side = 1 - live["side"] if live else 0
+        stored, measured = write_measured(rows, self._side(side), name, rows=F.count("*"))
+        entry = StoredTable(stored.schema.toDDL(), measured["rows"], self._state["run"], side)
+        with self._lock:
+            self._record(**{group: {**self._state[group], name: entry._asdict()}})
+
+    def _open(self, group: str, name: str) -> DataFrame:
+        table = StoredTable(**self._state[group][name])
+        reader = self._spark.read.schema(table.schema_ddl)
+        return reader.parquet(table_path(self._side(table.side), name))
 
-    def _open(self, name: str) -> DataFrame:
-        schema = self._state["tables"][name]["schema_ddl"]
-        return self._spark.read.schema(schema).parquet(table_path(self._folder, name))
+    def _side(self, side: int) -> str:
+        return f"{self._folder}/side_{side}"
 
     def _record(self, **changes: Any) -> None:
         state = {**self._state, **changes}
@@ -94,7 +120,7 @@ class Snapshot:
 
 
 def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> Snapshot:
-    """Export tables with their schemas and counts, in place of any earlier snapshot."""
+    """Export tables with their schemas and counts. An earlier export holds until this one ends."""
     snapshot = Snapshot(spark, folder)
     snapshot.begin()
     snapshot.add(tables, tables)

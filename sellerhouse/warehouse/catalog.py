@@ -10,7 +10,7 @@ from sellerhouse.schemas import ddl
 from sellerhouse.session import for_each, unique_name
 from sellerhouse.sources.files import ensure_folder
 from sellerhouse.sources.journal import Journal
-from sellerhouse.sources.layout import bucketed_by, sorted_by
+from sellerhouse.sources.layout import bucketed_by, buckets_for, sorted_by
 from sellerhouse.warehouse.specs import SPECS
 
 LAYOUT_PROPERTIES = ("distribution", "distribution_key", "sort_key")
@@ -24,7 +24,7 @@ class Warehouse:
 
     The live folders and the bucket count are also kept at ``location``, so a session without a
     lasting metastore gets its tables back from ``create``. ``buckets`` applies to a new warehouse
-    and defaults to the cluster's cores.
+    and otherwise follows the size of the first load.
     """
 
     def __init__(
@@ -35,18 +35,21 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self._location = ensure_folder(spark, location)
-        settings = Journal(spark, f"{self._location}/_settings")
-        wanted = buckets or spark.sparkContext.defaultParallelism
-        self.buckets = settings.latest_or({"buckets": wanted})["buckets"]
+        self._settings = _settings(spark, self._location)
+        self.buckets = (self._settings.latest() or {"buckets": buckets})["buckets"]
         if buckets not in (None, self.buckets):
             raise ValueError(f"the warehouse at {location} already has {self.buckets} buckets")
 
-    def create(self, like: Mapping[str, DataFrame] | None = None) -> "Warehouse":
+    def create(
+        self, like: Mapping[str, DataFrame] | None = None, sized_for: Iterable[DataFrame] = ()
+    ) -> "Warehouse":
         """Create the namespace and the nine typed tables where they are missing.
 
         With ``like``, create just those tables, with their own types in place of the declared ones.
         """
         self._create_database()
+        self.buckets = self.buckets or buckets_for(sized_for)
+        self._settings.latest_or({"buckets": self.buckets})
         columns = {name: spec.columns for name, spec in SPECS.items()}
         if like is not None:
             columns = {name: dict(rows.dtypes) for name, rows in like.items()}
@@ -139,9 +142,31 @@ class Warehouse:
         return f"{self.database}.{name}"
 
 
-def warehouse_at(spark: SparkSession, location: str) -> Warehouse:
+def warehouse_at(spark: SparkSession, location: str, buckets: int | None = None) -> Warehouse:
     """The warehouse at a location, under a database name that belongs to that location alone."""
-    return Warehouse(spark, f"warehouse_{sha256(location.encode()).hexdigest()[:16]}", location)
+    database = f"warehouse_{sha256(location.encode()).hexdigest()[:16]}"
+    return Warehouse(spark, database, location, buckets)
+
+
+def find_warehouse(spark: SparkSession, name: str) -> Warehouse | None:
+    """The loaded warehouse that has this database name or location, if any. No file is written."""
+    if name.isidentifier() and spark.catalog.databaseExists(name):
+        location = unquote(spark.catalog.getDatabase(name).locationUri)
+        if _settings(spark, location).latest():
+            return Warehouse(spark, name, location)
+    return warehouse_at(spark, name).create() if _settings(spark, name).latest() else None
+
+
+def open_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    """Like ``find_warehouse``, for one that must exist."""
+    warehouse = find_warehouse(spark, name)
+    if warehouse is None:
+        raise LookupError(f"there is no warehouse {name!r}")
+    return warehouse
+
+
+def _settings(spark: SparkSession, location: str) -> Journal:
+    return Journal(spark, f"{location}/_settings")
 
 
 def _literal(text: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerhouse.operators.rows import stack_labelled
 from sellerhouse.session import for_each
-from sellerhouse.sources.parquet import write_table
+from sellerhouse.sources.parquet import pin, write_table
 from sellerhouse.warehouse.catalog import Warehouse
 from sellerhouse.warehouse.specs import SPECS
 from sellerhouse.warehouse.validation import count_unfit, fitting_rows, unfit_rows
@@ -24,7 +24,7 @@ def load_whole_tables(
     A table with an unfit row is refused and keeps its earlier rows; the others still load.
     """
     checked = _validate(staged)
-    warehouse.create()
+    warehouse.create(sized_for=staged.values())
     sound = [name for name, counts in checked.items() if not counts.unfit_rows]
     for_each(warehouse.spark, sound, lambda name: _load(warehouse, name, staged[name], append))
     reports = {
@@ -45,17 +45,16 @@ def load_fitting_rows(
 ) -> dict[str, DataFrame]:
     """Load every row that fits, and store the rest with reasons in the ``quarantine`` folder.
 
-    Returns the quarantined rows of each table.
+    With ``append`` both keep their earlier rows. Returns the whole quarantine of each table.
     """
     checked = _validate(staged)
-    warehouse.create()
+    warehouse.create(sized_for=staged.values())
 
     def load_one(name: str) -> DataFrame:
         unfit = unfit_rows(staged[name], SPECS[name])
-        # A sound table clears its quarantine without being scanned again.
-        stored = write_table(
-            unfit if checked[name].unfit_rows else unfit.limit(0), quarantine, name
-        )
+        # A sound table is not scanned again.
+        unfit = unfit if checked[name].unfit_rows else unfit.limit(0)
+        stored = write_table(unfit, quarantine, name, append=append)
         _load(warehouse, name, staged[name], append)
         return stored
 
@@ -63,9 +62,12 @@ def load_fitting_rows(
 
 
 def load_unchecked(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store all rows in the declared layout but with their own types, and open what is stored."""
-    warehouse.create(like=tables)
-    for_each(warehouse.spark, tables, lambda name: warehouse.replace(name, tables[name]))
+    """Store all rows in the declared layout but with their own types, and open what is stored.
+
+    Sorting reads its input twice, so each table is computed into the working folder first.
+    """
+    warehouse.create(like=tables, sized_for=tables.values())
+    for_each(warehouse.spark, tables, lambda name: warehouse.replace(name, pin(tables[name])))
     return warehouse.tables(tables)
 
 

@@ -4,16 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sellerhouse.incremental.changes import current_tables
 from sellerhouse.model.star import with_seller_place
-from sellerhouse.model.tables import STAGED_TABLES, open_tables
+from sellerhouse.model.tables import STAGED_TABLES, Tables, open_tables
 from sellerhouse.operators.joins import replicated
 from sellerhouse.plans.build import stage
+from sellerhouse.reports.requests import answer_requests
 from sellerhouse.reports.sales import FIRST_DAY, LAST_DAY, order_summary
-from sellerhouse.session import work_folder
+from sellerhouse.session import for_each, work_folder
 from sellerhouse.sources import layout
 from sellerhouse.sources.parquet import pin, write_table, write_tables
 from sellerhouse.warehouse import load
-from sellerhouse.warehouse.catalog import warehouse_at
+from sellerhouse.warehouse.catalog import open_warehouse, warehouse_at
+from sellerhouse.warehouse.diff import compare_tables
 from sellerhouse.warehouse.validation import violation_summary
 
 LINES = "fact_order_items"
@@ -21,39 +24,62 @@ LINES = "fact_order_items"
 MIN_COMPARED_FILES = 8
 
 
-def warehouse_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, source: str, target: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Load the nine staged tables, each whole or not at all, and check the loaded counts."""
     target = target or work_folder(spark, "load")
     staging = stage(spark, open_tables(spark, source), f"{target}/staging")
-    return load.load_whole_tables(warehouse_at(spark, f"{target}/warehouse"), staging.tables())
+    warehouse = warehouse_at(spark, f"{target}/warehouse", buckets)
+    return load.load_whole_tables(warehouse, staging.tables())
 
 
 def warehouse_load_quarantine(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Load every staged row that fits its types, and report the rest by table, key and rule."""
     target = target or work_folder(spark, "load")
-    staging = stage(spark, open_tables(spark, source), f"{target}/staging")
-    warehouse = warehouse_at(spark, f"{target}/warehouse")
-    quarantined = load.load_fitting_rows(warehouse, staging.tables(), f"{target}/quarantine")
-    return violation_summary(quarantined)
+    return violation_summary(_stage_and_load(spark, open_tables(spark, source), target, buckets))
+
+
+def warehouse_reports(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
+) -> DataFrame:
+    """Load the warehouse, and answer all report requests and a range of dates from it alone."""
+    target, tables = target or work_folder(spark, "reports"), open_tables(spark, source)
+    _stage_and_load(spark, tables, target)
+    loaded = open_warehouse(spark, f"{target}/warehouse").tables()
+    return answer_requests(tables["report_requests"], loaded, first, last)
+
+
+def warehouse_build_diff(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The keys whose rows differ between warehouses loaded before and after all logged changes."""
+    target, tables = target or work_folder(spark, "diff"), open_tables(spark, source)
+    builds = {"old": tables, "new": current_tables(tables)}
+    for_each(spark, builds, lambda name: _stage_and_load(spark, builds[name], f"{target}/{name}"))
+    old, new = (open_warehouse(spark, f"{target}/{name}/warehouse") for name in builds)
+    return compare_tables(old.tables(), new.tables())
 
 
 def warehouse_table_layout(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store the nine tables with their distribution and sort keys, and describe what is stored."""
-    warehouse = warehouse_at(spark, target or work_folder(spark, "layout"))
+    warehouse = warehouse_at(spark, target or work_folder(spark, "layout"), buckets)
     load.load_unchecked(warehouse, open_tables(spark, source).pick(STAGED_TABLES))
     return load.describe_layout(warehouse)
 
 
 def order_summary_colocated(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """One row per order with delivery, payment and review, from three facts bucketed alike."""
     facts = open_tables(spark, source).pick(["fact_orders", "fact_payments", "fact_reviews"])
-    warehouse = warehouse_at(spark, target or work_folder(spark, "colocated"))
+    warehouse = warehouse_at(spark, target or work_folder(spark, "colocated"), buckets)
     orders, payments, reviews = load.load_unchecked(warehouse, facts).values()
     is_even = layout.has_even_buckets(orders, "order_id", warehouse.buckets)
     return order_summary(orders, payments, reviews, colocated=is_even)
@@ -79,7 +105,7 @@ def sort_key_comparison(
 
 def layout_sorted(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The line fact, stored in order of purchase date."""
-    lines = layout.sorted_by(open_tables(spark, source)[LINES], "purchase_date")
+    lines = layout.sorted_by(pin(open_tables(spark, source)[LINES]), "purchase_date")
     return write_table(lines, target or work_folder(spark, "sorted"), LINES)
 
 
@@ -87,13 +113,15 @@ def layout_shuffled(
     spark: SparkSession, source: str, target: str | None = None, seed: int = 0
 ) -> DataFrame:
     """The line fact, stored in a seeded random order."""
-    lines = layout.shuffled(open_tables(spark, source)[LINES], seed)
+    lines = layout.shuffled(pin(open_tables(spark, source)[LINES]), seed)
     return write_table(lines, target or work_folder(spark, "shuffled"), LINES)
 
 
-def layout_bucketed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def layout_bucketed(
+    spark: SparkSession, source: str, target: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """The line fact, stored in buckets by seller and sorted by date within each."""
-    warehouse = warehouse_at(spark, target or work_folder(spark, "bucketed"))
+    warehouse = warehouse_at(spark, target or work_folder(spark, "bucketed"), buckets)
     return load.load_unchecked(warehouse, open_tables(spark, source).pick([LINES]))[LINES]
 
 
@@ -101,3 +129,12 @@ def layout_replicated(spark: SparkSession, source: str) -> DataFrame:
     """Lines with their seller's place, from a dimension copied to every executor if it is small."""
     tables = open_tables(spark, source)
     return with_seller_place(tables[LINES], replicated(tables["dim_seller"]))
+
+
+def _stage_and_load(
+    spark: SparkSession, tables: Tables, target: str, buckets: int | None = None
+) -> dict[str, DataFrame]:
+    """Load the rows that fit into ``<target>/warehouse``, and return the others."""
+    staging = stage(spark, tables, f"{target}/staging")
+    warehouse = warehouse_at(spark, f"{target}/warehouse", buckets)
+    return load.load_fitting_rows(warehouse, staging.tables(), f"{target}/quarantine")

@@ -85,6 +85,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "order_updates": shop.updates(),
         "report_requests": shop.requests(),
         "landing_files": shop.landed_files(),
+        "order_deletes": shop.log(30, lambda: [shop.key("o", 170)]),
+        "order_item_updates": shop.log(200, shop.item_change),
     }
 
 
@@ -185,6 +187,15 @@ class _Shop(random.Random):
             )
         return entries + self.choices(entries, k=20)
 
+    def log(self, count, make) -> list:
+        numbers = self.sample(range(1000), count)
+        entries = [[number, self.time(), self.time(), *make()] for number in numbers]
+        return entries + self.choices(entries, k=count // 10)
+
+    def item_change(self) -> list:
+        item = self.item()
+        return [self.random() < 0.3, *item[:2], *self.with_nulls(item[2:])]
+
     def requests(self) -> list:
         return [
             [

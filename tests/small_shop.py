@@ -39,6 +39,17 @@ def item(order_id, position=1, product="p1", seller="s1", price="10", freight="1
     }
 
 
+def removal(delete_id, changed, order_id) -> tuple:
+    """A row of ``order_deletes``."""
+    return delete_id, at(changed), at(changed), order_id
+
+
+def item_update(number, changed, *details, is_deleted=False, **named_details) -> dict:
+    """A row of ``order_item_updates``; the details are those of ``item``."""
+    entry = {"item_update_id": number, "changed_at": at(changed), "exported_at": at(changed)}
+    return entry | {"is_deleted": is_deleted} | item(*details, **named_details)
+
+
 def review(order_id, score, created) -> dict:
     """A row of ``raw_reviews``."""
     return {"order_id": order_id, "review_score": score, "review_creation_date": at(created)}

@@ -35,10 +35,18 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+# Spark's thresholds for splitting a partition, scaled down to the size of a test.
+SMALL_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
 
 
 def sample_folder(scale: str) -> str:
     """The folder of one of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -5,6 +5,11 @@ import json
 import pytest
 
 from sellerhouse.cli import main
+from sellerhouse.model.tables import STAR_TABLES, open_tables
+from sellerhouse.schemas import EXTRACTS
+from sellerhouse.sources.extracts import write_csv
+from sellerhouse.sources.parquet import write_tables
+from sellerhouse.sources.snapshot import Snapshot
 
 
 @pytest.fixture(scope="module")
@@ -25,18 +30,70 @@ def run(capsys):
     return printed_rows
 
 
-def test_reports_answer_from_the_staged_tables(run, staging):
-    best = run("top", staging, "--limit", "2", "--sort-by", "order_count")
+def assert_reports(run, tables):
+    best = run("top", tables, "--limit", "2", "--sort-by", "order_count")
     assert [row["seller_id"] for row in best] == ["s2", "s1"]
-    assert run("seller", staging, "s1")[0]["total_revenue"] == "264.00"
-    assert run("fulfillment", staging, "--state", "RJ")[0]["order_count"] == 1
-    assert len(run("revenue", staging, "2018-01-01", "2018-02-01")) == 3
-    assert run("sql", staging, "SELECT count(*) AS n FROM fact_orders") == [{"n": 7}]
+    assert run("seller", tables, "s1")[0]["total_revenue"] == "264.00"
+    assert run("fulfillment", tables, "--state", "RJ")[0]["order_count"] == 1
+    assert len(run("revenue", tables, "2018-01-01", "2018-02-01")) == 3
+    assert run("sql", tables, "SELECT count(*) AS n FROM fact_orders") == [{"n": 7}]
 
 
-def test_a_load_reports_all_nine_tables(run, staging, tmp_path):
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
+def test_reports_and_queries_answer_from_the_staged_tables(run, staging):
+    assert_reports(run, staging)
+    assert run("query", "kpi_seller_count", staging) == [{"seller_count": 3}]
+
+
+def test_all_nine_tables_load_and_answer_reports_without_a_write(run, staging, tmp_path):
     report = run("load", staging, str(tmp_path), "--database", "from_the_command_line")
     assert [row["matches"] for row in report] == [True] * 9
+    loaded = files_in(tmp_path)
+    assert_reports(run, "from_the_command_line")
+    assert len(run("revenue", str(tmp_path), "2018-02-02", "2018-02-02")) == 1
+    assert run("diff", "from_the_command_line", str(tmp_path)) == []
+    assert files_in(tmp_path) == loaded
+
+
+def test_plain_parquet_is_loaded_once_it_has_a_mart(spark, run, small, tmp_path, capsys):
+    star, plain = open_tables(spark, small).pick(STAR_TABLES), f"{tmp_path}/plain"
+    lines = star["fact_order_items"]
+    star["fact_order_items"] = lines.withColumn("item_total", lines.item_total.cast("double") - 1e-9)
+    write_tables({name: rows.select(*sorted(rows.columns)) for name, rows in star.items()}, plain)
+    loading = ["load", plain, f"{tmp_path}/warehouse", "--database", "from_plain_parquet"]
+    assert main(loading) == 1
+    assert "no table seller_kpis" in capsys.readouterr().err
+    assert not (tmp_path / "warehouse").exists()
+
+    assert run("mart", plain)[0]["seller_count"] == 3
+    assert [row["matches"] for row in run(*loading)] == [True] * 9
+    assert_reports(run, plain)
+
+    Snapshot(spark, plain).begin()
+    assert [main(command) for command in (loading, ["mart", plain], ["top", plain])] == [1, 1, 1]
+
+
+def test_a_build_can_infer_its_types(spark, run, small, tmp_path, capsys):
+    for name, rows in open_tables(spark, small).pick(EXTRACTS).items():
+        write_csv(rows, f"{tmp_path}/csv/{name}", "yyyy-MM-dd HH:mm:ss")
+    run("build", f"{tmp_path}/csv", str(tmp_path), "--format", "csv", "--infer-types")
+    staging = f"{tmp_path}/staging"
+    kinds = [kind for _, kind in Snapshot(spark, staging).table("raw_payments").dtypes]
+    assert kinds == ["string", "bigint", "string", "bigint", "double"]
+    assert main(["load", staging, f"{tmp_path}/warehouse"]) == 1
+    assert "no table seller_kpis" in capsys.readouterr().err
+    figures = {"seller_count": 3, "on_time_rate": 0.5, "avg_review_score": 2.75}
+    assert run("mart", staging) == [figures]
+
+
+def test_a_second_range_query_writes_nothing(run, small, tmp_path):
+    command = ["query", "seller_revenue_in_range", small, "--target", str(tmp_path)]
+    first, written = run(*command), files_in(tmp_path)
+    assert run(*command) == first
+    assert files_in(tmp_path) == written
 
 
 def test_a_named_query_can_write_its_result(spark, run, small, tmp_path):

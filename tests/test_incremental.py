@@ -1,17 +1,24 @@
 """Incremental jobs give what a rebuild would, however often and in whatever order they run."""
 
 from datetime import date
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from sellerhouse.definitions import definition
 from sellerhouse.incremental import lines, mart, orders, reviews
 from sellerhouse.incremental.backfill import MonthlyOrders
+from sellerhouse.incremental.changes import change_feed, current_tables
+from sellerhouse.incremental.compaction import MonthlyLines, compact_and_report
 from sellerhouse.model import star
 from sellerhouse.model.tables import open_tables
 from sellerhouse.operators.batches import arrival_batches
-from tests.small_shop import order, update
-from tests.support import assert_matches_sql, assert_rows, data_files, frame
+from sellerhouse.plans.changes import ChangingTables
+from sellerhouse.sources.journal import Journal
+from sellerhouse.sources.versioned import VersionedTable
+from tests.small_shop import SMALL_TABLES, item_update, order, removal, update
+from tests.support import assert_matches_sql, assert_rows, data_files, frame, write_inputs
 
 
 @pytest.fixture
@@ -75,3 +82,74 @@ def test_a_backfill_can_empty_a_month_and_leaves_other_files_alone(spark, tmp_pa
         )
     assert january
     assert january.items() <= data_files(tmp_path).items()
+
+
+def crash_at_call(patch, owner, method, number):
+    original, calls = getattr(owner, method), count(1)
+
+    def crashing(*args, **kwargs):
+        if next(calls) == number:
+            raise OSError("planned failure")
+        return original(*args, **kwargs)
+
+    patch.setattr(owner, method, crashing)
+
+
+@pytest.mark.parametrize("merge", [1, 2, 3, 4])
+def test_changes_equal_a_rebuild_after_a_crash_and_an_undoing(spark, tmp_path, merge):
+    feeds = {
+        "order_updates": [
+            update(1, "03-01", "o3", "delivered", "02-01 18:00", "02-10", "02-20"),
+            update(2, "03-02", "o3", "shipped", "02-01 18:00", None, "02-20"),
+        ],
+        "order_deletes": [removal(1, "03-01", "o2")],
+        "order_item_updates": [item_update(1, "03-01", "o4", seller="s4")],
+    }
+    tables = open_tables(spark, write_inputs(tmp_path / "inputs", SMALL_TABLES | feeds))
+    feed, stored = change_feed(tables), ChangingTables(spark, str(tmp_path)).start(tables)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="planned failure"):
+        crash_at_call(patch, VersionedTable, "merge", merge)
+        stored.apply(feed.where("day(exported_at) = 1"), tables)
+
+    ChangingTables(spark, str(tmp_path)).apply(feed, tables)
+
+    rebuilt = current_tables(tables)
+    for name, rows in stored.read().items():
+        assert_rows(rows, rebuilt[name])
+
+
+def test_a_rebuild_after_all_changes_equals_its_definition(tables, odd):
+    mart = current_tables(tables)["seller_kpis"]
+    assert_matches_sql(mart, odd, definition("warehouse_apply_changes"))
+
+
+def test_compaction_rewrites_only_fragmented_months_and_survives_a_crash(spark, tmp_path):
+    def lines(first, last, day):
+        return spark.range(first, last, 1, 1).selectExpr(
+            "md5(string(id)) AS order_id", "1.00 AS item_total", f"{day} AS purchase_date"
+        )
+
+    table, size = MonthlyLines(spark, str(tmp_path)), 30_000
+    # January is in order. February is jumbled, and its 9th holds a third of its lines.
+    table.append(lines(0, 31, "make_date(2018, 1, int(id) + 1)"))
+    february = "make_date(2018, 2, int(if(id % 3 = 0, 9, nullif(id % 29, 0))))"
+    for first in (1000, 3000):
+        table.append(lines(first, first + 2000, february))
+    rows, january = table.read().collect(), [f for f in table.read().inputFiles() if "8-01-01" in f]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="planned failure"):
+        crash_at_call(patch, Journal, "append", 1)
+        table.compact(size)
+    assert_rows(table.read(), rows)
+
+    report = compact_and_report(table, size).select("purchase_month", "files_before", "rewritten")
+
+    assert_rows(report, [(date(2018, 1, 1), 1, False), (date(2018, 2, 1), 2, True), (None, 2, True)])
+    assert_rows(table.read(), rows)
+    files = sorted(table.read().inputFiles())
+    assert set(january) < set(files)
+    parts = [pq.ParquetFile(file[len("file://") :]).read() for file in files if "8-02-01" in file]
+    days = [day for part in parts for day in part["purchase_date"].to_pylist()]
+    assert days == sorted(days)
+    assert max(map(len, parts)) < len(days) / 4
+    table.compact(size)
+    assert sorted(table.read().inputFiles()) == files

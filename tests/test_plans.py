@@ -8,8 +8,8 @@ from sellerhouse.plans import build, queries
 from sellerhouse.schemas import EXTRACTS
 from sellerhouse.sources.extracts import write_csv
 from sellerhouse.sources.parquet import write_table
-from sellerhouse.sources.snapshot import IncompleteSnapshot, Snapshot
-from tests.support import assert_matches_sql, by_key, data_files, failing
+from sellerhouse.sources.snapshot import IncompleteSnapshot, Snapshot, write_snapshot
+from tests.support import assert_matches_sql, assert_rows, by_key, data_files, failing
 
 
 def test_a_rebuild_from_csv_replaces_all_outputs(spark, odd, small, tmp_path):
@@ -38,7 +38,7 @@ def test_a_build_resumes_once_a_bad_extract_is_mended(spark, small, tmp_path):
     spoiled.write_text(f"{header}\no1,3,card,1,free\n")
     with pytest.raises(Exception, match="payment_value must be"):
         build.build_star(spark, str(source), str(target), file_format="csv")
-    finished = data_files(target / "staging" / "raw_orders.parquet")
+    finished = data_files(target / "staging" / "side_0" / "raw_orders.parquet")
     spoiled.write_text(f"{header}\n")
 
     report = build.build_star(spark, str(source), str(target), resume=True, file_format="csv")
@@ -54,7 +54,8 @@ def test_a_stopped_build_resumes_without_redoing_or_exposing_anything(spark, sma
     with pytest.raises(Exception, match="planned failure"):
         build.stage(spark, broken, folder)
     finished = data_files(tmp_path)
-    write_table(open_tables(spark, small)["fact_order_items"].limit(1), folder, "fact_order_items")
+    debris = open_tables(spark, small)["fact_order_items"].limit(1)
+    write_table(debris, f"{folder}/side_0", "fact_order_items")
     with pytest.raises(IncompleteSnapshot):
         Snapshot(spark, folder).tables()
 
@@ -80,3 +81,16 @@ def test_a_snapshot_restores_every_table_exactly(spark, request, data, tmp_path)
         assert report[name].layer == ("raw" if name in EXTRACTS else "star")
         assert report[name].column_names.split(",") == restored.columns
         assert report[name].row_count == report[name].restored_rows == restored.count()
+
+
+def test_a_failed_export_leaves_the_earlier_snapshot_whole(spark, tmp_path):
+    folder = str(tmp_path)
+    for size in (1, 2, 3):
+        rows = spark.range(size)
+        write_snapshot(spark, {"a": rows, "b": rows}, folder)
+        with pytest.raises(Exception, match="planned failure"):
+            Snapshot(spark, folder).replace("b", failing(rows))
+        with pytest.raises(Exception, match="planned failure"):
+            write_snapshot(spark, {"a": spark.range(9), "b": failing(rows)}, folder)
+        for name in "ab":
+            assert_rows(Snapshot(spark, folder).table(name), rows)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from sellerhouse.model.tables import open_tables
 from sellerhouse.plans.build import stage
 from sellerhouse.session import unique_name
+from sellerhouse.sources import layout
 from sellerhouse.warehouse import load
 from sellerhouse.warehouse.catalog import Warehouse, warehouse_at
+from sellerhouse.warehouse.diff import compare_rows
 from sellerhouse.warehouse.queries import warehouse_table_layout
 from sellerhouse.warehouse.specs import SPECS
 from sellerhouse.warehouse.validation import fitting_rows
 from tests.small_shop import SMALL_TABLES, item
-from tests.support import assert_rows, by_key, data_files, failing, write_inputs
+from tests.support import assert_rows, by_key, data_files, failing, frame, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +78,37 @@ def test_unfit_rows_are_quarantined_whole_until_they_are_mended(warehouse, selle
     assert warehouse.table("dim_seller").count() == 4
 
 
+def test_two_appends_keep_both_quarantines(warehouse, sellers, tmp_path):
+    spoiled = {"dim_seller": with_long_state(sellers["dim_seller"])}
+    for batch in (spoiled, spoiled, sellers):
+        unfit = load.load_fitting_rows(warehouse, batch, str(tmp_path), append=True)["dim_seller"]
+    assert (warehouse.table("dim_seller").count(), unfit.count()) == (10, 2)
+
+
+def test_the_bucket_count_follows_the_size_of_the_first_load(warehouse, staged, monkeypatch):
+    orders = staged["fact_orders"]
+    assert layout.buckets_for([orders]) == layout.MIN_BUCKETS
+    size = sum(os.path.getsize(file.removeprefix("file://")) for file in orders.inputFiles())
+    monkeypatch.setattr(layout, "BUCKET_BYTES", size // 20)
+    load.load_whole_tables(warehouse, {"fact_orders": orders})
+    assert warehouse.buckets == 32
+
+
+def test_a_comparison_pairs_equal_rows_one_to_one(spark):
+    same = [("same", 1, None), (None, 1, "x")]
+    old = [*same, ("changed", 1, None), ("gone", 1, "x"), *[("fewer", 1, "x")] * 3]
+    new = [*same, ("changed", 2, ""), (None, 1, "x"), ("fewer", 1, "x"), ("fewer", 1, "X")]
+    assert_rows(
+        compare_rows(*(frame(spark, "id string, a int, b string", rows) for rows in (old, new))),
+        [
+            ("changed", 1, 1, 1, 1, "a,b"),
+            ("gone", 1, 0, 1, 0, None),
+            ("fewer", 3, 2, 2, 1, None),
+            (None, 1, 2, 0, 1, None),
+        ],
+    )
+
+
 def test_reconciliation_exposes_a_repeated_append(warehouse, sellers):
     for _ in range(2):
         load.load_whole_tables(warehouse, sellers, append=True)
