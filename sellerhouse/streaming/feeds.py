@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from sellerhouse.schemas import INPUTS, ddl
 from sellerhouse.session import unique_name
+from sellerhouse.sources.files import input_bytes
 from sellerhouse.sources.journal import Journal
 from sellerhouse.sources.parquet import read_input, table_path
 
+# A batch takes files up to this size together, and at least one. The rest wait for the next.
+BATCH_BYTES = 1024**3
+
 # The column that best tells when a row of each feed arrived.
 ARRIVAL_TIMES = {
     "landing_files": "landed_at",
@@ -20,22 +24,24 @@ ARRIVAL_TIMES = {
 }
 
 
-def follow(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
+def follow(
+    spark: SparkSession, folder: str, feed: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the Parquet files of a feed, present and future, with its declared schema."""
     reader = spark.readStream.schema(ddl(INPUTS[feed]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(folder, feed))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(table_path(folder, feed))
 
 
 def replay(spark: SparkSession, source: str, feed: str, folder: str, batches: int = 3) -> DataFrame:
-    """Stream a stored input table in several batches, to start a live table from history.
+    """Stream a stored input table in ``batches`` or more, to start a live table from history.
 
     A table of many files is streamed where it lies. A file cannot be split between batches, so a
     table of too few is first filed under ``folder`` in order of arrival, once and unchanged.
     """
     if len(read_input(spark, source, feed).inputFiles()) < max(batches, 2):
         source = _refile(spark, source, feed, folder, batches)
-    files = len(read_input(spark, source, feed).inputFiles())
-    return follow(spark, source, feed, math.ceil(files / batches))
+    share = input_bytes(read_input(spark, source, feed)) // batches + 1
+    return follow(spark, source, feed, min(share, BATCH_BYTES))
 
 
 def _refile(spark: SparkSession, source: str, feed: str, folder: str, batches: int) -> str:

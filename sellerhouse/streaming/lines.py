@@ -1,66 +1,82 @@
 """Line facts from two live feeds."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sellerhouse.functions.measures import item_total
 from sellerhouse.model.star import fact_orders
+from sellerhouse.operators.joins import replicated, spread_join
+from sellerhouse.sources.files import ensure_folder
 from sellerhouse.sources.journal import Journal
 from sellerhouse.sources.parquet import table_path
-from sellerhouse.streaming.runner import LiveTable, start, state_partitions
+from sellerhouse.streaming.runner import LiveTable, start
 
 ITEM_KEYS = ("order_id", "order_item_id", "product_id", "seller_id")
+# The hashed ids of about twenty million orders, which is more than a usual batch has.
+BATCH_KEY_BYTES = 1024**3
 
 
-def start_line_join(
-    raw_items: DataFrame,
-    raw_orders: DataFrame,
-    folder: str,
-    hot_in_items: Sequence[str] = (),
-    hot_in_orders: Sequence[str] = (),
-) -> LiveTable:
+def start_line_join(raw_items: DataFrame, raw_orders: DataFrame, folder: str) -> LiveTable:
     """Append a line for each pair of an item and its order, however far apart the two arrive.
 
-    Streaming state cannot be split at run time as a batch join can. So the rows of an order id
-    that is known to be hot in one feed are salted over all state partitions, and its rows in the
-    other feed are copied to each. Saved state depends on that choice, so the first start fixes it.
+    Streaming state would pin an order to one task for good. So both feeds are kept in tables, and
+    each batch is an ordinary join, which Spark splits for whatever order is hot just then. The
+    price is one scan of the earlier rows per batch. They are filtered where they lie.
     """
     spark = raw_items.sparkSession
-    salting = Journal(spark, f"{folder}/_salting").latest_or(
-        {
-            "items": sorted(hot_in_items),
-            "orders": sorted(set(hot_in_orders) - set(hot_in_items)),
-            "salts": state_partitions(spark),
-        }
-    )
-    item_salts, order_salts = (
-        F.when(F.col("order_id").isin(salting[feed]), salting["salts"]).otherwise(1)
-        for feed in ("items", "orders")
-    )
     items = raw_items.select(*ITEM_KEYS, item_total().alias("item_total"))
     orders = fact_orders(raw_orders).select(
         "order_id", "order_status", "purchase_date", "delivered_on_time"
     )
-    lines = (
-        _salted(items, item_salts, order_salts)
-        .join(_salted(orders, order_salts, item_salts), ["order_id", "salt"])
-        .select(*ITEM_KEYS, "order_status", "item_total", "purchase_date", "delivered_on_time")
+    seen_items = _Batches(spark, table_path(folder, "items"), items.schema)
+    seen_orders = _Batches(spark, table_path(folder, "orders"), orders.schema)
+    lines = _Batches(spark, table_path(folder, "order_lines"), _lines(items, orders).schema)
+    journal = Journal(spark, f"{folder}/_batches")
+
+    def finished() -> int:
+        return (journal.latest() or {"batches": 0})["batches"]
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        if batch_id < finished():
+            return
+        new_items = seen_items.write(batch.where("is_item"), batch_id)
+        new_orders = seen_orders.write(batch.where(F.isnull("is_item")), batch_id)
+        old_items = _partners(seen_items.before(batch_id), new_orders)
+        old_orders = _partners(seen_orders.before(batch_id), new_items)
+        pairs = _lines(new_items, new_orders.union(old_orders)).union(_lines(old_items, new_orders))
+        lines.write(pairs, batch_id)
+        journal.append({"batches": batch_id + 1})
+
+    both = items.withColumn("is_item", F.lit(True)).unionByName(orders, allowMissingColumns=True)
+    query = start(spark, both.dropna(subset="order_id").writeStream.foreachBatch(join), folder)
+    return LiveTable(query, lambda: lines.before(finished()))
+
+
+class _Batches:
+    """A table with a folder per batch, so that a batch which is written again counts once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark, self._path, self._schema = spark, ensure_folder(spark, path), schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        path = f"{self._path}/batch={batch_id}"
+        rows.select(*self._schema.names).write.mode("overwrite").parquet(path)
+        return self._spark.read.schema(self._schema).parquet(path)
+
+    def before(self, batch_id: int) -> DataFrame:
+        rows = self._spark.read.schema(f"{self._schema.toDDL()}, batch bigint").parquet(self._path)
+        return rows.where(F.col("batch") < batch_id).drop("batch")
+
+
+def _partners(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier rows whose order id hashes like that of a row which has just arrived."""
+    key = F.xxhash64("order_id").alias("key")
+    keys = replicated(arrived.select(key).distinct(), BATCH_KEY_BYTES)
+    return earlier.select("*", key).join(keys, "key", "left_semi").drop("key")
+
+
+def _lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+    return spread_join(items, orders, "order_id").select(
+        *ITEM_KEYS, "order_status", "item_total", "purchase_date", "delivered_on_time"
     )
-    path = table_path(folder, "order_lines")
-    query = start(spark, lines.writeStream.format("parquet").option("path", path), folder)
-    return LiveTable(query, lambda: spark.read.schema(lines.schema).parquet(path))
-
-
-def _salted(rows: DataFrame, own_salts: Column, other_salts: Column) -> DataFrame:
-    """Give each row one of its own side's salts, or all of the other's. One count is always 1."""
-    own = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), own_salts)
-    copies = rows.withColumn("salt", F.explode(F.sequence(F.lit(0), other_salts - 1)))
-    # The keys are declared never null. Left to the optimizer, that would depend on whether this
-    # side has rows in a batch, and a restart with one idle feed would reject the saved state.
-    keys = {
-        "order_id": F.coalesce("order_id", F.lit("")),
-        "salt": F.coalesce(F.col("salt") + own, F.lit(0)),
-    }
-    return copies.where(F.isnotnull("order_id")).withColumns(keys)

@@ -14,7 +14,7 @@ from sellerhouse.functions.measures import (
 from sellerhouse.incremental.orders import winning_updates
 from sellerhouse.operators.joins import lacking_key_in
 from sellerhouse.sources.versioned import VersionedTable
-from sellerhouse.streaming.runner import LiveTable, keep_merged, lacks_batch, start
+from sellerhouse.streaming.runner import LiveTable, added, cached, keep_merged, lacks_batch, start
 
 
 def start_order_state(updates: DataFrame, folder: str) -> LiveTable:
@@ -35,7 +35,11 @@ def start_order_state(updates: DataFrame, folder: str) -> LiveTable:
 def start_delivery_windows(
     updates: DataFrame, folder: str, length: str = "24 hours", step: str = "6 hours"
 ) -> LiveTable:
-    """Keep the changes, reported deliveries and their on-time rate per sliding window."""
+    """Keep the changes, reported deliveries and their on-time rate per sliding window.
+
+    Copies are found by an aggregate, which collapses them within each task before any shuffle. An
+    entry is new while all its copies are from one batch, known by the time that Spark logs for it.
+    """
     is_delivery = (F.col("order_status") == "delivered") & F.isnotnull(DELIVERED)
     entries = updates.select(
         "update_id",
@@ -43,23 +47,37 @@ def start_delivery_windows(
         is_delivery.alias("delivery"),
         (is_delivery & ~is_late()).alias("on_time"),
     )
-    windows = (
-        entries.dropDuplicates(["update_id"])
-        .groupBy(F.window("changed_at", length, step))
-        .agg(
+    sightings = (
+        entries.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*entries.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
+
+    def sums(batch: DataFrame) -> DataFrame:
+        windows = batch.where("is_new").groupBy(F.window("changed_at", length, step))
+        return windows.agg(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
             F.count("*").alias("update_count"),
             F.count_if("delivery").alias("delivery_count"),
             F.count_if("on_time").alias("on_time"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "update_count",
-            "delivery_count",
-            F.try_divide("on_time", "delivery_count").alias("on_time_rate"),
-        )
-    )
-    return keep_merged(windows, folder, "delivery_windows", "window_start")
+        ).drop("window")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Even a batch that the table already has is computed, or its state would not be saved.
+        with cached(sums(batch)) as amounts:
+            if lacks_batch(table, batch_id):
+                table.merge(added(table, amounts), batch_id=batch_id)
+
+    def read() -> DataFrame:
+        rate = F.try_divide("on_time", "delivery_count")
+        return table.read().withColumn("on_time_rate", rate).drop("on_time")
+
+    spark = updates.sparkSession
+    table = VersionedTable(spark, f"{folder}/delivery_windows", ["window_start", "window_end"])
+    table.create(sums(sightings).schema)
+    writer = sightings.writeStream.outputMode("update").foreachBatch(add)
+    return LiveTable(start(spark, writer, folder), read)
 
 
 def start_overdue_alerts(updates: DataFrame, folder: str) -> LiveTable:

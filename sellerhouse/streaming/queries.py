@@ -8,13 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellerhouse.model.tables import open_tables
 from sellerhouse.session import work_folder
-from sellerhouse.sources.parquet import read_input
 from sellerhouse.streaming import landing, lines, orders, sellers
 from sellerhouse.streaming.feeds import replay
 
-# An order id with this share of a feed is salted in the stream join. At most 100 can qualify.
-HOT_ORDER_SHARE = 0.01
-
 
 def stream_landing_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Order facts appended as CSV files land, each file exactly once."""
@@ -61,13 +57,8 @@ def stream_order_line_join(
 ) -> DataFrame:
     """Line facts from a stream of orders and a stream of items, whichever arrives first."""
     target = target or work_folder(spark, "line_join")
-    return lines.start_line_join(
-        replay(spark, source, "raw_order_items", target),
-        replay(spark, source, "raw_orders", target),
-        target,
-        hot_in_items=_hot_order_ids(read_input(spark, source, "raw_order_items")),
-        hot_in_orders=_hot_order_ids(read_input(spark, source, "raw_orders")),
-    ).caught_up()
+    feeds = (replay(spark, source, feed, target) for feed in ("raw_order_items", "raw_orders"))
+    return lines.start_line_join(*feeds, target).caught_up()
 
 
 def stream_seller_daily_revenue(
@@ -88,9 +79,3 @@ def stream_seller_review_score(
     reviews = replay(spark, source, "raw_reviews", target)
     items = open_tables(spark, source)["raw_order_items"]
     return sellers.start_review_scores(reviews, items, target).caught_up()
-
-
-def _hot_order_ids(rows: DataFrame) -> list[str]:
-    """All hot ids, from one pass. A few others may be among them, and salting those is harmless."""
-    known = rows.dropna(subset="order_id")
-    return known.stat.freqItems(["order_id"], HOT_ORDER_SHARE).first()[0]

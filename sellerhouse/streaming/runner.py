@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sellerhouse.operators.joins import spread_join
 from sellerhouse.sources.versioned import VersionedTable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -59,6 +61,17 @@ def lacks_batch(table: VersionedTable, batch_id: int) -> bool:
     return table.notes().get("batch_id", -1) < batch_id
 
 
+def added(table: VersionedTable, amounts: DataFrame) -> DataFrame:
+    """The new totals of those keys of a table for which there are amounts to add."""
+    stored = spread_join(table.read(), amounts, table.keys, "left_semi", nulls_match=True)
+    sums = [
+        F.sum(name).cast(sql_type).alias(name)
+        for name, sql_type in amounts.dtypes
+        if name not in table.keys
+    ]
+    return stored.unionByName(amounts).groupBy(*table.keys).agg(*sums)
+
+
 def keep_merged(aggregate: DataFrame, folder: str, name: str, key: str) -> LiveTable:
     """Mirror a streaming aggregate in a table. A batch writes only the keys that it changed.
 

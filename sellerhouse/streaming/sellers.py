@@ -6,10 +6,11 @@ from pyspark.sql.types import StructType
 
 from sellerhouse.functions.measures import is_low_score, item_total, money_sum, or_zero
 from sellerhouse.incremental.reviews import review_changes, review_table
+from sellerhouse.model.entities import order_sellers
 from sellerhouse.model.star import fact_reviews
-from sellerhouse.operators.joins import spread_join
+from sellerhouse.sources.layout import save_lookup
 from sellerhouse.sources.versioned import VersionedTable
-from sellerhouse.streaming.runner import LiveTable, cached, lacks_batch, start
+from sellerhouse.streaming.runner import LiveTable, added, cached, lacks_batch, start
 
 _SCORE_TOTALS = "seller_id string, scored_lines bigint, score_sum bigint, low_score_lines bigint"
 
@@ -17,30 +18,45 @@ _SCORE_TOTALS = "seller_id string, scored_lines bigint, score_sum bigint, low_sc
 def start_daily_revenue(raw_items: DataFrame, orders: DataFrame, folder: str) -> LiveTable:
     """Keep lines, revenue and on-time lines per seller and purchase day, as items stream in.
 
-    ``orders`` is the stored order fact. The join runs inside each batch, where adaptive execution
-    can split a hot order, and only the batch's own sums are added to the table.
+    ``orders`` is the order fact. What the batches need of it is summed and laid out once per start,
+    so it never moves again. Only a batch's own sums are added to the table.
     """
     spark = raw_items.sparkSession
-
-    def sums(items: DataFrame) -> DataFrame:
-        per_day = spread_join(items, orders, "order_id").groupBy("seller_id", "purchase_date")
-        return per_day.agg(
-            F.count("*").alias("line_count"),
-            money_sum(item_total()).alias("revenue"),
-            F.count_if("delivered_on_time").alias("on_time_lines"),
-        )
+    lookup = order_lookup(orders, folder)
 
     def add(items: DataFrame, batch_id: int) -> None:
         if lacks_batch(table, batch_id):
-            with cached(sums(items)) as amounts:
-                table.merge(_added(table, amounts), batch_id=batch_id)
+            with cached(daily_sums(items, lookup)) as amounts:
+                table.merge(added(table, amounts), batch_id=batch_id)
 
     table = VersionedTable(spark, f"{folder}/daily_revenue", ["seller_id", "purchase_date"])
-    table.create(sums(raw_items).schema)
+    table.create(daily_sums(raw_items, lookup).schema)
     needed = raw_items.select("order_id", "seller_id", "price", "freight_value")
     return LiveTable(start(spark, needed.writeStream.foreachBatch(add), folder), table.read)
 
 
+def order_lookup(orders: DataFrame, folder: str) -> DataFrame:
+    """Store the ``copies`` of each order and purchase day, and how many came ``on_time``."""
+    days = orders.dropna(subset="order_id").groupBy("order_id", "purchase_date")
+    on_time = F.count_if("delivered_on_time").alias("on_time")
+    counts = days.agg(F.count("*").alias("copies"), on_time)
+    return save_lookup(counts, "order_id", f"{folder}/order_lookup")
+
+
+def daily_sums(items: DataFrame, lookup: DataFrame) -> DataFrame:
+    """What items add to each seller and day. A hot order shrinks to its sellers before the join."""
+    parcels = items.groupBy("order_id", "seller_id").agg(
+        F.count("*").alias("lines"), F.sum(item_total()).alias("revenue")
+    )
+    lines, copies = F.col("lines"), F.col("copies")
+    per_day = _look_up(parcels, lookup).groupBy("seller_id", "purchase_date")
+    return per_day.agg(
+        F.sum(lines * copies).alias("line_count"),
+        money_sum(F.col("revenue") * copies).alias("revenue"),
+        F.sum(lines * F.col("on_time")).alias("on_time_lines"),
+    )
+
+
 def start_review_scores(raw_reviews: DataFrame, raw_items: DataFrame, folder: str) -> LiveTable:
     """Keep each seller's mean review score over their lines current, as reviews stream in.
 
@@ -52,20 +68,25 @@ def start_review_scores(raw_reviews: DataFrame, raw_items: DataFrame, folder: st
     reviews = review_table(spark, folder).create(fact_reviews(raw_reviews).schema)
     totals = VersionedTable(spark, f"{folder}/seller_scores", ["seller_id"])
     totals.create(StructType.fromDDL(_SCORE_TOTALS))
-    lines = raw_items.where(F.isnotnull("seller_id")).select("order_id", "seller_id")
+    lines = save_lookup(order_sellers(raw_items), "order_id", f"{folder}/seller_lookup")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(review_changes(reviews.read(), batch)) as changes:
             if lacks_batch(totals, batch_id):
-                with cached(_score_shifts(spread_join(lines, changes, "order_id"))) as shifts:
+                with cached(_score_shifts(_look_up(changes, lines))) as shifts:
                     is_unscored = F.col("scored_lines") == 0
-                    totals.merge(_added(totals, shifts), remove=is_unscored, batch_id=batch_id)
+                    totals.merge(added(totals, shifts), remove=is_unscored, batch_id=batch_id)
             reviews.merge(changes)
 
     writer = raw_reviews.select(*reviews.read().columns).writeStream.foreachBatch(apply)
     return LiveTable(start(spark, writer, folder), lambda: _with_mean_score(totals.read()))
 
 
+def _look_up(batch: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The batch goes to the lookup's buckets and is hashed there, so the lookup is only read."""
+    return lookup.join(batch.hint("shuffle_hash"), "order_id")
+
+
 def _with_mean_score(totals: DataFrame) -> DataFrame:
     mean = (F.col("score_sum") / F.col("scored_lines")).alias("avg_review_score")
     return totals.select("seller_id", "scored_lines", mean, "low_score_lines")
@@ -73,7 +94,7 @@ def _with_mean_score(totals: DataFrame) -> DataFrame:
 
 def _score_shifts(changed_lines: DataFrame) -> DataFrame:
     new, old = _votes("review_score"), _votes("previous_score")
-    shifts = [F.sum(new[name] - old[name]).alias(name) for name in new]
+    shifts = [F.sum((new[name] - old[name]) * F.col("lines")).alias(name) for name in new]
     return changed_lines.groupBy("seller_id").agg(*shifts)
 
 
@@ -84,14 +105,3 @@ def _votes(score: str) -> dict[str, Column]:
         "score_sum": or_zero(score),
         "low_score_lines": or_zero(is_low_score(score).cast("int")),
     }
-
-
-def _added(table: VersionedTable, amounts: DataFrame) -> DataFrame:
-    """The new totals of those keys of a table for which there are amounts to add."""
-    stored = spread_join(table.read(), amounts, table.keys, "left_semi", nulls_match=True)
-    sums = [
-        F.sum(name).cast(sql_type).alias(name)
-        for name, sql_type in amounts.dtypes
-        if name not in table.keys
-    ]
-    return stored.unionByName(amounts).groupBy(*table.keys).agg(*sums)

@@ -1,5 +1,6 @@
 """Physical plans: what is pushed down, what is shuffled, and what happens to a hot key."""
 
+import re
 from datetime import date
 
 import pytest
@@ -7,22 +8,26 @@ from pyspark.sql import functions as F
 
 from sellerhouse.analytics.queries import seller_category_share
 from sellerhouse.model import star
+from sellerhouse.model.tables import open_tables
 from sellerhouse.operators.joins import replicated, spread_join
 from sellerhouse.operators.ordered import sum_before, with_running
-from sellerhouse.reports.queries import seller_revenue_in_range, top_five_by_revenue
+from sellerhouse.reports.queries import (
+    fulfillment_cube,
+    fulfillment_summary,
+    seller_revenue_in_range,
+    top_five_by_revenue,
+)
+from sellerhouse.schemas import ORDER_COLUMNS
 from sellerhouse.sources.layout import bucketed_by, has_even_buckets
+from sellerhouse.sources.parquet import write_table
+from sellerhouse.streaming.sellers import daily_sums, order_lookup
 from sellerhouse.warehouse.queries import order_summary_colocated
-from tests.support import final_plan, settings
+from tests.support import SMALL_PARTITIONS, final_plan, settings, write_inputs
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 ROWS = 90_000
-# Spark's thresholds for splitting a partition, scaled down to the size of a test.
-SMALL_PARTITIONS = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-}
+FULL_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 @pytest.fixture
@@ -79,8 +84,45 @@ def test_bucketed_facts_join_without_a_shuffle(spark, sample):
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize("buckets", [2, 4, 32])
+def test_no_task_dominates_a_summary_with_a_hot_order(spark, hot_lines, tmp_path, buckets):
+    known = {"raw_payments": [{"order_id": "0"}], "raw_reviews": [{"order_id": "0"}]}
+    source = write_inputs(tmp_path, known)
+    values = {"order_id": F.col("order_id"), "order_status": F.col("payload")}
+    columns = (values.get(n, F.lit(None)).cast(kind).alias(n) for n, kind in ORDER_COLUMNS.items())
+    write_table(hot_lines.select(*columns), source, "raw_orders")
+    # A join is split no finer than the scan before it, so that is scaled down too.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        assert largest_task_share(order_summary_colocated(spark, source, buckets=buckets)) < 0.1
+
+
+def first_shuffle_above(plan, table):
+    """The steps from the scan of a table up to its first exchange."""
+    steps = plan.splitlines()
+    scan = next(n for n, step in enumerate(steps) if re.search(rf"FileScan .*/{table}\b", step))
+    exchange = max(n for n in range(scan) if "Exchange" in steps[n])
+    return "\n".join(steps[exchange:scan])
+
+
+@pytest.mark.parametrize("query", [top_five_by_revenue, fulfillment_summary, fulfillment_cube])
+def test_items_and_orders_are_summed_before_their_first_exchange(spark, odd, query):
+    with settings(spark, FULL_PATHS):
+        plan = final_plan(query(spark, odd))
+    for table in ("raw_order_items", "raw_orders"):
+        assert "partial_count" in first_shuffle_above(plan, table)
+
+
+def test_a_streamed_batch_does_not_shuffle_the_fixed_table(spark, small, tmp_path):
+    tables = open_tables(spark, small)
+    lookup = order_lookup(tables["fact_orders"], str(tmp_path))
+    with settings(spark, FULL_PATHS):
+        plan = final_plan(daily_sums(tables["raw_order_items"], lookup))
+    assert "ShuffledHashJoin" in first_shuffle_above(plan, "order_lookup")
+    assert "partial_count" in first_shuffle_above(plan, "raw_order_items")
+
+
 def test_a_date_range_reaches_the_scan_with_only_the_needed_columns(spark, small):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(spark, FULL_PATHS):
         plan = final_plan(seller_revenue_in_range(spark, small, last=date(2018, 1, 9)))
     assert "GreaterThanOrEqual(purchase_date,2018-01-01)" in plan
     assert "LessThanOrEqual(purchase_date,2018-01-09)" in plan

@@ -1,5 +1,6 @@
 """Streaming jobs across stops and crashes, and their tables between batches."""
 
+from hashlib import md5
 from itertools import count, permutations
 
 import pyarrow.parquet as pq
@@ -15,7 +16,16 @@ from sellerhouse.streaming import lines, orders, queries, sellers
 from sellerhouse.streaming.feeds import follow
 from tests.brute_force import csv_rows, file_status, landed_records
 from tests.small_shop import item, order, review, update
-from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, settings, sql_rows
+from tests.support import (
+    SMALL_PARTITIONS,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    frame,
+    settings,
+    sql_rows,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -63,6 +73,7 @@ def run_with_a_crash(query, spark, source, target):
         queries.stream_order_state,
         queries.stream_delivery_windows,
         queries.stream_overdue_orders,
+        queries.stream_order_line_join,
         queries.stream_seller_daily_revenue,
         queries.stream_seller_review_score,
     ],
@@ -150,16 +161,38 @@ def test_a_replaced_review_stops_counting(spark, arrive, tmp_path):
 
 
 @pytest.mark.parametrize("feeds", list(permutations(["raw_order_items", "raw_orders"])))
-def test_salted_rows_meet_partners_that_arrive_after_a_restart(arrive, tmp_path, feeds):
+def test_rows_meet_partners_that_arrive_after_a_restart(arrive, tmp_path, feeds):
     rows = {
         "raw_order_items": [item("large", position) for position in range(9)] + [item("repeated")],
         "raw_orders": [order("repeated", bought=f"01-0{day}") for day in "123"] + [order("large")],
     }
     streams, (first, second) = [arrive(feed) for feed in rows], feeds
     arrive(first, *rows[first])
-    live = lines.start_line_join(*streams, str(tmp_path), ["large"], ["repeated"])
+    live = lines.start_line_join(*streams, str(tmp_path))
     assert live.caught_up().isEmpty()
     arrive(second, *rows[second])
     joined = lines.start_line_join(*streams, str(tmp_path)).caught_up()
     expected = [("large", position) for position in range(9)] + [("repeated", 1)] * 3
     assert_rows(joined.select("order_id", "order_item_id"), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_order_that_turns_hot_later_is_spread_over_tasks(spark, arrive, tmp_path):
+    streams = arrive("raw_order_items"), arrive("raw_orders", order("hot"))
+    with settings(spark, SMALL_PARTITIONS):
+        assert lines.start_line_join(*streams, str(tmp_path)).caught_up().isEmpty()
+        for file in range(8):
+            products = (md5(f"{file} {n}".encode()).hexdigest() for n in range(2000))
+            arrive("raw_order_items", *(item("hot", product=product) for product in products))
+        assert lines.start_line_join(*streams, str(tmp_path)).caught_up().count() == 16_000
+    written = data_files(tmp_path / "order_lines.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in written) <= 4000
+
+
+def test_copies_of_an_update_collapse_before_the_shuffle(arrive, tmp_path):
+    copies = [update(1, "01-10", "a")] * 50
+    for _ in range(2):
+        live = orders.start_delivery_windows(arrive("order_updates", *copies), str(tmp_path))
+        assert [row.update_count for row in live.caught_up().collect()] == [1] * 4
+    plan = live.query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    assert "partial_min" in plan.rpartition("Exchange")[2]
