@@ -90,7 +90,9 @@ def drop_contaminated(
 
 def _extended_hits(probes: DataFrame, tests: DataFrame) -> DataFrame:
     """The stretch that a document shares with an item around each fingerprint, if long enough."""
-    theirs = tests.select("hash", "needed", F.struct("key", "gram", "before", "after").alias("item"))
+    theirs = tests.select(
+        "hash", "needed", F.struct("key", "gram", "before", "after").alias("item")
+    )
     met = spread_join(probes, theirs, ["hash", "needed"]).where("gram = item.gram")
     start = F.col("position") - _shared_prefix("before", "item.before")
     end = F.col("position") + F.size("gram") + _shared_prefix("after", "item.after")

@@ -68,7 +68,8 @@ class Encoder:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         parts = pa.concat_arrays(_stems_and_marks(coded.dictionary)).dictionary_encode()
-        pairs = self._recall(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        alternating = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        pairs = self._recall(parts.dictionary).take(alternating)
         lists = as_lists(pairs.values, pairs.offsets.to_numpy()[::2]).take(coded.indices)
         return as_lists(lists.values, lists.offsets.to_numpy()[words.offsets.to_numpy()])
 

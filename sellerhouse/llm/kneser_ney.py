@@ -128,12 +128,13 @@ class _Order:
         words, _, scaled, left = self._words(shard)
         return np.array([scaled - words["count"][:, None], scaled - left]).sum(axis=1)
 
-    def weigh_words(self, shard: Shard, totals: np.ndarray, floors: np.ndarray) -> Iterator[Columns]:
+    def weigh_words(
+        self, shard: Shard, totals: np.ndarray, floors: np.ndarray
+    ) -> Iterator[Columns]:
         """Order 1, which backs off to a uniform choice."""
         words, shares, scaled, left = self._words(shard)
-        grams = records(
-            self._linked, key=keys_of(words["words"]), occurrences=words["occurrences"], share=shares
-        )
+        keys = keys_of(words["words"])
+        grams = records(self._linked, key=keys, occurrences=words["occurrences"], share=shares)
         return self._publish(shard, grams, (scaled - left) / totals, floors)
 
     def weigh(self, counts: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -161,7 +162,9 @@ class _Order:
         suffixes = _with_keys(shard.open("suffixes", self._known), keys_of(words[:, 1:]))
         shares, scaled, left = self._discounted(grams, suffixes["share"])
         contexts = keys_of(words[:, :-1])
-        linked = records(self._linked, key=keys_of(words), context=contexts, occurrences=occurrences)
+        linked = records(
+            self._linked, key=keys_of(words), context=contexts, occurrences=occurrences
+        )
         linked["share"], linked["mass"], linked["lower"] = shares, scaled - left, suffixes["chance"]
         yield shard.keep("linked", linked)
 

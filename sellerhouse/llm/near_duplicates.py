@@ -83,7 +83,9 @@ def duplicate_classes(
         renamed = spread_join(known, merged.toDF("label", "merged"), "label", "left")
         labels = settle(renamed.select("doc_id", F.coalesce("merged", "label").alias("label")))
 
-    classes = labels.groupBy("label").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
+    classes = labels.groupBy("label").agg(
+        F.min("doc_id").alias("least"), F.count("*").alias("size")
+    )
     everyone = sketches.select("doc_id").distinct()
     return spread_join(everyone, spread_join(labels, classes, "label"), "doc_id", "left").select(
         "doc_id",
@@ -106,7 +108,9 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) ->
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """``pivot``, ``doc_id`` and ``n_words``: once per pivot, however many keys lead to it."""
     keyed = sketches.select("doc_id", "n_words", F.explode("band_keys").alias("key"))
-    buckets = keyed.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    buckets = keyed.groupBy("key").agg(
+        F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
+    )
     shared = settle(buckets.where("pivot != last").drop("last"))
     return spread_join(keyed, shared, "key").select("pivot", "doc_id", "n_words").distinct()
 
@@ -114,7 +118,8 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 def _words_of(texts: DataFrame, members: DataFrame) -> DataFrame:
     """The hashed words of the members, and of the few others that pass their Bloom filter."""
     key = F.xxhash64("doc_id").alias("key")
-    wanted = partial(_hash_words, sieve=broadcast_filter(members.select(key), "key", members.count()))
+    sieve = broadcast_filter(members.select(key), "key", members.count())
+    wanted = partial(_hash_words, sieve=sieve)
     return map_chunks(texts.select("*", key), wanted, "doc_id bigint, words binary")
 
 
@@ -170,7 +175,9 @@ def _with_strays(members: DataFrame) -> DataFrame:
     return spread_join(members, divided, "pivot").select(*members.columns, stray)
 
 
-def _loners(members: DataFrame, words: DataFrame, sketch: OrderMinHash, share: Fraction) -> DataFrame:
+def _loners(
+    members: DataFrame, words: DataFrame, sketch: OrderMinHash, share: Fraction
+) -> DataFrame:
     """Members that have too many shingles of their own to be similar to any other member.
 
     This dismisses in linear time the crowds that merely share a template or a passage.
@@ -179,7 +186,8 @@ def _loners(members: DataFrame, words: DataFrame, sketch: OrderMinHash, share: F
     of_members = having_key_in(words, members, "doc_id")
     listed = map_chunks(of_members, partial(_list_shingles, sketch=sketch), schema, "words")
     owners = (
-        listed.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+        listed.withColumn("size", F.size("shingles"))
+        .select("doc_id", "size", F.explode("shingles").alias("key"))
         .groupBy("key")
         .agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("n"))
     )

@@ -1,8 +1,8 @@
 """Scoring texts against a table of n-gram weights that is too large for any one machine.
 
 The table is sharded by n-gram and joined with the n-grams of the texts. Two bounded broadcasts keep
-that join small and even. The most frequent n-grams, which would be its hot keys, are looked up where
-the texts lie. A Bloom filter holds back those of the rest that the table does not have.
+that join small and even. The most frequent n-grams, which would be its hot keys, are looked up
+where the texts lie. A Bloom filter holds back those of the rest that the table does not have.
 """
 
 from collections.abc import Iterator
@@ -64,7 +64,9 @@ class NgramModel:
     floor: float
 
     @classmethod
-    def from_terms(cls, tokens: Tokens, terms: DataFrame, shards: int, floor: float) -> "NgramModel":
+    def from_terms(
+        cls, tokens: Tokens, terms: DataFrame, shards: int, floor: float
+    ) -> "NgramModel":
         """Store the sum of the ``weights`` of each n-gram."""
         return cls(tokens, settle(each_shard(terms, _merge_terms), **LARGE_ROWS), shards, floor)
 
@@ -85,7 +87,8 @@ class NgramModel:
         ask = _Asker(self.tokens, self.shards, self._frequent(slots), self._sieve)
 
         def score_wave(wave: int) -> DataFrame:
-            asked = map_partitions(texts.where(F.pmod(F.hash("doc_id"), waves) == wave), ask, PARCELS)
+            of_wave = texts.where(F.pmod(F.hash("doc_id"), waves) == wave)
+            asked = map_partitions(of_wave, ask, PARCELS)
             schema = "doc_id bigint, n_tokens bigint, weight bigint"
             answered = map_groups(asked.union(tables), ["shard"], _answer, schema)
             sums = (F.sum(name).alias(name) for name in ("n_tokens", "weight"))
@@ -128,7 +131,9 @@ class _Asker:
             own = records(_SUBTOTAL, n_tokens=sizes, weight=known, doc_id=ids, lacks_id=lacks_id)
             yield send("subtotals", own, homes)
             asked = records(_QUESTION, key=keys, doc_id=ids[askers], lacks_id=lacks_id[askers])
-            yield send("questions", asked, (homes & -self.shards)[askers] | keys & (self.shards - 1))
+            # Questions go to the copy of the table that holds their text's home cell.
+            first_cells = homes - homes % self.shards
+            yield send("questions", asked, first_cells[askers] + (keys & (self.shards - 1)))
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Each text's tokens and known weight, and the text and key of each open question."""

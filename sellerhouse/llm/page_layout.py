@@ -174,7 +174,9 @@ def _decoded(raw: str) -> str:
 @lru_cache(maxsize=4096)
 def _role(tag: str, attributes: str) -> Role:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = [name for name in values.get("class", "").split() if not _INCIDENTAL_CLASS.match(name)]
+    classes = [
+        name for name in values.get("class", "").split() if not _INCIDENTAL_CLASS.match(name)
+    ]
     names = " ".join([*classes, *(values.get(name, "") for name in ("id", "role", "itemprop"))])
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     hidden = (
@@ -182,9 +184,12 @@ def _role(tag: str, attributes: str) -> Role:
         or values.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
-    certain = hidden or tag in FURNITURE - {"form"} or tag in CONTROLS or bool(words & COMMENT_WORDS)
+    by_tag = tag in FURNITURE - {"form"} or tag in CONTROLS
+    certain = hidden or by_tag or bool(words & COMMENT_WORDS)
     furniture = certain or tag == "form" or bool(words & FURNITURE_WORDS)
-    general = {re.sub(r"\d+", "#", name.lower()) for name in classes or values.get("id", "").split()}
+    general = {
+        re.sub(r"\d+", "#", name.lower()) for name in classes or values.get("id", "").split()
+    }
     return Role(
         tag,
         step=".".join([tag, *sorted(general)]) + "!" * furniture,

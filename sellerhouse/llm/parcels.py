@@ -1,8 +1,8 @@
 """Tables of very many small records, which Spark shuffles and stores in parcels.
 
 A Spark row costs microseconds, which is too much for every n-gram of a corpus. So a row here is a
-parcel: the ``records`` of one ``table`` that one task has for one ``shard``, as the bytes of a NumPy
-array. Spark groups parcels by shard, and a step works on a shard's records all at once.
+parcel: the ``records`` of one ``table`` that one task has for one ``shard``, as the bytes of a
+NumPy array. Spark groups parcels by shard, and a step works on a shard's records all at once.
 """
 
 from collections.abc import Callable, Iterable, Sequence

@@ -61,7 +61,8 @@ THING_FOLLOWERS = (
 def shape(span: Column) -> Column:
     """Regular expressions on the span itself."""
     return _vote(
-        _by_kind(span, span["value"], TYPICAL_SHAPES), _by_kind(span, span["value"], UNTYPICAL_SHAPES)
+        _by_kind(span, span["value"], TYPICAL_SHAPES),
+        _by_kind(span, span["value"], UNTYPICAL_SHAPES),
     )
 
 

@@ -54,7 +54,9 @@ def base_spans(text: Column) -> Column:
 
     def of_kind(kind: str) -> Column:
         searched = F.when(text.contains("@"), text) if kind == "email" else text
-        return _spans(searched, BASE_PATTERNS[kind], lambda value: F.when(checks[kind](value), kind))
+        return _spans(
+            searched, BASE_PATTERNS[kind], lambda value: F.when(checks[kind](value), kind)
+        )
 
     return F.concat(*map(of_kind, BASE_PATTERNS))
 
@@ -125,7 +127,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
     Spark has no function for the places, so they are summed from the matches and their gaps.
     """
-    context = F.lit(CONTEXT_CHARS)
+    width = F.lit(CONTEXT_CHARS)
 
     def place(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
@@ -135,8 +137,8 @@ def _matches(text: Column, pattern: str) -> Column:
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
                 values[at].alias("value"),
-                F.right(F.concat_ws("", F.get(values, at - 1), gaps[at]), context).alias("before"),
-                F.left(F.concat_ws("", gaps[at + 1], F.get(values, at + 1)), context).alias("after"),
+                F.right(F.concat_ws("", F.get(values, at - 1), gaps[at]), width).alias("before"),
+                F.left(F.concat_ws("", gaps[at + 1], F.get(values, at + 1)), width).alias("after"),
             ),
         )
 

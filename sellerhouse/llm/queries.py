@@ -106,7 +106,8 @@ def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for toxicity, learning from two thirds of the labels."""
     documents, labels = (read_corpus(spark, source, name) for name in ("documents", "labels"))
-    model = fit_toxicity(labelled(documents, labels.where(~is_held_out()).select("doc_id", "toxic")))
+    known = labels.where(~is_held_out()).select("doc_id", "toxic")
+    model = fit_toxicity(labelled(documents, known))
     return model.score(documents).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -119,7 +120,9 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def page_articles(spark: SparkSession, source: str) -> DataFrame:
     """Extract the article of every web page."""
     articles = extract_main_text(read_corpus(spark, source, "pages"))
-    return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return articles.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
 
 
 def perplexity_verdicts(spark: SparkSession, source: str) -> DataFrame:

@@ -21,7 +21,7 @@ from sellerhouse.llm.words import FOLDED
 from sellerhouse.operators.joins import spread_join
 
 ORDER = 3
-# An expression leans toxic if, by this many standard errors, its odds are this many times the usual.
+# An expression leans toxic if, by so many standard errors, its odds are so many times the usual.
 STANDARD_ERRORS = 3.5
 ODDS_RATIO = 2.0
 # Every text counts as this many tokens longer, so that one word does not decide a very short one.

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from sellerhouse.llm.corpus import TABLES
 from tests.support import arrow_table, frame
 
-VOCABULARY = ["".join(parts) for parts in product("ba de ki lo mu ne pö ra su ti".split(), repeat=3)]
+VOCABULARY = [
+    "".join(parts) for parts in product("ba de ki lo mu ne pö ra su ti".split(), repeat=3)
+]
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 
 # Names that the operators use for their own columns.

@@ -22,7 +22,9 @@ TEXTS = st.lists(st.none() | st.text("aAbé1 .\n\N{GRINNING FACE}", max_size=40)
 @given(TEXTS, st.booleans())
 def test_words_are_split_and_hashed_by_their_whole_spelling(texts, fold):
     encoded = [(text or "").encode() for text in texts]
-    expected = [re.findall(rb"[0-9a-z\x80-\xff]+", t.lower()) if fold else t.split() for t in encoded]
+    expected = [
+        re.findall(rb"[0-9a-z\x80-\xff]+", t.lower()) if fold else t.split() for t in encoded
+    ]
     flat = [word for text in expected for word in text]
     words = Words(pa.array(["skipped", *texts], pa.string())[1:], FOLDED if fold else VERBATIM)
     assert words.counts.tolist() == [len(text) for text in expected]
@@ -55,7 +57,9 @@ def test_accuracies_are_recovered_from_agreements_alone():
     rng, accuracies = np.random.default_rng(1), np.array([0.95, 0.8, 0.7, 0.6])
     truth = np.where(rng.random((50_000, 1)) < 0.5, 1, -1)
     votes = truth * np.where(rng.random((50_000, 4)) < accuracies, 1, -1)
-    patterns, counts = np.unique(votes * (rng.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    patterns, counts = np.unique(
+        votes * (rng.random(votes.shape) < 0.7), axis=0, return_counts=True
+    )
     assert labeler_accuracies(patterns, counts) == pytest.approx(accuracies, abs=0.02)
 
 

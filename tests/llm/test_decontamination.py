@@ -42,7 +42,13 @@ def brute_force(rows, items, window):
 def assert_exact(spark, rows, items, window=10, gram=7):
     result = find_contamination(documents(spark, rows), benchmark(spark, items), window, gram)
     found = [
-        (row.doc_id, row.n_words, row.n_hit, row.item_ids, [w for s in row.spans for w in range(*s)])
+        (
+            row.doc_id,
+            row.n_words,
+            row.n_hit,
+            row.item_ids,
+            [word for span in row.spans for word in range(*span)],
+        )
         for row in result.collect()
     ]
     assert_rows(found, brute_force(rows, items, window))

@@ -109,7 +109,8 @@ def test_each_language_keeps_its_own_quantile(spark, model):
     rows += [(n, "all the same", None) for n in range(300, 305)]
     given = frame(spark, "doc_id bigint, text string, lang string", rows)
     judged = judge_by_perplexity(given, model, 0.8, waves=1)
-    assert dict(judged.where("kept").groupBy("lang").count().collect()) == {"en": 24, "xx": 16, None: 5}
+    kept = judged.where("kept").groupBy("lang").count()
+    assert dict(kept.collect()) == {"en": 24, "xx": 16, None: 5}
     english = sorted(row.perplexity for row in judged.collect() if row.doc_id >= 200 and row.lang)
     assert by_key(judged, "doc_id")[1][2:] == (0, None, english[23], False)
 

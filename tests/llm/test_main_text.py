@@ -63,7 +63,9 @@ def test_a_page_on_its_own(template):
     assert read_article(markup)[0] == text
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" a&", "<p", "<div>", "</div>", "<li>", "<a href>", "<td>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/='\" a&", "<p", "<div>", "</div>", "<li>", "<a href>", "<td>"]))
+)
 def test_any_markup_gives_a_trimmed_text(pieces):
     text, _ = read_article("".join(pieces))
     assert text == " ".join(text.split())

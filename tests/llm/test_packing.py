@@ -59,7 +59,8 @@ def test_costs_are_more_even_than_those_of_plain_concatenation():
 
 
 def test_odd_rows_are_packed_whole_however_the_input_is_partitioned(spark):
-    rows, path = ODD_ROWS + [(n, prose(n, n)) for n in range(20, 90)], tokenizer_file(queries.VOCABULARY)
+    rows = ODD_ROWS + [(n, prose(n, n)) for n in range(20, 90)]
+    path = tokenizer_file(queries.VOCABULARY)
     pieces = pack(documents(spark, rows), path, 2, SMALL, pool_bytes=40_000).collect()
     assert_rows(pack(documents(spark, rows[::-1], 5), path, 2, SMALL, pool_bytes=40_000), pieces)
 

@@ -22,7 +22,9 @@ def base_measures(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     runs = list(zip(words, words[1:], words[2:], strict=False))
     counts = Counter(runs)
-    repeats = len({at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)})
+    repeats = len(
+        {at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)}
+    )
     failed = len(words) < 50 or 2 * repeats > len(words)
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -78,4 +80,5 @@ def test_held_out_labels_of_the_sample(spark, sample):
 
 
 def test_judging_needs_neither_python_nor_a_shuffle(spark, sample):
-    assert not re.search("Python|Arrow|Exchange", final_plan(queries.quality_verdicts(spark, sample)))
+    plan = final_plan(queries.quality_verdicts(spark, sample))
+    assert not re.search("Python|Arrow|Exchange", plan)
