@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds
-``labels`` and ``benchmark``. All but the last return the columns they were given. How each treats
-nulls, repeated rows and empty tables is stated by the operator that it calls.
+``labels`` and ``benchmark``. All but the last return the columns they were given. Texts are read
+whole however long they are, further columns may have any name, and an empty table stays empty.
 
     python corpus_pipeline.py SOURCE_FOLDER TARGET_FOLDER
 """
@@ -25,23 +25,37 @@ from sellerhouse.sources.parquet import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike those labelled as good."""
+    """Drop documents that are short, repetitive or unlike those labelled as good.
+
+    Null and empty texts are short. Repeated rows stay or go together, and a score that equals the
+    threshold stays. Without labelled documents, only length and repetition decide.
+    """
     target = trusted(docs, read_corpus(spark, sf_dir, "labels"))
     return drop_rejected(docs, fit_likelihood_ratio(docs, target))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the least id."""
+    """Of each class of exact and near copies, keep the document with the least id.
+
+    Texts without words, null included, are copies of each other. Of rows that share an id one
+    stays, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row with a benchmark item."""
+    """Drop documents that share ten words in a row with a benchmark item.
+
+    A shorter item must occur whole. Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date if there is such a column."""
+    """Replace personal data by tags, and bring ``n_chars`` up to date if there is such a column.
+
+    Every row stays. A null text stays null, and a text without personal data is not touched.
+    """
     masked = redact(docs, fit_span_classifier(docs))
     if "n_chars" not in docs.columns:
         return masked
@@ -49,7 +63,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and return their pieces with ids and places in the sequences."""
+    """Encode the documents, and return their pieces with ids and places in the sequences.
+
+    A null or empty text is the end id alone. Repeated rows and null ids are packed like any others.
+    """
     pieces = pack(docs, tokenizer_file(VOCABULARY), PACKING_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -64,7 +81,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is stored below ``target`` and reread."""
+    """Apply all stages to ``documents``. Each result is stored below ``target`` and reread."""
     target = target or work_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
