@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from sellerhouse.operators.joins import spread_join
 from sellerhouse.session import work_folder
+from sellerhouse.sources.layout import save_lookup
 from sellerhouse.sources.parquet import write_measured, write_table
 
+# Up to this many controls are broadcast, and no level can then have enough cells to be a hot key.
+FEW_CONTROLS = 100_000
+
 
 def factor_effects(
     cells: DataFrame, penalty: float, tolerance: float = 1e-10, max_steps: int = 500
@@ -21,11 +25,16 @@ def factor_effects(
     ``(D - W W') x = b`` with a diagonal ``D`` and one entry of ``W`` per cell. Conjugate gradients
     solve that in a few steps, even where alternating averages would crawl because a level is very
     large. Vectors stay tables; each step is one write that yields its dot products on the way.
+    With few controls, ``W`` is laid out once by level and only the vectors move.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive, or the effects are not unique")
     folder = work_folder(cells.sparkSession, "effects")
-    links = write_table(_links(cells, penalty), folder, "links")
+    laid_out = cells.agg(F.count_distinct("control")).first()[0] <= FEW_CONTROLS
+    if laid_out:
+        links = save_lookup(_links(cells, penalty), "level", f"{folder}/links")
+    else:
+        links = write_table(_links(cells, penalty), folder, "links")
     state = _start(links, penalty)
     effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
     image, scale = F.col("image"), F.col("scale")
@@ -33,7 +42,7 @@ def factor_effects(
     for step in range(max_steps):
         # Steps alternate between two tables, each reading the one and replacing the other.
         state, dots = write_measured(
-            _with_image(state, links),
+            _with_image(state, links, laid_out),
             folder,
             f"state_{step % 2}",
             error=F.sum(residual * residual / scale),
@@ -87,14 +96,15 @@ def _start(links: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, links: DataFrame, laid_out: bool) -> DataFrame:
     """Add ``image``, the system's matrix times ``direction``."""
-    through_controls = (
-        spread_join(links, state.select("level", "direction"), "level")
+    join = DataFrame.join if laid_out else spread_join
+    loads = (
+        join(links, state.select("level", "direction"), "level")
         .groupBy("control")
         .agg(F.sum(F.col("weight") * F.col("direction")).alias("load"))
     )
-    coupling = spread_join(links, through_controls, "control").select(
+    coupling = join(links, F.broadcast(loads) if laid_out else loads, "control").select(
         "level", (-F.col("weight") * F.col("load")).alias("image")
     )
     own = state.withColumn("image", F.col("mass") * F.col("direction"))
