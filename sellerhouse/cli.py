@@ -1,7 +1,7 @@
 """Build, load and query the marketplace warehouse. Results are printed as JSON lines.
 
-STAGING is a staging area or a folder of plain Parquet tables. TABLES may also be a loaded warehouse,
-given by its location or database name.
+STAGING is a staging area or a folder of plain Parquet tables. TABLES may also be a loaded
+warehouse, given by its location or database name.
 """
 
 import argparse
@@ -124,7 +124,8 @@ def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite the fragmented months of a line fact that takes appends."""
-    return compaction.compact_and_report(compaction.MonthlyLines(spark, args.folder), args.file_bytes)
+    table = compaction.MonthlyLines(spark, args.folder)
+    return compaction.compact_and_report(table, args.file_bytes)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

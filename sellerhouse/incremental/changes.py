@@ -1,8 +1,8 @@
 """The logs of order updates, order removals and item changes, as one feed.
 
-An entry holds a whole order or a whole position of one, and the newest entry of each decides. Entries
-arrive late and twice, so they are ordered by ``as_of``: the time of the change, then a removal of an
-order after its update, then the entry's number.
+An entry holds a whole order or a whole position of one, and the newest entry of each decides.
+Entries arrive late and twice, so they are ordered by ``as_of``: the time of the change, then a
+removal of an order after its update, then the entry's number.
 """
 
 from collections.abc import Sequence
@@ -32,7 +32,7 @@ class Subject(NamedTuple):
         return own.groupBy(*self.keys).agg(entry).select(*self.keys, "entry.*")
 
     def current(self, rows: DataFrame, feed: DataFrame) -> DataFrame:
-        """The rows as the feed leaves them. An entry replaces all rows of its key by one or none."""
+        """The rows as the feed leaves them. An entry leaves its key with one row or none."""
         newest = self.newest(feed)
         untouched = spread_join(rows, newest.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(newest.where("NOT is_deleted").select(*rows.columns))

@@ -69,14 +69,15 @@ class MonthlyLines:
             raise ValueError("file_bytes must be positive")
         before = after = self.health(file_bytes)
         while not (fragmented := after.where("NOT is_compact")).isEmpty():
-            self._rewrite(fragmented.select(MONTH, F.ceil(F.col("bytes") / file_bytes).alias("files")))
+            files = F.ceil(F.col("bytes") / file_bytes).alias("files")
+            self._rewrite(fragmented.select(MONTH, files))
             after = self.health(file_bytes)
         return before, after
 
     def _rewrite(self, months: DataFrame) -> None:
         """Cut each month into its ``files`` by row number, so that a dominant day spans many."""
         lines, month = self.read(), Window.partitionBy(MONTH)
-        days = lines.groupBy("purchase_date").count().withColumn(MONTH, month_start("purchase_date"))
+        days = lines.groupBy("purchase_date", month_start("purchase_date").alias(MONTH)).count()
         placed = spread_join(days, months, MONTH, nulls_match=True).withColumns(
             {
                 "earlier": F.sum("count").over(month.orderBy("purchase_date")) - F.col("count"),

@@ -1,8 +1,9 @@
 """What can be said about an order's delivery at the moment of purchase.
 
 Both models see the time allowed by the promise, the weight and number of all the order's lines, and
-the pace of earlier orders on the same kind of route, to the same state and from each of its sellers.
-Days enter as logarithms, so a lost parcel does not dominate a fit and no span needs a limit.
+the pace of earlier orders on the same kind of route, to the same state and from each of its
+sellers. Days enter as logarithms, so a lost parcel does not dominate a fit and no span needs a
+limit.
 """
 
 from datetime import date

@@ -115,12 +115,13 @@ def _used_buckets(complaints: DataFrame) -> list[Row]:
     """Each bucket with its commonest word and its complaints: at most ``HASHED_WORDS`` rows."""
     used = complaints.select(F.explode(F.array_distinct("words")).alias("word"))
     buckets = used.groupBy("word").count().groupBy(_bucket(F.col("word")))
-    return sorted(buckets.agg(F.max_by("word", F.struct("count", "word")), F.sum("count")).collect())
+    commonest = F.max_by("word", F.struct("count", "word"))
+    return sorted(buckets.agg(commonest, F.sum("count")).collect())
 
 
 def _topic_names(weights: np.ndarray, spellings: Sequence[str]) -> list[str]:
     """Each topic's words that are both frequent in it and rare in the others."""
     shares = weights / weights.sum(axis=0)
-    scores = shares * (np.log(shares) - np.log(shares).mean(axis=1, keepdims=True) + 1e-9)
-    leading = np.argsort(-scores, axis=0, kind="stable")[:TOPIC_TERMS]
+    scores = shares * (np.log(shares) - np.log(shares).mean(axis=1, keepdims=True))
+    leading = np.lexsort((-shares, -scores), axis=0)[:TOPIC_TERMS]
     return [" ".join(spellings[place] for place in topic) for topic in leading.T]

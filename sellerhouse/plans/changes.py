@@ -23,7 +23,8 @@ class ChangingTables:
 
     What a batch changes is recorded before any table is touched, and every step after that can be
     repeated. A run that stops midway is therefore finished by the next one, before that looks at
-    its own batch. Removed orders and items leave a marker, so a late, older entry can't revive them.
+    its own batch. Removed orders and items leave a marker, so a late, older entry can't revive
+    them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -79,7 +80,8 @@ class ChangingTables:
         self._items.merge(items)
 
         touched = pin(_order_ids(orders, items))
-        sides = (having_key_in(_living(t), touched, "order_id") for t in (self._items, self._orders))
+        living = map(_living, (self._items, self._orders))
+        sides = (having_key_in(rows, touched, "order_id") for rows in living)
         lines = _replace(self._lines, touched, fact_order_items(*sides))
         sellers = pin(sellers.union(lines.select("seller_id")).dropna().distinct())
         their_lines = having_key_in(self._lines.read(), sellers, "seller_id")

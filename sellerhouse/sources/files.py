@@ -31,4 +31,5 @@ def input_bytes(rows: DataFrame) -> int:
     """The size of the files that rows are computed from, as Spark has listed them."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     inputs = (leaves.apply(place) for place in range(leaves.size()))
-    return sum(one.relation().sizeInBytes() for one in inputs if one.nodeName() == "LogicalRelation")
+    tables = (leaf.relation() for leaf in inputs if leaf.nodeName() == "LogicalRelation")
+    return sum(table.sizeInBytes() for table in tables)

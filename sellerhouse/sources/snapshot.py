@@ -29,8 +29,9 @@ class Snapshot:
     """Tables that are written one by one and become readable together.
 
     The manifest names a table only after its files are committed, and publishes the set last. Each
-    table has two folders, and a build fills the one that is not published. A build that stops midway
-    can therefore be resumed, its leftovers are never read, and the set before it stays whole.
+    table has two folders, and a build fills the one that is not published. A build that stops
+    midway can therefore be resumed, its leftovers are never read, and the set before it stays
+    whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -37,7 +37,8 @@ def open_staged(
         raise LookupError(f"{folder} has no table {', '.join(missing)}")
 
     def open_plain(name: str) -> DataFrame:
-        columns = {column: _staged_type(column, kind) for column, kind in SPECS[name].columns.items()}
+        declared = SPECS[name].columns
+        columns = {column: _staged_type(column, kind) for column, kind in declared.items()}
         return read_parquet(spark, table_path(folder, name), columns).select(*columns)
 
     return for_each(spark, names, open_plain)

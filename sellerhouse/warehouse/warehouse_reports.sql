@@ -57,8 +57,9 @@ FROM (
     SELECT request_id, route, if(order_count > 0, 'ok', 'not_found') AS outcome, asked.seller_id,
            found.* EXCLUDE (seller_id)
     FROM report_requests AS asked
-    LEFT JOIN (SELECT DISTINCT ON (seller_id) * FROM mart ORDER BY seller_state, seller_city) AS found
-        ON found.seller_id = asked.seller_id
+    LEFT JOIN (
+        SELECT DISTINCT ON (seller_id) * FROM mart ORDER BY seller_state, seller_city
+    ) AS found ON found.seller_id = asked.seller_id
     WHERE route = 'detail'
     UNION ALL BY NAME
     SELECT request_id, route, 'ok' AS outcome, if(seller_state <> '', seller_state, 'all') AS scope,

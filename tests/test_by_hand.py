@@ -221,7 +221,9 @@ def test_a_seller_with_two_states_ships_from_the_first(ask):
     items = [item("a"), item("a", freight="3"), item("b")]
     sellers, customers = [seller("s1"), seller("s1", "RJ")], [customer("a", state="MG")]
     assert_rows(
-        ask("shipping_lane_performance", orders, items, raw_sellers=sellers, raw_customers=customers),
+        ask(
+            "shipping_lane_performance", orders, items, raw_sellers=sellers, raw_customers=customers
+        ),
         [("RJ", "MG", 2, 1, 2.0, 2.0, 1.0), ("RJ", None, 1, 1, 1.0, None, 0.0)],
     )
 
@@ -295,7 +297,10 @@ def test_the_order_summary_keeps_repeats_and_matches_no_null_id(ask):
     }
     assert_rows(
         ask("order_summary_colocated", [late("a"), late("a"), order(None)], **tables),
-        [*[("a", "delivered", JAN, 1, 12, 2, 4)] * 2, (None, "delivered", None, None, None, 0, None)],
+        [
+            *[("a", "delivered", JAN, 1, 12, 2, 4)] * 2,
+            (None, "delivered", None, None, None, 0, None),
+        ],
     )
 
 

@@ -61,7 +61,8 @@ def test_all_nine_tables_load_and_answer_reports_without_a_write(run, staging, t
 def test_plain_parquet_is_loaded_once_it_has_a_mart(spark, run, small, tmp_path, capsys):
     star, plain = open_tables(spark, small).pick(STAR_TABLES), f"{tmp_path}/plain"
     lines = star["fact_order_items"]
-    star["fact_order_items"] = lines.withColumn("item_total", lines.item_total.cast("double") - 1e-9)
+    inexact = lines.item_total.cast("double") - 1e-9
+    star["fact_order_items"] = lines.withColumn("item_total", inexact)
     write_tables({name: rows.select(*sorted(rows.columns)) for name, rows in star.items()}, plain)
     loading = ["load", plain, f"{tmp_path}/warehouse", "--database", "from_plain_parquet"]
     assert main(loading) == 1

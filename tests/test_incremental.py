@@ -143,7 +143,9 @@ def test_compaction_rewrites_only_fragmented_months_and_survives_a_crash(spark,
 
     report = compact_and_report(table, size).select("purchase_month", "files_before", "rewritten")
 
-    assert_rows(report, [(date(2018, 1, 1), 1, False), (date(2018, 2, 1), 2, True), (None, 2, True)])
+    assert_rows(
+        report, [(date(2018, 1, 1), 1, False), (date(2018, 2, 1), 2, True), (None, 2, True)]
+    )
     assert_rows(table.read(), rows)
     files = sorted(table.read().inputFiles())
     assert set(january) < set(files)
