@@ -19,6 +19,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # In nats per n-gram. At 0 both multinomials explain a text equally well.
 MIN_SCORE = -0.1
+# By chance, n trusted documents favour some languages and topics by about 1 / sqrt(n) nats.
+STANDARD_ERRORS = 3
 
 # Ratios are whole thousandths of a nat, so a score does not depend on the order of summing.
 _PER_NAT = 1000
@@ -29,6 +31,12 @@ class LikelihoodRatio:
     """For each bucket, the log of its probability in trusted text over that in the corpus."""
 
     log_ratios: tuple[int, ...]
+    trusted_documents: int
+
+    @property
+    def threshold(self) -> float:
+        """``MIN_SCORE``, or less where so few documents are trusted that chance could reach it."""
+        return min(MIN_SCORE, -STANDARD_ERRORS / math.sqrt(max(self.trusted_documents, 1)))
 
     def score(self, word_hashes: Column) -> Column:
         """The mean log ratio of a text's n-grams; 0 for a text without words."""
@@ -52,28 +60,29 @@ def fit_likelihood_ratio(
     """
     raw, target = _histogram(corpus, buckets), _histogram(trusted, buckets)
     scale = sum(target) / max(sum(raw), 1)
-    return LikelihoodRatio(
-        tuple(
-            round(_PER_NAT * math.log((seen + smoothing) / (scale * overall + smoothing)))
-            for seen, overall in zip(target, raw, strict=True)
-        )
+    log_ratios = tuple(
+        round(_PER_NAT * math.log((seen + smoothing) / (scale * overall + smoothing)))
+        for seen, overall in zip(target, raw, strict=True)
     )
+    return LikelihoodRatio(log_ratios, trusted.count())
 
 
-def assess(documents: DataFrame, model: LikelihoodRatio, min_score: float = MIN_SCORE) -> DataFrame:
+def assess(
+    documents: DataFrame, model: LikelihoodRatio, min_score: float | None = None
+) -> DataFrame:
     """``doc_id`` and the fields of ``verdict`` for each row, repeated or not."""
     judged = F.inline(F.array(verdict(F.col("text"), model, min_score)))
     return documents.select("doc_id", judged)
 
 
 def drop_rejected(
-    documents: DataFrame, model: LikelihoodRatio, min_score: float = MIN_SCORE
+    documents: DataFrame, model: LikelihoodRatio, min_score: float | None = None
 ) -> DataFrame:
     """The documents that ``verdict`` keeps, with all their columns. No column is added."""
     return documents.where(verdict(F.col("text"), model, min_score)["kept"])
 
 
-def verdict(text: Column, model: LikelihoodRatio, min_score: float = MIN_SCORE) -> Column:
+def verdict(text: Column, model: LikelihoodRatio, min_score: float | None = None) -> Column:
     """A struct that describes and judges a text, whose words are separated by ASCII white space.
 
     - ``n_words``, and ``word_chars``, the code points in them.
@@ -81,11 +90,12 @@ def verdict(text: Column, model: LikelihoodRatio, min_score: float = MIN_SCORE)
     - ``n_dup_lines``: lines that have a word and equal an earlier line.
     - ``n_repeat_words``: words in a run of three that occurs more than once.
     - ``base_failed``: there are under 50 words, or over half of them are such repeats.
-    - ``score``, and ``kept``: the base rules hold and the score is ``min_score`` or more.
+    - ``score``, and ``kept``: the base rules hold and the score is ``min_score`` or more. That
+      defaults to the model's ``threshold``.
 
     Null is empty, and fails. The time for a text of n words grows as n log n.
     """
-    text = or_empty(text)
+    text, min_score = or_empty(text), model.threshold if min_score is None else min_score
 
     def measure(words: Column, hashes: Column) -> Column:
         counts = {
