@@ -119,9 +119,19 @@ def verdict(text: Column, model: LikelihoodRatio, min_score: float | None = None
 
 
 def _histogram(texts: DataFrame, buckets: int) -> list[int]:
-    """Occurrences per bucket. Each task forwards at most one row per bucket."""
-    grams = let(_hashed(_words(or_empty("text"))), lambda hashes: _buckets(hashes, buckets))
-    counted = texts.select(F.explode(grams).alias("bucket")).groupBy("bucket").count()
+    """Occurrences per bucket. Each task forwards at most one row per bucket.
+
+    Words become rows before they are hashed, since Spark compiles row expressions but not lambdas.
+    """
+    words = texts.select(_words(or_empty("text")).alias("word"))
+    following = F.slice("word", 2, F.size("word")).alias("following")
+    pairs = words.select(F.inline(F.arrays_zip("word", following))).select(
+        F.xxhash64("word").alias("word"),
+        F.when(F.isnotnull("following"), F.xxhash64("following")).alias("following"),
+    )
+    word, following = F.col("word"), F.col("following")
+    grams = F.array(_word_bucket(word, buckets), _pair_bucket(word, following, buckets))
+    counted = pairs.select(F.explode(grams).alias("bucket")).groupBy("bucket").count()
     counts = dict(counted.collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
@@ -136,14 +146,17 @@ def _hashed(words: Column) -> Column:
 
 def _buckets(hashes: Column, buckets: int) -> Column:
     """The bucket of each word, and of each word with the next one or the end of the text."""
+    words = F.transform(hashes, lambda word: _word_bucket(word, buckets))
+    pairs = F.transform(hashes, lambda word, at: _pair_bucket(word, F.get(hashes, at + 1), buckets))
+    return F.concat(words, pairs)
+
 
-    def bucket(*words: Column) -> Column:
-        return F.pmod(F.hash(*words), buckets)
+def _word_bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(word), buckets)
 
-    def pair(word: Column, at: Column) -> Column:
-        return bucket(word, F.coalesce(F.get(hashes, at + 1), F.lit(0)))
 
-    return F.concat(F.transform(hashes, lambda word: bucket(word)), F.transform(hashes, pair))
+def _pair_bucket(word: Column, following: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(word, F.coalesce(following, F.lit(0))), buckets)
 
 
 def _repeated_lines(text: Column) -> Column:
