@@ -26,7 +26,7 @@ from sellerhouse.llm.scratch import settle
 from sellerhouse.llm.tasks import Columns, as_lists, bounds_of, map_chunks, map_groups
 from sellerhouse.llm.words import Words
 from sellerhouse.operators.components import connected_components
-from sellerhouse.operators.joins import having_key_in, lacking_key_in, spread_join
+from sellerhouse.operators.joins import having_key_in, lacking_key_in, replicated, spread_join
 
 THRESHOLD = 0.8
 BLOCK_WORDS = 1 << 20
@@ -61,7 +61,7 @@ def duplicate_classes(
     originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
     of_original = spread_join(sketches.select("digest", "doc_id"), originals, "digest")
     copies = settle(of_original.where("doc_id != original").distinct())
-    distinct = spread_join(sketches, copies, ["digest", "doc_id"], "left_anti")
+    distinct = spread_join(sketches, replicated(copies), ["digest", "doc_id"], "left_anti")
     members = settle(_neighbourhoods(distinct))
     words = settle(_words_of(texts, members))
 
