@@ -21,18 +21,19 @@ from pyspark.sql import functions as F
 
 from sellerhouse.llm.alignment import spanning_links
 from sellerhouse.llm.bloom import broadcast_filter, may_contain
+from sellerhouse.llm.linkage import linked_classes, merged_classes
 from sellerhouse.llm.order_minhash import OrderMinHash, occurrence_labelled
 from sellerhouse.llm.scratch import settle
 from sellerhouse.llm.tasks import Columns, as_lists, bounds_of, map_chunks, map_groups
 from sellerhouse.llm.words import Words
-from sellerhouse.operators.components import connected_components
-from sellerhouse.operators.joins import having_key_in, lacking_key_in, replicated, spread_join
+from sellerhouse.operators.joins import replicated, spread_join
 
 THRESHOLD = 0.8
 BLOCK_WORDS = 1 << 20
 
 # A document counts as this many words more, which bounds the documents of a block too.
 _WORDS_PER_DOCUMENT = 256
+_CELL = ("pivot", "row", "column")
 
 
 def duplicate_classes(
@@ -58,40 +59,29 @@ def duplicate_classes(
     schema = "doc_id bigint, digest binary, n_words bigint, band_keys array<bigint>"
     sketches = settle(map_chunks(texts, partial(_sketch, sketch=sketch), schema))
 
-    originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    of_original = spread_join(sketches.select("digest", "doc_id"), originals, "digest")
-    copies = settle(of_original.where("doc_id != original").distinct())
-    distinct = spread_join(sketches, replicated(copies), ["digest", "doc_id"], "left_anti")
-    members = settle(_neighbourhoods(distinct))
+    originals = _shared(sketches, "digest", "original")
+    marked = spread_join(sketches, replicated(originals), "digest", "left")
+    copies = marked.where("doc_id != original").select("original", "doc_id")
+    members = settle(_neighbourhoods(marked.where("original IS NULL OR doc_id = original")))
     words = settle(_words_of(texts, members))
 
     def link(cells: DataFrame) -> DataFrame:
         within = partial(_link_cell, sketch=sketch, threshold=share)
-        filled = spread_join(cells.select("cell", "doc_id", "label"), words, "doc_id")
-        return settle(map_groups(filled, ["cell"], within, "a bigint, b bigint"))
-
-    sized = settle(_with_blocks(members, block_words, blocks=F.lit(True)))
-    links = link(_blocks(sized)).union(copies.select("original", "doc_id"))
-    labels = settle(connected_components(links).toDF("doc_id", "label"))
-
-    crowded = sized.where(F.col("blocks") > 1).drop("blocks")
-    if not crowded.isEmpty():
-        crowded = settle(_with_strays(_labelled(crowded, labels)))
-        crowded = lacking_key_in(crowded, _loners(crowded, words, sketch, share), "doc_id")
-        merged = connected_components(link(_tiles(settle(crowded), block_words)))
-        known = _labelled(labels.select("doc_id").union(merged.select("node")).distinct(), labels)
-        renamed = spread_join(known, merged.toDF("label", "merged"), "label", "left")
-        labels = settle(renamed.select("doc_id", F.coalesce("merged", "label").alias("label")))
+        filled = spread_join(words, replicated(cells), "doc_id")
+        return settle(map_groups(filled, _CELL, within, "a bigint, b bigint"))
 
-    classes = labels.groupBy("label").agg(
-        F.min("doc_id").alias("least"), F.count("*").alias("size")
-    )
-    everyone = sketches.select("doc_id").distinct()
-    return spread_join(everyone, spread_join(labels, classes, "label"), "doc_id", "left").select(
-        "doc_id",
-        F.coalesce("least", "doc_id").alias("class_id"),
-        F.coalesce("size", F.lit(1)).alias("class_size"),
-    )
+    crowds = settle(_block_counts(members, block_words, blocks=F.lit(True)).where("blocks > 1"))
+    labels = linked_classes(link(_blocks(members, crowds)).union(copies))
+
+    if not crowds.isEmpty():
+        crowded = spread_join(members, crowds, "pivot", "left_semi")
+        divided = settle(_with_strays(_labelled(crowded, labels)))
+        if not divided.isEmpty():
+            loners = replicated(settle(_loners(divided, words, sketch, share)))
+            undecided = settle(spread_join(divided, loners, "doc_id", "left_anti"))
+            labels = merged_classes(labels, link(_tiles(undecided, block_words)))
+
+    return _with_singletons(labels, sketches)
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -105,67 +95,89 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) ->
     return kept.union(documents.where(F.isnull("doc_id")))
 
 
+def _shared(rows: DataFrame, key: str, least: str) -> DataFrame:
+    """The keys that several documents have, with the least of their ids in the column ``least``."""
+    ids = rows.groupBy(key).agg(F.min("doc_id").alias(least), F.max("doc_id").alias("last"))
+    return settle(ids.where(F.col(least) != F.col("last")).drop("last"))
+
+
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """``pivot``, ``doc_id`` and ``n_words``: once per pivot, however many keys lead to it."""
     keyed = sketches.select("doc_id", "n_words", F.explode("band_keys").alias("key"))
-    buckets = keyed.groupBy("key").agg(
-        F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
-    )
-    shared = settle(buckets.where("pivot != last").drop("last"))
-    return spread_join(keyed, shared, "key").select("pivot", "doc_id", "n_words").distinct()
+    pivots = _shared(keyed, "key", "pivot")
+    return spread_join(keyed, pivots, "key").select("pivot", "doc_id", "n_words").distinct()
 
 
 def _words_of(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The hashed words of the members, and of the few others that pass their Bloom filter."""
+    """The hashed words of the members, and of the few others that pass their Bloom filter.
+
+    A repeated row comes once, or its repeats would all land in its block.
+    """
     key = F.xxhash64("doc_id").alias("key")
     sieve = broadcast_filter(members.select(key), "key", members.count())
     wanted = partial(_hash_words, sieve=sieve)
-    return map_chunks(texts.select("*", key), wanted, "doc_id bigint, words binary")
+    return map_chunks(texts.select("*", key), wanted, "doc_id bigint, words binary").distinct()
 
 
-def _with_blocks(members: DataFrame, block_words: int, **subsets: Column) -> DataFrame:
-    """Add how many blocks each of the named subsets of a member's neighbourhood needs."""
+def _block_counts(members: DataFrame, block_words: int, **subsets: Column) -> DataFrame:
+    """Per ``pivot``, how many blocks each of the named subsets of its neighbourhood needs."""
     weight = F.col("n_words") + _WORDS_PER_DOCUMENT
     counts = (
         F.ceil(F.sum(F.when(subset, weight)) / block_words).alias(name)
         for name, subset in subsets.items()
     )
-    return spread_join(members, members.groupBy("pivot").agg(*counts), "pivot")
+    return members.groupBy("pivot").agg(*counts)
 
 
 def _own(blocks: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("doc_id", "pivot"), F.col(blocks)))
+    return F.pmod(F.xxhash64("doc_id", "pivot"), F.col(blocks))
 
 
-def _every(blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(blocks) - 1)
+def _own_or_every(blocks: str, every: Column) -> Column:
+    """One row for a member's own block, or one for each block where ``every`` holds."""
+    numbers = F.when(every, F.sequence(F.lit(0), F.col(blocks) - 1))
+    return F.explode(numbers.otherwise(F.array(_own(blocks))))
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, crowds: DataFrame) -> DataFrame:
     """Each member in one block of its neighbourhood, and the pivot in all."""
-    blocks = F.when(F.col("doc_id") == F.col("pivot"), _every("blocks")).otherwise(_own("blocks"))
-    return members.withColumn("block", F.explode(blocks)).select(
-        F.struct("pivot", "block").alias("cell"), "doc_id", F.col("doc_id").alias("label")
-    )
+    sized = spread_join(members, crowds, "pivot", "left").fillna({"blocks": 1})
+    placed = sized.withColumn("row", _own_or_every("blocks", F.col("doc_id") == F.col("pivot")))
+    alone = placed.withColumns({"column": F.lit(0), "label": F.col("doc_id")})
+    return alone.select(*_CELL, "doc_id", "label")
 
 
 def _tiles(members: DataFrame, block_words: int) -> DataFrame:
-    """Each block of a neighbourhood's strays together with each block of all its members."""
-    sized = _with_blocks(members, block_words, rows=F.col("stray"), columns=F.lit(True)).dropna()
-
-    def placed(some: DataFrame, rows: Column, columns: Column) -> DataFrame:
-        spread = some.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
-        return spread.select(F.struct("pivot", "row", "column").alias("cell"), "doc_id", "label")
+    """Each block of a neighbourhood's strays together with each block of all its members.
 
-    strays = placed(sized.where("stray"), _own("rows"), _every("columns"))
-    return strays.union(placed(sized, _every("rows"), _own("columns"))).distinct()
+    In a grid of cells, a stray fills its own row and every member fills its own column.
+    """
+    grids = _block_counts(members, block_words, rows=F.col("stray"), columns=F.lit(True)).dropna()
+    in_own_row = F.col("stray") & (F.col("row") == _own("rows"))
+    return (
+        spread_join(members, settle(grids), "pivot")
+        .withColumn("row", _own_or_every("rows", F.lit(True)))
+        .withColumn("column", _own_or_every("columns", in_own_row))
+        .select(*_CELL, "doc_id", "label")
+    )
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    joined = spread_join(rows, labels, "doc_id", "left")
+    joined = spread_join(rows, replicated(labels), "doc_id", "left")
     return joined.withColumn("label", F.coalesce("label", "doc_id"))
 
 
+def _with_singletons(labels: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Name and size the labelled classes, and make every other document a class of its own."""
+    classes = labels.groupBy("label").agg(
+        F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
+    )
+    linked = spread_join(labels, replicated(settle(classes)), "label").drop("label")
+    alone = everyone.select("doc_id", "doc_id", F.lit(1))
+    either = linked.union(alone).groupBy("doc_id")
+    return either.agg(F.min("class_id").alias("class_id"), F.max("class_size").alias("class_size"))
+
+
 def _with_strays(members: DataFrame) -> DataFrame:
     """The neighbourhoods that span several classes. Members outside the largest are ``stray``."""
     main = F.max_by("label", F.struct("count", "label")).alias("main")
@@ -183,18 +195,25 @@ def _loners(
     This dismisses in linear time the crowds that merely share a template or a passage.
     """
     schema = "doc_id bigint, shingles array<bigint>"
-    of_members = having_key_in(words, members, "doc_id")
+    ids = replicated(settle(members.select("doc_id").distinct()))
+    of_members = spread_join(words, ids, "doc_id", "left_semi")
     listed = map_chunks(of_members, partial(_list_shingles, sketch=sketch), schema, "words")
     owners = (
-        listed.withColumn("size", F.size("shingles"))
+        listed.withColumn("size", F.size("shingles").cast("bigint"))
         .select("doc_id", "size", F.explode("shingles").alias("key"))
         .groupBy("key")
         .agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("n"))
     )
-    private = owners.where("n = 1").groupBy("doc_id", "size").count()
-    size = F.col("size").cast("bigint")
-    alone = private.where((size - F.col("count")) * share.denominator < size * share.numerator)
-    return lacking_key_in(alone, of_members.groupBy("doc_id").count().where("count > 1"), "doc_id")
+    private = owners.where("n = 1").select("doc_id", "size")
+    # A row with a size stands for a private shingle, and one without for a text.
+    tallied = private.unionByName(of_members.select("doc_id"), allowMissingColumns=True)
+    totals = tallied.groupBy("doc_id").agg(
+        F.count_if(F.isnull("size")).alias("texts"),
+        F.max("size").alias("size"),
+        (F.max("size") - F.count("size")).alias("shared"),
+    )
+    too_few = F.col("shared") * share.denominator < F.col("size") * share.numerator
+    return totals.where((F.col("texts") == 1) & too_few).select("doc_id")
 
 
 def _split_words(texts: pa.Array) -> list[np.ndarray]:

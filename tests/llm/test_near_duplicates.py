@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sellerhouse.llm import alignment, queries
+from sellerhouse.llm import alignment, linkage, near_duplicates, queries
 from sellerhouse.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from sellerhouse.llm.order_minhash import OrderMinHash, occurrence_labelled
 from sellerhouse.llm.words import mix
@@ -94,8 +94,11 @@ def test_pairs_at_the_threshold_share_a_key_and_unrelated_ones_hardly_ever():
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("block_words", [1 << 20, 3000])
-def test_cutting_crowds_into_blocks_loses_no_link(spark, block_words):
+@pytest.mark.parametrize("block_words, broadcasts", [(1 << 20, True), (3000, True), (3000, False)])
+def test_cutting_crowds_into_blocks_loses_no_link(spark, monkeypatch, block_words, broadcasts):
+    if not broadcasts:
+        for module in (near_duplicates, linkage):
+            monkeypatch.setattr(module, "replicated", lambda table: table)
     base, template = prose(200, 1), prose(150, 2)
     texts = [edited(base, 1 + n % 5, n) for n in range(60)]
     # Pairs that resemble each other but not the crowd, and strangers that share only a template.
@@ -124,6 +127,20 @@ def test_one_row_of_each_odd_class_stays(spark):
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in ids])
 
 
+def test_a_row_that_repeats_enters_its_block_once(spark, monkeypatch):
+    sizes, map_groups = [], near_duplicates.map_groups
+
+    def measured(rows, keys, *rest):
+        sizes.extend(cell["count"] for cell in rows.groupBy(*keys).count().collect())
+        return map_groups(rows, keys, *rest)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", measured)
+    text = prose(200, 1)
+    rows = [*[(1, text)] * 500, (2, edited(text, 1, 1))]
+    assert_rows(duplicate_classes(documents(spark, rows)), [(1, 1, 2), (2, 1, 2)])
+    assert sizes == [2]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
