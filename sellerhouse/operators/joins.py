@@ -57,6 +57,7 @@ def replicated(table: DataFrame, limit_bytes: int = REPLICATION_LIMIT_BYTES) ->
     The rows themselves are measured, because compressed files understate their size in memory.
     A larger table comes back unmarked and is joined by shuffle, with the same result.
     """
-    row_bytes = F.octet_length(F.to_csv(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
+    # Without the constant, a lone null would be an empty line, on which to_csv fails.
+    row_bytes = F.octet_length(F.to_csv(F.struct(F.lit(0), "*"))) + _ROW_OVERHEAD_BYTES
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if size <= limit_bytes else table

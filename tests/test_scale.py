@@ -78,6 +78,11 @@ def test_a_table_is_replicated_only_within_the_limit(spark):
     assert "Broadcast" not in final_plan(spread_join(facts, replicated(dimension, 100_000), "id"))
 
 
+def test_a_table_of_null_keys_can_be_replicated(spark):
+    keys = spark.range(4).select(F.nullif("id", F.lit(2)).alias("id"))
+    assert spread_join(spark.range(10), replicated(keys), "id").count() == 3
+
+
 def test_bucketed_facts_join_without_a_shuffle(spark, sample):
     plan = final_plan(order_summary_colocated(spark, sample))
     assert plan.count("SortMergeJoin") == 2
