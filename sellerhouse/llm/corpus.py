@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerhouse.llm.scratch import settle
 from sellerhouse.operators.joins import replicated, spread_join
 from sellerhouse.sources.parquet import table_path
 
@@ -34,8 +35,32 @@ def trusted(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts, with one byte more for each row."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return documents.agg(F.sum(size)).first()[0] or 0
+    return documents.agg(F.sum(_row_bytes())).first()[0] or 0
+
+
+def with_copy_numbers(documents: DataFrame, limit_bytes: int) -> DataFrame:
+    """Every row's ``doc_id`` and ``text``, and a ``copy`` number by which to deal equal rows apart.
+
+    Equal rows that together exceed ``limit_bytes`` are counted, and made anew as copies 0, 1, ...
+    by many tasks. Every other row is copy 0. Unlike a random salt, the numbers are the same when a
+    task is retried, and however the input is partitioned.
+    """
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    keyed = texts.select("*", F.lit(0).cast("bigint").alias("copy"), identity())
+    sizes = keyed.groupBy("identity").agg(F.count("*").alias("n"), F.sum(_row_bytes()).alias("all"))
+    masses = settle(sizes.where((F.col("n") > 1) & (F.col("all") > limit_bytes)).select("identity"))
+    if masses.isEmpty():
+        return keyed.drop("identity")
+
+    masses = replicated(masses)
+    counted = spread_join(keyed, masses, "identity", "left_semi").groupBy("doc_id", "text").count()
+    step, last = F.ceil(limit_bytes / _row_bytes()), F.col("count") - 1
+    slices = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, step)))
+    numbers = F.sequence("first", F.least(F.col("first") + step - 1, last))
+    # A stated number of partitions keeps Spark from merging slices that are small only for now.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = slices.repartition(tasks, "doc_id", "first").select("doc_id", "text", F.explode(numbers))
+    return spread_join(keyed, masses, "identity", "left_anti").drop("identity").union(many)
 
 
 def is_held_out() -> Column:
@@ -53,3 +78,7 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     wrapped = documents.select(identity(), F.struct("*").alias("row"))
     kept = spread_join(wrapped, unwanted.select("identity").distinct(), "identity", "left_anti")
     return kept.select("row.*")
+
+
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1

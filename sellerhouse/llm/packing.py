@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.llm.corpus import text_bytes
+from sellerhouse.llm.corpus import text_bytes, with_copy_numbers
 from sellerhouse.llm.encoding import ENCODING_CHUNK_BYTES, encoder
 from sellerhouse.llm.tasks import (
     Columns,
@@ -29,7 +29,7 @@ from sellerhouse.llm.tasks import (
 
 POOL_BYTES = 4 << 20
 
-_STRETCHES = "doc_id bigint, start bigint, doc_tokens bigint, id_bytes int, ids binary"
+_STRETCHES = "doc_id bigint, copy bigint, start bigint, doc_tokens bigint, id_bytes int, ids binary"
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, cost double, ids binary"
@@ -102,17 +102,18 @@ def pack(
     A piece has its ``doc_id``, ``start`` and ``length`` among the ``doc_tokens``, its
     ``sequence_id`` and ``offset`` there, its ``cost``, and its ``ids`` as little-endian unsigned
     32-bit integers. Sequence ids are unique but not dense. A pool holds the ids of about
-    ``pool_bytes`` of text, and a long document is spread over many. The result does not depend on
-    how the input is partitioned: equal lengths go by ``doc_id``.
+    ``pool_bytes`` of text, and a long document or a mass of equal rows is spread over many. The
+    result does not depend on how the input is partitioned: equal lengths go by ``doc_id``.
 
     A null or empty text is the end id alone. Repeated rows and null ids are packed like any
     others, an empty table gives no pieces, and other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    pools = text_bytes(texts) // pool_bytes + 1
+    texts = with_copy_numbers(documents, pool_bytes)
+    pools = text_bytes(documents) // pool_bytes + 1
     cut = partial(_stretches, tokenizer=tokenizer, end_id=end_id, capacity=packing.capacity)
     stretches = map_chunks(texts, cut, _STRETCHES, chunk_bytes=ENCODING_CHUNK_BYTES)
-    pooled = stretches.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), pools))
+    pool = F.pmod(F.xxhash64("doc_id", "copy", "start", "ids"), pools)
+    pooled = stretches.withColumn("pool", pool).drop("copy")
     return map_groups(pooled, ["pool"], partial(_pack_pool, packing=packing, pools=pools), _PIECES)
 
 
@@ -146,6 +147,7 @@ def _stretches(chunk: pa.RecordBatch, tokenizer: str, end_id: int, capacity: int
     document, start = np.repeat(np.arange(len(sizes)), counts), ranks_within(counts) * capacity
     return {
         "doc_id": chunk["doc_id"].take(document),
+        "copy": chunk["copy"].take(document),
         "start": start,
         "doc_tokens": sizes[document],
         "id_bytes": np.full(len(start), ids.itemsize),

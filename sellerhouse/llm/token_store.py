@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerhouse.llm import elias_fano
+from sellerhouse.llm.corpus import with_copy_numbers
 from sellerhouse.llm.encoding import ENCODING_CHUNK_BYTES, encoder
 from sellerhouse.llm.scratch import LARGE_ROWS
 from sellerhouse.llm.tasks import Columns, as_binaries, map_partitions, runs
@@ -23,6 +24,7 @@ from sellerhouse.sources.parquet import table_path
 
 BLOCK_TOKENS = 1 << 18
 
+_BYTES_PER_TOKEN = 4
 _BLOCKS = (
     "part int, block_start bigint, block_tokens bigint, first_doc_id bigint, last_doc_id bigint, "
     "doc_ids array<bigint>, boundaries binary, id_bytes int, ids binary"
@@ -37,15 +39,17 @@ def write_token_store(
     """Encode every ``text``, append ``end_id`` and store the ids in ascending ``doc_id`` order.
 
     A null or empty text is stored as the end id alone. Null ids come first, and rows with the same
-    id are all kept, ordered by text. A block grows to hold a long document whole. An empty table
-    gives an empty store, other columns are ignored, and an existing store is never replaced.
+    id are all kept, ordered by the CRC-32 of their text, so that many tasks can share one id. A
+    block grows to hold a long document whole. An empty table gives an empty store, other columns
+    are ignored, and an existing store is never replaced.
     """
     spark = documents.sparkSession
     ordered = (
-        documents.select(F.col("doc_id").cast("bigint"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("part", F.spark_partition_id())
+        with_copy_numbers(documents, block_tokens * _BYTES_PER_TOKEN)
+        .withColumn("checksum", F.crc32("text"))
+        .repartitionByRange("doc_id", "checksum", "copy")
+        .sortWithinPartitions("doc_id", "checksum", "copy", "text")
+        .select("doc_id", "text", F.spark_partition_id().alias("part"))
     )
     to_blocks = partial(_blocks, tokenizer=tokenizer, end_id=end_id, block_tokens=block_tokens)
     blocks = map_partitions(ordered, to_blocks, _BLOCKS, chunk_bytes=ENCODING_CHUNK_BYTES)

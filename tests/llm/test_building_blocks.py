@@ -11,10 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sellerhouse.llm.bloom import broadcast_filter, may_contain
+from sellerhouse.llm.corpus import with_copy_numbers
 from sellerhouse.llm.expressions import running
 from sellerhouse.llm.fitting import labeler_accuracies, logistic_weights, sigmoid
 from sellerhouse.llm.tasks import runs
 from sellerhouse.llm.words import FOLDED, VERBATIM, Words
+from tests.llm.corpus import documents
+from tests.support import assert_rows
 
 TEXTS = st.lists(st.none() | st.text("aAbé1 .\n\N{GRINNING FACE}", max_size=40), max_size=6)
 
@@ -69,3 +72,12 @@ def test_logistic_weights_follow_the_data_or_else_the_prior():
     fitted = logistic_weights(features, targets, np.full(9, 1e7), prior, 1.0)
     assert fitted == pytest.approx([0.5, 2.0], abs=1e-3)
     assert logistic_weights(features[:0], targets[:0], targets[:0], prior, 1.0).tolist() == [9, -9]
+
+
+def test_only_masses_of_equal_rows_are_numbered(spark):
+    masses = {(1, "some text"): 55, (None, None): 101, (2, "x" * 500): 2}
+    others = [(1, "another text"), (3, "twice"), (3, "twice"), (4, "y" * 500), (None, "")]
+    rows = others + [row for row, count in masses.items() for _ in range(count)]
+    numbered = [(*row, copy) for row, count in masses.items() for copy in range(count)]
+    expected = numbered + [(*row, 0) for row in others]
+    assert_rows(with_copy_numbers(documents(spark, rows), limit_bytes=100), expected)

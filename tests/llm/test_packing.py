@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sellerhouse.llm import queries
+from sellerhouse.llm.corpus import text_bytes
 from sellerhouse.llm.encoding import tokenizer_file
 from sellerhouse.llm.packing import Packing, pack, sequences
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -59,7 +60,7 @@ def test_costs_are_more_even_than_those_of_plain_concatenation():
 
 
 def test_odd_rows_are_packed_whole_however_the_input_is_partitioned(spark):
-    rows = ODD_ROWS + [(n, prose(n, n)) for n in range(20, 90)]
+    rows = ODD_ROWS + [(n, prose(n, n)) for n in range(20, 90)] + [(None, prose(50, 1))] * 300
     path = tokenizer_file(queries.VOCABULARY)
     pieces = pack(documents(spark, rows), path, 2, SMALL, pool_bytes=40_000).collect()
     assert_rows(pack(documents(spark, rows[::-1], 5), path, 2, SMALL, pool_bytes=40_000), pieces)
@@ -77,6 +78,14 @@ def test_odd_rows_are_packed_whole_however_the_input_is_partitioned(spark):
     assert sum(assert_tiled(extents, 256) for extents in by_sequence.values()) == found.total()
 
 
+def test_a_mass_of_equal_rows_is_spread_over_the_pools(spark):
+    given = documents(spark, [(7, prose(50, 1))] * 2000)
+    pieces = pack(given, tokenizer_file(queries.VOCABULARY), 2, SMALL, 40_000).toPandas()
+    sizes = np.bincount(pieces.sequence_id % (text_bytes(given) // 40_000 + 1), pieces.length)
+    assert sizes.sum() == 2000 * pieces.doc_tokens[0]
+    assert sizes.max() < 0.1 * sizes.sum()
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def only_sequence(count):
         rows = documents(spark, [(n, None) for n in range(count)])

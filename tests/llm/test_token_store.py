@@ -19,9 +19,14 @@ from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose, stored
 from tests.support import assert_rows
 
 
+def place(row):
+    text = (row[1] or "").encode()
+    return row[0] is not None, row[0], zlib.crc32(text), text
+
+
 def expected_store(rows, vocabulary, end_id):
     tokenizer, start = Tokenizer.from_file(tokenizer_file(vocabulary)), 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, text in sorted(rows, key=place):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
         yield doc_id, start, len(ids), np.array(ids, "<u4").tobytes()
         start += len(ids)
@@ -75,6 +80,17 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, end_id):
     assert_rows(read_token_store(spark, folder, wanted), [r for r in expected if r[0] in wanted])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("texts", [1, 600])
+def test_many_tasks_share_the_rows_of_one_id(spark, tmp_path, texts):
+    rows = [(7, prose(40, n % texts)) for n in range(600)] + [(n, prose(40, n)) for n in range(200)]
+    vocabulary, folder = tokenizer_file(queries.VOCABULARY), str(tmp_path)
+    write_token_store(documents(spark, rows), folder, vocabulary, 1, block_tokens=2000)
+    assert_rows(read_token_store(spark, folder), expected_store(rows, queries.VOCABULARY, 1))
+    sizes = np.bincount(*zip(*stored(folder, "blocks", "part", "block_tokens"), strict=True))
+    assert sizes.max() < 0.2 * sizes.sum()
+
+
 def test_an_empty_store_is_readable_and_is_not_replaced(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path), tokenizer_file(queries.VOCABULARY), 1
     write_token_store(*arguments)
