@@ -74,10 +74,13 @@ def identity() -> Column:
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``identity`` is not in ``unwanted``, whatever other columns they have."""
+    """The documents whose ``identity`` is not in ``unwanted``, whatever other columns they have.
+
+    Identities that measure small are copied to the executors, so that no text is shuffled.
+    """
     wrapped = documents.select(identity(), F.struct("*").alias("row"))
-    kept = spread_join(wrapped, unwanted.select("identity").distinct(), "identity", "left_anti")
-    return kept.select("row.*")
+    identities = replicated(settle(unwanted.select("identity").distinct()))
+    return spread_join(wrapped, identities, "identity", "left_anti").select("row.*")
 
 
 def _row_bytes() -> Column:

@@ -85,14 +85,18 @@ def duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Of each class, one row of its least id, with all its columns. Rows without an id all stay."""
+    """Of each class, one row of its least id, with all its columns. Rows without an id all stay.
+
+    While the ids to drop measure small, only the texts of rows that share an id are shuffled.
+    """
     classes = duplicate_classes(documents, threshold)
     unwanted = settle(classes.where("doc_id != class_id").select("doc_id"))
-    row = F.min_by(F.struct("*"), F.xxhash64("text")).alias("row")
-    # With one row per id on both sides the join has no hot key, and it reuses this shuffle.
-    once = documents.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(row)
-    kept = once.join(unwanted, "doc_id", "left_anti").select("row.*")
-    return kept.union(documents.where(F.isnull("doc_id")))
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    repeated = settle(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    single = spread_join(rows, replicated(unwanted.union(repeated)), "doc_id", "left_anti")
+    rivals = spread_join(rows, replicated(repeated), "doc_id", "left_semi")
+    once = rivals.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    return single.union(once.join(unwanted, "doc_id", "left_anti")).select("row.*")
 
 
 def _shared(rows: DataFrame, key: str, least: str) -> DataFrame:

@@ -10,7 +10,7 @@ from sellerhouse.definitions import definition
 from sellerhouse.llm import queries
 from sellerhouse.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, final_plan, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -92,3 +92,10 @@ def test_the_sample_matches_the_sql_definition(spark, sample):
         expected = connection.execute(definition("benchmark_overlap")).fetchall()
     assert any(row[-1] for row in expected)
     assert_rows(queries.benchmark_overlap(spark, sample), expected)
+
+
+def test_dropping_a_few_documents_shuffles_no_text(spark):
+    given = frame(spark, "doc_id bigint, text string", [(n, prose(40, n)) for n in range(5)])
+    kept = drop_contaminated(given, benchmark(spark, [(1, prose(40, 3))]))
+    assert "Exchange hashpartitioning" not in final_plan(kept)
+    assert_rows(kept, given.where("doc_id != 3"))

@@ -15,7 +15,7 @@ from sellerhouse.llm.order_minhash import OrderMinHash, occurrence_labelled
 from sellerhouse.llm.words import mix
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored
 from tests.llm.test_decontamination import words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan, frame
 
 SEQUENCES = st.lists(st.integers(1, 4), min_size=1, max_size=14)
 
@@ -141,6 +141,13 @@ def test_a_row_that_repeats_enters_its_block_once(spark, monkeypatch):
     assert sizes == [2]
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    given = frame(spark, "doc_id bigint, text string", [(n, prose(40, n % 4)) for n in range(6)])
+    kept = drop_near_duplicates(given)
+    assert "Exchange hashpartitioning" not in final_plan(kept)
+    assert_rows(kept, given.where("doc_id < 4"))
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
