@@ -15,12 +15,19 @@ from sellerhouse.functions.measures import (
     PROMISED,
     PURCHASED,
     is_low_score,
-    money_avg,
-    on_time_rate,
+    sum_where,
+    weighted_mean,
 )
 from sellerhouse.functions.text import folded
 from sellerhouse.model.entities import attributes, with_attributes
-from sellerhouse.model.star import order_lines, with_review_score
+from sellerhouse.model.parcels import (
+    mean_freight,
+    mean_fulfillment_days,
+    on_time_share,
+    order_sums,
+    parcels_from_items,
+)
+from sellerhouse.model.star import with_review_score
 from sellerhouse.operators.joins import spread_join
 from sellerhouse.operators.ordered import median, quantile, value_positions
 from sellerhouse.operators.rows import calendar
@@ -38,14 +45,16 @@ def lane_performance(
     raw_items: DataFrame, orders: DataFrame, sellers: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Volume, freight, speed and punctuality of every lane from seller state to customer state."""
-    addressed = with_attributes(orders, customers, "customer_id", "customer_state")
-    lines = with_attributes(order_lines(raw_items, addressed), sellers, "seller_id", "seller_state")
-    return lines.groupBy("seller_state", "customer_state").agg(
-        F.count("*").alias("line_count"),
+    summed = order_sums(orders, "customer_id")
+    addressed = with_attributes(summed, customers, "customer_id", "customer_state")
+    parcels = parcels_from_items(raw_items, addressed)
+    sent = with_attributes(parcels, sellers, "seller_id", "seller_state")
+    return sent.groupBy("seller_state", "customer_state").agg(
+        F.sum("lines").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
-        money_avg("freight_value").alias("avg_freight"),
-        F.avg("fulfillment_days").alias("avg_fulfillment_days"),
-        on_time_rate().alias("on_time_rate"),
+        mean_freight().alias("avg_freight"),
+        mean_fulfillment_days().alias("avg_fulfillment_days"),
+        on_time_share().alias("on_time_rate"),
     )
 
 
@@ -120,13 +129,13 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
 def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Mean review score and share of low scores for each number of days of delay."""
     return (
-        with_review_score(orders, reviews)
+        with_review_score(order_sums(orders, "delivery_delay_days"), reviews)
         .groupBy("delivery_delay_days")
         .agg(
-            F.count("*").alias("order_count"),
-            F.count("review_score").alias("scored_count"),
-            F.avg("review_score").alias("avg_review_score"),
-            F.avg(is_low_score().cast("int")).alias("low_score_rate"),
+            F.sum("copies").alias("order_count"),
+            sum_where(F.isnotnull("review_score"), "copies").alias("scored_count"),
+            weighted_mean("review_score", "copies").alias("avg_review_score"),
+            weighted_mean(is_low_score().cast("int"), "copies").alias("low_score_rate"),
         )
     )
 
@@ -168,15 +177,16 @@ def delivery_by_distance(
         )
         return spread_join(rows, located, key, "left")
 
-    lines = locate(order_lines(raw_items, locate(orders, customers, "customer")), sellers, "seller")
+    addressed = locate(order_sums(orders, "customer_id"), customers, "customer")
     return (
-        lines.withColumn("km", great_circle_km(F.col("seller"), F.col("customer")))
+        locate(parcels_from_items(raw_items, addressed), sellers, "seller")
+        .withColumn("km", great_circle_km(F.col("seller"), F.col("customer")))
         .groupBy((F.floor(F.col("km") / band_km) * band_km).cast("int").alias("band_km"))
         .agg(
-            F.count("*").alias("line_count"),
-            F.avg("km").alias("avg_km"),
-            money_avg("freight_value").alias("avg_freight"),
-            F.avg("fulfillment_days").alias("avg_fulfillment_days"),
+            F.sum("lines").alias("line_count"),
+            weighted_mean("km", "lines").alias("avg_km"),
+            mean_freight().alias("avg_freight"),
+            mean_fulfillment_days().alias("avg_fulfillment_days"),
         )
     )
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import money_avg, money_sum, on_time_rate
+from sellerhouse.functions.measures import money_sum, weighted_mean
 from sellerhouse.model.entities import attributes, with_attributes
+from sellerhouse.model.parcels import mean_freight, on_time_share
 from sellerhouse.model.star import with_review_score
 from sellerhouse.operators.cooccurrence import repeated_pairs
 from sellerhouse.operators.joins import spread_join
@@ -15,7 +16,7 @@ ENGLISH_NAME = "product_category_name_english"
 
 
 def category_performance(
-    lines: DataFrame, products: DataFrame, translations: DataFrame, reviews: DataFrame
+    product_parcels: DataFrame, products: DataFrame, translations: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     """Sales, freight, punctuality and reviews per English category; null collects the unknown."""
     translated = with_attributes(
@@ -25,27 +26,29 @@ def category_performance(
         "product_id", F.coalesce(ENGLISH_NAME, CATEGORY).alias("category_english")
     )
     return (
-        spread_join(with_review_score(lines, reviews), names, "product_id", "left")
+        spread_join(with_review_score(product_parcels, reviews), names, "product_id", "left")
         .groupBy("category_english")
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("lines").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
-            money_sum("item_total").alias("revenue"),
-            money_avg("freight_value").alias("avg_freight"),
-            on_time_rate().alias("on_time_rate"),
-            F.avg("review_score").alias("avg_review_score"),
+            money_sum("revenue").alias("revenue"),
+            mean_freight().alias("avg_freight"),
+            on_time_share().alias("on_time_rate"),
+            weighted_mean("review_score", "lines").alias("avg_review_score"),
         )
     )
 
 
-def category_leaders(lines: DataFrame, products: DataFrame, leaders: int = 3) -> DataFrame:
+def category_leaders(
+    product_parcels: DataFrame, products: DataFrame, leaders: int = 3
+) -> DataFrame:
     """The sellers with most revenue in each category, and the category's concentration.
 
     Concentration is the Herfindahl index over all of the category's sellers. Spark applies the
     limit on the position before the shuffle, so a large category does not meet in one task.
     """
     revenue = F.col("revenue").cast("double")
-    offers = lines.groupBy("product_id", "seller_id").agg(F.sum("item_total").alias("sold"))
+    offers = product_parcels.groupBy("product_id", "seller_id").agg(F.sum("revenue").alias("sold"))
     earners = (
         with_attributes(offers, products, "product_id", CATEGORY)
         .where(F.isnotnull(CATEGORY) & F.isnotnull("seller_id"))

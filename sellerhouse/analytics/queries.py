@@ -19,28 +19,28 @@ from sellerhouse.sources.parquet import write_table
 def seller_monthly_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Each seller's KPIs by purchase month, with the change in revenue."""
     tables = open_tables(spark, source)
-    return seller_trends.monthly_scorecard(tables["fact_order_items"], tables["fact_reviews"])
+    return seller_trends.monthly_scorecard(tables["dated_parcels"], tables["fact_reviews"])
 
 
 def seller_rolling_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Each seller's trailing 30-day volume, revenue and on-time rate."""
-    return seller_trends.rolling_kpis(open_tables(spark, source)["fact_order_items"])
+    return seller_trends.rolling_kpis(open_tables(spark, source)["dated_parcels"])
 
 
 def seller_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """How many sellers of each starting month still sell in later months."""
-    return seller_trends.cohort_retention(open_tables(spark, source)["fact_order_items"])
+    return seller_trends.cohort_retention(open_tables(spark, source)["dated_parcels"])
 
 
 def seller_state_leaderboard(spark: SparkSession, source: str) -> DataFrame:
     """Every seller's rank within their state by revenue and by punctuality."""
     tables = open_tables(spark, source)
-    return seller_standing.state_leaderboard(tables["fact_order_items"], tables["dim_seller"])
+    return seller_standing.state_leaderboard(tables["dated_parcels"], tables["dim_seller"])
 
 
 def seller_revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
     """How much revenue rests on the largest sellers, with A, B and C tiers."""
-    return seller_standing.revenue_concentration(open_tables(spark, source)["fact_order_items"])
+    return seller_standing.revenue_concentration(open_tables(spark, source)["dated_parcels"])
 
 
 def seller_reliability_ranking(spark: SparkSession, source: str) -> DataFrame:
@@ -55,7 +55,8 @@ def seller_competitor_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def seller_dispatch_compliance(spark: SparkSession, source: str) -> DataFrame:
     """Whether sellers meet their handover deadlines, and who causes late deliveries."""
-    return seller_delivery.dispatch_compliance(open_tables(spark, source)["order_lines"])
+    tables = open_tables(spark, source)
+    return seller_delivery.dispatch_compliance(tables["raw_order_items"], tables["fact_orders"])
 
 
 def seller_late_streaks(spark: SparkSession, source: str) -> DataFrame:
@@ -79,14 +80,14 @@ def seller_adjusted_delivery_days(spark: SparkSession, source: str) -> DataFrame
 def seller_category_share(spark: SparkSession, source: str) -> DataFrame:
     """The three leading sellers of each category, and how concentrated the category is."""
     tables = open_tables(spark, source)
-    return products.category_leaders(tables["fact_order_items"], tables["raw_products"])
+    return products.category_leaders(tables["product_parcels"], tables["raw_products"])
 
 
 def category_performance(spark: SparkSession, source: str) -> DataFrame:
     """Sales, freight, punctuality and reviews per English product category."""
     tables = open_tables(spark, source)
     return products.category_performance(
-        tables["fact_order_items"],
+        tables["product_parcels"],
         tables["raw_products"],
         tables["raw_category_translation"],
         tables["fact_reviews"],
@@ -101,7 +102,7 @@ def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
 def daily_sales_calendar(spark: SparkSession, source: str) -> DataFrame:
     """Orders and revenue for every calendar day, with a trailing week and a running total."""
     tables = open_tables(spark, source)
-    return sales.daily_sales(tables["dim_date"], tables["fact_orders"], tables["fact_order_items"])
+    return sales.daily_sales(tables["dim_date"], tables["fact_orders"], tables["dated_parcels"])
 
 
 def payment_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -167,7 +168,7 @@ def approx_active_seller_rollup(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Estimates of active sellers and orders for every period, from stored daily sketches."""
-    daily = sketches.daily_sketches(open_tables(spark, source)["fact_order_items"])
+    daily = sketches.daily_sketches(open_tables(spark, source)["dated_parcels"])
     stored = write_table(daily, target or work_folder(spark, "sketches"), "daily_sketches")
     return sketches.active_seller_rollup(stored)
 

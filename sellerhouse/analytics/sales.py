@@ -10,13 +10,13 @@ from sellerhouse.model.entities import with_attributes
 from sellerhouse.operators.joins import spread_join
 
 
-def daily_sales(days: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def daily_sales(days: DataFrame, orders: DataFrame, parcels: DataFrame) -> DataFrame:
     """Orders and revenue for every day of the date dimension, with a trailing week and a total."""
     placed = orders.groupBy(F.col("purchase_date").alias("date_key")).agg(
         F.count_distinct("order_id").alias("orders")
     )
-    sold = lines.groupBy(F.col("purchase_date").alias("date_key")).agg(
-        F.sum("item_total").alias("sold")
+    sold = parcels.groupBy(F.col("purchase_date").alias("date_key")).agg(
+        F.sum("revenue").alias("sold")
     )
     # One row per day reaches this window.
     by_day = Window.orderBy("date_key")
@@ -39,17 +39,24 @@ def payment_mix(raw_payments: DataFrame, merged_orders: DataFrame) -> DataFrame:
     months = merged_orders.where(F.isnotnull(PURCHASED)).select(
         "order_id", month_start(PURCHASED).alias("purchase_month")
     )
-    installments, paid = F.col("payment_installments"), or_zero(F.sum("payment_value"), MONEY)
+    installments = F.when(F.col("payment_installments") >= 1, F.col("payment_installments"))
+    methods = raw_payments.groupBy("order_id", folded("payment_type").alias("payment_method")).agg(
+        F.count("*").alias("rows"),
+        F.sum("payment_value").alias("value"),
+        F.sum(installments).alias("installments"),
+        F.count(installments).alias("plans"),
+    )
+    paid = or_zero(F.sum("value"), MONEY)
     month_total = F.sum(paid).over(Window.partitionBy("purchase_month"))
     return (
-        spread_join(raw_payments, months, "order_id")
-        .groupBy("purchase_month", folded("payment_type").alias("payment_method"))
+        spread_join(methods, months, "order_id")
+        .groupBy("purchase_month", "payment_method")
         .agg(
-            F.count("*").alias("payment_rows"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.sum("rows").alias("payment_rows"),
+            F.count("*").alias("order_count"),
             paid.alias("paid"),
             F.try_divide(paid, month_total.cast("double")).alias("paid_share"),
-            F.avg(F.when(installments >= 1, installments)).alias("avg_installments"),
+            F.try_divide(F.sum("installments"), F.sum("plans")).alias("avg_installments"),
         )
     )
 

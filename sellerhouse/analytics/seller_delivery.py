@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.dates import hours_between
-from sellerhouse.functions.measures import DELIVERED, HANDED_OVER, PURCHASED, is_late, share_where
+from sellerhouse.functions.measures import (
+    DELIVERED,
+    HANDED_OVER,
+    PURCHASED,
+    is_late,
+    sum_where,
+    weighted_mean,
+)
 from sellerhouse.model.entities import attributes, seller_orders
+from sellerhouse.model.parcels import order_sums, parcels_from_items
 from sellerhouse.operators.effects import factor_effects
 from sellerhouse.operators.joins import spread_join
 from sellerhouse.operators.ordered import max_before, sum_before, with_running
@@ -13,18 +21,20 @@ from sellerhouse.session import work_folder
 from sellerhouse.sources.parquet import write_measured
 
 
-def dispatch_compliance(order_lines: DataFrame) -> DataFrame:
+def dispatch_compliance(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
     """How often each seller misses the handover deadline, and whose fault late deliveries are."""
-    missed = F.col(HANDED_OVER) > F.col("shipping_limit_date")
-    judged = order_lines.where(F.isnotnull("seller_id") & missed.isNotNull())
+    handovers = order_sums(orders, HANDED_OVER, is_late().alias("late"))
+    parcels = parcels_from_items(raw_items, handovers, "shipping_limit_date")
+    missed, late = F.col(HANDED_OVER) > F.col("shipping_limit_date"), F.col("late")
+    judged = parcels.where(F.isnotnull("seller_id") & missed.isNotNull())
     hours_over = F.when(missed, hours_between("shipping_limit_date", HANDED_OVER))
     return judged.groupBy("seller_id").agg(
-        F.count("*").alias("judged_lines"),
-        F.count_if(missed).alias("missed_lines"),
-        share_where(~missed).alias("compliance_rate"),
-        F.avg(hours_over).alias("avg_hours_over"),
-        F.count_if(is_late() & missed).alias("late_after_miss"),
-        F.count_if(is_late() & ~missed).alias("late_in_transit"),
+        F.sum("lines").alias("judged_lines"),
+        sum_where(missed, "lines").alias("missed_lines"),
+        (sum_where(~missed, "lines") / F.sum("lines")).alias("compliance_rate"),
+        weighted_mean(hours_over, "lines").alias("avg_hours_over"),
+        sum_where(late & missed, "lines").alias("late_after_miss"),
+        sum_where(late & ~missed, "lines").alias("late_in_transit"),
     )
 
 

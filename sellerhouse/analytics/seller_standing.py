@@ -15,12 +15,12 @@ TIER_A_PERCENT = 80
 TIER_B_PERCENT = 95
 
 
-def state_leaderboard(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+def state_leaderboard(parcels: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each seller's rank in their state by revenue and by punctuality, beside the state's rate."""
-    sales = lines.groupBy("seller_id").agg(
-        money_sum("item_total").alias("revenue"),
-        F.count("*").alias("lines"),
-        F.count_if("delivered_on_time").alias("on_time"),
+    sales = parcels.groupBy("seller_id").agg(
+        money_sum("revenue").alias("revenue"),
+        F.sum("lines").alias("lines"),
+        F.sum("on_time_lines").alias("on_time"),
     )
     copies = F.col("copies")
     entrants = pin(
@@ -50,13 +50,13 @@ def state_leaderboard(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
-def revenue_concentration(lines: DataFrame) -> DataFrame:
+def revenue_concentration(parcels: DataFrame) -> DataFrame:
     """All sellers in order of revenue, with their own and cumulative share and their tier."""
     revenue, ahead, total = F.col("revenue"), F.col("ahead"), F.col("total")
     earners = (
-        lines.where(F.isnotnull("seller_id"))
+        parcels.where(F.isnotnull("seller_id"))
         .groupBy("seller_id")
-        .agg(money_sum("item_total").alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
         .where(revenue > 0)
     )
     ordered = with_running(

@@ -1,27 +1,28 @@
 """Sellers over time.
 
-Lines are first summed per seller and day or month. The windows that follow are then no longer
-than the calendar, however large the seller.
+The input is parcels with their ``purchase_date``, which are first summed per seller and day or
+month. The windows that follow are then no longer than the calendar, however large the seller.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.dates import month_number, month_start
-from sellerhouse.functions.measures import MONEY, money_sum, on_time_rate, or_zero
+from sellerhouse.functions.measures import MONEY, money_sum, or_zero, weighted_mean
+from sellerhouse.model.parcels import on_time_share
 from sellerhouse.model.star import with_review_score
 
 
-def monthly_scorecard(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+def monthly_scorecard(parcels: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each seller's KPIs per purchase month, and the change in revenue from the month before."""
     months = (
-        with_review_score(_dated(lines), reviews)
+        with_review_score(_dated(parcels), reviews)
         .groupBy("seller_id", month_start("purchase_date").alias("purchase_month"))
         .agg(
             F.count_distinct("order_id").alias("order_count"),
-            money_sum("item_total").alias("revenue"),
-            on_time_rate().alias("on_time_rate"),
-            F.avg("review_score").alias("avg_review_score"),
+            money_sum("revenue").alias("revenue"),
+            on_time_share().alias("on_time_rate"),
+            weighted_mean("review_score", "lines").alias("avg_review_score"),
         )
     )
     by_month = Window.partitionBy("seller_id").orderBy(month_number("purchase_month"))
@@ -29,15 +30,15 @@ def monthly_scorecard(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     return months.withColumn("revenue_change", (F.col("revenue") - month_before).cast(MONEY))
 
 
-def rolling_kpis(lines: DataFrame, days: int = 30) -> DataFrame:
+def rolling_kpis(parcels: DataFrame, days: int = 30) -> DataFrame:
     """For each day a seller sold, their lines, revenue and on-time rate over the trailing days."""
     daily = (
-        _dated(lines)
+        _dated(parcels)
         .groupBy("seller_id", "purchase_date")
         .agg(
-            F.count("*").alias("day_lines"),
-            F.sum("item_total").alias("revenue"),
-            F.count_if("delivered_on_time").alias("on_time"),
+            F.sum("lines").alias("day_lines"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("on_time_lines").alias("on_time"),
         )
     )
     by_day = Window.partitionBy("seller_id").orderBy(F.unix_date("purchase_date"))
@@ -53,12 +54,12 @@ def rolling_kpis(lines: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def cohort_retention(lines: DataFrame) -> DataFrame:
+def cohort_retention(parcels: DataFrame) -> DataFrame:
     """How many sellers of each starting month sold in every later month, and for how much."""
     seller_months = (
-        _dated(lines)
+        _dated(parcels)
         .groupBy("seller_id", month_start("purchase_date").alias("month"))
-        .agg(F.sum("item_total").alias("revenue"))
+        .agg(F.sum("revenue").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("seller_id")))
     )
     month, start = month_number("month"), month_number("cohort_month")
@@ -87,5 +88,5 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     )
 
 
-def _dated(lines: DataFrame) -> DataFrame:
-    return lines.where(F.isnotnull("seller_id") & F.isnotnull("purchase_date"))
+def _dated(parcels: DataFrame) -> DataFrame:
+    return parcels.where(F.isnotnull("seller_id") & F.isnotnull("purchase_date"))

@@ -24,9 +24,10 @@ def seller_reach(raw_items: DataFrame, orders: DataFrame, customers: DataFrame)
     An order's buyers ride along as extra rows of weight 0, so a repeated customer cannot multiply
     lines and the items are still joined only once.
     """
-    placed = orders.select("order_id", F.lit(1).alias("weight"))
+    counted = orders.groupBy("order_id", "customer_id").agg(F.count("*").alias("weight"))
+    placed = counted.drop("customer_id")
     people = customers.select("customer_id", "customer_unique_id").distinct()
-    buyers = spread_join(orders, people, "customer_id").select(
+    buyers = spread_join(counted, people, "customer_id").select(
         "order_id", F.lit(0).alias("weight"), "customer_unique_id"
     )
     known = placed.unionByName(buyers, allowMissingColumns=True)
@@ -41,13 +42,13 @@ def seller_reach(raw_items: DataFrame, orders: DataFrame, customers: DataFrame)
     )
 
 
-def daily_sketches(lines: DataFrame) -> DataFrame:
+def daily_sketches(dated_parcels: DataFrame) -> DataFrame:
     """For each purchase day, its number of lines and sketches of its sellers and orders."""
     return (
-        lines.where(F.isnotnull("purchase_date"))
+        dated_parcels.where(F.isnotnull("purchase_date"))
         .groupBy("purchase_date")
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum("lines").alias("line_count"),
             _sketch("seller_id").alias("sellers"),
             _sketch("order_id").alias("orders"),
         )

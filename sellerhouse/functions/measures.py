@@ -67,6 +67,12 @@ def share_where(condition: Column | str) -> Column:
     return F.try_divide(F.count_if(condition), F.count("*"))
 
 
+def weighted_mean(value: Column | str, weight: str) -> Column:
+    """Aggregate: mean of the values that are present, each counting ``weight`` times."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.try_divide(F.sum(value * F.col(weight)), sum_where(value.isNotNull(), weight))
+
+
 def on_time_rate() -> Column:
     """Aggregate: share of rows delivered on time. Undelivered rows lower the rate."""
     return share_where("delivered_on_time")
@@ -79,8 +85,3 @@ def money_mean(total: Column, count: Column) -> Column:
     cent, which then rounds the wrong way in the warehouse. Decimal division does neither.
     """
     return F.try_divide(total.cast(MONEY), count).cast("double")
-
-
-def money_avg(amount: str) -> Column:
-    """Aggregate: mean of the amounts that are present, at full precision."""
-    return money_mean(F.sum(amount), F.count(amount))

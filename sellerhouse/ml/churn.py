@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import DELIVERED, is_late, is_low_score, or_zero
+from sellerhouse.functions.measures import DELIVERED, is_late, is_low_score, or_zero, sum_where
 from sellerhouse.ml.linear import LinearModel, fit_logistic, load_parameters, save_parameters
+from sellerhouse.model.parcels import order_sums, parcels_from_items
 from sellerhouse.operators.joins import spread_join
 from sellerhouse.sources.parquet import pin
 
@@ -18,7 +19,8 @@ PENALTY = 0.02
 
 
 def quarter_snapshots(
-    order_lines: DataFrame,
+    raw_items: DataFrame,
+    order_fact: DataFrame,
     raw_reviews: DataFrame,
     today: date,
     earlier_quarters: int = HISTORY_QUARTERS,
@@ -37,17 +39,19 @@ def quarter_snapshots(
     days = F.array(
         *(F.add_months(F.lit(today), -QUARTER_MONTHS * n) for n in range(earlier_quarters + 1))
     )
-    lines = (
-        spread_join(order_lines.where(F.isnotnull("seller_id")), complaints, "order_id", "left")
+    came_late_on = F.when(is_late(), F.to_date(DELIVERED)).alias("came_late_on")
+    parcels = parcels_from_items(raw_items, order_sums(order_fact, "purchase_date", came_late_on))
+    seen = (
+        spread_join(parcels.where(F.isnotnull("seller_id")), complaints, "order_id", "left")
         .withColumn("as_of", F.explode(days))
         .where(bought >= F.add_months(as_of, -QUARTER_MONTHS))
         .where(bought < F.add_months(as_of, QUARTER_MONTHS))
     )
     is_past = bought < as_of
-    quarters = lines.groupBy("as_of", "seller_id").agg(
+    quarters = seen.groupBy("as_of", "seller_id").agg(
         F.count_distinct(F.when(is_past, F.col("order_id"))).alias("recent_orders"),
         F.min(F.when(is_past, F.datediff(as_of, bought))).alias("idle_days"),
-        _past_share(is_past, is_late() & (F.to_date(DELIVERED) < as_of)).alias("late_share"),
+        _past_share(is_past, F.col("came_late_on") < as_of).alias("late_share"),
         _past_share(is_past, F.col("complained_on") < as_of).alias("complaint_share"),
         F.every(is_past).alias("churned"),
     )
@@ -78,4 +82,5 @@ def score_churn(snapshots: DataFrame, today: date, folder: str) -> DataFrame:
 
 
 def _past_share(is_past: Column, condition: Column) -> Column:
-    return or_zero(F.try_divide(F.count_if(is_past & condition), F.count_if(is_past)), "double")
+    share = F.try_divide(sum_where(is_past & condition, "lines"), sum_where(is_past, "lines"))
+    return or_zero(share, "double")

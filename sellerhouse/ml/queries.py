@@ -71,7 +71,7 @@ def freight_cost_model(spark: SparkSession, source: str, target: str | None = No
 def seller_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Established sellers in five segments by volume, punctuality and delivery speed."""
     target = target or work_folder(spark, "segments")
-    profiles = segments.seller_profiles(open_tables(spark, source)["order_lines"])
+    profiles = segments.seller_profiles(open_tables(spark, source)["dated_parcels"])
     segments.fit_segments(profiles, target)
     return segments.assign_segments(profiles, target)
 
@@ -89,9 +89,8 @@ def seller_churn_risk(
     """
     target = target or work_folder(spark, "churn")
     tables = open_tables(spark, source)
-    snapshots = churn.quarter_snapshots(
-        tables["order_lines"], tables["raw_reviews"], today, history_quarters
-    )
+    inputs = tables.pick(["raw_order_items", "fact_orders", "raw_reviews"])
+    snapshots = churn.quarter_snapshots(*inputs.values(), today, history_quarters)
     churn.fit_churn(snapshots, today, target)
     return churn.score_churn(snapshots, today, target)
 

@@ -5,20 +5,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import on_time_rate
 from sellerhouse.ml.linear import load_parameters, save_parameters
+from sellerhouse.model.parcels import mean_fulfillment_days, on_time_share
 from sellerhouse.sources.parquet import pin
 
 
-def seller_profiles(order_lines: DataFrame, min_orders: int = 5) -> DataFrame:
+def seller_profiles(parcels: DataFrame, min_orders: int = 5) -> DataFrame:
     """Orders, on-time rate and mean days to deliver of each seller with enough history, stored."""
     profiles = (
-        order_lines.where(F.isnotnull("seller_id"))
+        parcels.where(F.isnotnull("seller_id"))
         .groupBy("seller_id")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
-            on_time_rate().alias("on_time_rate"),
-            F.avg("fulfillment_days").alias("avg_fulfillment_days"),
+            on_time_share().alias("on_time_rate"),
+            mean_fulfillment_days().alias("avg_fulfillment_days"),
         )
     )
     return pin(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import MONEY, money_mean, money_sum
-from sellerhouse.model.parcels import order_sums, parcels_from_items, parcels_of
+from sellerhouse.functions.measures import MONEY, money_mean, money_sum, weighted_mean
+from sellerhouse.model.parcels import on_time_share, order_sums, parcels_from_items, parcels_of
 from sellerhouse.model.star import with_review_score, with_seller_place
 from sellerhouse.operators.joins import replicated
 
@@ -69,15 +69,13 @@ def enriched_lines(
 
 
 def _per_seller(scored_parcels: DataFrame, sellers: DataFrame) -> DataFrame:
-    score, weight = F.col("review_score"), F.col("lines")
-    scored_lines = F.sum(F.when(score.isNotNull(), weight))
     totals = scored_parcels.groupBy("seller_id").agg(
         F.count("order_id").alias("order_count"),
         money_sum("revenue").alias("revenue"),
         money_mean(F.sum("price_sum"), F.sum("priced_lines")).alias("avg_item_price"),
-        (F.sum("on_time_lines") / F.sum("lines")).alias("on_time_rate"),
+        on_time_share().alias("on_time_rate"),
         F.try_divide(F.sum("delay_sum"), F.sum("delay_lines")).alias("avg_delay_days"),
-        F.try_divide(F.sum(score * weight), scored_lines).alias("avg_review_score"),
+        weighted_mean("review_score", "lines").alias("avg_review_score"),
     )
     return (
         totals.join(seller_addresses(sellers), "seller_id")

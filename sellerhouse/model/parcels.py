@@ -3,42 +3,76 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import item_total
+from sellerhouse.functions.measures import item_total, money_mean
 from sellerhouse.operators.joins import spread_join
 
+_ORDER_SUMS = ("on_time_lines", "delay_sum", "delay_lines", "days_sum", "days_lines")
 
-def parcels_of(lines: DataFrame) -> DataFrame:
-    """The parcels of a line fact."""
-    return lines.groupBy("order_id", "seller_id").agg(
+
+def parcels_of(lines: DataFrame, *keys: str) -> DataFrame:
+    """The parcels of a line fact, split by any further keys."""
+    return lines.groupBy("order_id", "seller_id", *keys).agg(
         *_item_sums(F.col("item_total")), *_delivery_sums()
     )
 
 
-def order_sums(orders: DataFrame, *keys: Column) -> DataFrame:
+def order_sums(orders: DataFrame, *keys: Column | str) -> DataFrame:
     """The order fact summed per id and any further keys, with the number of its ``copies``."""
-    return orders.groupBy("order_id", *keys).agg(F.count("*").alias("copies"), *_delivery_sums())
+    return orders.groupBy("order_id", *keys).agg(
+        F.count("*").alias("copies"),
+        *_delivery_sums(),
+        F.sum("fulfillment_days").alias("days_sum"),
+        F.count("fulfillment_days").alias("days_lines"),
+    )
 
 
-def parcels_from_items(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
+def parcels_from_items(raw_items: DataFrame, orders: DataFrame, *keys: str) -> DataFrame:
     """The same parcels without building the lines, from ``order_sums`` and with their columns.
 
     Each item makes a line with each copy of its order, so the sums of one side are multiplied by
     the rows of the other. An id that is hot on both sides thus costs no more than any other.
+    ``keys`` are further columns of the items by which to split a parcel.
     """
-    items = raw_items.groupBy("order_id", "seller_id").agg(*_item_sums(item_total()))
-    by_copies = {name: F.col(name) * F.col("copies") for name in items.columns[2:]}
-    by_items = {
-        name: F.col(name) * F.col("lines") for name in ("on_time_lines", "delay_sum", "delay_lines")
-    }
+    keys = ("order_id", "seller_id", *keys)
+    items = raw_items.groupBy(*keys).agg(*_item_sums(item_total()))
+    by_copies = {name: F.col(name) * F.col("copies") for name in items.columns[len(keys) :]}
+    by_items = {name: F.col(name) * F.col("lines") for name in _ORDER_SUMS}
     return spread_join(items, orders, "order_id").withColumns(by_copies | by_items).drop("copies")
 
 
+def dated_parcels(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Parcels with their ``purchase_date``, from the items and the order fact."""
+    return parcels_from_items(raw_items, order_sums(orders, "purchase_date"))
+
+
+def product_parcels(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Parcels split by ``product_id``, from the items and the order fact."""
+    return parcels_from_items(raw_items, order_sums(orders), "product_id")
+
+
+def on_time_share() -> Column:
+    """Aggregate over parcels: the share of their lines that were delivered on time."""
+    return F.try_divide(F.sum("on_time_lines"), F.sum("lines"))
+
+
+def mean_freight() -> Column:
+    """Aggregate over parcels: the mean freight of their lines."""
+    return money_mean(F.sum("freight_sum"), F.sum("freight_lines"))
+
+
+def mean_fulfillment_days() -> Column:
+    """Aggregate over ``parcels_from_items``: the mean days that their lines took to arrive."""
+    return F.try_divide(F.sum("days_sum"), F.sum("days_lines"))
+
+
 def _item_sums(total: Column) -> list[Column]:
     return [
         F.count("*").alias("lines"),
         F.sum(total).alias("revenue"),
         F.sum("price").alias("price_sum"),
         F.count("price").alias("priced_lines"),
+        F.sum("freight_value").alias("freight_sum"),
+        F.count("freight_value").alias("freight_lines"),
     ]
 
 

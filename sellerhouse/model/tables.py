@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerhouse.model import entities, mart, star
+from sellerhouse.model import entities, mart, parcels, star
 from sellerhouse.schemas import INPUTS
 from sellerhouse.sources.extracts import conformed
 from sellerhouse.sources.parquet import read_input
@@ -39,6 +39,8 @@ _RECIPES = {
         ["raw_order_items", "fact_orders", "dim_seller", "fact_reviews"],
     ),
     "order_lines": (star.order_lines, ["raw_order_items", "fact_orders"]),
+    "dated_parcels": (parcels.dated_parcels, ["raw_order_items", "fact_orders"]),
+    "product_parcels": (parcels.product_parcels, ["raw_order_items", "fact_orders"]),
     "merged_orders": (entities.merged_orders, ["raw_orders"]),
     "seller_orders": (entities.seller_orders, ["raw_order_items", "merged_orders"]),
 }

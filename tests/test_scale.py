@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from sellerhouse.analytics.queries import seller_category_share
+from sellerhouse.analytics import queries as analytics
 from sellerhouse.model import star
 from sellerhouse.model.tables import open_tables
 from sellerhouse.operators.joins import replicated, spread_join
@@ -22,6 +22,7 @@ from sellerhouse.sources.layout import bucketed_by, has_even_buckets
 from sellerhouse.sources.parquet import write_table
 from sellerhouse.streaming.sellers import daily_sums, order_lookup
 from sellerhouse.warehouse.queries import order_summary_colocated
+from tests.small_shop import item, order
 from tests.support import SMALL_PARTITIONS, final_plan, settings, write_inputs
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -117,6 +118,49 @@ def test_items_and_orders_are_summed_before_their_first_exchange(spark, odd, que
         assert "partial_count" in first_shuffle_above(plan, table)
 
 
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (analytics.seller_monthly_scorecard, "raw_order_items raw_orders"),
+        (analytics.seller_cohort_retention, "raw_order_items raw_orders"),
+        (analytics.seller_dispatch_compliance, "raw_order_items raw_orders"),
+        (analytics.seller_category_share, "raw_order_items raw_orders"),
+        (analytics.daily_sales_calendar, "raw_order_items"),
+        (analytics.review_score_by_delay, "raw_orders"),
+        (analytics.payment_mix, "raw_payments raw_orders"),
+    ],
+)
+def test_analyses_sum_their_inputs_before_the_first_exchange(spark, odd, query, tables):
+    with settings(spark, FULL_PATHS):
+        plan = final_plan(query(spark, odd))
+    assert all("partial_" in first_shuffle_above(plan, table) for table in tables.split())
+
+
+@pytest.fixture(scope="module")
+def hot_on_both_sides(tmp_path_factory):
+    """One order and one item, each repeated so often that they make eight billion lines."""
+    tables = {
+        "raw_orders": [order("hot", bought="07-01", promised="07-20")] * ROWS,
+        "raw_order_items": [item("hot", 1, seller="busy")] * ROWS,
+    }
+    return write_inputs(tmp_path_factory.mktemp("hot"), tables)
+
+
+@pytest.mark.parametrize(
+    ("query", "count"),
+    [
+        (analytics.seller_rolling_kpis, "day_lines"),
+        (analytics.category_performance, "line_count"),
+        (analytics.shipping_lane_performance, "line_count"),
+        (analytics.delivery_by_distance, "line_count"),
+        (analytics.approx_seller_reach, "line_count"),
+        (analytics.approx_active_seller_rollup, "line_count"),
+    ],
+)
+def test_lines_are_counted_without_being_built(spark, hot_on_both_sides, query, count):
+    assert {row[count] for row in query(spark, hot_on_both_sides).collect()} == {ROWS * ROWS}
+
+
 def test_a_streamed_batch_does_not_shuffle_the_fixed_table(spark, small, tmp_path):
     tables = open_tables(spark, small)
     lookup = order_lookup(tables["fact_orders"], str(tmp_path))
@@ -136,4 +180,4 @@ def test_a_date_range_reaches_the_scan_with_only_the_needed_columns(spark, small
 
 def test_rankings_cut_rows_before_they_meet(spark, small):
     assert "TakeOrderedAndProject(limit=5" in final_plan(top_five_by_revenue(spark, small))
-    assert "row_number(), 3, Partial" in final_plan(seller_category_share(spark, small))
+    assert "row_number(), 3, Partial" in final_plan(analytics.seller_category_share(spark, small))
