@@ -3,8 +3,12 @@
 A window of w words holds w - k + 1 k-grams, and the one with the least hash is its fingerprint
 (Schleimer, Wilkerson and Aiken, SIGMOD 2003). Equal windows choose the same one, so a join of the
 two sides' fingerprints meets every shared window. Each fingerprint carries the w - k words on
-either side of it. A hit is extended over those, word by word, and counts if it reaches w words.
-The result is exact: hashes only say where to look.
+either side of it. A hit is extended over those to each window around it, and counts if an item
+has that window, word for word.
+
+A document never meets the items one by one, since a stock phrase may be in a third of both. Hits
+are extended once against all items, and the items behind them are listed once for all documents
+that met the same ones.
 """
 
 from functools import partial
@@ -21,15 +25,15 @@ from sellerhouse.llm.corpus import identity, without
 from sellerhouse.llm.expressions import let
 from sellerhouse.llm.tasks import Columns, as_lists, bounds_of, map_chunks, ranks_within
 from sellerhouse.llm.words import Words, gram_hashes
-from sellerhouse.operators.joins import spread_join
+from sellerhouse.operators.joins import having_key_in, spread_join
 from sellerhouse.sources.parquet import pin
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 7
 
 _FINGERPRINTS = (
-    "n_words bigint, fingerprints array<struct<hash: bigint, needed: int, position: int, "
-    "gram: array<binary>, before: array<binary>, after: array<binary>>>"
+    "n_words bigint, "
+    "fingerprints array<struct<hash: bigint, needed: int, first: int, words: array<binary>>>"
 )
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -53,7 +57,7 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string").alias("key"), "text")
     of_items = partial(_item_fingerprints, window=window, gram=gram)
     by_item = map_chunks(items, of_items, f"key string, {_FINGERPRINTS}")
-    tests = pin(by_item.select("key", F.inline("fingerprints")).drop("position").distinct())
+    tests = pin(by_item.select("key", F.inline("fingerprints")))
     count, lengths = tests.agg(F.count("*"), F.collect_set("needed")).first()
 
     of_documents = partial(
@@ -63,11 +67,8 @@ def find_contamination(
     )
     texts = documents.select(identity().alias("key"), "text")
     scanned = pin(map_chunks(texts, of_documents, f"key {texts.dtypes[0][1]}, {_FINGERPRINTS}"))
-    hits = _extended_hits(scanned.select("key", F.inline("fingerprints")), tests)
-    found = hits.groupBy("key").agg(
-        _merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    hits = having_key_in(scanned.select("key", F.inline("fingerprints")), tests, "hash")
+    found = _shared_windows(_extended(hits), _extended(tests))
     spans = F.coalesce("spans", F.array().cast(_SPANS))
     n_hit = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return spread_join(scanned.select("key", "n_words"), found, "key", "left").select(
@@ -88,22 +89,41 @@ def drop_contaminated(
     return without(documents, found.where(F.col("n_hit") > 0))
 
 
-def _extended_hits(probes: DataFrame, tests: DataFrame) -> DataFrame:
-    """The stretch that a document shares with an item around each fingerprint, if long enough."""
-    theirs = tests.select(
-        "hash", "needed", F.struct("key", "gram", "before", "after").alias("item")
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """Every ``window`` around each fingerprint, with its ``start`` and ``end``."""
+    shift, needed = F.col("shift"), F.col("needed")
+    shifts = F.explode(F.sequence(F.lit(0), F.size("words") - needed))
+    words = F.slice("words", shift + 1, needed).cast("array<string>")
+    return fingerprints.withColumn("shift", shifts).select(
+        "key",
+        F.array_join(words, " ").alias("window"),
+        (F.col("first") + shift).alias("start"),
+        (F.col("first") + shift + needed).alias("end"),
     )
-    met = spread_join(probes, theirs, ["hash", "needed"]).where("gram = item.gram")
-    start = F.col("position") - _shared_prefix("before", "item.before")
-    end = F.col("position") + F.size("gram") + _shared_prefix("after", "item.after")
-    return met.select(
-        "key", F.col("item.key").alias("item_id"), start.alias("start"), end.alias("end"), "needed"
-    ).where(F.col("end") - F.col("start") >= F.col("needed"))
 
 
-def _shared_prefix(ours: str, theirs: str) -> Column:
-    same = F.zip_with(ours, theirs, lambda left, right: left.eqNullSafe(right))
-    return F.array_position(F.array_append(same, False), False).cast("int") - 1
+def _shared_windows(of_documents: DataFrame, of_items: DataFrame) -> DataFrame:
+    """The ``spans`` and ``item_ids`` of each document ``key`` that has a window of an item.
+
+    The ``holders`` of a window are the set of its items, in the form of a 128-bit digest.
+    """
+    held = pin(of_items.select("window", F.col("key").alias("item_id")).distinct())
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2)))
+    windows = pin(held.groupBy("window").agg(digest.alias("holders")))
+    found = pin(
+        spread_join(of_documents, windows, "window")
+        .groupBy("key")
+        .agg(
+            _merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
+            F.sort_array(F.collect_set("holders")).alias("holders"),
+        )
+        .withColumn("met", F.md5(F.to_json("holders")))
+    )
+    members = spread_join(held, windows, "window").select("holders", "item_id").distinct()
+    meetings = found.select("met", F.explode("holders").alias("holders")).distinct()
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    listed = spread_join(meetings, members, "holders").groupBy("met").agg(item_ids)
+    return spread_join(found, listed, "met").select("key", "spans", "item_ids")
 
 
 def _merged(spans: Column) -> Column:
@@ -150,19 +170,14 @@ def _winnow(words: Words, starts: np.ndarray, window: int, gram: int) -> np.ndar
 def _with_surroundings(chunk: pa.RecordBatch, words: Words, picks: np.ndarray) -> Columns:
     hashes, at, needed, gram = picks[:, np.argsort(picks[1], kind="stable")]
     text = words.text_of(at)
-    position, remaining = at - words.bounds[text], words.bounds[text + 1] - at - gram
-
-    def spelled(first: np.ndarray, counts: np.ndarray, step: int) -> pa.Array:
-        places = np.repeat(first, counts) + step * ranks_within(counts)
-        return as_lists(words.spell(places), bounds_of(counts))
-
+    first = np.maximum(at + gram - needed, words.bounds[text])
+    counts = np.minimum(at + needed, words.bounds[text + 1]) - first
+    places = np.repeat(first, counts) + ranks_within(counts)
     fields = {
         "hash": hashes,
         "needed": needed.astype(np.int32),
-        "position": position.astype(np.int32),
-        "gram": spelled(at, gram, 1),
-        "before": spelled(at - 1, np.minimum(needed - gram, position), -1),
-        "after": spelled(at + gram, np.minimum(needed - gram, remaining), 1),
+        "first": (first - words.bounds[text]).astype(np.int32),
+        "words": as_lists(words.spell(places), bounds_of(counts)),
     }
     fingerprints = pa.RecordBatch.from_pydict(fields).to_struct_array()
     return {

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from sellerhouse.definitions import definition
-from sellerhouse.llm import queries
+from sellerhouse.llm import decontamination, queries
 from sellerhouse.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose
 from tests.support import assert_rows, final_plan, frame
@@ -70,6 +70,21 @@ def test_odd_documents_and_items(spark):
     assert_exact(spark, ODD_ROWS, items)
 
 
+@pytest.mark.parametrize("stock_words", [9, 14])
+def test_a_stock_phrase_does_not_pair_documents_with_items(spark, monkeypatch, stock_words):
+    sizes, join = [], decontamination.spread_join
+
+    def measured(*arguments):
+        sizes.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(decontamination, "spread_join", measured)
+    phrase = " ".join(f"stock{n}" for n in range(stock_words))
+    rows, items = ([(n, f"{side}{n} {phrase} {side}{n}") for n in range(300)] for side in "di")
+    assert_exact(spark, rows, items)
+    assert max(sizes) < len(rows) * len(items) / 10
+
+
 def test_empty_tables(spark):
     assert_exact(spark, ODD_ROWS, [])
     assert_exact(spark, [], [(1, prose(20, 1))])
