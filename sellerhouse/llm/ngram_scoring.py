@@ -3,6 +3,10 @@
 The table is sharded by n-gram and joined with the n-grams of the texts. Two bounded broadcasts keep
 that join small and even. The most frequent n-grams, which would be its hot keys, are looked up
 where the texts lie. A Bloom filter holds back those of the rest that the table does not have.
+
+What is rare in the table may still be everywhere in the texts, like the words of a much-copied
+page. So the demand for each shard is estimated beforehand, and a busy shard is copied as often as
+it takes to share its questions out. That shapes the plan alone: every n-gram is looked up.
 """
 
 from collections.abc import Iterator
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.llm.bloom import broadcast_filter, may_contain
-from sellerhouse.llm.corpus import text_bytes
+from sellerhouse.llm.corpus import text_bytes, with_copy_numbers
 from sellerhouse.llm.ngram_counts import Tokens
 from sellerhouse.llm.parcels import (
     PARCELS,
@@ -29,18 +33,26 @@ from sellerhouse.llm.parcels import (
     summed,
 )
 from sellerhouse.llm.scratch import LARGE_ROWS, settle, waves_for
-from sellerhouse.llm.tasks import Columns, map_groups, map_partitions
+from sellerhouse.llm.tasks import Columns, map_chunks, map_groups, map_partitions
 from sellerhouse.llm.words import hash_columns
 from sellerhouse.operators.rows import stack
 
 # At 16 bytes each, 4 MB.
 FREQUENT_SLOTS = 1 << 18
-# A shard answers for about this much text at a time. For a larger corpus it is copied.
-CELL_BYTES = 8 << 20
+# A cell is one copy of a shard. It answers about this many questions at a time.
+CELL_QUESTIONS = 1 << 20
+# Demand is estimated from this share of the rows.
+PROBED_SHARE = 1 / 64
+# Shards that agree in these low bits get equally many copies. At 4 bytes each, 1 MB.
+LANES = 1 << 18
 
 # Weights are whole millionths of a nat, so a score does not depend on the order of summing.
 _PER_NAT = 1_000_000
 _SHUFFLED_PER_BYTE = 1.5
+# A cell also sums what is known at once of about this much text.
+_HOME_BYTES = 8 << 20
+# Cell numbers wrap around here. Two cells that share a number merely share a task.
+_CELLS = 1 << 31
 
 _WEIGHT = np.dtype([("key", "<i8"), ("occurrences", "<f4"), ("weight", "<i4")])
 _OWNER = [("doc_id", "<i8"), ("lacks_id", "?")]
@@ -79,12 +91,11 @@ class NgramModel:
         """
         size = text_bytes(documents)
         waves = waves_for(_SHUFFLED_PER_BYTE * size, waves)
-        cells = self.shards * (size // (waves * self.shards * CELL_BYTES) + 1)
-        home = F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("cell")
-        texts = documents.select(F.col("doc_id").cast("bigint"), "text", home)
-        copies = F.sequence("shard", F.lit(cells - 1), F.lit(self.shards))
-        tables = self.parcels.withColumn("shard", F.explode(copies))
-        ask = _Asker(self.tokens, self.shards, self._frequent(slots), self._sieve)
+        salt = F.shiftrightunsigned(F.xxhash64("doc_id", "text", "copy"), 1).alias("salt")
+        texts = with_copy_numbers(documents, CELL_QUESTIONS).select("doc_id", "text", salt)
+        asker = _Asker(self.tokens, self.shards, self._frequent(slots), self._sieve)
+        tables, copies = self._copied(documents, asker, waves)
+        ask = partial(asker.ask, copies=copies, homes=size // (waves * _HOME_BYTES) + 1)
 
         def score_wave(wave: int) -> DataFrame:
             of_wave = texts.where(F.pmod(F.hash("doc_id"), waves) == wave)
@@ -97,6 +108,27 @@ class NgramModel:
         nats = F.col("weight") / _PER_NAT + self.floor * F.col("n_tokens")
         return stack(map(score_wave, range(waves))).select("doc_id", "n_tokens", nats.alias("nats"))
 
+    def _copied(self, texts: DataFrame, asker: "_Asker", waves: int) -> tuple[DataFrame, Broadcast]:
+        """The table with a parcel for each cell, and the number of copies in each lane."""
+        probed = texts.select("text").sample(PROBED_SHARE, seed=0)
+        demand = map_chunks(probed, asker.count, "shard bigint, questions bigint")
+        needed = F.ceil(F.sum("questions") / (PROBED_SHARE * waves * CELL_QUESTIONS))
+        lane = (F.col("shard") % LANES).alias("lane")
+        busy = demand.groupBy("shard").agg(needed.alias("copies")).where("copies > 1")
+        lanes = settle(busy.groupBy(lane).agg(F.max("copies").alias("copies")))
+        copies, listed = np.ones(min(self.shards, LANES), np.int32), lanes.toArrow()
+        copies[listed["lane"].to_numpy()] = listed["copies"].to_numpy()
+
+        numbers = F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)
+        tables = (
+            self.parcels.select("*", lane)
+            .join(F.broadcast(lanes), "lane", "left")
+            .withColumn("copy", F.explode(numbers))
+            .withColumn("shard", asker.cell(F.col("shard"), F.col("copy")).cast("int"))
+            .select(*self.parcels.columns)
+        )
+        return tables, texts.sparkSession.sparkContext.broadcast(copies)
+
     @cached_property
     def _sieve(self) -> Broadcast:
         size = self.parcels.agg(F.sum(F.length("records"))).first()[0] or 0
@@ -123,17 +155,30 @@ class _Asker:
     frequent: Broadcast
     sieve: Broadcast
 
-    def __call__(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def cell(self, shard, copy):
+        """The number of a shard's copy, for columns and arrays alike."""
+        return (shard + copy * (self.shards + 1)) % _CELLS
+
+    def count(self, chunk: pa.RecordBatch) -> Columns:
+        """How many questions some texts have for each shard."""
+        *_, keys = self._look_up(chunk["text"])
+        shards, questions = np.unique(keys & (self.shards - 1), return_counts=True)
+        return {"shard": shards, "questions": questions}
+
+    def ask(
+        self, chunks: Iterator[pa.RecordBatch], copies: Broadcast, homes: int
+    ) -> Iterator[Columns]:
+        """A text's salt picks the copy of each shard, and one of ``homes`` for its own subtotal."""
         for chunk in chunks:
             sizes, known, askers, keys = self._look_up(chunk["text"])
             ids, lacks_id = chunk["doc_id"].fill_null(0).to_numpy(), chunk["doc_id"].is_null()
-            lacks_id, homes = np.asarray(lacks_id), chunk["cell"].to_numpy()
+            lacks_id, salts = np.asarray(lacks_id), chunk["salt"].to_numpy()
             own = records(_SUBTOTAL, n_tokens=sizes, weight=known, doc_id=ids, lacks_id=lacks_id)
-            yield send("subtotals", own, homes)
+            yield send("subtotals", own, salts % homes)
             asked = records(_QUESTION, key=keys, doc_id=ids[askers], lacks_id=lacks_id[askers])
-            # Questions go to the copy of the table that holds their text's home cell.
-            first_cells = homes - homes % self.shards
-            yield send("questions", asked, first_cells[askers] + (keys & (self.shards - 1)))
+            shards = keys & (self.shards - 1)
+            copy = salts[askers] % copies.value[shards & (LANES - 1)]
+            yield send("questions", asked, self.cell(shards, copy))
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Each text's tokens and known weight, and the text and key of each open question."""

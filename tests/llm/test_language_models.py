@@ -90,7 +90,8 @@ def test_the_textbook_model_is_a_distribution():
 def test_scores_equal_the_recursion_however_they_are_shared_out(
     spark, model, monkeypatch, order, slots
 ):
-    monkeypatch.setattr(ngram_scoring, "CELL_BYTES", 100)
+    monkeypatch.setattr(ngram_scoring, "CELL_QUESTIONS", 10)
+    monkeypatch.setattr(ngram_scoring, "PROBED_SHARE", 1.0)
     if order != model.tokens.order:
         model = fit_language_model(documents(spark, TRUSTED), order, waves=1)
     textbook = Textbook([text for _, text in TRUSTED], order)
@@ -103,6 +104,26 @@ def test_scores_equal_the_recursion_however_they_are_shared_out(
     assert_rows(model.score(documents(spark, rows), 2, slots), expected, tolerance=1e-6)
 
 
+@pytest.mark.parametrize("distinct_ids", [9000, 1])
+def test_a_mass_of_copies_crowds_no_cell(spark, model, monkeypatch, distinct_ids):
+    text = " ".join(prose(1, 0).split() * 20)
+    [single] = model.score(documents(spark, [(0, text)]), 1).collect()
+    loads, map_groups = [], ngram_scoring.map_groups
+
+    def measured(parcels, *rest):
+        asked = parcels.where("table = 'questions'").groupBy("shard")
+        loads.extend(size for _, size in asked.agg(F.sum(F.length("records"))).collect())
+        return map_groups(parcels, *rest)
+
+    monkeypatch.setattr(ngram_scoring, "map_groups", measured)
+    monkeypatch.setattr(ngram_scoring, "CELL_QUESTIONS", 5000)
+    copies = documents(spark, [(n % distinct_ids, text) for n in range(9000)])
+    each = 9000 // distinct_ids
+    expected = [(n, each * single.n_tokens, each * single.nats) for n in range(distinct_ids)]
+    assert_rows(model.score(copies, 1, slots=1), expected)
+    assert max(loads) < sum(loads) / 15
+
+
 def test_each_language_keeps_its_own_quantile(spark, model):
     foreign = [(n, prose(100, n).replace("ba", "zu"), "xx") for n in range(100, 120)]
     rows = [*((n, prose(100, n), "en") for n in range(200, 230)), *foreign, (1, " ", "en")]
