@@ -33,9 +33,14 @@ def trusted(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled(documents, labels.where(F.col("quality") == 1).select("doc_id"))
 
 
+def row_bytes() -> Column:
+    """The size of a ``text``, with one byte more for its row."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+
+
 def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts, with one byte more for each row."""
-    return documents.agg(F.sum(_row_bytes())).first()[0] or 0
+    """The sum of ``row_bytes``."""
+    return documents.agg(F.sum(row_bytes())).first()[0] or 0
 
 
 def with_copy_numbers(documents: DataFrame, limit_bytes: int) -> DataFrame:
@@ -47,14 +52,17 @@ def with_copy_numbers(documents: DataFrame, limit_bytes: int) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     keyed = texts.select("*", F.lit(0).cast("bigint").alias("copy"), identity())
-    sizes = keyed.groupBy("identity").agg(F.count("*").alias("n"), F.sum(_row_bytes()).alias("all"))
+    # The ids alone usually show that no row repeats, which spares reading the texts.
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return keyed.drop("identity")
+    sizes = keyed.groupBy("identity").agg(F.count("*").alias("n"), F.sum(row_bytes()).alias("all"))
     masses = settle(sizes.where((F.col("n") > 1) & (F.col("all") > limit_bytes)).select("identity"))
     if masses.isEmpty():
         return keyed.drop("identity")
 
     masses = replicated(masses)
     counted = spread_join(keyed, masses, "identity", "left_semi").groupBy("doc_id", "text").count()
-    step, last = F.ceil(limit_bytes / _row_bytes()), F.col("count") - 1
+    step, last = F.ceil(limit_bytes / row_bytes()), F.col("count") - 1
     slices = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, step)))
     numbers = F.sequence("first", F.least(F.col("first") + step - 1, last))
     # A stated number of partitions keeps Spark from merging slices that are small only for now.
@@ -81,7 +89,3 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     wrapped = documents.select(identity(), F.struct("*").alias("row"))
     identities = replicated(settle(unwanted.select("identity").distinct()))
     return spread_join(wrapped, identities, "identity", "left_anti").select("row.*")
-
-
-def _row_bytes() -> Column:
-    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1

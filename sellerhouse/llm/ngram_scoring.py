@@ -10,7 +10,7 @@ it takes to share its questions out. That shapes the plan alone: every n-gram is
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 import numpy as np
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.llm.bloom import broadcast_filter, may_contain
-from sellerhouse.llm.corpus import text_bytes, with_copy_numbers
+from sellerhouse.llm.corpus import row_bytes, with_copy_numbers
+from sellerhouse.llm.expressions import or_empty
 from sellerhouse.llm.ngram_counts import Tokens
 from sellerhouse.llm.parcels import (
     PARCELS,
@@ -43,8 +44,8 @@ FREQUENT_SLOTS = 1 << 18
 CELL_QUESTIONS = 1 << 20
 # Demand is estimated from this share of the rows.
 PROBED_SHARE = 1 / 64
-# Shards that agree in these low bits get equally many copies. At 4 bytes each, 1 MB.
-LANES = 1 << 18
+# Demand is counted in lanes, which shards share only if they are more. At 4 bytes each, 4 MB.
+LANES = 1 << 20
 
 # Weights are whole millionths of a nat, so a score does not depend on the order of summing.
 _PER_NAT = 1_000_000
@@ -74,6 +75,7 @@ class NgramModel:
     parcels: DataFrame
     shards: int
     floor: float
+    _frequent_by_slots: dict[int, Broadcast] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def from_terms(
@@ -89,13 +91,19 @@ class NgramModel:
 
         Null is empty. Rows that share an id, or have none, are summed as one document.
         """
-        size = text_bytes(documents)
+        if slots not in self._frequent_by_slots:
+            self._frequent_by_slots[slots] = self._frequent(slots)
+        asker = _Asker(self.tokens, self.shards, self._frequent_by_slots[slots], self._sieve)
+        size, demand = _size_and_demand(documents, asker)
         waves = waves_for(_SHUFFLED_PER_BYTE * size, waves)
-        salt = F.shiftrightunsigned(F.xxhash64("doc_id", "text", "copy"), 1).alias("salt")
-        texts = with_copy_numbers(documents, CELL_QUESTIONS).select("doc_id", "text", salt)
-        asker = _Asker(self.tokens, self.shards, self._frequent(slots), self._sieve)
-        tables, copies = self._copied(documents, asker, waves)
-        ask = partial(asker.ask, copies=copies, homes=size // (waves * _HOME_BYTES) + 1)
+        copies = (demand // (waves * CELL_QUESTIONS) + 1).astype(np.int32)
+        tables = self._copied(copies, asker)
+        texts = _salted(documents, tell_repeats_apart=copies.max() > 1)
+        ask = partial(
+            asker.ask,
+            copies=documents.sparkSession.sparkContext.broadcast(copies),
+            homes=size // (waves * _HOME_BYTES) + 1,
+        )
 
         def score_wave(wave: int) -> DataFrame:
             of_wave = texts.where(F.pmod(F.hash("doc_id"), waves) == wave)
@@ -108,26 +116,20 @@ class NgramModel:
         nats = F.col("weight") / _PER_NAT + self.floor * F.col("n_tokens")
         return stack(map(score_wave, range(waves))).select("doc_id", "n_tokens", nats.alias("nats"))
 
-    def _copied(self, texts: DataFrame, asker: "_Asker", waves: int) -> tuple[DataFrame, Broadcast]:
-        """The table with a parcel for each cell, and the number of copies in each lane."""
-        probed = texts.select("text").sample(PROBED_SHARE, seed=0)
-        demand = map_chunks(probed, asker.count, "shard bigint, questions bigint")
-        needed = F.ceil(F.sum("questions") / (PROBED_SHARE * waves * CELL_QUESTIONS))
-        lane = (F.col("shard") % LANES).alias("lane")
-        busy = demand.groupBy("shard").agg(needed.alias("copies")).where("copies > 1")
-        lanes = settle(busy.groupBy(lane).agg(F.max("copies").alias("copies")))
-        copies, listed = np.ones(min(self.shards, LANES), np.int32), lanes.toArrow()
-        copies[listed["lane"].to_numpy()] = listed["copies"].to_numpy()
-
-        numbers = F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)
-        tables = (
-            self.parcels.select("*", lane)
-            .join(F.broadcast(lanes), "lane", "left")
+    def _copied(self, copies: np.ndarray, asker: "_Asker") -> DataFrame:
+        """The table with a parcel for each cell, given the number of copies in each lane."""
+        busy = np.flatnonzero(copies > 1)
+        if not len(busy):
+            return self.parcels
+        spark, shard = self.parcels.sparkSession, F.col("shard")
+        lanes = spark.createDataFrame(pa.table({"lane": busy, "copies": copies[busy]}))
+        numbers = F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)).cast("bigint") - 1)
+        return (
+            self.parcels.join(F.broadcast(lanes), shard % LANES == F.col("lane"), "left")
             .withColumn("copy", F.explode(numbers))
-            .withColumn("shard", asker.cell(F.col("shard"), F.col("copy")).cast("int"))
+            .withColumn("shard", asker.cell(shard, F.col("copy")).cast("int"))
             .select(*self.parcels.columns)
         )
-        return tables, texts.sparkSession.sparkContext.broadcast(copies)
 
     @cached_property
     def _sieve(self) -> Broadcast:
@@ -155,15 +157,25 @@ class _Asker:
     frequent: Broadcast
     sieve: Broadcast
 
+    @property
+    def lanes(self) -> int:
+        """How many lanes are in use."""
+        return min(self.shards, LANES)
+
     def cell(self, shard, copy):
         """The number of a shard's copy, for columns and arrays alike."""
         return (shard + copy * (self.shards + 1)) % _CELLS
 
     def count(self, chunk: pa.RecordBatch) -> Columns:
-        """How many questions some texts have for each shard."""
-        *_, keys = self._look_up(chunk["text"])
-        shards, questions = np.unique(keys & (self.shards - 1), return_counts=True)
-        return {"shard": shards, "questions": questions}
+        """The questions of some texts for each lane. The first row also has all their bytes."""
+        texts = chunk["text"].drop_null()
+        keys = self._look_up(texts)[-1] if len(texts) else np.empty(0, np.int64)
+        lanes, questions = np.unique(keys & (self.lanes - 1), return_counts=True)
+        return {
+            "lane": np.append(0, lanes),
+            "questions": np.append(0, questions),
+            "bytes": np.append(chunk["bytes"].to_numpy().sum(), np.zeros_like(lanes)),
+        }
 
     def ask(
         self, chunks: Iterator[pa.RecordBatch], copies: Broadcast, homes: int
@@ -203,6 +215,25 @@ class _Asker:
         return sizes, known, np.concatenate(askers), np.concatenate(asked)
 
 
+def _size_and_demand(documents: DataFrame, asker: _Asker) -> tuple[int, np.ndarray]:
+    """The bytes of all texts and an estimate of their questions for each lane, from one scan."""
+    probed = F.when(F.rand(0) < PROBED_SHARE, or_empty("text")).alias("text")
+    rows = documents.select(probed, row_bytes().alias("bytes"))
+    counted = map_chunks(rows, asker.count, "lane bigint, questions bigint, bytes bigint")
+    totals = counted.groupBy("lane").sum("questions", "bytes").toArrow()
+    lanes, questions, sizes = (column.to_numpy() for column in totals.columns)
+    return int(sizes.sum()), np.bincount(lanes, questions, asker.lanes) / PROBED_SHARE
+
+
+def _salted(documents: DataFrame, tell_repeats_apart: bool) -> DataFrame:
+    """``doc_id``, ``text`` and a ``salt`` that is the same when a task is retried."""
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
+    if tell_repeats_apart:
+        rows = with_copy_numbers(rows, limit_bytes=CELL_QUESTIONS)
+    salt = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    return rows.select("doc_id", "text", salt.alias("salt"))
+
+
 def _answer(parcels: pa.Table) -> Columns:
     """One cell's share of the tokens and weight of each document."""
     shard = Shard(parcels)
