@@ -3,7 +3,7 @@
 Records are hashed into ranges of offsets, those into larger ranges, files, groups of files and one
 root. Where a node lies depends only on file names and offsets, so all replicas have the same shape
 of tree, however much is damaged or missing. Each site can build its own tree. An audit reads only
-trees, and of each level only the children of nodes that differ.
+trees, and of each level it compares only the children of nodes that differ.
 """
 
 from dataclasses import dataclass
