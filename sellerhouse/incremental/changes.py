@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.model.tables import Tables
-from sellerhouse.operators.joins import having_key_in, spread_join
+from sellerhouse.operators.joins import having_key_in, sieved_join
 from sellerhouse.schemas import EXTRACTS
+from sellerhouse.sources.parquet import pin
 
 _AS_OF = "struct<changed_at: timestamp_ntz, rank: int, entry: bigint>"
 
@@ -33,8 +34,8 @@ class Subject(NamedTuple):
 
     def current(self, rows: DataFrame, feed: DataFrame) -> DataFrame:
         """The rows as the feed leaves them. An entry leaves its key with one row or none."""
-        newest = self.newest(feed)
-        untouched = spread_join(rows, newest.select(*self.keys), self.keys, "left_anti")
+        newest = pin(self.newest(feed))
+        untouched = sieved_join(rows, newest.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(newest.where("NOT is_deleted").select(*rows.columns))
 
     def pending(self, stored: DataFrame, feed: DataFrame) -> DataFrame:

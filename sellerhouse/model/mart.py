@@ -7,6 +7,7 @@ from sellerhouse.functions.measures import MONEY, money_mean, money_sum, weighte
 from sellerhouse.model.parcels import on_time_share, order_sums, parcels_from_items, parcels_of
 from sellerhouse.model.star import with_review_score, with_seller_place
 from sellerhouse.operators.joins import replicated
+from sellerhouse.sources.layout import has_even_buckets
 
 MART_KEY = ("seller_id", "seller_state", "seller_city")
 MART_MEASURES = (
@@ -32,6 +33,20 @@ def seller_kpis(lines: DataFrame, sellers: DataFrame, reviews: DataFrame) -> Dat
     return _per_seller(with_review_score(parcels_of(lines), reviews), sellers)
 
 
+def seller_kpis_from_stored(lines: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``seller_kpis`` for lines that are cheap to read twice.
+
+    A first pass looks for a dominant order. Without one, a single shuffle of the lines serves both
+    to sum the parcels and to join the reviews.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not has_even_buckets(lines, "order_id", tasks):
+        return seller_kpis(lines, sellers, reviews)
+    parcels = parcels_of(lines.repartition("order_id"))
+    scored = parcels.join(reviews.select("order_id", "review_score"), "order_id", "left")
+    return _per_seller(scored, sellers)
+
+
 def seller_kpis_from_items(
     raw_items: DataFrame, orders: DataFrame, sellers: DataFrame, reviews: DataFrame
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that survive hot keys, and broadcasts behind a size check."""
+"""Joins that survive hot keys or move only likely matches, and broadcasts behind a size check."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 REPLICATION_LIMIT_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
+# A power of two. A key sets three bits in one of so many cells of 64 bits.
+SIEVE_CELLS = 1 << 19
+
 
 def spread_join(
     left: DataFrame,
@@ -39,6 +42,41 @@ def spread_join(
     return left.withColumn("_route", route).join(lookup, ["_route", *keys], how).drop("_route")
 
 
+def sieved_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str, nulls_match: bool = False
+) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` ``spread_join`` that moves only rows that may have a match.
+
+    It suits a large stored table of which a small part matches. The result is exact. ``right`` is
+    read twice, and in an anti join so is ``left``.
+    """
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be sieved")
+    decided = spread_join(sieved(left, right, on), right, on, how, nulls_match)
+    if how == "left_semi":
+        return decided.select(*left.columns)
+    return sieved(left, right, on, "left_anti").unionByName(decided)
+
+
+def sieved(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """All rows of the keys in ``other`` and of a few more keys; with ``left_anti``, the rest.
+
+    The rows are not shuffled. They meet a Bloom filter of the keys, which is broadcast as at most
+    ``SIEVE_CELLS`` rows. The fuller it is, the more other keys pass. Null is a key, and both sides
+    must have keys of the same types.
+    """
+    code = F.xxhash64(*([on] if isinstance(on, str) else on))
+    cell, one = code.bitwiseAND(SIEVE_CELLS - 1), F.lit(1).cast("bigint")
+    places = (F.shiftright(code, at).bitwiseAND(63).cast("int") for at in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = other.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (F.col("_cell") == cell) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, how)
+
+
 def having_key_in(
     rows: DataFrame, other: DataFrame, key: str, nulls_match: bool = False
 ) -> DataFrame:

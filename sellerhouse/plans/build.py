@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.measures import money_sum
-from sellerhouse.model.mart import seller_kpis
+from sellerhouse.model.mart import seller_kpis_from_stored
 from sellerhouse.model.tables import MART, MART_INPUTS, STAR_TABLES, Tables
 from sellerhouse.operators.rows import stack_labelled
 from sellerhouse.quality.keys import build_report
@@ -105,7 +105,7 @@ def summarise_staging(staging: Snapshot) -> DataFrame:
 
 
 def _mart_of(star: Mapping[str, DataFrame]) -> DataFrame:
-    return seller_kpis(*(star[name] for name in MART_INPUTS))
+    return seller_kpis_from_stored(*(star[name] for name in MART_INPUTS))
 
 
 def _fit_for_star(name: str, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from sellerhouse.schemas import INPUTS, ddl
 from sellerhouse.session import for_each, work_folder
 
+# For tables that consist mostly of ids, which Spark's default codec hardly shrinks.
+DENSE_CODEC = "zstd"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a folder."""
@@ -31,12 +34,17 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 
 
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), append: bool = False
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    append: bool = False,
+    codec: str | None = None,
 ) -> DataFrame:
     """Store a table in place of any earlier one, or after it, and return the stored copy."""
     path, mode = table_path(folder, name), "append" if append else "overwrite"
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -49,12 +57,12 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def write_measured(
-    rows: DataFrame, folder: str, name: str, /, **aggregates: Column
+    rows: DataFrame, folder: str, name: str, codec: str | None = None, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Store a table and take aggregates over its rows in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(key) for key, value in aggregates.items()))
-    return write_table(observed, folder, name), observation.get
+    return write_table(observed, folder, name, codec=codec), observation.get
 
 
 def pin(rows: DataFrame) -> DataFrame:

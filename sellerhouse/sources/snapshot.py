@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sellerhouse.session import for_each
 from sellerhouse.sources.journal import Journal
-from sellerhouse.sources.parquet import table_path, write_measured
+from sellerhouse.sources.parquet import DENSE_CODEC, table_path, write_measured
 
 
 class StoredTable(NamedTuple):
@@ -101,7 +101,8 @@ class Snapshot:
     def _write(self, group: str, name: str, rows: DataFrame) -> None:
         live = (self._state["published"] or {}).get(name)
         side = 1 - live["side"] if live else 0
-        stored, measured = write_measured(rows, self._side(side), name, rows=F.count("*"))
+        folder = self._side(side)
+        stored, measured = write_measured(rows, folder, name, DENSE_CODEC, rows=F.count("*"))
         entry = StoredTable(stored.schema.toDDL(), measured["rows"], self._state["run"], side)
         with self._lock:
             self._record(**{group: {**self._state[group], name: entry._asdict()}})

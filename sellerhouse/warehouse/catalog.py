@@ -11,9 +11,12 @@ from sellerhouse.session import for_each, unique_name
 from sellerhouse.sources.files import ensure_folder
 from sellerhouse.sources.journal import Journal
 from sellerhouse.sources.layout import bucketed_by, buckets_for, sorted_by
+from sellerhouse.sources.parquet import DENSE_CODEC
 from sellerhouse.warehouse.specs import SPECS
 
 LAYOUT_PROPERTIES = ("distribution", "distribution_key", "sort_key")
+# Up to so many buckets, a task's share of each one is large enough for a file of its own.
+MAX_DIRECT_BUCKETS = 32
 
 
 class Warehouse:
@@ -113,15 +116,19 @@ class Warehouse:
             f"'{key}' = '{value}'" for key in LAYOUT_PROPERTIES if (value := getattr(spec, key))
         )
         self.spark.sql(
-            f"CREATE TABLE {self._qualified(name)} ({ddl(columns)}) USING parquet {clustering} "
+            f"CREATE TABLE {self._qualified(name)} ({ddl(columns)}) USING parquet "
+            f"OPTIONS (compression '{DENSE_CODEC}') {clustering} "
             f"LOCATION {self._folder(name, self._live_side(name))} TBLPROPERTIES ({properties})"
         )
 
     def _arranged(self, name: str, rows: DataFrame) -> DataFrame:
         spec = SPECS[name]
-        if spec.distribution_key:
-            return bucketed_by(rows, spec.distribution_key, spec.sort_key, self.buckets)
-        return sorted_by(rows, spec.sort_key)
+        if not spec.distribution_key:
+            return sorted_by(rows, spec.sort_key)
+        if self.buckets <= MAX_DIRECT_BUCKETS:
+            # The table's writer deals each task's rows into the buckets, and sorts every file.
+            return rows
+        return bucketed_by(rows, spec.distribution_key, spec.sort_key, self.buckets)
 
     def _point_at(self, name: str, side: int) -> None:
         self.spark.sql(

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellerhouse.operators.joins import sieved
 from sellerhouse.operators.rows import stack_labelled
 
+_KEY_GROUPS = 4096
+
 
 def compare_tables(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
     """``compare_rows`` for every table, with its ``table_name``."""
@@ -17,10 +20,11 @@ def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per value of the first column whose rows differ. Null equals null.
 
     Equal rows are paired one to one, so repeats count. Where a key has one row on each side,
-    ``changed_columns`` names those that differ. Nothing is joined: copies are counted, and then
+    ``changed_columns`` names those that differ. Checksums first rule out unchanged keys, so their
+    rows are never shuffled. The rest are compared value by value: copies are counted, and then
     keys, so a dominant key shrinks within each task.
     """
-    sides = stack_labelled({"old": old, "new": new}, "_side")
+    sides = _suspects(stack_labelled({"old": old, "new": new}, "_side"), old.columns)
     copies = sides.groupBy(*old.columns).agg(
         *(F.count_if(F.col("_side") == side).alias(f"_{side}") for side in ("old", "new"))
     )
@@ -41,3 +45,29 @@ def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
         .withColumn("changed_columns", F.when(is_single, F.concat_ws(",", *differing)))
         .drop("was", "now")
     )
+
+
+def _suspects(sides: DataFrame, columns: list[str]) -> DataFrame:
+    """All rows of the keys whose checksums differ between the sides, and of a few other keys.
+
+    A fixed number of groups of keys is checked first, which settles an unchanged table in one scan.
+    A checksum sums 64-bit hashes of whole rows, so chance hides one in 2^64 changes.
+    """
+    # The hash skips nulls, so without the flags it would miss a value that moves into a null.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    hashed = sides.withColumns({"_key": F.xxhash64(columns[0]), "_row": row_hash})
+    hashed = hashed.withColumn("_group", F.pmod("_key", _KEY_GROUPS))
+    in_doubt = hashed.join(F.broadcast(_unbalanced(hashed, "_group")), "_group", "left_semi")
+    return sieved(hashed, _unbalanced(in_doubt, "_key"), "_key").select(*sides.columns)
+
+
+def _unbalanced(hashed: DataFrame, by: str) -> DataFrame:
+    """The values of ``by`` whose old and new row hashes do not cancel out."""
+
+    def balance(half: Column) -> Column:
+        return F.sum(F.when(F.col("_side") == "old", -half).otherwise(half))
+
+    # Summed in halves, the hashes do not overflow.
+    high, low = F.shiftright("_row", 32), F.shiftright(F.shiftleft("_row", 32), 32)
+    differs = (balance(high) != 0) | (balance(low) != 0)
+    return hashed.groupBy(by).agg(differs.alias("_differs")).where("_differs").select(by)

@@ -4,7 +4,8 @@ import math
 import os
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -121,6 +122,21 @@ def final_plan(rows: DataFrame) -> str:
     return re.split(r"(?m)^\+- == Initial Plan ==", plan)[0]
 
 
+def shuffled_bytes(rows: DataFrame) -> float:
+    """Run a DataFrame and return the size, before compression, of all that it shuffled."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w)", plan.getvalue())
+    return sum(float(number) * 1024 ** "BKMG".index(unit) for number, unit in sizes)
+
+
+def codecs(folder: Path | str) -> set[str]:
+    """The compression of the Parquet files below a folder."""
+    footers = map(pq.read_metadata, data_files(folder))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """Every Parquet file below a folder, with the time it was last written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
