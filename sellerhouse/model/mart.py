@@ -33,14 +33,16 @@ def seller_kpis(lines: DataFrame, sellers: DataFrame, reviews: DataFrame) -> Dat
     return _per_seller(with_review_score(parcels_of(lines), reviews), sellers)
 
 
-def seller_kpis_from_stored(lines: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
-    """``seller_kpis`` for lines that are cheap to read twice.
+def seller_kpis_from_stored(
+    lines: DataFrame, sellers: DataFrame, reviews: DataFrame, part_of: DataFrame | None = None
+) -> DataFrame:
+    """``seller_kpis`` for lines that are cheap to read twice, or are ``part_of`` such lines.
 
     A first pass looks for a dominant order. Without one, a single shuffle of the lines serves both
     to sum the parcels and to join the reviews.
     """
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not has_even_buckets(lines, "order_id", tasks):
+    if not has_even_buckets(lines if part_of is None else part_of, "order_id", tasks):
         return seller_kpis(lines, sellers, reviews)
     parcels = parcels_of(lines.repartition("order_id"))
     scored = parcels.join(reviews.select("order_id", "review_score"), "order_id", "left")

@@ -7,10 +7,10 @@ from sellerhouse.incremental.changes import ITEMS, ORDERS, unchanged
 from sellerhouse.incremental.lines import line_table
 from sellerhouse.incremental.mart import mart_table
 from sellerhouse.incremental.orders import order_table
-from sellerhouse.model.mart import seller_kpis
+from sellerhouse.model.mart import seller_kpis_from_stored
 from sellerhouse.model.star import fact_order_items, fact_orders
 from sellerhouse.model.tables import MART, Tables
-from sellerhouse.operators.joins import having_key_in
+from sellerhouse.operators.joins import having_key_in, sieved, sieved_join
 from sellerhouse.operators.rows import stack
 from sellerhouse.session import unique_name
 from sellerhouse.sources.journal import Journal
@@ -42,7 +42,7 @@ class ChangingTables:
         self._orders.overwrite(unchanged(tables["fact_orders"]))
         self._items.overwrite(unchanged(tables["raw_order_items"]))
         self._lines.overwrite(tables["fact_order_items"])
-        self._mart.overwrite(_mart_of(self._lines.read(), tables))
+        self._mart.overwrite(self._mart_of(self._lines.read(), tables["dim_seller"], tables))
         return self
 
     def read(self) -> dict[str, DataFrame]:
@@ -63,7 +63,7 @@ class ChangingTables:
         }
         changes = write_tables(pending, f"{self._folder}/{name}")
         # A seller who loses a line can be found only before the lines are rewritten.
-        lines = having_key_in(self._lines.read(), _order_ids(*changes.values()), "order_id")
+        lines = _of_orders(self._lines.read(), _order_ids(*changes.values()))
         write_table(lines.select("seller_id").distinct(), f"{self._folder}/{name}", "sellers")
         self._journal.append({"unfinished": name})
         self._finish(tables)
@@ -81,13 +81,19 @@ class ChangingTables:
 
         touched = pin(_order_ids(orders, items))
         living = map(_living, (self._items, self._orders))
-        sides = (having_key_in(rows, touched, "order_id") for rows in living)
+        sides = (_of_orders(rows, touched) for rows in living)
         lines = _replace(self._lines, touched, fact_order_items(*sides))
         sellers = pin(sellers.union(lines.select("seller_id")).dropna().distinct())
-        their_lines = having_key_in(self._lines.read(), sellers, "seller_id")
-        _replace(self._mart, sellers, _mart_of(their_lines, tables))
+        # The few other sellers who pass the sieve drop out for lack of an address.
+        their_lines = sieved(self._lines.read(), sellers, "seller_id")
+        addresses = having_key_in(tables["dim_seller"], sellers, "seller_id")
+        _replace(self._mart, sellers, self._mart_of(their_lines, addresses, tables))
         self._journal.append({"unfinished": None})
 
+    def _mart_of(self, lines: DataFrame, sellers: DataFrame, tables: Tables) -> DataFrame:
+        reviews = tables["fact_reviews"]
+        return seller_kpis_from_stored(lines, sellers, reviews, part_of=self._lines.written())
+
 
 def _replace(table: VersionedTable, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """Leave the given keys with just these rows, which for some keys are none."""
@@ -103,5 +109,5 @@ def _order_ids(*changes: DataFrame) -> DataFrame:
     return stack(rows.select("order_id") for rows in changes).distinct()
 
 
-def _mart_of(lines: DataFrame, tables: Tables) -> DataFrame:
-    return seller_kpis(lines, tables["dim_seller"], tables["fact_reviews"])
+def _of_orders(rows: DataFrame, order_ids: DataFrame) -> DataFrame:
+    return sieved_join(rows, order_ids, "order_id", "left_semi")

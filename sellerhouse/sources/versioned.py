@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sellerhouse.operators.joins import spread_join
+from sellerhouse.operators.joins import sieved_join, spread_join
 from sellerhouse.session import unique_name
 from sellerhouse.sources.journal import Journal
-from sellerhouse.sources.parquet import table_path
+from sellerhouse.sources.parquet import DENSE_CODEC, table_path
 
 
 class _Version(NamedTuple):
@@ -47,7 +47,7 @@ class VersionedTable:
         return self
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. Of the base, only those that may have been replaced are shuffled."""
         version = self._current()
         base = self._scan(version.base, version.schema)
         if not version.changes:
@@ -55,9 +55,14 @@ class VersionedTable:
         changed = self._net_changes(version).where(~F.col("_removed")).select(*base.columns)
         if not version.base:
             return changed
-        kept = spread_join(base, self._newest(version), self.keys, "left_anti", nulls_match=True)
+        kept = sieved_join(base, self._newest(version), self.keys, "left_anti", nulls_match=True)
         return kept.unionByName(changed)
 
+    def written(self) -> DataFrame:
+        """The current rows together with replaced ones and removals, as a plain scan."""
+        version = self._current()
+        return self._scan([*version.base, *version.changes], version.schema)
+
     def notes(self) -> dict[str, Any]:
         """The latest value of every note that a merge has left."""
         return self._current().notes
@@ -121,7 +126,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> str:
         name = unique_name("rows")
-        rows.write.parquet(table_path(self._folder, name))
+        rows.write.parquet(table_path(self._folder, name), compression=DENSE_CODEC)
         return name
 
     def _current(self) -> _Version:
