@@ -17,6 +17,10 @@ Columns = Mapping[str, Any]
 
 # Small enough that the arrays made from a chunk stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
+# A batch on its way to Python is held several times over, all outside the executor's heap.
+BATCH_BYTES = 6 << 20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_chunks(
@@ -53,6 +57,7 @@ def map_partitions(
     def task(batches):
         for columns in function(chunks(batches) if sized_by else batches):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        _release_memory()
 
     return rows.mapInArrow(task, schema)
 
@@ -62,9 +67,14 @@ def map_groups(
 ) -> DataFrame:
     """Turn each group into the columns of ``schema``. The caller must bound the groups' size."""
     layout = _prepare(rows, schema)
-    return rows.groupBy(*keys).applyInArrow(
-        lambda group: pa.Table.from_pydict(function(group), layout), schema
-    )
+
+    def task(group):
+        result = pa.Table.from_pydict(function(group), layout)
+        if group.get_total_buffer_size() >= CHUNK_BYTES:
+            _release_memory()
+        return result
+
+    return rows.groupBy(*keys).applyInArrow(task, schema)
 
 
 def runs(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
@@ -95,8 +105,22 @@ def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system, or a reused worker would stay at its largest size.
+
+    Arrow has an allocator of its own. The system's serves NumPy and the tokenizer.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    """Let workers import a library that runs from its source folder, and translate the schema."""
+    """Let workers import a library that runs from its source folder, and translate the schema.
+
+    A session that states no limit for its Arrow batches gets ``BATCH_BYTES``.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     environment = rows.sparkSession.sparkContext.environment
     known = environment.get("PYTHONPATH", "").split(os.pathsep)
     folders = dict.fromkeys([*filter(None, known), str(Path(__file__).resolve().parents[2])])

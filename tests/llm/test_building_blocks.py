@@ -1,7 +1,9 @@
 """Word hashing, the Bloom filter, array expressions and the small fits."""
 
+import os
 import re
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from sellerhouse.llm.bloom import broadcast_filter, may_contain
 from sellerhouse.llm.corpus import with_copy_numbers
 from sellerhouse.llm.expressions import running
 from sellerhouse.llm.fitting import labeler_accuracies, logistic_weights, sigmoid
-from sellerhouse.llm.tasks import runs
+from sellerhouse.llm.tasks import map_chunks, runs
 from sellerhouse.llm.words import FOLDED, VERBATIM, Words
 from tests.llm.corpus import documents
 from tests.support import assert_rows
@@ -81,3 +83,26 @@ def test_only_masses_of_equal_rows_are_numbered(spark):
     numbered = [(*row, copy) for row, count in masses.items() for copy in range(count)]
     expected = numbered + [(*row, 0) for row in others]
     assert_rows(with_copy_numbers(documents(spark, rows), limit_bytes=100), expected)
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    texts = spark.range(0, 300, 1, 1).select(F.rpad("id", 100_000, "x").alias("text"))
+    sizes = map_chunks(texts, lambda batch: {"n": [len(batch)]}, "n bigint", sized_by=None)
+    total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
+    assert total == 300
+    assert largest * 100_000 < 8 << 20
+
+
+def test_a_worker_gives_back_the_memory_of_a_finished_task(spark):
+    def resident_mb(process):
+        status = Path(f"/proc/{process}/status").read_text()
+        return int(re.search(r"RssAnon:\s+(\d+)", status)[1]) >> 10
+
+    def wasteful(batch):
+        before = resident_mb("self")
+        held = [pa.repeat(number, 1 << 17) for number in range(200)]
+        return {"process": [os.getpid()], "before": [before], "used": [len(held)]}
+
+    schema = "process int, before int, used int"
+    (task,) = map_chunks(spark.range(0, 1, 1, 1), wasteful, schema, sized_by=None).collect()
+    assert resident_mb(task.process) - task.before < task.used / 2
