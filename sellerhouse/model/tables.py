@@ -69,6 +69,14 @@ class Tables(dict[str, DataFrame]):
         return {name: self[name] for name in names}
 
 
+def inputs_of(name: str) -> set[str]:
+    """The input tables that a table is built from, directly or through others."""
+    if name not in _RECIPES:
+        return {name}
+    _, sources = _RECIPES[name]
+    return set().union(*map(inputs_of, sources))
+
+
 def open_tables(spark: SparkSession, source: str) -> Tables:
     """All tables over a folder of typed Parquet inputs, or over the raw tables of a snapshot."""
     snapshot = Snapshot(spark, source)

@@ -24,6 +24,7 @@ MONEY_COLUMNS = {
     "fact_payments": "total_payment_value",
     MART: "total_revenue",
 }
+_AFTER_THE_ORDER_FACT = ("dim_date", "fact_order_items")
 
 
 def ingest_csv(
@@ -75,15 +76,26 @@ def take_over(warehouse: Warehouse, source: str, target: str) -> dict[str, DataF
     return load_fitting_rows(warehouse, star | {MART: mart}, f"{target}/quarantine")
 
 
-def stage(spark: SparkSession, tables: Tables, folder: str, resume: bool = False) -> Snapshot:
+def stage(
+    spark: SparkSession,
+    tables: Tables,
+    folder: str,
+    resume: bool = False,
+    shared: Mapping[str, DataFrame] | None = None,
+) -> Snapshot:
     """Stage the eight star tables and the mart, with their row counts.
 
     With ``resume``, tables that an earlier run finished are reused as they are. The folder counts
-    as complete only once it holds all nine.
+    as complete only once it holds all nine, apart from the ``shared`` ones: star tables that
+    another build has staged from the same inputs, and that are read where they lie.
     """
     staging = Snapshot(spark, folder)
     staging.begin(resume)
-    star = staging.add(tables, STAR_TABLES)
+    star = dict(shared or {})
+    first = [name for name in STAR_TABLES if name not in (*star, *_AFTER_THE_ORDER_FACT)]
+    star |= staging.add(tables, first)
+    rest = [name for name in STAR_TABLES if name not in star]
+    star |= staging.add(_on_stored_orders(tables, star["fact_orders"]), rest)
     staging.add({MART: _mart_of(star)}, [MART])
     staging.finish()
     return staging
@@ -104,6 +116,13 @@ def summarise_staging(staging: Snapshot) -> DataFrame:
     return stack_labelled(summaries, "table_name")
 
 
+def _on_stored_orders(tables: Tables, fact: DataFrame) -> Tables:
+    """The same tables, except that those not yet planned read the orders from their stored fact."""
+    rebased = Tables(tables.__getitem__)
+    rebased.update(tables, fact_orders=fact, raw_orders=fact.select(*EXTRACTS["raw_orders"]))
+    return rebased
+
+
 def _mart_of(star: Mapping[str, DataFrame]) -> DataFrame:
     return seller_kpis_from_stored(*(star[name] for name in MART_INPUTS))
 

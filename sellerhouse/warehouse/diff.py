@@ -1,30 +1,46 @@
 """What differs between two loads of the warehouse, even where their row counts agree."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerhouse.operators.joins import sieved
 from sellerhouse.operators.rows import stack_labelled
+from sellerhouse.session import for_each
+from sellerhouse.sources.parquet import pin
 
 _KEY_GROUPS = 4096
 
 
-def compare_tables(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
-    """``compare_rows`` for every table, with its ``table_name``."""
-    return stack_labelled({name: compare_rows(old[name], new[name]) for name in old}, "table_name")
+def compare_tables(
+    old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], likely_changed: Collection[str] = ()
+) -> DataFrame:
+    """``compare_rows`` for every table, with its ``table_name``.
+
+    Each table is compared in a query of its own, into the working folder. Adaptive execution plans
+    a query anew after every stage, which for all tables together takes much time and memory.
+    """
+
+    def compare(name: str) -> DataFrame:
+        return pin(compare_rows(old[name], new[name], name in likely_changed))
+
+    spark = next(iter(old.values())).sparkSession
+    return stack_labelled(for_each(spark, old, compare), "table_name")
 
 
-def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+def compare_rows(old: DataFrame, new: DataFrame, likely_changed: bool = False) -> DataFrame:
     """One row per value of the first column whose rows differ. Null equals null.
 
     Equal rows are paired one to one, so repeats count. Where a key has one row on each side,
     ``changed_columns`` names those that differ. Checksums first rule out unchanged keys, so their
     rows are never shuffled. The rest are compared value by value: copies are counted, and then
     keys, so a dominant key shrinks within each task.
+
+    ``likely_changed`` saves a scan of a table with many changes, and never alters the result.
     """
-    sides = _suspects(stack_labelled({"old": old, "new": new}, "_side"), old.columns)
+    both = stack_labelled({"old": old, "new": new}, "_side")
+    sides = _suspects(both, old.columns, likely_changed)
     copies = sides.groupBy(*old.columns).agg(
         *(F.count_if(F.col("_side") == side).alias(f"_{side}") for side in ("old", "new"))
     )
@@ -47,20 +63,27 @@ def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _suspects(sides: DataFrame, columns: list[str]) -> DataFrame:
+def _suspects(sides: DataFrame, columns: list[str], likely_changed: bool) -> DataFrame:
     """All rows of the keys whose checksums differ between the sides, and of a few other keys.
 
     A fixed number of groups of keys is checked first, which settles an unchanged table in one scan.
+    Many changes leave no group untouched, so a table that is ``likely_changed`` starts at its keys.
     A checksum sums 64-bit hashes of whole rows, so chance hides one in 2^64 changes.
     """
     # The hash skips nulls, so without the flags it would miss a value that moves into a null.
     row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
     hashed = sides.withColumns({"_key": F.xxhash64(columns[0]), "_row": row_hash})
-    hashed = hashed.withColumn("_group", F.pmod("_key", _KEY_GROUPS))
-    in_doubt = hashed.join(F.broadcast(_unbalanced(hashed, "_group")), "_group", "left_semi")
+    in_doubt = hashed if likely_changed else _in_unbalanced_groups(hashed)
     return sieved(hashed, _unbalanced(in_doubt, "_key"), "_key").select(*sides.columns)
 
 
+def _in_unbalanced_groups(hashed: DataFrame) -> DataFrame:
+    """The rows of the groups of keys that differ. If none does, no later step is even planned."""
+    grouped = hashed.withColumn("_group", F.pmod("_key", _KEY_GROUPS))
+    groups = ", ".join(str(group) for (group,) in _unbalanced(grouped, "_group").collect())
+    return grouped.where(f"_group IN ({groups})") if groups else grouped.limit(0)
+
+
 def _unbalanced(hashed: DataFrame, by: str) -> DataFrame:
     """The values of ``by`` whose old and new row hashes do not cancel out."""
 

@@ -1,12 +1,13 @@
 """Loads and layouts over a folder of input tables, written under ``target`` or a work folder."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerhouse.incremental.changes import current_tables
+from sellerhouse.incremental.changes import ITEMS, ORDERS, current_tables
 from sellerhouse.model.star import with_seller_place
-from sellerhouse.model.tables import STAGED_TABLES, Tables, open_tables
+from sellerhouse.model.tables import STAGED_TABLES, Tables, inputs_of, open_tables
 from sellerhouse.operators.joins import replicated
 from sellerhouse.plans.build import stage
 from sellerhouse.reports.requests import answer_requests
@@ -14,6 +15,7 @@ from sellerhouse.reports.sales import FIRST_DAY, LAST_DAY, order_summary
 from sellerhouse.session import for_each, work_folder
 from sellerhouse.sources import layout
 from sellerhouse.sources.parquet import pin, write_table, write_tables
+from sellerhouse.sources.snapshot import Snapshot
 from sellerhouse.warehouse import load
 from sellerhouse.warehouse.catalog import open_warehouse, warehouse_at
 from sellerhouse.warehouse.diff import compare_tables
@@ -57,12 +59,24 @@ def warehouse_reports(
 
 
 def warehouse_build_diff(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The keys whose rows differ between warehouses loaded before and after all logged changes."""
+    """The keys whose rows differ between warehouses loaded before and after all logged changes.
+
+    Tables that no change can reach are staged and validated once, with the old warehouse. Both
+    warehouses and both quarantines get all nine tables, and all nine are compared as stored.
+    """
     target, tables = target or work_folder(spark, "diff"), open_tables(spark, source)
     builds = {"old": tables, "new": current_tables(tables)}
-    for_each(spark, builds, lambda name: _stage_and_load(spark, builds[name], f"{target}/{name}"))
+    rebuilt = [name for name in STAGED_TABLES if inputs_of(name) & {ORDERS.extract, ITEMS.extract}]
+
+    unfit = _stage_and_load(spark, builds["old"], f"{target}/old")
+    staging = Snapshot(spark, f"{target}/old/staging")
+    shared = {name: staging.table(name) for name in STAGED_TABLES if name not in rebuilt}
+    _stage_and_load(spark, builds["new"], f"{target}/new", shared=shared)
+
     old, new = (open_warehouse(spark, f"{target}/{name}/warehouse") for name in builds)
-    return compare_tables(old.tables(), new.tables())
+    write_tables({name: unfit[name] for name in shared}, f"{target}/new/quarantine")
+    for_each(spark, shared, lambda name: new.replace(name, old.table(name)))
+    return compare_tables(old.tables(), new.tables(), likely_changed=rebuilt)
 
 
 def warehouse_table_layout(
@@ -132,9 +146,16 @@ def layout_replicated(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _stage_and_load(
-    spark: SparkSession, tables: Tables, target: str, buckets: int | None = None
+    spark: SparkSession,
+    tables: Tables,
+    target: str,
+    buckets: int | None = None,
+    shared: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Load the rows that fit into ``<target>/warehouse``, and return the others."""
-    staging = stage(spark, tables, f"{target}/staging")
+    """Load the rows that fit into ``<target>/warehouse``, and return the others.
+
+    ``shared`` tables are staged elsewhere already, and are left for the caller to fill.
+    """
+    staging = stage(spark, tables, f"{target}/staging", shared=shared)
     warehouse = warehouse_at(spark, f"{target}/warehouse", buckets)
     return load.load_fitting_rows(warehouse, staging.tables(), f"{target}/quarantine")
