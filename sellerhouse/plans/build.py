Measure tables while staging them in warehouse_build_diff

Symptom: warehouse_build_diff read every table back right after staging it to count unfit rows, and each order fact once more to find the calendar's first and last day.
Evidence: on 0.11 GB of input these read-backs were 15 of 119 scans and 4,326,513 of 28,582,309 rows read.
Fix: the staging writes take both figures in passing and hand them to the validation and the calendar. All tables are still validated before the first write to the warehouse; tables kept from an earlier run are scanned as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1559 -> 1324 s, shuffle 5.88 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 11.96 -> 8.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 432 -> 432 MB; at 6 GB of input CPU 5664 -> 5083 s, shuffle 36.66 -> 34.10 GB, spill 0.00 -> 0.00 GB, read 72.38 -> 49.54 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1424 -> 1472 s, shuffle 7.12 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 8.13 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -1,15 +1,17 @@
 """From the eight extracts to the staged star schema and seller mart."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerhouse.functions.measures import money_sum
+from sellerhouse.functions.measures import PURCHASED, money_sum
 from sellerhouse.model.mart import seller_kpis_from_stored
+from sellerhouse.model.star import dim_date
 from sellerhouse.model.tables import MART, MART_INPUTS, STAR_TABLES, Tables
 from sellerhouse.operators.rows import stack_labelled
+from sellerhouse.operators.tallies import Tallies
 from sellerhouse.quality.keys import build_report
 from sellerhouse.schemas import EXTRACTS
 from sellerhouse.sources.extracts import conformed, read_extracts
@@ -82,21 +84,26 @@ def stage(
     folder: str,
     resume: bool = False,
     shared: Mapping[str, DataFrame] | None = None,
+    tallies: Sequence[Tallies] = (),
 ) -> Snapshot:
     """Stage the eight star tables and the mart, with their row counts.
 
     With ``resume``, tables that an earlier run finished are reused as they are. The folder counts
     as complete only once it holds all nine, apart from the ``shared`` ones: star tables that
-    another build has staged from the same inputs, and that are read where they lie.
+    another build has staged from the same inputs, and that are read where they lie. The
+    ``tallies`` are taken of every table that this run writes.
     """
     staging = Snapshot(spark, folder)
     staging.begin(resume)
-    star = dict(shared or {})
+    star, days = dict(shared or {}), Tallies(_purchase_days)
     first = [name for name in STAR_TABLES if name not in (*star, *_AFTER_THE_ORDER_FACT)]
-    star |= staging.add(tables, first)
+    star |= staging.add(tables, first, days, *tallies)
     rest = [name for name in STAR_TABLES if name not in star]
-    star |= staging.add(_on_stored_orders(tables, star["fact_orders"]), rest)
-    staging.add({MART: _mart_of(star)}, [MART])
+    rebased = _on_stored_orders(tables, star["fact_orders"])
+    if span := days.taken().get("fact_orders"):
+        rebased["dim_date"] = _calendar_over(spark, **span)
+    star |= staging.add(rebased, rest, *tallies)
+    staging.add({MART: _mart_of(star)}, [MART], *tallies)
     staging.finish()
     return staging
 
@@ -123,6 +130,20 @@ def _on_stored_orders(tables: Tables, fact: DataFrame) -> Tables:
     return rebased
 
 
+def _purchase_days(name: str, rows: DataFrame) -> list[Column]:
+    """Aggregates over a table of orders: its first and last day of purchase, counted from 1970."""
+    if name != "fact_orders":
+        return []
+    day = F.unix_date(F.to_date(rows[PURCHASED]))
+    return [F.min(day).alias("first"), F.max(day).alias("last")]
+
+
+def _calendar_over(spark: SparkSession, first: int | None, last: int | None) -> DataFrame:
+    """The date dimension for orders with these ``_purchase_days``, which are all it depends on."""
+    ends = F.array(*(F.date_from_unix_date(F.lit(day).cast("int")) for day in (first, last)))
+    return dim_date(spark.range(0, 1, 1, 1).select(F.explode(ends).alias(PURCHASED)))
+
+
 def _mart_of(star: Mapping[str, DataFrame]) -> DataFrame:
     return seller_kpis_from_stored(*(star[name] for name in MART_INPUTS))
 

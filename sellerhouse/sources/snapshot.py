@@ -7,6 +7,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerhouse.operators.tallies import Tallies
 from sellerhouse.session import for_each
 from sellerhouse.sources.journal import Journal
 from sellerhouse.sources.parquet import DENSE_CODEC, table_path, write_measured
@@ -57,12 +58,20 @@ class Snapshot:
         else:
             self._record(run=1, building={})
 
-    def add(self, tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, DataFrame]:
-        """Write those of the named tables that are not finished yet, and open all of them."""
+    def add(
+        self, tables: Mapping[str, DataFrame], names: Iterable[str], *tallies: Tallies
+    ) -> dict[str, DataFrame]:
+        """Write those of the named tables that are not finished yet, and open all of them.
+
+        The ``tallies`` are taken of the tables that this call writes.
+        """
 
         def add_one(name: str) -> DataFrame:
             if name not in self._state["building"]:
-                self._write("building", name, tables[name])
+                rows = tables[name]
+                for tally in tallies:
+                    rows = tally.watch(name, rows)
+                self._write("building", name, rows)
             return self._open("building", name)
 
         return for_each(self._spark, names, add_one)

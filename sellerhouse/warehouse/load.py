@@ -10,7 +10,7 @@ from sellerhouse.session import for_each
 from sellerhouse.sources.parquet import pin, write_table
 from sellerhouse.warehouse.catalog import Warehouse
 from sellerhouse.warehouse.specs import SPECS
-from sellerhouse.warehouse.validation import count_unfit, fitting_rows, unfit_rows
+from sellerhouse.warehouse.validation import Counted, count_unfit, fitting_rows, unfit_rows
 
 # The calendar is generated and not counted in from outside, so it is not reconciled.
 RECONCILED_TABLES = tuple(name for name in SPECS if name != "dim_date")
@@ -41,13 +41,18 @@ def load_whole_tables(
 
 
 def load_fitting_rows(
-    warehouse: Warehouse, staged: Mapping[str, DataFrame], quarantine: str, append: bool = False
+    warehouse: Warehouse,
+    staged: Mapping[str, DataFrame],
+    quarantine: str,
+    append: bool = False,
+    counted: Counted | None = None,
 ) -> dict[str, DataFrame]:
     """Load every row that fits, and store the rest with reasons in the ``quarantine`` folder.
 
     With ``append`` both keep their earlier rows. Returns the whole quarantine of each table.
+    Tables whose unfit rows were ``counted`` by an earlier job need no scan to be validated.
     """
-    checked = _validate(staged)
+    checked = _validate(staged, counted)
     warehouse.create(sized_for=staged.values())
 
     def load_one(name: str) -> DataFrame:
@@ -101,9 +106,9 @@ def describe_layout(warehouse: Warehouse) -> DataFrame:
     return stack_labelled(for_each(warehouse.spark, SPECS, describe), "table_name")
 
 
-def _validate(staged: Mapping[str, DataFrame]) -> dict[str, Row]:
+def _validate(staged: Mapping[str, DataFrame], counted: Counted | None = None) -> dict[str, Row]:
     """Check all tables in one job, before the first write. One row per table comes back."""
-    return {row.table_name: row for row in count_unfit(staged).collect()}
+    return {row.table_name: row for row in count_unfit(staged, counted).collect()}
 
 
 def _load(warehouse: Warehouse, name: str, rows: DataFrame, append: bool) -> None:

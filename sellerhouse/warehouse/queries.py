@@ -9,6 +9,7 @@ from sellerhouse.incremental.changes import ITEMS, ORDERS, current_tables
 from sellerhouse.model.star import with_seller_place
 from sellerhouse.model.tables import STAGED_TABLES, Tables, inputs_of, open_tables
 from sellerhouse.operators.joins import replicated
+from sellerhouse.operators.tallies import Tallies
 from sellerhouse.plans.build import stage
 from sellerhouse.reports.requests import answer_requests
 from sellerhouse.reports.sales import FIRST_DAY, LAST_DAY, order_summary
@@ -19,7 +20,7 @@ from sellerhouse.sources.snapshot import Snapshot
 from sellerhouse.warehouse import load
 from sellerhouse.warehouse.catalog import open_warehouse, warehouse_at
 from sellerhouse.warehouse.diff import compare_tables
-from sellerhouse.warehouse.validation import violation_summary
+from sellerhouse.warehouse.validation import fit_counts, violation_summary
 
 LINES = "fact_order_items"
 # Fewer files than this could not show what sorting lets a query skip.
@@ -154,8 +155,12 @@ def _stage_and_load(
 ) -> dict[str, DataFrame]:
     """Load the rows that fit into ``<target>/warehouse``, and return the others.
 
-    ``shared`` tables are staged elsewhere already, and are left for the caller to fill.
+    Each table is validated by the job that stages it. ``shared`` tables are staged elsewhere
+    already, and are left for the caller to fill.
     """
-    staging = stage(spark, tables, f"{target}/staging", shared=shared)
+    fit = Tallies(fit_counts)
+    staging = stage(spark, tables, f"{target}/staging", shared=shared, tallies=[fit])
     warehouse = warehouse_at(spark, f"{target}/warehouse", buckets)
-    return load.load_fitting_rows(warehouse, staging.tables(), f"{target}/quarantine")
+    return load.load_fitting_rows(
+        warehouse, staging.tables(), f"{target}/quarantine", counted=fit.taken()
+    )

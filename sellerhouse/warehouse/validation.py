@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from sellerhouse.operators.rows import stack_labelled
 from sellerhouse.warehouse.specs import SPECS, TableSpec
 
+# The values of ``fit_counts`` by table.
+Counted = Mapping[str, Mapping[str, int]]
+
 
 def fitting_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that break no rule, in declared order and types. Numbers round half away from 0."""
@@ -35,16 +38,24 @@ def unfit_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def count_unfit(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """``staged_rows`` and ``unfit_rows`` of every table."""
-    counts = {
-        name: rows.agg(
-            F.count("*").alias("staged_rows"),
-            F.count_if(_is_unfit(rows, SPECS[name])).alias("unfit_rows"),
-        )
-        for name, rows in staged.items()
-    }
-    return stack_labelled(counts, "table_name")
+def fit_counts(name: str, rows: DataFrame) -> list[Column]:
+    """Aggregates: the ``staged_rows`` and ``unfit_rows`` of the named table."""
+    return [
+        F.count("*").alias("staged_rows"),
+        F.count_if(_is_unfit(rows, SPECS[name])).alias("unfit_rows"),
+    ]
+
+
+def count_unfit(staged: Mapping[str, DataFrame], counted: Counted | None = None) -> DataFrame:
+    """The ``fit_counts`` of every table. Those that were ``counted`` before are not read again."""
+
+    def count(name: str, rows: DataFrame) -> DataFrame:
+        if not counted or name not in counted:
+            return rows.agg(*fit_counts(name, rows))
+        known = (F.lit(value).cast("bigint").alias(key) for key, value in counted[name].items())
+        return rows.sparkSession.range(0, 1, 1, 1).select(*known)
+
+    return stack_labelled({name: count(name, rows) for name, rows in staged.items()}, "table_name")
 
 
 def violation_summary(quarantined: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,17 +5,48 @@ from pathlib import Path
 
 import pytest
 
+from sellerhouse.definitions import definition
 from sellerhouse.incremental.changes import current_tables
 from sellerhouse.model.tables import open_tables
+from sellerhouse.operators.tallies import Tallies
+from sellerhouse.plans.build import stage
 from sellerhouse.schemas import EXTRACTS
 from sellerhouse.sources import snapshot
 from sellerhouse.sources.parquet import pin, read_table, write_measured
+from sellerhouse.warehouse import load
 from sellerhouse.warehouse.catalog import open_warehouse
 from sellerhouse.warehouse.diff import compare_rows
 from sellerhouse.warehouse.queries import warehouse_build_diff
 from sellerhouse.warehouse.specs import SPECS
-from sellerhouse.warehouse.validation import fitting_rows, unfit_rows
-from tests.support import assert_rows, failing, final_plan, frame
+from sellerhouse.warehouse.validation import count_unfit, fit_counts, fitting_rows, unfit_rows
+from tests.support import assert_matches_sql, assert_rows, failing, final_plan, frame
+
+
+@pytest.fixture
+def scanned_to_validate(monkeypatch):
+    """For each load, the tables that it reads only to count their unfit rows."""
+    scanned = []
+
+    def recording(*args):
+        counts = count_unfit(*args)
+        scanned.append({Path(file).parent.stem for file in counts.inputFiles()})
+        return counts
+
+    monkeypatch.setattr(load, "count_unfit", recording)
+    return scanned
+
+
+@pytest.fixture
+def staged_from(monkeypatch):
+    """The files that were read to stage each table."""
+    files = {}
+
+    def recording(rows, folder, name, /, *args, **aggregates):
+        files[name] = rows.inputFiles()
+        return write_measured(rows, folder, name, *args, **aggregates)
+
+    monkeypatch.setattr(snapshot, "write_measured", recording)
+    return files
 
 
 def test_two_builds_stage_an_extract_twice_only_if_it_takes_changes(spark, small, monkeypatch):
@@ -31,6 +62,23 @@ def test_two_builds_stage_an_extract_twice_only_if_it_takes_changes(spark, small
     assert reads == dict.fromkeys(EXTRACTS, 1) | {"raw_orders": 2, "raw_order_items": 2}
 
 
+def test_staged_tables_are_not_read_back_for_validation_or_the_calendar(
+    spark, small, scanned_to_validate, staged_from
+):
+    warehouse_build_diff(spark, small)
+    assert scanned_to_validate == [set(), set()]
+    assert staged_from["dim_date"] == []
+
+
+@pytest.mark.parametrize("data", ["odd", "empty"])
+def test_figures_taken_while_staging_are_those_of_the_stored_tables(spark, request, data, tmp_path):
+    source, fit = request.getfixturevalue(data), Tallies(fit_counts)
+    staged = stage(spark, open_tables(spark, source), str(tmp_path), tallies=[fit]).tables()
+    assert set(fit.taken()) == set(SPECS)
+    assert_rows(count_unfit(staged, fit.taken()), count_unfit(staged))
+    assert_matches_sql(staged["dim_date"], source, definition("dim_date"))
+
+
 @pytest.mark.parametrize("data", ["odd", "empty"])
 def test_the_new_warehouse_and_its_quarantine_are_whole(spark, request, data, tmp_path):
     source = request.getfixturevalue(data)
