Read back only the numbers in star_build_inferred_types

Symptom: star_build_inferred_types read all sixteen stored tables again and shuffled every distinct id, text and time, although it reports only rows and nulls for those columns. The calendar read the orders once more.
Evidence: on 0.01 GB of input the closing totals read 480,556 rows in 16 scans and made 33 of the 47 MB shuffled; the calendar read 35,892 rows.
Fix: build_star takes these figures while it writes each table. control_totals accepts the counts and reads only the remaining columns, so tables without numbers are not opened.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1285 -> 988 s, shuffle 4.78 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 12.60 -> 10.84 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 269 -> 193 MB; at 6 GB of input CPU 6826 -> 3773 s, shuffle 26.89 -> 9.71 GB, spill 3.99 -> 0.00 GB, read 75.72 -> 65.07 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 1274 -> 942 s, shuffle 4.77 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 12.56 -> 10.82 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -37,7 +37,13 @@ def ingest_csv(
 
 
 def build_star(
-    spark: SparkSession, source: str, target: str, *, resume: bool = False, **read_options: Any
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    resume: bool = False,
+    tallies: Sequence[Tallies] = (),
+    **read_options: Any,
 ) -> DataFrame:
     """Build and audit the star schema, in place of an earlier build, and return the audit.
 
@@ -45,7 +51,8 @@ def build_star(
     and counts. It is thus both the staging area and a snapshot that can be restored on its own,
     and no table is written twice. The extracts are parsed once; the star and the audit read the
     stored copies. Findings never stop the run. With ``resume``, a build that stopped midway
-    writes only the tables it still lacks. ``read_options`` are those of ``read_extracts``.
+    writes only the tables it still lacks. The ``tallies`` are taken of every table that this run
+    writes. ``read_options`` are those of ``read_extracts``.
 
     With ``infer_types`` the raw tables are stored as inferred. The star inherits those types,
     except for what it joins on or computes with, which gets its declared type.
@@ -53,8 +60,13 @@ def build_star(
     extracts = read_extracts(spark, source, **read_options)
     snapshot = Snapshot(spark, f"{target}/staging")
     snapshot.begin(resume)
-    raw = snapshot.add(extracts, extracts)
-    star = snapshot.add(Tables(lambda name: _fit_for_star(name, raw[name])), STAR_TABLES)
+    raw = snapshot.add(extracts, extracts, *tallies)
+    tables, days = Tables(lambda name: _fit_for_star(name, raw[name])), Tallies(_purchase_days)
+    first = [name for name in STAR_TABLES if name != "dim_date"]
+    star = snapshot.add(tables, first, days, *tallies)
+    if span := days.taken().get("fact_orders"):
+        tables["dim_date"] = _calendar_over(spark, **span)
+    star |= snapshot.add(tables, ["dim_date"], *tallies)
     snapshot.finish()
     return write_table(build_report(raw | star, snapshot.row_counts()), target, "build_report")
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerhouse.functions.measures import or_zero, sum_where
@@ -12,6 +12,7 @@ from sellerhouse.operators.ordered import quantile
 from sellerhouse.operators.rows import stack
 
 DISTRIBUTION_CANDIDATES = ("seller_id", "order_id", "product_id", "purchase_date")
+_NUMBER_TYPES = ("int", "bigint", "double", "decimal")
 
 
 def value_counts(tables: Sequence[DataFrame]) -> DataFrame:
@@ -39,14 +40,38 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _only_for_text(profile, "max_length", "blank_count", "padded_count")
 
 
-def control_totals(tables: Mapping[str, DataFrame], digits: int = 24, scale: int = 2) -> DataFrame:
+def non_number_counts(_table: str, rows: DataFrame) -> list[Column]:
+    """Aggregates: the rows and nulls of each column that has nothing to sum, under its name."""
+    return [
+        F.struct(F.count("*").alias("rows"), F.count_if(F.isnull(name)).alias("nulls")).alias(name)
+        for name, sql_type in rows.dtypes
+        if sql_type.partition("(")[0] not in _NUMBER_TYPES
+    ]
+
+
+def control_totals(
+    tables: Mapping[str, DataFrame],
+    digits: int = 24,
+    scale: int = 2,
+    counted: Mapping[str, Mapping[str, Row]] | None = None,
+) -> DataFrame:
     """Per column: figures to hold against the sending system's, to prove a transfer lossless.
 
     Numbers are rounded to ``scale`` places one by one, and summed into a decimal of ``digits``.
+
+    ``counted`` holds the ``non_number_counts`` of tables, as taken while they were written. Those
+    columns are then neither read nor shuffled, and have a row count and a null count only.
     """
+    if counted:
+        rest = {name: rows.drop(*counted.get(name, ())) for name, rows in tables.items()}
+        rest = {name: rows for name, rows in rest.items() if rows.columns}
+        read = control_totals(rest or tables, digits, scale)
+        known = _counted_columns(read.sparkSession, counted)
+        return (read if rest else read.limit(0)).unionByName(known, allowMissingColumns=True)
+
     value, copies = F.col("value"), F.col("copies")
     sql_type = _column_labels(tables)["sql_type"]
-    is_number = sql_type.isin("int", "bigint", "double") | sql_type.startswith("decimal")
+    is_number = F.substring_index(sql_type, "(", 1).isin(*_NUMBER_TYPES)
     amount = F.when(is_number, value.cast(f"decimal({digits},{scale})") * copies)
     totals = _per_column(
         tables,
@@ -98,6 +123,16 @@ def _cells(rows: DataFrame, numbers: Iterator[int]) -> DataFrame:
     )
 
 
+def _counted_columns(spark: SparkSession, counted: Mapping[str, Mapping[str, Row]]) -> DataFrame:
+    columns = [
+        F.struct(F.lit(table), F.lit(name), *(F.lit(figure).cast("bigint") for figure in figures))
+        for table, counts in counted.items()
+        for name, figures in counts.items()
+    ]
+    listed = spark.range(0, 1, 1, 1).select(F.inline(F.array(*columns)))
+    return listed.toDF("table_name", "column_name", "row_count", "null_count")
+
+
 def _column_labels(tables: Mapping[str, DataFrame]) -> dict[str, Column]:
     """What the ``column`` number of ``value_counts`` stands for."""
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]

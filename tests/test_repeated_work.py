@@ -9,7 +9,8 @@ from sellerhouse.definitions import definition
 from sellerhouse.incremental.changes import current_tables
 from sellerhouse.model.tables import open_tables
 from sellerhouse.operators.tallies import Tallies
-from sellerhouse.plans.build import stage
+from sellerhouse.plans.build import build_star, stage
+from sellerhouse.quality.profile import control_totals, non_number_counts
 from sellerhouse.schemas import EXTRACTS
 from sellerhouse.sources import snapshot
 from sellerhouse.sources.parquet import pin, read_table, write_measured
@@ -79,6 +80,32 @@ def test_figures_taken_while_staging_are_those_of_the_stored_tables(spark, reque
     assert_matches_sql(staged["dim_date"], source, definition("dim_date"))
 
 
+@pytest.mark.parametrize("data", ["odd", "empty"])
+def test_only_the_numbers_of_a_built_star_are_read_back(
+    spark, request, data, tmp_path, staged_from
+):
+    source, nulls = request.getfixturevalue(data), Tallies(non_number_counts)
+    build_star(spark, source, str(tmp_path), tallies=[nulls])
+    stored = snapshot.Snapshot(spark, f"{tmp_path}/staging").tables()
+    assert staged_from["dim_date"] == []
+    assert_matches_sql(stored["dim_date"], source, definition("dim_date"))
+
+    figures = ["table_name", "column_name", "row_count", "null_count", "number_total"]
+    totals = control_totals(stored, counted=nulls.taken()).select(figures)
+    assert_rows(totals, control_totals(stored).select(figures))
+    scanned = {Path(file).parent.stem for file in totals.inputFiles()}
+    assert "fact_payments" in scanned
+    assert not scanned & {"raw_orders", "raw_customers", "dim_customer"}
+
+
+def test_counted_tables_without_numbers_are_not_read_at_all(spark):
+    nulls = Tallies(non_number_counts)
+    notes = pin(nulls.watch("notes", frame(spark, "text string", zip(["a", "a", "", None]))))
+    totals = control_totals({"notes": failing(notes)}, counted=nulls.taken())
+    assert totals.dtypes == control_totals({"notes": notes}).dtypes
+    assert_rows(totals, [("notes", "text", 4, 1, None, None, None, None)])
+
+
 @pytest.mark.parametrize("data", ["odd", "empty"])
 def test_the_new_warehouse_and_its_quarantine_are_whole(spark, request, data, tmp_path):
     source = request.getfixturevalue(data)
