@@ -24,5 +24,13 @@ class Tallies:
         return rows.observe(self._observations[name], *aggregates)
 
     def taken(self) -> dict[str, dict[str, Any]]:
-        """The figures by table. This waits for a job on each watched table to end."""
-        return {name: observation.get for name, observation in self._observations.items()}
+        """The figures by table. This waits for a job on each watched table to end.
+
+        Ahead of a shuffle, rows that are recomputed after a loss count again. And a table is left
+        out if adaptive execution dropped its branch of the plan, as it does beside an empty one.
+        """
+        return {
+            name: observation.get
+            for name, observation in self._observations.items()
+            if observation._jo.getRow().length()
+        }

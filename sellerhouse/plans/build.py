@@ -20,6 +20,7 @@ from sellerhouse.sources.snapshot import Snapshot
 from sellerhouse.warehouse.catalog import Warehouse
 from sellerhouse.warehouse.load import load_fitting_rows
 from sellerhouse.warehouse.staged import open_staged
+from sellerhouse.warehouse.validation import fit_counts
 
 MONEY_COLUMNS = {
     "fact_order_items": "item_total",
@@ -83,11 +84,14 @@ def build_mart(spark: SparkSession, folder: str) -> DataFrame:
 def take_over(warehouse: Warehouse, source: str, target: str) -> dict[str, DataFrame]:
     """Load a star that another tool staged, with its mart, and return the rows that did not fit.
 
-    ``source`` is only read. The mart and the quarantine go to ``target``.
+    ``source`` is only read. The mart and the quarantine go to ``target``. The mart and its inputs
+    are validated by the jobs that build it.
     """
-    star = open_staged(warehouse.spark, source, STAR_TABLES)
-    mart = write_table(_mart_of(star), target, MART)
-    return load_fitting_rows(warehouse, star | {MART: mart}, f"{target}/quarantine")
+    star, fit = open_staged(warehouse.spark, source, STAR_TABLES), Tallies(fit_counts)
+    mart = write_table(fit.watch(MART, _mart_of(star, fit)), target, MART)
+    return load_fitting_rows(
+        warehouse, star | {MART: mart}, f"{target}/quarantine", counted=fit.taken()
+    )
 
 
 def stage(
@@ -156,8 +160,13 @@ def _calendar_over(spark: SparkSession, first: int | None, last: int | None) ->
     return dim_date(spark.range(0, 1, 1, 1).select(F.explode(ends).alias(PURCHASED)))
 
 
-def _mart_of(star: Mapping[str, DataFrame]) -> DataFrame:
-    return seller_kpis_from_stored(*(star[name] for name in MART_INPUTS))
+def _mart_of(star: Mapping[str, DataFrame], tallies: Tallies | None = None) -> DataFrame:
+    """The seller mart. Any ``tallies`` of its three inputs are taken once it has been computed."""
+    if tallies is None:
+        return seller_kpis_from_stored(*(star[name] for name in MART_INPUTS))
+    lines, sellers, reviews = (tallies.watch(name, star[name]) for name in MART_INPUTS)
+    # The lines are read twice, and watched only in the pass that looks for a dominant order.
+    return seller_kpis_from_stored(star["fact_order_items"], sellers, reviews, part_of=lines)
 
 
 def _fit_for_star(name: str, rows: DataFrame) -> DataFrame:

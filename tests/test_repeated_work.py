@@ -7,15 +7,15 @@ import pytest
 
 from sellerhouse.definitions import definition
 from sellerhouse.incremental.changes import current_tables
-from sellerhouse.model.tables import open_tables
+from sellerhouse.model.tables import MART_INPUTS, STAR_TABLES, open_tables
 from sellerhouse.operators.tallies import Tallies
-from sellerhouse.plans.build import build_star, stage
+from sellerhouse.plans.build import build_star, stage, take_over
 from sellerhouse.quality.profile import control_totals, non_number_counts
 from sellerhouse.schemas import EXTRACTS
 from sellerhouse.sources import snapshot
-from sellerhouse.sources.parquet import pin, read_table, write_measured
+from sellerhouse.sources.parquet import pin, read_table, write_measured, write_tables
 from sellerhouse.warehouse import load
-from sellerhouse.warehouse.catalog import open_warehouse
+from sellerhouse.warehouse.catalog import open_warehouse, warehouse_at
 from sellerhouse.warehouse.diff import compare_rows
 from sellerhouse.warehouse.queries import warehouse_build_diff
 from sellerhouse.warehouse.specs import SPECS
@@ -106,6 +106,27 @@ def test_counted_tables_without_numbers_are_not_read_at_all(spark):
     assert_rows(totals, [("notes", "text", 4, 1, None, None, None, None)])
 
 
+@pytest.mark.parametrize("emptied", [None, "fact_order_items", "dim_seller"])
+def test_a_takeover_validates_the_marts_inputs_as_it_reads_them(
+    spark, small, emptied, tmp_path, scanned_to_validate
+):
+    null_rows = spark.range(2).select()
+    star = {
+        name: rows.limit(0) if name == emptied else rows.unionByName(null_rows, True)
+        for name, rows in open_tables(spark, small).pick(STAR_TABLES).items()
+    }
+    given = write_tables(star, f"{tmp_path}/given")
+    warehouse = warehouse_at(spark, f"{tmp_path}/warehouse")
+
+    unfit = take_over(warehouse, f"{tmp_path}/given", str(tmp_path))
+
+    for name in MART_INPUTS:
+        assert unfit[name].count() == (0 if name == emptied else 2)
+        assert_rows(warehouse.table(name), fitting_rows(given[name], SPECS[name]))
+    if not emptied:
+        assert scanned_to_validate == [set(STAR_TABLES) - set(MART_INPUTS)]
+
+
 @pytest.mark.parametrize("data", ["odd", "empty"])
 def test_the_new_warehouse_and_its_quarantine_are_whole(spark, request, data, tmp_path):
     source = request.getfixturevalue(data)
